@@ -1,7 +1,9 @@
-"""Calendar attributes. None goes through a timestamp, so the session's time zone never matters."""
+"""Calendar expressions. None of them depends on the time zone of the session or the machine."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def month_text(index: Column) -> Column:
     return F.format_string("%04d-%02d", F.floor(index / 12), index % 12 + 1)
 
 
+def zoneless(moment: dt.datetime) -> Column:
+    """A timestamp literal without a zone. ``lit`` would read the moment in the machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def year_month(date: str) -> Column:
     """The month of a date column as ``yyyy-MM``."""
     return F.substring_index(F.col(date).cast("string"), "-", 2)

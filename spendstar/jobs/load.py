@@ -18,12 +18,13 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendstar.functions.calendar import zoneless
 from spendstar.functions.money import or_zero
 from spendstar.operators.cleaning import BAD_DATE, MISSING_AMOUNT, parse_lines, reason_counts
-from spendstar.operators.constraints import broken_rules
+from spendstar.operators.constraints import breaks_a_rule, broken_rules
 from spendstar.operators.dimensions import assign_surrogate_keys, attach_ids, new_rows
 from spendstar.plans.combine import stack, together
 from spendstar.plans.joins import lookup
@@ -114,28 +115,20 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
-def _time(moment: dt.datetime) -> Column:
-    """A zoneless literal. ``lit`` of a datetime would pass through the machine's time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 def _stage(lines: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
     """Clean and store every line with its position and, if it can't load, its reason and raw fields."""
-    reason = F.coalesce(
-        "reason", F.when(F.isnotnull("broken_rules"), VIOLATION).when(F.isnull("holder_name"), NO_HOLDER)
-    )
+    unfit = F.when(breaks_a_rule(), VIOLATION).when(F.isnull("holder_name"), NO_HOLDER)
     judged = (
         parse_lines(lines.withColumn("raw", F.struct(*RAW_FIELDS)))
-        .withColumn("broken_rules", broken_rules())
-        .withColumn("reason", reason)
-        .selectExpr(*STAGED_COLUMNS, "reason", "broken_rules", "if(reason IS NULL, NULL, raw) AS raw")
+        .withColumn("reason", F.coalesce("reason", unfit))
+        .selectExpr(*STAGED_COLUMNS, "reason", "if(reason IS NULL, NULL, raw) AS raw")
     )
     counts = reason_counts(*REASONS)
     return materialize_with(with_position(judged), n_lines=F.count("*"), longest=F.max(OFFSET), **counts)
 
 
 def _violation_error(staged: DataFrame) -> ConstraintViolation:
-    rules = staged.where(F.col("reason") == VIOLATION).selectExpr("explode(split(broken_rules, ',')) AS rule", "*")
+    rules = staged.where(F.col("reason") == VIOLATION).withColumn("rule", F.explode(broken_rules()))
     found = rules.groupBy("rule").agg(F.count("*"), F.min("source_file")).collect()
     details = "; ".join(f"{rule} on {n} line(s), as in {file}" for rule, n, file in sorted(found))
     return ConstraintViolation(f"Constraints are broken: {details}.")
@@ -150,7 +143,7 @@ def append_facts(
     sort, and a task that is run again hands out the same ones.
     """
     transaction_id = F.col(PARTITION).cast("long") * stride + F.col(OFFSET) + next_id(draft, FACTS)
-    facts = attach_ids(staged, members).withColumns({"transaction_id": transaction_id, "loaded_at": _time(loaded_at)})
+    facts = attach_ids(staged, members).withColumns({"transaction_id": transaction_id, "loaded_at": zoneless(loaded_at)})
     return insert_rows(draft, FACTS, as_table(facts, FACTS))
 
 
@@ -163,8 +156,8 @@ def record_load(draft: Draft, stats: LoadStats, started_at: dt.datetime) -> int:
         "rows_read": stats.rows_read,
         "rows_loaded": stats.rows_loaded,
         "rows_rejected": stats.rows_rejected,
-        "started_at": _time(started_at),
-        "finished_at": _time(_now()),
+        "started_at": zoneless(started_at),
+        "finished_at": zoneless(_now()),
         "status": stats.status,
         "note": stats.error,
     }
@@ -191,7 +184,7 @@ def _write_star(draft: Draft, lines: DataFrame, stride: int, loaded_at: dt.datet
 def _write_quarantine(draft: Draft, staged: DataFrame, facts: DataFrame) -> None:
     """Store the lines that were not loaded, and account for each file's lines from what was stored."""
     load_id = F.lit(next_id(draft, LOAD_LOG)).cast("long").alias("load_id")
-    set_aside = staged.where("reason IS NOT NULL").select(load_id, "source_file", "reason", "broken_rules", "raw.*")
+    set_aside = staged.where("reason IS NOT NULL").select(load_id, "source_file", "reason", broken_rules(), "raw.*")
     set_aside, _ = draft.append(QUARANTINE, set_aside)
     entries = stack(
         [

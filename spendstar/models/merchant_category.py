@@ -1,16 +1,16 @@
 """Suggest a merchant's category from the words of its name.
 
-Every word votes for the categories it was seen with. A word that points at one trade, such as
-PADARIA, casts nearly a full vote; one that occurs everywhere, such as LTDA, casts a tiny one for
-each. The model is a table of (``word``, ``category``, ``vote``), so its vocabulary can grow with the
-data, and votes are integers, so a prediction never depends on the order of a sum.
+Every word votes for the category it was seen with most. A word that points at one trade, such as
+PADARIA, casts nearly a full vote; one that occurs everywhere, such as LTDA, casts a tiny one. The
+model is a table of (``word``, ``category``, ``vote``), so its vocabulary can grow with the data, and
+votes are integers, so a prediction never depends on the order of a sum.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendstar.functions import measures as m
@@ -23,7 +23,7 @@ _HOLD_OUT_EVERY = 5
 # Added to a word's count, so that a word seen once is not yet certain of its category.
 _DOUBT = 2
 _FULL_VOTE = 1_000_000
-# A word that every name has. It votes only for the commonest category, which so becomes the default.
+# A word that every name has. Its small vote makes the commonest category the default.
 _ANY_NAME = "*"
 
 
@@ -36,6 +36,10 @@ class Evaluation:
     baseline: float | None
 
 
+def _category_with_most(column: str, ties_to_lowest: str = "category") -> Column:
+    return F.min_by("category", F.struct(-F.col(column), ties_to_lowest))
+
+
 def labelled_merchants(star: Star) -> DataFrame:
     """Every merchant with the ``words`` of its name, its ``known_category`` and its ``split_name``.
 
@@ -47,7 +51,7 @@ def labelled_merchants(star: Star) -> DataFrame:
         .agg(m.n_transactions())
         .where(F.col("category") != UNKNOWN_CATEGORY)
         .groupBy(MERCHANT.id)
-        .agg(F.min_by("category", F.struct(-F.col("n_transactions"), CATEGORY.id)).alias("known_category"))
+        .agg(_category_with_most("n_transactions", CATEGORY.id).alias("known_category"))
     )
     split = (
         F.when(F.isnull("known_category"), "unlabelled")
@@ -65,20 +69,14 @@ def with_words(merchants: DataFrame) -> DataFrame:
 
 def train(merchants: DataFrame) -> DataFrame:
     """Learn the votes from the ``train`` rows of ``labelled_merchants``."""
-    seen = (
+    share = F.max("n") / (F.sum("n") + _DOUBT)
+    return (
         merchants.where("split_name = 'train'")
         .select(F.explode("words").alias("word"), F.col("known_category").alias("category"))
         .groupBy("word", "category")
         .agg(F.count("*").alias("n"))
-    )
-    # A word has one row for each of its categories.
-    word = Window.partitionBy("word")
-    share = F.col("n") / (F.sum("n").over(word) + _DOUBT)
-    place = F.row_number().over(word.orderBy(F.desc("n"), "category"))
-    return (
-        seen.select("word", "category", F.ceil(share * share * _FULL_VOTE).alias("vote"), place.alias("place"))
-        .where((F.col("word") != _ANY_NAME) | (F.col("place") == 1))
-        .drop("place")
+        .groupBy("word")
+        .agg(_category_with_most("n").alias("category"), F.ceil(share * share * _FULL_VOTE).alias("vote"))
     )
 
 
@@ -89,7 +87,7 @@ def predict(model: DataFrame, merchants: DataFrame) -> DataFrame:
         .groupBy(MERCHANT.id, "category")
         .agg(F.sum("vote").alias("votes"))
         .groupBy(MERCHANT.id)
-        .agg(F.min_by("category", F.struct(-F.col("votes"), "category")).alias("predicted_category"))
+        .agg(_category_with_most("votes").alias("predicted_category"))
     )
     return merchants.join(winners, MERCHANT.id, "left")
 

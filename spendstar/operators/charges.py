@@ -71,11 +71,15 @@ def duplicate_charges(facts: DataFrame) -> DataFrame:
 def recurring_charges(star: Star, min_months: int = 3) -> DataFrame:
     """Subscriptions: unbroken runs of months in which a merchant charged a card one amount, paid at once."""
     charge = ["card_id", "merchant_id", "amount_brl"]
-    months = (
-        star.describe(star.facts.where(is_purchase() & F.isnull("installment_no")), "calendar_date")
-        .groupBy(*charge, month_index("calendar_date").alias("month"))
-        .agg(F.count("*").alias("n"))
+    dated = star.describe(star.facts.where(is_purchase() & F.isnull("installment_no")), "calendar_date")
+    dated = dated.select(*charge, month_index("calendar_date").alias("month"))
+    # Nearly all charges occur once. A bit for each month rules them out before anything is sorted.
+    repeated = (
+        dated.groupBy(*charge)
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, month % 64))) AS n_bits"))
+        .where(F.col("n_bits") >= min(min_months, 64))
     )
+    months = join_back(dated, repeated, charge, "left_semi").groupBy(*charge, "month").agg(F.count("*").alias("n"))
     # Month and row number advance together within a run, so their difference names it.
     run = F.col("month") - F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
     return (
@@ -136,13 +140,21 @@ def unusual_purchases(star: Star, history_days: int = 90, min_history: int = 10,
     def stands_out(amount: str) -> Column:
         return F.col(amount) * F.col("n_history") > F.col("history_total") * factor
 
+    def over_history(column: str) -> Column:
+        """A difference of two running totals, since a sliding frame is summed anew for every row."""
+        by_day = Window.partitionBy("card_id").orderBy("day")
+        until_yesterday, too_old = (
+            F.sum(column).over(by_day.rangeBetween(Window.unboundedPreceding, -days)) for days in (1, history_days + 1)
+        )
+        return until_yesterday - F.coalesce(too_old, F.lit(0))
+
     purchases = star.facts.where(is_purchase())
-    history = Window.partitionBy("card_id").orderBy(F.unix_date("calendar_date")).rangeBetween(-history_days, -1)
     unusual_days = (
         star.describe(purchases, "calendar_date")
         .groupBy("card_id", "date_id", "calendar_date")
         .agg(F.count("*").alias("n"), F.sum("amount_brl").alias("total"), F.max("amount_brl").alias("highest"))
-        .withColumns({"n_history": F.sum("n").over(history), "history_total": F.sum("total").over(history).cast(TOTAL)})
+        .withColumn("day", F.unix_date("calendar_date"))
+        .withColumns({"n_history": over_history("n"), "history_total": over_history("total").cast(TOTAL)})
         .where((F.col("n_history") >= min_history) & stands_out("highest"))
     )
     return (

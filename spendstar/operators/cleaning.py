@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendstar.functions.parsing import has_nonzero_digit, parse_date, parse_decimal, parse_installment
 from spendstar.functions.text import strip, title_case, zero_fill
+from spendstar.plans.filters import keep_where
 from spendstar.schema import STAGED_AMOUNT, STAGED_COLUMNS, STAGED_RATE, UNKNOWN_CATEGORY, UNKNOWN_MERCHANT
 
 BAD_DATE, MISSING_AMOUNT = "bad_date", "missing_amount"
@@ -52,17 +53,20 @@ def clean_amounts(lines: DataFrame) -> DataFrame:
 
 
 def null_zero_fx(lines: DataFrame) -> DataFrame:
-    """Turn the zero dollars and zero rate that domestic lines print into nulls, each on its own."""
-    return lines.withColumns(
-        {name: F.when(has_nonzero_digit(F.col(f"{name}_text")), F.col(name)) for name in ("amount_usd", "fx_rate")}
-    )
+    """Blank the zero dollars and zero rate that domestic lines print, each on its own.
+
+    This looks at the texts, before ``clean_amounts``, so a value that only rounds to zero is kept.
+    """
+    texts = ("amount_usd_text", "fx_rate_text")
+    return lines.withColumns({name: F.when(has_nonzero_digit(F.col(name)), F.col(name)) for name in texts})
 
 
 def split_installments(lines: DataFrame) -> DataFrame:
     """Trim ``installment_text`` and add its two numbers, which are null for a single payment."""
-    text = F.nullif(strip("installment_text"), F.lit(""))
-    number, count = parse_installment(text)
-    return lines.withColumns({"installment_text": text, "installment_no": number, "installment_count": count})
+    text = strip("installment_text")
+    trimmed = lines.withColumn("installment_text", F.when(text != "", text))
+    number, count = parse_installment(F.col("installment_text"))
+    return trimmed.withColumns({"installment_no": number, "installment_count": count})
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
@@ -74,8 +78,8 @@ def with_reason(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Apply every step to every line, keeping the unusable ones with their ``reason``."""
     return (
-        lines.transform(with_reason)
-        .transform(null_zero_fx)
+        lines.transform(null_zero_fx)
+        .transform(with_reason)
         .transform(clean_holder_names)
         .transform(clean_card_suffixes)
         .transform(fill_missing_labels)
@@ -83,23 +87,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def keep_parsed(lines: DataFrame, condition: Column) -> DataFrame:
-    """Filter on parsed columns without parsing them again.
-
-    Catalyst would push a ``where`` down to the scan, with one copy of the parsing expressions for
-    every mention of a column. Exploding an array of one element or none stays where it is written.
-    """
-    return lines.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
-
-
 def clean_transactions(lines: DataFrame, *keep: str) -> DataFrame:
     """The lines with a readable date and amount, as the staged columns followed by those in ``keep``."""
-    return keep_parsed(parse_lines(lines), F.isnull("reason")).select(*STAGED_COLUMNS, *keep)
+    return keep_where(parse_lines(lines), F.isnull("reason")).select(*STAGED_COLUMNS, *keep)
 
 
 def rejected_rows(lines: DataFrame) -> DataFrame:
     """The lines that ``clean_transactions`` discards, untouched, each after its ``reason``."""
-    return keep_parsed(with_reason(lines), F.isnotnull("reason")).select("reason", *lines.columns)
+    return keep_where(with_reason(lines), F.isnotnull("reason")).select("reason", *lines.columns)
 
 
 def reason_counts(*reasons: str) -> dict[str, Column]:

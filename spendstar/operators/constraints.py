@@ -52,10 +52,15 @@ STORED_RULES = {
 }
 
 
+def breaks_a_rule() -> Column:
+    """Whether a staged line breaks any rule."""
+    return F.expr(f"({' OR '.join(STAGED_RULES.values())}) IS TRUE")
+
+
 def broken_rules() -> Column:
-    """The names of the rules that a staged line breaks, joined by commas; null if it breaks none."""
+    """The names of the rules that a staged line breaks."""
     names = ", ".join(f"if({broken}, '{rule}', NULL)" for rule, broken in STAGED_RULES.items())
-    return F.expr(f"nullif(concat_ws(',', {names}), '')")
+    return F.expr(f"array_compact(array({names})) AS broken_rules")
 
 
 def _count_violations(

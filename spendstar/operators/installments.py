@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from spendstar.functions.calendar import month_text
 from spendstar.functions.measures import is_purchase
+from spendstar.plans.filters import keep_where
 from spendstar.schema import TOTAL
 
-_STATEMENT_MONTH = r"\AFatura_([0-9]{4}-(?:0[1-9]|1[0-2]))"
+_STATEMENT_MONTH = "Fatura_[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 def installment_plans(facts: DataFrame) -> DataFrame:
@@ -40,11 +41,16 @@ def future_installments(facts: DataFrame) -> DataFrame:
     A statement's month is read from its name. The latest is found first, so that the main scan
     filters on a plain prefix, for which Parquet's statistics skip every older load.
     """
-    names = facts.select("source_file").distinct()
-    latest = names.agg(F.max(F.regexp_extract("source_file", _STATEMENT_MONTH, 1))).first()[0]
-    year, month = map(int, latest.split("-")) if latest else (0, 1)
+    latest = (
+        facts.select(F.substring("source_file", 1, len("Fatura_yyyy-MM")).alias("prefix"))
+        .distinct()
+        .transform(keep_where, F.col("prefix").rlike(_STATEMENT_MONTH))
+        .orderBy(F.desc("prefix"))
+        .first()
+    )
+    year, month = map(int, latest.prefix.removeprefix("Fatura_").split("-")) if latest else (0, 1)
     open_plans = (
-        facts.where(F.col("source_file").startswith(f"Fatura_{latest}") if latest else F.lit(False))
+        facts.where(F.col("source_file").startswith(latest.prefix) if latest else F.lit(False))
         .where(is_purchase())
         .where("installment_no >= 1 AND installment_no < installment_count")
         .groupBy("card_id", F.expr("int(installment_count) - installment_no AS months_left"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendstar.functions import measures as m
 from spendstar.functions.money import brazilian_number, or_zero, reais
-from spendstar.operators.selection import SelectedFacts
+from spendstar.operators.selection import SelectedFacts, apply_selection
 from spendstar.plans.joins import join_back
 from spendstar.plans.ordering import top_per_group
 from spendstar.plans.staging import materialize
@@ -164,9 +164,34 @@ def panel_refunds_by_category(selected: SelectedFacts) -> DataFrame:
     return _refunds_by(selected, "category")
 
 
-def panel_transactions(selected: SelectedFacts, n: int = 500) -> DataFrame:
-    """The ``n`` latest facts in detail; within a day, the higher id is the later."""
+def _latest(selected: SelectedFacts, n: int) -> DataFrame:
     labels = ("calendar_date", *CARD.key, "category", "merchant", "installment_text")
     rows = selected.rows("transaction_id", *labels, "amount_brl", "amount_usd", "fx_rate")
-    latest_first = [F.desc("calendar_date"), F.desc("transaction_id")]
-    return top_per_group(rows, ["selection_id"], latest_first, n).drop("place")
+    return top_per_group(rows, ["selection_id"], [F.desc("calendar_date"), F.desc("transaction_id")], n)
+
+
+def panel_transactions(selected: SelectedFacts, n: int = 500) -> DataFrame:
+    """The ``n`` latest facts in detail; within a day, the higher id is the later.
+
+    Joining and sorting all history for this would be wasteful. Daily counts show from which day on a
+    selection has twice ``n`` facts, and only those days are read in detail. If too many of them then
+    turn out to lack a card or merchant, that selection is read again in full.
+    """
+    latest_first = Window.partitionBy("selection_id").orderBy(F.desc("calendar_date"))
+    starts = (
+        selected.most_facts_per_day()
+        .withColumn("n_since", F.sum("n").over(latest_first))
+        .where(F.col("n_since") >= 2 * n)
+        .groupBy("selection_id")
+        .agg(F.max("calendar_date").alias("start"))
+    )
+    shortened = materialize(selected.selections.join(starts, "selection_id", "left"))
+    recent = apply_selection(selected.star, shortened.withColumn("date_from", F.coalesce("start", "date_from")))
+    found = materialize(_latest(recent, n))
+
+    filled = found.where(F.col("place") == n).select("selection_id")
+    unfilled = shortened.where("start IS NOT NULL").join(filled, "selection_id", "left_anti")
+    if not unfilled.isEmpty():
+        again = _latest(apply_selection(selected.star, unfilled), n)
+        found = found.join(unfilled, "selection_id", "left_anti").unionByName(again)
+    return found.drop("place")

@@ -59,5 +59,6 @@ def filled_labels(lines: DataFrame) -> DataFrame:
 def typed_amounts(lines: DataFrame) -> DataFrame:
     """The three numbers of every line, as printed and as typed."""
     numbers = ("amount_brl", "amount_usd", "fx_rate")
-    typed = lines.transform(cleaning.clean_amounts).transform(cleaning.null_zero_fx)
-    return typed.select("source_file", *(f"{name}_text" for name in numbers), *numbers)
+    printed = F.struct(*(f"{name}_text" for name in numbers))
+    typed = lines.withColumn("printed", printed).transform(cleaning.null_zero_fx).transform(cleaning.clean_amounts)
+    return typed.select("source_file", "printed.*", *numbers)

@@ -190,7 +190,7 @@ def payment_mix(star: Star) -> DataFrame:
 
 def installments_by_holder(star: Star) -> DataFrame:
     """The count and value of each holder's single-payment and installment purchases."""
-    single, installment = m.is_purchase() & ~F.col("is_installment"), m.is_purchase() & F.col("is_installment")
+    single, installment = f"{m.PURCHASE} AND NOT is_installment", f"{m.PURCHASE} AND is_installment"
     return (
         star.cells("holder_name", "is_installment")
         .groupBy("holder_name")
@@ -303,28 +303,39 @@ def executive_summary(star: Star) -> DataFrame:
     return stack(map(as_rows, blocks)).orderBy("place").drop("place")
 
 
-def _standard_measures() -> list[Column]:
-    return [
-        m.n_transactions(),
-        m.net(),
-        mean(m.net(), m.n_transactions()).alias("mean_amount"),
-        m.refunds(),
-        m.total_where(F.col("is_split_payment")).alias("installment_total"),
-    ]
-
-
 def standard_measures(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Count, net, mean amount, refunds and the total paid in several installments, by any attributes."""
-    return star.cells(*by, "is_split_payment").groupBy(*by).agg(*_standard_measures())
+    return (
+        star.cells(*by, "is_split_payment")
+        .groupBy(*by)
+        .agg(
+            m.n_transactions(),
+            m.net(),
+            mean(m.net(), m.n_transactions()).alias("mean_amount"),
+            m.refunds(),
+            m.total_where("is_split_payment").alias("installment_total"),
+        )
+    )
 
 
 def measure_cube(star: Star, by: Sequence[str]) -> DataFrame:
-    """``standard_measures`` for every subset of ``by``, with null in the columns left out.
+    """``standard_measures`` for every subset of the attributes ``by``, with null in those left out.
 
-    ``grain`` has one bit for each column that is grouped on, the last column being the lowest. The
-    cube multiplies its input, so that is first reduced to the finest grain.
+    ``grain`` has one bit for each attribute that is grouped on, the last being the lowest. Name the
+    one with the most values last. ``cube`` would copy every fact once per subset; here each subset
+    is added up from the smallest finer one, and only the finest reads the facts.
     """
-    grain = (2 ** len(by) - 1 - F.grouping_id()).cast("int").alias("grain")
-    finest = condense(star.cells(*by, "is_split_payment"), [*by, "is_split_payment"])
-    cube = finest.cube(*by).agg(*_standard_measures(), grain)
-    return cube.select("grain", *cube.columns[:-1])
+    added_up = [
+        F.sum("n_transactions").alias("n_transactions"),
+        F.sum("net").cast(TOTAL).alias("net"),
+        mean(F.sum("net").cast(TOTAL), F.sum("n_transactions")).alias("mean_amount"),
+        *(F.sum(name).cast(TOTAL).alias(name) for name in ("refunds", "installment_total")),
+    ]
+    bits = {name: 1 << place for place, name in enumerate(reversed(by))}
+    finest = sum(bits.values())
+    levels = {finest: materialize(standard_measures(star, by))}
+    for grain in reversed(range(finest)):
+        finer = grain | next(bits[name] for name in by if not grain & bits[name])
+        levels[grain] = levels[finer].groupBy(*(name for name in by if grain & bits[name])).agg(*added_up)
+    cube = stack(level.selectExpr(f"{grain} AS grain", "*") for grain, level in levels.items())
+    return cube.where("n_transactions > 0")

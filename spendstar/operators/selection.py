@@ -18,7 +18,7 @@ from spendstar.plans.combine import stack, together
 from spendstar.plans.joins import lookup
 from spendstar.plans.ordering import number_rows
 from spendstar.plans.rollup import as_cells, condense, first_covering
-from spendstar.plans.staging import materialize
+from spendstar.plans.staging import materialize, materialize_with
 from spendstar.schema import CARD, CATEGORY, DATE, TABLES
 from spendstar.star import Star, attributes_of
 
@@ -85,7 +85,7 @@ def _routes(star: Star, selections: DataFrame) -> DataFrame:
     by_card = (
         selections.select(*filters, F.explode(F.array_distinct("card_labels")).alias("card_label"))
         .join(star.members(CARD, "card_label"), "card_label")
-        .selectExpr("0 AS route", "card_id AS route_id", *filters)
+        .selectExpr("true AS by_card", "card_id AS filed_under", *filters)
     )
     last_year = F.when(F.isnull("date_to"), _LAST_YEAR).otherwise(year(F.col("date_to")))
     by_date = (
@@ -93,7 +93,7 @@ def _routes(star: Star, selections: DataFrame) -> DataFrame:
         .select(*filters, F.explode(F.sequence(year(F.col("date_from")), last_year)).alias("year"))
         .join(star.members(DATE, "calendar_date").withColumn("year", year(F.col("calendar_date"))), "year")
         .where(_in_period())
-        .selectExpr("1 AS route", "date_id AS route_id", *filters)
+        .selectExpr("false AS by_card", "date_id AS filed_under", *filters)
     )
     return by_card.union(by_date)
 
@@ -113,11 +113,12 @@ class SelectedFacts:
     star: Star
     selections: DataFrame
     routes: DataFrame
+    candidates: DataFrame
     rollups: Sequence[DataFrame] = ()
 
     def rows(self, *columns: str) -> DataFrame:
         """One row per selection and fact: ``selection_id`` and the named fact columns and attributes."""
-        matched = self._match(self.star.facts, columns)
+        matched = self._match(self.candidates, columns)
         return self.star.describe(matched, *columns, known=[CARD]).select("selection_id", *columns)
 
     def cells(self, *columns: str, where: Column | None = None, any_category: bool = False) -> DataFrame:
@@ -126,7 +127,7 @@ class SelectedFacts:
         stored = None if any_category else first_covering(self.rollups, columns)
         if stored is not None:
             return stored.where(where)
-        matched = self._match(as_cells(self.star.facts).where(where), columns, any_category)
+        matched = self._match(as_cells(self.candidates).where(where), columns, any_category)
         return self.star.describe_cells(matched, "selection_id", *columns, known=[CARD])
 
     def group_by(self, *columns: str, where: Column | None = None, any_category: bool = False) -> GroupedData:
@@ -141,12 +142,18 @@ class SelectedFacts:
 
         return replace(self, rollups=together(self.star.spark, (partial(store, grain) for grain in grains)))
 
+    def most_facts_per_day(self) -> DataFrame:
+        """An upper bound ``n`` on the facts of each selection and date. It joins no large dimension."""
+        return self._match(self.candidates, ()).groupBy("selection_id", "calendar_date").agg(F.count("*").alias("n"))
+
     def _match(self, facts: DataFrame, columns: Sequence[str], any_category: bool = False) -> DataFrame:
         """Pair facts with their selections. Cards and merchants are left for after any aggregation."""
         needed = ["calendar_date"] if any_category else ["calendar_date", "category"]
         dated = self.star.describe(facts, *dict.fromkeys([*needed, *attributes_of(DATE, columns)]))
-        keyed = dated.select("*", F.posexplode(F.array(CARD.id, DATE.id)).alias("route", "route_id"))
-        matched = lookup(keyed, self.routes, ["route", "route_id"]).where(_in_period())
+        # A join on one integer is twice as fast as on a pair. Inverting card ids keeps them clear of date ids.
+        keyed = dated.selectExpr("*", "posexplode(array(~card_id, date_id)) AS (tried, route)")
+        routes = self.routes.withColumn("route", F.expr("if(by_card, ~filed_under, filed_under)"))
+        matched = lookup(keyed, routes, ["route"]).where("if(by_card, tried = 0, tried = 1)").where(_in_period())
         if any_category:
             return matched
         return matched.where("coalesce(size(categories), 0) <= 0 OR array_contains(categories, category)")
@@ -156,4 +163,9 @@ def apply_selection(star: Star, selections: DataFrame | Selection) -> SelectedFa
     """Keep the facts that match each row of a selections table, or a single ``Selection`` as id 1."""
     if isinstance(selections, Selection):
         selections = selections_table(star.spark, {1: selections})
-    return SelectedFacts(star, selections, materialize(_routes(star, selections)))
+    ids = {CARD.id: "if(by_card, filed_under, NULL)", DATE.id: "if(by_card, NULL, filed_under)"}
+    ends = {f"{end}_{key}": F.expr(f"{end}({value})") for key, value in ids.items() for end in ("min", "max")}
+    routes, seen = materialize_with(_routes(star, selections), **ends)
+    # These ranges reach the scan, so a dashboard on recent months skips the files of older loads.
+    by_card, by_date = (F.col(key).between(seen[f"min_{key}"], seen[f"max_{key}"]) for key in ids)
+    return SelectedFacts(star, selections, routes, star.facts.where(by_card | by_date))

@@ -10,6 +10,18 @@ from spendstar.schema import FACTS
 from spendstar.sources.tables import read_table
 from spendstar.star import Star
 
+__all__ = [
+    "installment_plans",
+    "future_installments",
+    "match_refunds",
+    "duplicate_charges",
+    "recurring_charges",
+    "fx_conversion_check",
+    "unusual_purchases",
+    "normalize_categories",
+    "merchant_name_groups",
+]
+
 _DATED = "WITH dated AS (FROM fact_transaction JOIN dim_date USING (date_id))"
 
 

@@ -9,6 +9,16 @@ from spendstar.queries.sql_parts import N_REFUNDS, REFUNDS, union_all
 from spendstar.schema import DIMENSIONS, STAR_TABLES, WAREHOUSE_TABLES, id_column
 from spendstar.star import Star
 
+__all__ = [
+    "table_row_counts",
+    "orphan_keys",
+    "orphan_facts",
+    "source_file_summary",
+    "refund_check",
+    "warehouse_constraint_audit",
+    "reconcile_load_log",
+]
+
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each table of the star."""

@@ -12,6 +12,17 @@ from spendstar.queries.sql_parts import union_all
 from spendstar.schema import RAW_FIELDS, STAGED_COLUMNS
 from spendstar.sources.tables import read_table
 
+__all__ = [
+    "clean_dates",
+    "clean_card_holders",
+    "fill_missing_labels",
+    "clean_amounts",
+    "split_installments",
+    "rejected_rows",
+    "clean_transactions",
+    "check_constraints",
+]
+
 log = logging.getLogger(__name__)
 
 

@@ -24,6 +24,28 @@ from spendstar.queries.sql_parts import (
 from spendstar.sources.tables import read_table
 from spendstar.star import Star
 
+__all__ = [
+    "card_options",
+    "category_options",
+    "date_bounds",
+    "filter_options",
+    "apply_selection",
+    "panel_kpis",
+    "panel_kpi_text",
+    "panel_monthly",
+    "panel_top_categories",
+    "panel_cards",
+    "panel_payment_mix",
+    "panel_top_merchants",
+    "panel_weekday",
+    "panel_card_month_matrix",
+    "panel_card_month_wide",
+    "panel_refunds_by_card",
+    "panel_refunds_by_category",
+    "panel_transactions",
+    "refresh_dashboard",
+]
+
 
 def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dashboard_selections")

@@ -17,6 +17,18 @@ from spendstar.queries.sql_parts import union_all
 from spendstar.schema import CARD, CATEGORY, DATE, DIMENSIONS, MERCHANT, Dimension
 from spendstar.sources.tables import read_table
 
+__all__ = [
+    "build_dim_date",
+    "build_dim_card",
+    "build_dim_category",
+    "build_dim_merchant",
+    "assign_surrogate_keys",
+    "merge_dim_date",
+    "merge_dim_card",
+    "merge_label_dimensions",
+    "resolve_foreign_keys",
+]
+
 log = logging.getLogger(__name__)
 
 _CALENDAR = f"""CAST(day(calendar_date) AS SMALLINT) AS day_no, CAST(month(calendar_date) AS SMALLINT) AS month_no,

@@ -16,6 +16,15 @@ from spendstar.schema import FACTS
 from spendstar.sources.tables import read_table
 from spendstar.star import Star
 
+__all__ = [
+    "approx_distinct_by_month",
+    "approx_ticket_quantiles",
+    "approx_frequent_merchants",
+    "predict_merchant_category",
+    "card_segments",
+    "forecast_card_spend",
+]
+
 log = logging.getLogger(__name__)
 
 

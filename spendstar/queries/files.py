@@ -10,6 +10,8 @@ from spendstar.sources import statements
 from spendstar.sources.archive import unpack_archive
 from spendstar.sources.tables import read_table
 
+__all__ = ["read_statements", "check_statement_files", "file_lineage"]
+
 
 def statement_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived files, one per row."""

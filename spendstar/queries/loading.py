@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendstar.functions.calendar import zoneless
 from spendstar.jobs.deliveries import load_deliveries
 from spendstar.jobs.load import FILE_ACCOUNT, ConstraintViolation, load_folder, load_lines, prepare_load
 from spendstar.operators.audits import orphan_facts, warehouse_size
@@ -21,6 +23,16 @@ from spendstar.schema import CARD, DIMENSIONS, MERCHANT, STAGED_COLUMNS
 from spendstar.sources.statements import read_statements
 from spendstar.sources.warehouse import Warehouse, adopt_folder, next_id, open_warehouse
 
+__all__ = [
+    "load_statement_folder",
+    "reload_same_statements",
+    "load_restart_after_stop",
+    "load_into_existing_warehouse",
+    "load_log_and_rollback",
+    "load_new_files_only",
+    "load_with_quarantine",
+]
+
 log = logging.getLogger(__name__)
 
 _STAGED = ", ".join(STAGED_COLUMNS)
@@ -94,14 +106,16 @@ FROM (SELECT unnest([1, 2, 3]) AS run_no, * FROM one_run)
 """
 
 
-def load_restart_after_stop(spark: SparkSession, data_dir: str, second_run_from: str = "2026-08-01") -> DataFrame:
+def load_restart_after_stop(
+    spark: SparkSession, data_dir: str, second_run_from: dt.datetime = dt.datetime(2026, 8, 1)
+) -> DataFrame:
     """A recovery drill: what a new reader sees after a first run, a stopped second run, and its restart.
 
     The second run takes the files received from ``second_run_from`` on. It writes all its dimension
     rows and facts and is then dropped without any clean-up, as if its process had been killed.
     """
     archive, location = statement_archive(spark, data_dir), scratch_folder(spark)
-    is_early = F.col("received_at") < F.lit(second_run_from).cast("timestamp_ntz")
+    is_early = F.col("received_at") < zoneless(second_run_from)
     first, second = unpacked(archive.where(is_early)), unpacked(archive.where(~is_early))
 
     def seen_by_new_reader(stage: str) -> DataFrame:

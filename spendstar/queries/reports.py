@@ -22,6 +22,33 @@ from spendstar.queries.sql_parts import (
 )
 from spendstar.star import Star
 
+__all__ = [
+    "spend_by_card",
+    "format_report",
+    "spend_by_card_month",
+    "top_categories",
+    "category_by_card",
+    "monthly_totals",
+    "month_over_month",
+    "card_kpis",
+    "monthly_holder_rank",
+    "top_merchants",
+    "merchant_by_holder",
+    "top_merchants_per_holder",
+    "payment_mix",
+    "installments_by_holder",
+    "spend_by_weekday",
+    "weekend_vs_weekday",
+    "refunds_by_card",
+    "refunds_by_category",
+    "monthly_refund_impact",
+    "fx_transactions",
+    "fx_monthly",
+    "executive_summary",
+    "standard_measures",
+    "run_analytics_script",
+]
+
 _MONTH = "year_no, month_no, month_name"
 _FIGURES = f"count(*) AS n_purchases, sum(amount_brl) AS purchases, {AVG_TICKET} AS avg_ticket"
 _DATES = "JOIN dim_date USING (date_id)"

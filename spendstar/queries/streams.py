@@ -15,6 +15,7 @@ from spendstar.queries.files import statement_archive
 from spendstar.queries.loading import CLEAN_STATEMENT_LINES, empty_warehouse
 from spendstar.queries.sql_parts import PURCHASES, REFUNDS, rounded
 from spendstar.schema import DATE, FACTS, MERCHANT, STAGED_COLUMNS
+from spendstar.session import tuned_for_small_files
 from spendstar.sources.archive import unpack_archive
 from spendstar.sources.store import TableStore
 from spendstar.sources.tables import read_table
@@ -22,6 +23,15 @@ from spendstar.streaming import ingest, monitors
 from spendstar.streaming.replay import replay
 from spendstar.streaming.runner import watch_table
 
+__all__ = [
+    "stream_statement_folder",
+    "stream_load_statements",
+    "stream_monthly_totals",
+    "stream_reject_monitor",
+    "stream_new_merchants",
+    "stream_card_kpis",
+]
+
 
 def _empty_store(spark: SparkSession) -> TableStore:
     return TableStore.open(spark, scratch_folder(spark))
@@ -35,7 +45,8 @@ def stream_statement_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the clean lines of statement files as they arrive; return what each file gave."""
     store = _empty_store(spark)
     archive = statement_archive(spark, data_dir)
-    replay(archive, "received_at", lambda inbox: ingest.stage_arriving_statements(inbox, store), unpack_archive)
+    with tuned_for_small_files(spark):
+        replay(archive, "received_at", lambda inbox: ingest.stage_arriving_statements(inbox, store), unpack_archive)
     staged = store.reopen().read(ingest.STAGED_LINES)
     return staged.groupBy("source_file").agg(
         F.count("*").alias("n_lines"),

@@ -5,8 +5,8 @@ in UTF-8 with or without a byte-order mark, with LF or CRLF line ends. Quoted fi
 separators, doubled quotes and line breaks.
 
 A file with another header, or with any record that is too wide, is refused as a whole: its amounts
-can't be trusted to be in the right columns. That takes two passes, one to judge the files and one to
-read the accepted ones, but neither shuffles the records or holds a file in memory.
+can't be trusted to be in the right columns. The files are opened once, to stage their records as
+Parquet. Judging them and dropping the refused ones then neither shuffles a record nor holds a file in memory.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from spendstar.plans.joins import lookup
 from spendstar.plans.ordering import running_totals
 from spendstar.plans.staging import materialize, materialize_with
 from spendstar.schema import RAW_FIELDS
+from spendstar.session import tuned_for_small_files
 from spendstar.sources import files
 
 log = logging.getLogger(__name__)
@@ -129,7 +130,7 @@ def _scan(spark: SparkSession, folder: str, split_above_bytes: int) -> DataFrame
 def _records(scanned: DataFrame) -> DataFrame:
     """Drop blank lines and the CR of a CRLF, and add each record's ``width`` and ``is_header``."""
     separators = F.regexp_count(F.regexp_replace("odd_record", _QUOTED_FIELD, ""), F.lit(";"))
-    is_blank = F.coalesce(F.col("odd_record").rlike(r"\A[﻿ \t\r\n]*\z"), F.lit(False))
+    is_blank = F.coalesce(F.col("odd_record").rlike(r"\A[\ufeff \t\r\n]*\z"), F.lit(False))
     fields = (
         rf"if(width = {place} AND endswith({name}, chr(13)), left({name}, length({name}) - 1), {name}) AS {name}"
         for place, name in enumerate(RAW_FIELDS, start=1)
@@ -163,6 +164,8 @@ def _judge(records: DataFrame) -> DataFrame:
 
 def _accepted_lines(records: DataFrame) -> DataFrame:
     """The records after the header of every accepted file. Refused files are logged."""
+    with tuned_for_small_files(records.sparkSession):
+        records = materialize(records)
     is_refused = F.col("verdict") != "ok"
     unusual, seen = materialize_with(
         _judge(records).where(is_refused | (F.col("n_repeated_headers") > 0)),
@@ -211,7 +214,8 @@ def check_statement_files(
     names = files.list_names(spark, folder)
     unread = ["empty" if fnmatchcase(name, FILE_PATTERN) else "ignored" for name in names]
     listing = pa.table({"source_file": pa.array(names, pa.string()), "unread": pa.array(unread, pa.string())})
-    judged = _judge(_records(_scan(spark, folder, split_above_bytes)))
+    with tuned_for_small_files(spark):
+        judged = materialize(_judge(_records(_scan(spark, folder, split_above_bytes))))
     return (
         spark.createDataFrame(listing)
         .join(judged, "source_file", "left")

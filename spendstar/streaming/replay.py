@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendstar.functions.calendar import zoneless
 from spendstar.plans.staging import scratch_folder
 
 WAVES = 3
@@ -15,10 +18,12 @@ WAVES = 3
 
 def _waves(history: DataFrame, arrival: str, n: int) -> list[DataFrame]:
     """Cut all rows into ``n`` equally long stretches of their ``arrival`` time, which is never null."""
-    second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {arrival})")
-    first, last = (value or 0 for value in history.agg(F.min(second), F.max(second)).first())
-    wave = F.floor((second - first) * n / (last - first + 1))
-    return [history.where(wave == number) for number in range(n)]
+    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return [history]
+    step = (last - first + dt.timedelta(seconds=1)) / n
+    cuts = [zoneless(first + number * step) for number in range(n + 1)]
+    return [history.where((F.col(arrival) >= start) & (F.col(arrival) < end)) for start, end in pairwise(cuts)]
 
 
 def append_parquet(rows: DataFrame, folder: str) -> None:
