@@ -227,9 +227,17 @@ def prepare_load(warehouse: Warehouse, lines: DataFrame, quarantine: bool = Fals
 
 
 def loaded_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The ``source_file`` values of ``lines`` that some stored fact has too."""
-    stored, offered = (rows.select("source_file").distinct() for rows in (warehouse.read(FACTS), lines))
-    return materialize(offered.join(stored, "source_file"))
+    """The ``source_file`` values of ``lines`` that some stored fact has too.
+
+    Statement names start with their due date, so the range of the offered names lets the scan skip
+    older loads by their Parquet statistics.
+    """
+    offered, ends = materialize_with(
+        lines.select("source_file").distinct(), first=F.min("source_file"), last=F.max("source_file")
+    )
+    stored = warehouse.read(FACTS).select("source_file")
+    in_range = stored.where(F.col("source_file").between(ends["first"], ends["last"]))
+    return materialize(in_range.distinct().join(offered, "source_file", "left_semi"))
 
 
 def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -238,13 +246,23 @@ def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def load_lines(
-    warehouse: Warehouse, lines: DataFrame, *, skip_loaded_files: bool = False, quarantine: bool = False
+    warehouse: Warehouse,
+    lines: DataFrame,
+    *,
+    skip_loaded_files: bool = False,
+    quarantine: bool = False,
+    marks: Mapping[str, Any] | None = None,
 ) -> LoadResult:
-    """Load raw lines in one run. Lines loaded before are loaded again, unless ``skip_loaded_files`` is set."""
+    """Load raw lines in one run, committing any ``marks`` with it.
+
+    Lines that were loaded before are loaded again, unless ``skip_loaded_files`` is set.
+    """
     with scratch_scope():
         if skip_loaded_files:
             lines = without_files(lines, loaded_files(warehouse, lines))
-        return prepare_load(warehouse, lines, quarantine).commit()
+        pending = prepare_load(warehouse, lines, quarantine)
+        pending.draft.marks.update(marks or {})
+        return pending.commit()
 
 
 def load_folder(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstar.functions.measures import is_purchase
+from spendstar.plans.combine import together
 from spendstar.plans.joins import lookup
 from spendstar.plans.staging import materialize, materialize_with
 
 _CARDS_PER_PARTITION = 200_000
 _MIN_PARTITIONS = 4
-_SEEDS = range(1, 11)
+_SEEDS = range(1, 5)
 
 
 @dataclass(frozen=True)
@@ -27,19 +29,21 @@ class Segmentation:
 
 
 def _fit(profiles: DataFrame, n_cards: int, k: int) -> KMeansModel:
-    """Cluster the profiles, trying other seeds in the rare case that a centre ends up with no card.
+    """The best of a few runs side by side, since one run may settle badly or leave a centre without cards.
 
     The seeding samples each partition, so the layout is fixed by the data alone: the same input
     gives the same segments on any cluster.
     """
     partitions = max(_MIN_PARTITIONS, n_cards // _CARDS_PER_PARTITION)
     points = profiles.repartition(partitions, "card_id").sortWithinPartitions("card_id").select("features").persist()
+
+    def run(seed: int) -> tuple[int, float, int, KMeansModel]:
+        model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points)
+        n_used = sum(size > 0 for size in model.summary.clusterSizes)
+        return -n_used, float(f"{model.summary.trainingCost:.9g}"), seed, model
+
     try:
-        for seed in _SEEDS:
-            model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points)
-            if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-                break
-        return model
+        return min(together(points.sparkSession, (partial(run, seed) for seed in _SEEDS)))[-1]
     finally:
         points.unpersist()
 

@@ -66,7 +66,9 @@ def approx_frequent_merchants(facts: DataFrame, min_share: float = 0.004) -> Dat
         facts.where(is_purchase())
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(merchant_id, {_TRACKED_MERCHANTS}) AS sketch"))
-        .selectExpr("sum(n) AS n_total", f"approx_top_k_estimate({merged}, {_TRACKED_MERCHANTS}) AS leaders")
+        # Without a grouping key, the merge fails on any partition that has no sketch.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n").alias("n_total"), F.expr(f"approx_top_k_estimate({merged}, {_TRACKED_MERCHANTS}) AS leaders"))
         .selectExpr("inline(leaders) AS (merchant_id, approx_purchases)", "n_total")
         .where(F.col("approx_purchases") >= F.col("n_total") * min_share)
     )

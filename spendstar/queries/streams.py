@@ -18,10 +18,9 @@ from spendstar.schema import DATE, FACTS, MERCHANT, STAGED_COLUMNS
 from spendstar.session import tuned_for_small_files
 from spendstar.sources.archive import unpack_archive
 from spendstar.sources.store import TableStore
-from spendstar.sources.tables import read_table
+from spendstar.sources.tables import read_table, watch_table
 from spendstar.streaming import ingest, monitors
 from spendstar.streaming.replay import replay
-from spendstar.streaming.runner import watch_table
 
 __all__ = [
     "stream_statement_folder",
@@ -43,7 +42,7 @@ def _replay_lines(spark: SparkSession, data_dir: str, start: Callable[[DataFrame
 
 def stream_statement_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the clean lines of statement files as they arrive; return what each file gave."""
-    store = _empty_store(spark)
+    store = ingest.StagingArea.open(spark, scratch_folder(spark))
     archive = statement_archive(spark, data_dir)
     with tuned_for_small_files(spark):
         replay(archive, "received_at", lambda inbox: ingest.stage_arriving_statements(inbox, store), unpack_archive)

@@ -51,22 +51,6 @@ RAW_FIELDS = (
     "amount_brl_text",
 )
 
-# A cleaned line, which still names its dimension members instead of pointing at them.
-STAGED_COLUMNS = (
-    "purchase_date",
-    "holder_name",
-    "card_last4",
-    "category",
-    "merchant",
-    "amount_brl",
-    "amount_usd",
-    "fx_rate",
-    "installment_text",
-    "installment_no",
-    "installment_count",
-    "source_file",
-)
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -93,6 +77,23 @@ def _table(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+# A cleaned line, which still names its dimension members instead of pointing at them.
+STAGED_LINE = _table(
+    purchase_date=_DATE,
+    holder_name=_TEXT,
+    card_last4=_TEXT,
+    category=_TEXT,
+    merchant=_TEXT,
+    amount_brl=STAGED_AMOUNT,
+    amount_usd=STAGED_AMOUNT,
+    fx_rate=STAGED_RATE,
+    installment_text=_TEXT,
+    installment_no=T.IntegerType(),
+    installment_count=T.IntegerType(),
+    source_file=_TEXT,
+)
+STAGED_COLUMNS = tuple(STAGED_LINE.names)
+
 WAREHOUSE_TABLES = {
     DATE.table: _table(
         date_id=_LONG,

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, and interpreting one is slower than not fusing its stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No job adds jars of its own, and isolation makes every generated class ask for them remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -24,6 +24,7 @@ from spendstar.plans.staging import materialize, materialize_with
 from spendstar.schema import RAW_FIELDS
 from spendstar.session import tuned_for_small_files
 from spendstar.sources import files
+from spendstar.sources.tables import WATCH_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +73,7 @@ _SCHEMA = ", ".join(f"{name} string" for name in (*RAW_FIELDS, "odd_record"))
 _DIALECT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd_record"}
 # Left to itself, the parser would assume the first line end throughout and rewrite quoted ones.
 _SCAN = {"pathGlobFilter": FILE_PATTERN, "lineSep": "\n"}
+_BLANK = r"\A[\x{FEFF} \t\r\n]*\z"
 _QUOTED_FIELD = r'(?<=\A|;)"(?:[^"]++|"")*+"'
 
 
@@ -80,9 +82,9 @@ def _file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file")
 
 
-def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the records of arriving statements. Give each batch to ``lines_of_batch``."""
-    reader = spark.readStream.schema(_SCHEMA).options(**_DIALECT, **_SCAN, maxFilesPerTrigger=max_files_per_batch)
+    reader = spark.readStream.schema(_SCHEMA).options(**_DIALECT, **_SCAN, **WATCH_OPTIONS)
     return reader.csv(folder, multiLine=True).select(_file_name(), "*")
 
 
@@ -113,8 +115,9 @@ def _scan_in_splits(lines: DataFrame) -> DataFrame:
     text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))["value"], "\n")
     return (
         lines.groupBy("source_file", "position")
-        .agg(F.from_csv(text, _SCHEMA, _DIALECT).alias("record"))
-        .select("source_file", "position", F.inline(F.array("record")))
+        .agg(text.alias("text"))
+        .where(~F.col("text").rlike(_BLANK))
+        .select("source_file", "position", F.inline(F.array(F.from_csv("text", _SCHEMA, _DIALECT))))
     )
 
 
@@ -130,7 +133,7 @@ def _scan(spark: SparkSession, folder: str, split_above_bytes: int) -> DataFrame
 def _records(scanned: DataFrame) -> DataFrame:
     """Drop blank lines and the CR of a CRLF, and add each record's ``width`` and ``is_header``."""
     separators = F.regexp_count(F.regexp_replace("odd_record", _QUOTED_FIELD, ""), F.lit(";"))
-    is_blank = F.coalesce(F.col("odd_record").rlike(r"\A[\ufeff \t\r\n]*\z"), F.lit(False))
+    is_blank = F.coalesce(F.col("odd_record").rlike(_BLANK), F.lit(False))
     fields = (
         rf"if(width = {place} AND endswith({name}, chr(13)), left({name}, length({name}) - 1), {name}) AS {name}"
         for place, name in enumerate(RAW_FIELDS, start=1)

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from spendstar.schema import TABLES
 
+# By default a file stream ignores whatever is a week older than the newest file, as a late one may be.
+WATCH_OPTIONS = {"maxFilesPerTrigger": 100_000, "maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps ``table``."""
@@ -20,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``folder``, with the schema of ``table``."""
+    return spark.readStream.schema(TABLES[table]).options(**WATCH_OPTIONS).parquet(folder)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed table that Catalyst knows to be empty, so that joins and unions with it vanish."""
     return spark.createDataFrame([], schema).where("false")

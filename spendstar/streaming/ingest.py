@@ -1,4 +1,7 @@
-"""Continuous staging and loading of statements."""
+"""Continuous staging and loading of statements.
+
+Each batch is one logged run. A bad line must not stop a stream, so these runs always have a quarantine.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +10,24 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendstar.jobs.load import prepare_load
+from spendstar.jobs.load import load_lines
 from spendstar.operators.cleaning import clean_transactions
+from spendstar.schema import STAGED_LINE
 from spendstar.sources.statements import lines_of_batch, watch_folder
 from spendstar.sources.store import Draft, TableStore
 from spendstar.sources.warehouse import Warehouse
-from spendstar.streaming.runner import MAX_FILES_PER_BATCH, in_a_draft, start_stream
+from spendstar.streaming.runner import in_a_draft, start_stream
 
 STAGED_LINES = "staged_lines"
 
 
-def stage_arriving_statements(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
+class StagingArea(TableStore):
+    """A store of cleaned lines that have not been checked against the warehouse's constraints."""
+
+    DECLARED = {STAGED_LINES: STAGED_LINE}
+
+
+def stage_arriving_statements(folder: str, store: StagingArea, every: str | None = None) -> StreamingQuery:
     """Append the clean lines of each statement that arrives in ``folder`` to ``STAGED_LINES``, once.
 
     A file is known by its name and must appear complete, so write it elsewhere and move it in.
@@ -26,27 +36,22 @@ def stage_arriving_statements(folder: str, store: TableStore, every: str | None
     def stage(draft: Draft, batch: DataFrame) -> None:
         draft.append(STAGED_LINES, clean_transactions(lines_of_batch(batch)))
 
-    records = watch_folder(store.spark, folder, MAX_FILES_PER_BATCH)
-    return start_stream(records, store, STAGED_LINES, in_a_draft(stage), every=every)
+    return start_stream(watch_folder(store.spark, folder), store, STAGED_LINES, in_a_draft(stage), every=every)
 
 
-def _load_batch(warehouse: Warehouse, lines: DataFrame, marks: dict[str, Any]) -> None:
-    """One logged run. A bad line must not stop the stream, so it always has a quarantine."""
-    pending = prepare_load(warehouse, lines, quarantine=True)
-    pending.draft.marks.update(marks)
-    pending.commit()
+def load_arriving_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Load a stream of raw lines into the warehouse."""
 
+    def load(newest: Warehouse, batch: DataFrame, marks: dict[str, Any]) -> None:
+        load_lines(newest, batch, quarantine=True, marks=marks)
 
-def load_arriving_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load a stream of raw lines into the warehouse, one run for each batch."""
-    return start_stream(lines, warehouse, "load_lines", _load_batch, every=every)
+    return start_stream(lines, warehouse, "load_lines", load, every=every)
 
 
 def load_arriving_statements(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load each statement that arrives in ``folder`` into the warehouse, once."""
+    """Load each statement that arrives in ``folder``, unless the warehouse has it from some other load."""
 
     def load(newest: Warehouse, batch: DataFrame, marks: dict[str, Any]) -> None:
-        _load_batch(newest, lines_of_batch(batch), marks)
+        load_lines(newest, lines_of_batch(batch), skip_loaded_files=True, quarantine=True, marks=marks)
 
-    records = watch_folder(warehouse.spark, folder, MAX_FILES_PER_BATCH)
-    return start_stream(records, warehouse, "load_statements", load, every=every)
+    return start_stream(watch_folder(warehouse.spark, folder), warehouse, "load_statements", load, every=every)
