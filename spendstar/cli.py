@@ -43,7 +43,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of statements in one run."""
     options = {"skip_loaded_files": args.skip_loaded, "quarantine": args.quarantine}
-    result = load_folder(spark, args.statements, args.warehouse, **options)
+    result = load_folder(spark, args.statements, args.warehouse, check_header=not args.any_header, **options)
     stats = result.stats
     print(f"Load {result.load_id}: {stats.status}, {stats.rows_loaded} of {stats.rows_read} lines loaded.")
 
@@ -119,7 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load, "statements", "warehouse")
     load.add_argument("--skip-loaded", action="store_true", help="pass over files that the warehouse has facts from")
     load.add_argument("--quarantine", action="store_true", help="set bad lines aside instead of failing")
-    add(_watch, "statements", "warehouse").add_argument("--every", help="keep running at this interval, as in '1 minute'")
+    load.add_argument("--any-header", action="store_true", help="take the columns by position, whatever their titles")
+    watch = add(_watch, "statements", "warehouse")
+    watch.add_argument("--every", help="keep running at this interval, as in '1 minute'")
     add(_adopt, "data_dir", "warehouse")
     add(_reports, "warehouse", "results")
     add(_dashboard, "warehouse", "selections", "results")

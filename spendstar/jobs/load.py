@@ -143,8 +143,8 @@ def append_facts(
     sort, and a task that is run again hands out the same ones.
     """
     transaction_id = F.col(PARTITION).cast("long") * stride + F.col(OFFSET) + next_id(draft, FACTS)
-    facts = attach_ids(staged, members).withColumns({"transaction_id": transaction_id, "loaded_at": zoneless(loaded_at)})
-    return insert_rows(draft, FACTS, as_table(facts, FACTS))
+    stamps = {"transaction_id": transaction_id, "loaded_at": zoneless(loaded_at)}
+    return insert_rows(draft, FACTS, as_table(attach_ids(staged, members).withColumns(stamps), FACTS))
 
 
 def record_load(draft: Draft, stats: LoadStats, started_at: dt.datetime) -> int:
@@ -266,13 +266,19 @@ def load_lines(
 
 
 def load_folder(
-    spark: SparkSession, folder: str, location: str, *, skip_loaded_files: bool = False, quarantine: bool = False
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    *,
+    skip_loaded_files: bool = False,
+    quarantine: bool = False,
+    check_header: bool = True,
 ) -> LoadResult:
     """Load the statements in ``folder`` into the warehouse at ``location``, creating it if need be.
 
     Raises ``FileNotFoundError``, and logs no run, if the folder has no statement.
     """
     with scratch_scope():
-        lines = read_statements(spark, folder)
+        lines = read_statements(spark, folder, check_header=check_header)
         warehouse = open_warehouse(spark, location)
         return load_lines(warehouse, lines, skip_loaded_files=skip_loaded_files, quarantine=quarantine)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendstar.plans.combine import together
 from spendstar.plans.joins import lookup
 from spendstar.plans.staging import materialize
-from spendstar.schema import FACTS, TOTAL
+from spendstar.schema import DATE, FACTS, TOTAL
 from spendstar.sources.warehouse import Warehouse
 
 
@@ -40,17 +40,23 @@ def remove_reloaded_facts(warehouse: Warehouse) -> tuple[Warehouse, DataFrame]:
     facts = warehouse.read(FACTS)
     reloaded = materialize(reloaded_files(facts))
     marked = lookup(facts, reloaded.select("source_file", "first_loaded_at"), ["source_file"], "left")
+    kept = marked.where("first_loaded_at IS NULL OR loaded_at = first_loaded_at")
     with warehouse.draft() as draft:
-        draft.replace(FACTS, marked.where("first_loaded_at IS NULL OR loaded_at = first_loaded_at").select(facts.columns))
+        draft.replace(FACTS, kept.select(facts.columns))
         return draft.commit(), reloaded
 
 
+def _rearranged(warehouse: Warehouse, table: str) -> DataFrame:
+    """Facts go into ranges of their date, so that filters on a period skip files. Ids split a busy day."""
+    rows, order = warehouse.read(table), (DATE.id, "transaction_id")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if table == FACTS else rows.hint("rebalance")
+
+
 def compact(warehouse: Warehouse, tables: Iterable[str] | None = None) -> Warehouse:
     """Rewrite the tables that several runs have appended to, each as one folder of evenly sized files."""
     scattered = [name for name in tables or warehouse.names if len(warehouse.parts(name)) > 1]
     if not scattered:
         return warehouse
     with warehouse.draft() as draft:
-        rewrites = (partial(draft.replace, name, warehouse.read(name).hint("rebalance")) for name in scattered)
-        together(warehouse.spark, rewrites)
+        together(warehouse.spark, (partial(draft.replace, name, _rearranged(warehouse, name)) for name in scattered))
         return draft.commit()

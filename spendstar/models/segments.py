@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendstar.functions.measures import is_purchase
-from spendstar.plans.combine import together
+from spendstar.plans.combine import stack, together
 from spendstar.plans.joins import lookup
 from spendstar.plans.staging import materialize, materialize_with
 
@@ -48,44 +49,52 @@ def _fit(profiles: DataFrame, n_cards: int, k: int) -> KMeansModel:
         points.unpersist()
 
 
-def segment_cards(facts: DataFrame, k: int = 6, min_purchases: int = 20) -> Segmentation:
-    """Divide cards into ``k`` segments by their profiles: each category's share of their purchase count.
-
-    ``distance`` is Euclidean, from a card's profile to the mean of its segment. Cards with fewer than
-    ``min_purchases`` say too little, and get neither segment nor distance.
-    """
-    cards, seen = materialize_with(
+def _category_counts(facts: DataFrame) -> DataFrame:
+    """One row per card: ``n_purchases``, and ``counts`` that maps each of its categories to their number."""
+    counts = F.map_from_entries(F.collect_list(F.struct("category_id", "n")))
+    return (
         facts.where(is_purchase())
         .groupBy("card_id", "category_id")
         .agg(F.count("*").alias("n"))
         .groupBy("card_id")
-        .agg(F.sum("n").alias("n_purchases"), F.expr("map_from_entries(collect_list((category_id, n))) AS counts")),
-        n_profiled=F.count_if(F.col("n_purchases") >= min_purchases),
+        .agg(F.sum("n").alias("n_purchases"), counts.alias("counts"))
     )
-    profiled = cards.where(F.col("n_purchases") >= min_purchases)
+
+
+def _share(category_id: Column) -> Column:
+    return F.coalesce(F.try_element_at("counts", category_id), F.lit(0)) / F.col("n_purchases")
+
+
+def _distance(a: Column, b: Column) -> Column:
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def segment_cards(facts: DataFrame, k: int = 6, min_purchases: int = 20, keep_in: str | None = None) -> Segmentation:
+    """Divide cards into ``k`` segments by their profiles: each category's share of their purchase count.
+
+    ``distance`` is Euclidean, from a card's profile to the mean of its segment. Cards with fewer than
+    ``min_purchases`` say too little, and get neither segment nor distance. The segments are written
+    to the new folder ``keep_in``, or else to a scratch folder.
+    """
+    has_profile = F.col("n_purchases") >= min_purchases
+    cards, seen = materialize_with(_category_counts(facts), n_profiled=F.count_if(has_profile))
+    profiled = cards.where(has_profile)
     # The categories are the axes of the model, which holds a coordinate for each of them in any case.
     axes = sorted(row.key for row in profiled.select(F.explode("counts")).select("key").distinct().collect())
     categories = F.lit(axes).cast("array<bigint>")
-    profiled = profiled.withColumn(
-        "profile",
-        F.transform(categories, lambda key: F.coalesce(F.try_element_at("counts", key), F.lit(0)) / F.col("n_purchases")),
-    ).withColumn("features", array_to_vector("profile"))
+    profiled = profiled.withColumn("profile", F.transform(categories, _share))
+    profiled = profiled.withColumn("features", array_to_vector("profile"))
 
     if seen["n_profiled"]:
         assigned = _fit(profiled, seen["n_profiled"], k).transform(profiled)
     else:
         assigned = profiled.withColumn("prediction", F.lit(0))
-    assigned = assigned.selectExpr("card_id", "n_purchases", "prediction + 1 AS segment", "profile")
-
-    means = F.array(*(F.expr(f"avg(profile[{axis}])") for axis in range(len(axes)))).cast("array<double>")
-    segments = materialize(
-        assigned.groupBy("segment").agg(
-            F.count("*").alias("n_cards"), F.map_from_arrays(categories, means).alias("mean_profile")
-        )
-    )
-    squares = "zip_with(profile, map_values(mean_profile), (share, mean) -> pow(share - mean, 2))"
-    placed = lookup(assigned, segments, ["segment"]).selectExpr(
-        "card_id", "n_purchases", "segment", f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)) AS distance"
-    )
-    unplaced = cards.where(F.col("n_purchases") < min_purchases).select("card_id", "n_purchases")
-    return Segmentation(placed.unionByName(unplaced, allowMissingColumns=True), segments)
+    assigned = assigned.withColumn("segment", F.col("prediction") + 1)
+
+    mean = F.map_from_arrays(categories, vector_to_array(Summarizer.mean(F.col("features"))))
+    segments = assigned.groupBy("segment").agg(F.count("*").alias("n_cards"), mean.alias("mean_profile"))
+    segments = materialize(segments, keep_in)
+    distance = _distance(F.col("profile"), F.map_values("mean_profile")).alias("distance")
+    placed = lookup(assigned, segments, ["segment"]).select("card_id", "n_purchases", "segment", distance)
+    return Segmentation(stack([placed, cards.where(~has_profile).drop("counts")]), segments)

@@ -136,7 +136,10 @@ def reconcile_load_log(star: Star) -> DataFrame:
     found = (
         time_line.where("side != 0")
         .groupBy("load_id")
-        .agg(F.expr("sum(side * n_so_far) AS n_facts"), F.expr("sum(if(side > 0, amount_so_far, -amount_so_far)) AS net"))
+        .agg(
+            F.expr("sum(side * n_so_far) AS n_facts"),
+            F.expr("sum(if(side > 0, amount_so_far, -amount_so_far)) AS net"),
+        )
     )
     verdict = (
         F.when(F.expr("rows_loaded IS NULL OR started_at IS NULL OR finished_at IS NULL"), "unknown")

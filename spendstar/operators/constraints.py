@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendstar.operators.cleaning import parse_lines
 from spendstar.plans.combine import stack
+from spendstar.plans.joins import join_back
 from spendstar.schema import (
     CARD,
     CATEGORY,
@@ -81,25 +82,40 @@ def check_constraints(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _count_violations(parse_lines(lines), STAGED_RULES, by, checked="reason IS NULL")
 
 
-def _key_violations(table: DataFrame, key: Sequence[str], rule: str) -> DataFrame:
-    """Count the rows whose key holds a null or is shared with another row."""
-    broken = " OR ".join(["n > 1", *(f"{column} IS NULL" for column in key)])
-    return (
-        table.groupBy(*key)
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr(
-            f"'{rule}' AS rule",
-            "coalesce(sum(n), 0) AS n_checked",
-            f"coalesce(sum(n) FILTER (WHERE {broken}), 0) AS n_violations",
-        )
+def _suspect_ids(table: DataFrame, key: str) -> DataFrame:
+    """The ids of every block of 64 that has more rows than distinct ids.
+
+    Ids come in runs, so this shuffles one word per block where a plain count would shuffle every id.
+    """
+    ids = table.selectExpr(key, f"shiftright({key}, 6) AS block")
+    surplus = F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({key} & 63)))) AS surplus")
+    return join_back(ids, ids.groupBy("block").agg(surplus).where("surplus > 0"), ["block"], "left_semi")
+
+
+def _audit_table(name: str, table: DataFrame) -> DataFrame:
+    """Partial counts for one table: one pass for all rules on single rows, and the repeats of each key."""
+    keys = {"primary_key": [id_column(name)]} | {"natural_key": list(d.key) for d in DIMENSIONS if d.table == name}
+    null_keys = {rule: " OR ".join(f"{column} IS NULL" for column in key) for rule, key in keys.items()}
+    candidates = _suspect_ids(table, id_column(name)) if name == FACTS else table
+    repeats = (
+        candidates.dropna(subset=key)
+        .groupBy(*key)
+        .count()
+        .where("count > 1")
+        .selectExpr(f"'{rule}' AS rule", "count AS n_violations")
+        for rule, key in keys.items()
     )
+    counts = stack([_count_violations(table, null_keys | STORED_RULES[name]), *repeats])
+    return counts.withColumn("table_name", F.lit(name))
 
 
 def warehouse_constraint_audit(star: Star) -> DataFrame:
-    """Violations of every key, range, format, length and status rule in the six stored tables."""
-    checks = [
-        *((t, _key_violations(star.table(t), [id_column(t)], "primary_key")) for t in WAREHOUSE_TABLES),
-        *((d.table, _key_violations(star.table(d.table), d.key, "natural_key")) for d in DIMENSIONS),
-        *((t, _count_violations(star.table(t), rules)) for t, rules in STORED_RULES.items()),
-    ]
-    return stack(counts.selectExpr(f"'{table}' AS table_name", "*") for table, counts in checks)
+    """The rows that break each key, range, format, length and status rule of the six stored tables.
+
+    A key is broken by a row in which it holds a null, and by every row that shares it with another.
+    """
+    return (
+        stack(_audit_table(name, star.table(name)) for name in WAREHOUSE_TABLES)
+        .groupBy("table_name", "rule")
+        .agg(F.sum("n_checked").alias("n_checked"), F.sum("n_violations").alias("n_violations"))
+    )

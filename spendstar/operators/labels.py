@@ -23,9 +23,8 @@ def normalize_categories(star: Star) -> DataFrame:
     """
     match_key = F.trim(F.regexp_replace(F.lower(without_accents("category")), r"[^\p{L}\p{N}]+", " "))
     usage = star.group_by(CATEGORY.id).agg(m.n_transactions().alias("n_facts"), m.purchases())
-    categories = materialize(
-        star.table(CATEGORY.table).withColumn("match_key", match_key).join(usage, CATEGORY.id, "left").fillna({"n_facts": 0})
-    )
+    categories = star.table(CATEGORY.table).withColumn("match_key", match_key)
+    categories = materialize(categories.join(usage, CATEGORY.id, "left").fillna({"n_facts": 0}))
     groups = categories.groupBy("match_key").agg(
         F.min(F.struct(-F.col("n_facts"), CATEGORY.id, "category")).alias("main"),
         F.sum("purchases").cast(TOTAL).alias("group_purchases"),

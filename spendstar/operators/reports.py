@@ -122,11 +122,12 @@ def monthly_totals(star: Star) -> DataFrame:
 
 def month_over_month(star: Star) -> DataFrame:
     """The growth of purchases over the previous month that has facts. The window sees a row per month."""
+    change = percentage(F.expr("purchases - previous_purchases"), F.col("previous_purchases"), TOTAL)
     return (
         star.group_by(*MONTH)
         .agg(m.purchases())
         .withColumn("previous_purchases", F.lag("purchases").over(Window.orderBy("year_no", "month_no")))
-        .withColumn("change_pct", percentage(F.expr("purchases - previous_purchases"), F.col("previous_purchases"), TOTAL))
+        .withColumn("change_pct", change)
         .orderBy("year_no", "month_no")
     )
 
@@ -238,8 +239,10 @@ def _dollar_purchases(star: Star) -> DataFrame:
 def fx_transactions(star: Star) -> DataFrame:
     """Every purchase made in dollars, with its rate and its value in reais."""
     columns = ("holder_name", *MONTH, "merchant", "amount_usd", "fx_rate", "amount_brl")
+    # A sort reads its input twice, first to choose its ranges. That should not be the whole fact table.
+    listed = materialize(_dollar_purchases(star).drop("installment_text", "source_file", "loaded_at"))
     return (
-        star.describe(_dollar_purchases(star), *columns)
+        star.describe(listed, *columns)
         .orderBy("year_no", "month_no", F.desc("amount_usd"), "transaction_id")
         .select(*columns)
     )

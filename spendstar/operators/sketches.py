@@ -14,6 +14,7 @@ from spendstar.star import Star
 _HLL_BITS = 14
 _TRACKED_MERCHANTS = 10_000
 _MERGE_GROUPS = 256
+_MAX_SUMMARIES = 20_000
 TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -45,10 +46,15 @@ def estimate_distinct(sketches: DataFrame, period: Column) -> DataFrame:
 def approx_ticket_quantiles(
     star: Star, quantiles: Mapping[str, float] = TICKET_QUANTILES, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Quantiles of purchase size in each category; each is a real amount within ``rank_error`` of its rank."""
+    """Quantiles of purchase size in each category; each is a real amount within ``rank_error`` of its rank.
+
+    A category's task merges one summary from every scanning task, so on a very large table each
+    of those takes several splits.
+    """
     estimate = F.percentile_approx("amount_brl", list(quantiles.values()), round(1 / rank_error))
     return (
         star.describe(star.facts.where(is_purchase()), "category")
+        .coalesce(_MAX_SUMMARIES)
         .groupBy("category")
         .agg(F.count("*").alias("n_purchases"), estimate.alias("values"))
         .select("category", "n_purchases", *(F.col("values")[i].alias(name) for i, name in enumerate(quantiles)))

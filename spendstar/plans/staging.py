@@ -56,9 +56,9 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", **metrics)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, keep_in: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, in a scratch folder or in the new folder ``keep_in``.
 
     Unlike a checkpoint, a Parquet table lets each reader prune columns, and gives Catalyst its true size.
     """
-    return materialize_with(rows)[0]
+    return (write_table(rows, keep_in) if keep_in else materialize_with(rows))[0]

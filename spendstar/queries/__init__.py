@@ -1,7 +1,8 @@
 """Ready-to-run queries, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` file or folder for each table in ``spendstar.schema``.
-Queries never change it: whatever they write goes to a scratch folder under ``spark.checkpoint.dir``.
+Queries never change it: whatever they write goes to a scratch folder under ``spark.checkpoint.dir``,
+unless the query takes a ``keep_in`` folder for the dimension, model or summary that it stores.
 
 A constant named ``<QUERY>_SQL`` states the result of the query beside it in DuckDB's SQL, as
 plainly as possible and with no regard for scale. The tests compare the two.

@@ -112,7 +112,8 @@ def fx_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FX_CONVERSION_CHECK_SQL = """
-SELECT *, abs(amount_brl - expected_brl) > 0.01 AS wrong_amount, 20 * abs(fx_rate - day_rate) > abs(day_rate) AS odd_rate
+SELECT *, abs(amount_brl - expected_brl) > 0.01 AS wrong_amount,
+    20 * abs(fx_rate - day_rate) > abs(day_rate) AS odd_rate
 FROM (
     SELECT transaction_id, amount_brl, round(CAST(amount_usd AS DECIMAL(24, 2)) * fx_rate, 2) AS expected_brl, fx_rate,
         quantile_disc(fx_rate, 0.5) OVER (PARTITION BY date_id) AS day_rate
@@ -132,7 +133,8 @@ SELECT transaction_id, card_id, calendar_date, amount_brl, n_history, {rounded("
 FROM (
     SELECT *, count(*) OVER history AS n_history, sum(amount_brl) OVER history AS total FROM dated WHERE amount_brl > 0
     WINDOW history AS (
-        PARTITION BY card_id ORDER BY calendar_date RANGE BETWEEN INTERVAL 90 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
+        PARTITION BY card_id ORDER BY calendar_date
+        RANGE BETWEEN INTERVAL 90 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
     )
 )
 WHERE n_history >= 10 AND amount_brl * n_history > 10 * total
@@ -148,7 +150,8 @@ NORMALIZE_CATEGORIES_SQL = rf"""
 SELECT category_id, match_key, n_facts, first(category_id) OVER by_use AS main_id,
     first(category) OVER by_use AS main_category, sum(purchases) OVER (PARTITION BY match_key) AS group_purchases
 FROM (
-    SELECT category_id, category, trim(regexp_replace(lower(strip_accents(category)), '[^\pL\pN]+', ' ', 'g')) AS match_key,
+    SELECT category_id, category,
+        trim(regexp_replace(lower(strip_accents(category)), '[^\pL\pN]+', ' ', 'g')) AS match_key,
         count(transaction_id) AS n_facts, {PURCHASES} AS purchases
     FROM dim_category LEFT JOIN fact_transaction USING (category_id) GROUP BY ALL
 )

@@ -45,7 +45,9 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MISSING = ", ".join(f"if({d.id} IN (SELECT {d.id} FROM {d.table}), NULL, '{d.id}')" for d in DIMENSIONS)
-ORPHAN_FACTS_SQL = f"FROM (SELECT *, concat_ws(',', {_MISSING}) AS missing_keys FROM fact_transaction) WHERE missing_keys != ''"
+ORPHAN_FACTS_SQL = f"""
+FROM (SELECT *, concat_ws(',', {_MISSING}) AS missing_keys FROM fact_transaction) WHERE missing_keys != ''
+"""
 
 
 def source_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +80,8 @@ def _bad_key(*key: str) -> str:
 
 
 WAREHOUSE_CONSTRAINT_AUDIT_SQL = union_all(
-    f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS n_checked, count(*) FILTER (broken) AS n_violations
-    FROM (SELECT {broken} AS broken FROM {table})"""
+    f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS n_checked,
+    count(*) FILTER (broken) AS n_violations FROM (SELECT {broken} AS broken FROM {table})"""
     for table, rule, broken in [
         *((table, "primary_key", _bad_key(id_column(table))) for table in WAREHOUSE_TABLES),
         *((dimension.table, "natural_key", _bad_key(*dimension.key)) for dimension in DIMENSIONS),

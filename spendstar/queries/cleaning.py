@@ -50,7 +50,8 @@ _DAY = f"CAST(try_strptime({_trimmed('purchase_date_text')}, '%d/%m/%Y') AS DATE
 _DATE = rf"""if(regexp_full_match({_trimmed("purchase_date_text")}, '\d\d?/\d\d?/\d\d\d\d')
     AND {_DAY} BETWEEN DATE '1677-09-22' AND DATE '2262-04-11', {_DAY}, NULL) AS purchase_date"""
 _CARD = rf"""list_reduce(
-        list_transform(regexp_extract_all({_trimmed("holder_name")}, '\pL+|\PL*'), lambda w: upper(w[1]) || lower(w[2:])),
+        list_transform(regexp_extract_all({_trimmed("holder_name")}, '\pL+|\PL*'),
+            lambda w: upper(w[1]) || lower(w[2:])),
         lambda a, b: a || b) AS holder_name,
     repeat('0', greatest(4 - length({_trimmed("card_last4")}), 0)) || {_trimmed("card_last4")} AS card_last4"""
 _LABELS = f"{_label('category', 'Não Categorizado')} AS category, {_label('merchant', 'Não Informado')} AS merchant"
@@ -129,7 +130,9 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.typed_amounts(raw_lines(spark, data_dir))
 
 
-CLEAN_AMOUNTS_SQL = f"SELECT source_file, amount_brl_text, amount_usd_text, fx_rate_text, {_AMOUNTS} FROM statement_lines"
+CLEAN_AMOUNTS_SQL = f"""
+SELECT source_file, amount_brl_text, amount_usd_text, fx_rate_text, {_AMOUNTS} FROM statement_lines
+"""
 
 
 def split_installments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +141,9 @@ def split_installments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_INSTALLMENTS_SQL = f"""
-SELECT *, count(*) AS n_lines FROM (SELECT installment_text AS raw_text, {_INSTALLMENT} FROM statement_lines) GROUP BY ALL
+SELECT *, count(*) AS n_lines
+FROM (SELECT installment_text AS raw_text, {_INSTALLMENT} FROM statement_lines)
+GROUP BY ALL
 """
 
 

@@ -105,7 +105,8 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 FILTER_OPTIONS_SQL = f"""
 SELECT 'card' AS kind, option_no, card_id AS option_id, card_label AS label FROM ({CARD_OPTIONS_SQL})
 UNION ALL SELECT 'category', * FROM ({CATEGORY_OPTIONS_SQL})
-UNION ALL SELECT 'period', unnest([1, 2]), NULL, CAST(unnest([first_date, last_date]) AS VARCHAR) FROM ({DATE_BOUNDS_SQL})
+UNION ALL SELECT 'period', unnest([1, 2]), NULL, CAST(unnest([first_date, last_date]) AS VARCHAR)
+FROM ({DATE_BOUNDS_SQL})
 """
 
 
@@ -114,7 +115,9 @@ def apply_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return _selected(spark, data_dir).rows("transaction_id", "calendar_date", "card_label", "category", "amount_brl")
 
 
-APPLY_SELECTION_SQL = f"SELECT selection_id, transaction_id, calendar_date, card_label, category, amount_brl FROM {_SELECTED}"
+APPLY_SELECTION_SQL = f"""
+SELECT selection_id, transaction_id, calendar_date, card_label, category, amount_brl FROM {_SELECTED}
+"""
 
 
 def panel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +166,8 @@ def panel_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 PANEL_TOP_CATEGORIES_SQL = f"""
 SELECT *, 100 * purchases / sum(purchases) OVER (PARTITION BY selection_id) AS pct_of_shown
 FROM (
-    FROM (SELECT selection_id, category, sum(amount_brl) AS purchases FROM {_SELECTED} WHERE amount_brl > 0 GROUP BY ALL)
+    SELECT selection_id, category, sum(amount_brl) AS purchases
+    FROM {_SELECTED} WHERE amount_brl > 0 GROUP BY selection_id, category
     QUALIFY row_number() OVER (PARTITION BY selection_id ORDER BY purchases DESC, category) <= 8
 )
 """

@@ -15,7 +15,7 @@ from spendstar.plans.staging import materialize, materialize_with
 from spendstar.queries.cleaning import CLEAN_LINES, clean_transactions
 from spendstar.queries.sql_parts import union_all
 from spendstar.schema import CARD, CATEGORY, DATE, DIMENSIONS, MERCHANT, Dimension
-from spendstar.sources.tables import read_table
+from spendstar.sources.tables import read_table, table_path
 
 __all__ = [
     "build_dim_date",
@@ -64,9 +64,10 @@ def _staged_keys(spark: SparkSession, data_dir: str, *wanted: Dimension) -> Data
     return materialize(clean_transactions(spark, data_dir).select(keys))
 
 
-def _write_merged(staged: DataFrame, data_dir: str, dimension: Dimension) -> DataFrame:
+def _write_merged(staged: DataFrame, data_dir: str, dimension: Dimension, keep_in: str | None) -> DataFrame:
     existing = read_table(staged.sparkSession, data_dir, dimension.table)
-    merged = materialize(dimensions.merge_dimension(existing, staged, dimension))
+    location = table_path(keep_in, dimension.table) if keep_in else None
+    merged = materialize(dimensions.merge_dimension(existing, staged, dimension), location)
     return merged.select(*dict.fromkeys([*dimension.key, dimension.id, "old_id", *merged.columns]))
 
 
@@ -109,7 +110,10 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def members(dimension: Dimension) -> DataFrame:
         first, *rest = dimension.key
         return dimensions.assign_surrogate_keys(staged, dimension).selectExpr(
-            f"'{dimension.table}' AS dimension_name", f"{dimension.id} AS member_id", f"string({first}) AS member", *rest
+            f"'{dimension.table}' AS dimension_name",
+            f"{dimension.id} AS member_id",
+            f"string({first}) AS member",
+            *rest,
         )
 
     return stack(together(spark, (partial(members, dimension) for dimension in DIMENSIONS)))
@@ -122,29 +126,32 @@ ASSIGN_SURROGATE_KEYS_SQL = union_all(
 )
 
 
-def merge_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_date(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The date dimension, written anew with the unseen purchase dates added."""
-    return _write_merged(clean_transactions(spark, data_dir), data_dir, DATE)
+    return _write_merged(clean_transactions(spark, data_dir), data_dir, DATE, keep_in)
 
 
 MERGE_DIM_DATE_SQL = f"SELECT *, {_CALENDAR} FROM ({_merged_sql(DATE)})"
 
 
-def merge_dim_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_card(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The card dimension, written anew with the unseen cards added."""
-    return _write_merged(clean_transactions(spark, data_dir), data_dir, CARD)
+    return _write_merged(clean_transactions(spark, data_dir), data_dir, CARD, keep_in)
 
 
 MERGE_DIM_CARD_SQL = _merged_sql(CARD)
 
 
-def merge_label_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_label_dimensions(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The category and merchant dimensions, written anew with the unseen labels added."""
     staged = _staged_keys(spark, data_dir, CATEGORY, MERCHANT)
 
     def labels(dimension: Dimension) -> DataFrame:
-        return _write_merged(staged, data_dir, dimension).selectExpr(
-            f"'{dimension.table}' AS dimension_name", f"{dimension.key[0]} AS label", f"{dimension.id} AS member_id", "old_id"
+        return _write_merged(staged, data_dir, dimension, keep_in).selectExpr(
+            f"'{dimension.table}' AS dimension_name",
+            f"{dimension.key[0]} AS label",
+            f"{dimension.id} AS member_id",
+            "old_id",
         )
 
     return stack(together(spark, [partial(labels, CATEGORY), partial(labels, MERCHANT)]))

@@ -28,9 +28,9 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 
-def approx_distinct_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_by_month(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Distinct cards and merchants of each category, by month and over ``all`` months, from stored sketches."""
-    stored = materialize(sketches.distinct_sketches(Star.from_folder(spark, data_dir)))
+    stored = materialize(sketches.distinct_sketches(Star.from_folder(spark, data_dir)), keep_in)
     monthly, overall = (sketches.estimate_distinct(stored, period) for period in (F.col("year_month"), F.lit("all")))
     return monthly.union(overall)
 
@@ -45,19 +45,19 @@ def approx_frequent_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_merchants(read_table(spark, data_dir, FACTS))
 
 
-def predict_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_merchant_category(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """A category for every merchant, from a model that is stored and read back. Its accuracy is logged."""
     merchants = materialize(merchant_category.labelled_merchants(Star.from_folder(spark, data_dir)))
-    model = materialize(merchant_category.train(merchants))
+    model = materialize(merchant_category.train(merchants), keep_in)
     predicted = merchant_category.predict(model, merchants)
     predicted = materialize(predicted.select("merchant_id", "known_category", "split_name", "predicted_category"))
     log.info("Merchant categories: %s.", merchant_category.evaluate(model, predicted))
     return predicted
 
 
-def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's segment, one of six, and its distance from that segment's mean profile."""
-    return segment_cards(read_table(spark, data_dir, FACTS)).cards
+def card_segments(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Each card's segment, one of six, and its distance from that segment's stored mean profile."""
+    return segment_cards(read_table(spark, data_dir, FACTS), keep_in=keep_in).cards
 
 
 def forecast_card_spend(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2026, 1, 1)) -> DataFrame:

@@ -28,7 +28,8 @@ def unpacked(archive: DataFrame) -> str:
 _FILES_AND_RECORDS = rf"""
 WITH texts AS (
     SELECT file_name, list_filter(
-        list_transform(regexp_extract_all(ltrim(content, chr(65279)), '(?:"[^"]*"|[^"\n])+'), lambda r: rtrim(r, chr(13))),
+        list_transform(regexp_extract_all(ltrim(content, chr(65279)), '(?:"[^"]*"|[^"\n])+'),
+            lambda r: rtrim(r, chr(13))),
         lambda r: regexp_matches(r, '[^ \t]')) AS texts
     FROM statement_files
 ), records AS (
@@ -43,7 +44,8 @@ WITH texts AS (
             WHEN NOT bool_or(position = 1 AND fields = {list(statements.HEADER)}) THEN 'bad_header'
             WHEN max(len(fields)) > 9 THEN 'too_wide'
             ELSE 'ok' END AS verdict,
-        count(*) - 1 AS n_records, count(*) FILTER (len(fields) < 9) AS n_short, count(*) FILTER (len(fields) > 9) AS n_wide
+        count(*) - 1 AS n_records,
+        count(*) FILTER (len(fields) < 9) AS n_short, count(*) FILTER (len(fields) > 9) AS n_wide
     FROM statement_files LEFT JOIN records USING (file_name)
     GROUP BY file_name
 )"""
@@ -59,7 +61,8 @@ def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READ_STATEMENTS_SQL = f"""{_FILES_AND_RECORDS}
-SELECT file_name AS source_file, {_FIELDS} FROM records JOIN files USING (file_name) WHERE verdict = 'ok' AND position > 1
+SELECT file_name AS source_file, {_FIELDS}
+FROM records JOIN files USING (file_name) WHERE verdict = 'ok' AND position > 1
 """
 
 

@@ -141,7 +141,8 @@ WITH loadable AS (
     QUALIFY NOT bool_or(breaks_rule) OVER (PARTITION BY run_no)
 )
 SELECT stage, {_SIZES}, count(holder_name) AS n_facts, {_NET} AS net, CAST(0 AS BIGINT) AS n_orphans
-FROM (VALUES ('first_run', 1), ('stopped', 1), ('restarted', 2)) stages(stage, runs) LEFT JOIN loadable ON run_no <= runs
+FROM (VALUES ('first_run', 1), ('stopped', 1), ('restarted', 2)) stages(stage, runs)
+LEFT JOIN loadable ON run_no <= runs
 GROUP BY stage
 """
 
@@ -183,7 +184,8 @@ WITH parsed AS (
 SELECT runs.delivery_date, 'ETL_FULL' AS source_name,
     CASE WHEN runs.failed THEN 'ERRO' WHEN rows_loaded < rows_read THEN 'PARCIAL' ELSE 'SUCESSO' END AS status,
     rows_read, rows_loaded, rows_read - rows_loaded AS rows_rejected, {_SIZES}, count(holder_name) AS n_facts
-FROM runs LEFT JOIN (FROM parsed WHERE reason IS NULL AND NOT failed) stored ON stored.delivery_date <= runs.delivery_date
+FROM runs
+LEFT JOIN (FROM parsed WHERE reason IS NULL AND NOT failed) stored ON stored.delivery_date <= runs.delivery_date
 GROUP BY ALL
 """
 
@@ -202,11 +204,14 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_WITH_QUARANTINE_SQL = f"""
 SELECT source_file, count(*) AS rows_read,
-    count(*) FILTER (outcome = 'bad_date') AS n_bad_date, count(*) FILTER (outcome = 'missing_amount') AS n_missing_amount,
-    count(*) FILTER (outcome = 'violation') AS n_violation, count(*) FILTER (outcome = 'no_holder') AS n_no_holder,
+    count(*) FILTER (outcome = 'bad_date') AS n_bad_date,
+    count(*) FILTER (outcome = 'missing_amount') AS n_missing_amount,
+    count(*) FILTER (outcome = 'violation') AS n_violation,
+    count(*) FILTER (outcome = 'no_holder') AS n_no_holder,
     count(*) FILTER (outcome IS NULL) AS rows_loaded, coalesce(sum(amount_brl) FILTER (outcome IS NULL), 0) AS net
 FROM (
-    SELECT *, coalesce(reason, CASE WHEN breaks_rule THEN 'violation' WHEN holder_name IS NULL THEN 'no_holder' END) AS outcome
+    SELECT *,
+        coalesce(reason, CASE WHEN breaks_rule THEN 'violation' WHEN holder_name IS NULL THEN 'no_holder' END) outcome
     FROM {PARSED_LINES}
 )
 GROUP BY source_file

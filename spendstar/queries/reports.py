@@ -136,7 +136,10 @@ def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTH_OVER_MONTH_SQL = f"""
 SELECT *, {rounded("100 * (purchases - previous_purchases)", "previous_purchases", "DECIMAL(22, 2)")} AS change_pct
-FROM (SELECT {_MONTH}, purchases, lag(purchases) OVER (ORDER BY year_month) AS previous_purchases FROM ({MONTHLY_TOTALS_SQL}))
+FROM (
+    SELECT {_MONTH}, purchases, lag(purchases) OVER (ORDER BY year_month) AS previous_purchases
+    FROM ({MONTHLY_TOTALS_SQL})
+)
 ORDER BY year_no, month_no
 """
 

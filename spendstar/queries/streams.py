@@ -99,7 +99,8 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_REJECT_MONITOR_SQL = f"""
 SELECT CAST(received_at AS DATE) AS received_day, count(*) AS n_lines,
-    count(*) FILTER (reason = 'bad_date') AS n_bad_date, count(*) FILTER (reason = 'missing_amount') AS n_missing_amount,
+    count(*) FILTER (reason = 'bad_date') AS n_bad_date,
+    count(*) FILTER (reason = 'missing_amount') AS n_missing_amount,
     {rounded("100 * count(reason)", "count(*)", "DECIMAL(5, 2)")} AS reject_pct
 FROM {PARSED_LINES} GROUP BY ALL
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any name in ``folder`` matches a glob. The listing stops at the first that does."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return False
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        if fnmatchcase(entries.next().getPath().getName(), pattern):
+            return True
+    return False
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)

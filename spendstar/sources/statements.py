@@ -6,7 +6,7 @@ separators, doubled quotes and line breaks.
 
 A file with another header, or with any record that is too wide, is refused as a whole: its amounts
 can't be trusted to be in the right columns. The files are opened once, to stage their records as
-Parquet. Judging them and dropping the refused ones then neither shuffles a record nor holds a file in memory.
+Parquet. They are judged from there, so no file is ever held in memory.
 """
 
 from __future__ import annotations
@@ -67,6 +67,7 @@ MISSING_WORDS = (
 )
 
 SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
+_FILES_TO_NAME = 20
 
 # ``odd_record`` receives the text of a record that doesn't have nine fields.
 _SCHEMA = ", ".join(f"{name} string" for name in (*RAW_FIELDS, "odd_record"))
@@ -126,8 +127,9 @@ def _scan(spark: SparkSession, folder: str, split_above_bytes: int) -> DataFrame
     is_large = F.col("_metadata.file_size") > split_above_bytes
     whole = spark.read.schema(_SCHEMA).options(**_DIALECT, **_SCAN).csv(folder, multiLine=True)
     scanned = _in_file_order(whole.where(~is_large).select(_file_name(), *RAW_FIELDS, "odd_record"))
-    large = spark.read.options(**_SCAN).text(folder).where(is_large)
-    return scanned if large.isEmpty() else scanned.unionByName(_scan_in_splits(large))
+    if whole.where(is_large).isEmpty():
+        return scanned
+    return scanned.unionByName(_scan_in_splits(spark.read.options(**_SCAN).text(folder).where(is_large)))
 
 
 def _records(scanned: DataFrame) -> DataFrame:
@@ -147,46 +149,46 @@ def _records(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _judge(records: DataFrame, check_header: bool = True) -> DataFrame:
     """One row for each file that has any record."""
+    bad_header = "NOT has_header" if check_header else f"first_width != {len(HEADER)}"
     return (
         records.groupBy("source_file")
         .agg(
+            F.min("position").alias("first_position"),
+            F.min_by("width", "position").alias("first_width"),
             F.min_by("is_header", "position").alias("has_header"),
-            (F.count_if("is_header") - 1).alias("n_repeated_headers"),
+            F.count_if("is_header").alias("n_headers"),
             (F.count("*") - 1).alias("n_records"),
             F.count_if(F.col("width") < len(HEADER)).alias("n_short"),
             F.count_if(F.col("width") > len(HEADER)).alias("n_wide"),
         )
-        .withColumn(
-            "verdict",
-            F.when(~F.col("has_header"), "bad_header").when(F.col("n_wide") > 0, "too_wide").otherwise("ok"),
-        )
+        .withColumn("verdict", F.expr(f"if({bad_header}, 'bad_header', if(n_wide > 0, 'too_wide', 'ok'))"))
     )
 
 
-def _accepted_lines(records: DataFrame) -> DataFrame:
-    """The records after the header of every accepted file. Refused files are logged."""
+def _accepted_lines(records: DataFrame, check_header: bool = True) -> DataFrame:
+    """The records after the first of every accepted file. Refused files are logged.
+
+    In an ordinary file those are simply the records that aren't the header, so only the few other
+    files have to be joined to their records.
+    """
     with tuned_for_small_files(records.sparkSession):
         records = materialize(records)
-    is_refused = F.col("verdict") != "ok"
     unusual, seen = materialize_with(
-        _judge(records).where(is_refused | (F.col("n_repeated_headers") > 0)),
-        n_refused=F.count_if(is_refused),
-        n_repeating=F.count_if(~is_refused),
+        _judge(records, check_header).where("NOT (verdict = 'ok' AND has_header AND n_headers = 1)"),
+        n_refused=F.expr("count_if(verdict != 'ok')"),
     )
-    lines = records.where("NOT is_header").select("source_file", *RAW_FIELDS)
     if seen["n_refused"]:
-        refused = unusual.where(is_refused)
-        named = ", ".join(f"{file.source_file} ({file.verdict})" for file in refused.take(20))
+        examples = unusual.where("verdict != 'ok'").take(_FILES_TO_NAME)
+        named = ", ".join(f"{file.source_file} ({file.verdict})" for file in examples)
         log.warning("Refused %d statement file(s), among them %s.", seen["n_refused"], named)
-        lines = lookup(lines, refused.select("source_file"), ["source_file"], "left_anti")
-    if seen["n_repeating"]:
-        # Only the first header is one. Later copies are lines like any other, for cleaning to reject.
-        copies = unusual.where(~is_refused).select("source_file", F.expr("explode(sequence(1, n_repeated_headers))"))
-        lines = lines.union(copies.select("source_file", *map(F.lit, HEADER)))
     words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
-    return lines.selectExpr("source_file", *(f"if({name} IN ({words}), NULL, {name}) AS {name}" for name in RAW_FIELDS))
+    return (
+        lookup(records, unusual, ["source_file"], "left")
+        .where("if(verdict IS NULL, NOT is_header, verdict = 'ok' AND position > first_position)")
+        .selectExpr("source_file", *(f"if({name} IN ({words}), NULL, {name}) AS {name}" for name in RAW_FIELDS))
+    )
 
 
 def lines_of_batch(batch: DataFrame) -> DataFrame:
@@ -194,16 +196,20 @@ def lines_of_batch(batch: DataFrame) -> DataFrame:
     return _accepted_lines(_records(_in_file_order(batch)))
 
 
-def read_statements(spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+def read_statements(
+    spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES, check_header: bool = True
+) -> DataFrame:
     """All lines of the accepted statements in ``folder``: ``source_file`` and nine untrimmed fields.
 
     Fields that a short record lacks are null, as are ``MISSING_WORDS``. Files larger than
     ``split_above_bytes`` are shared among tasks, which assumes that their quotes come in pairs.
+    Without ``check_header``, any nine titles will do and the columns are taken by position.
+
     Raises ``FileNotFoundError`` if no file is named like a statement.
     """
-    if not any(fnmatchcase(name, FILE_PATTERN) for name in files.list_names(spark, folder)):
+    if not files.has_match(spark, folder, FILE_PATTERN):
         raise FileNotFoundError(f"No {FILE_PATTERN} in {folder}.")
-    return _accepted_lines(_records(_scan(spark, folder, split_above_bytes)))
+    return _accepted_lines(_records(_scan(spark, folder, split_above_bytes)), check_header)
 
 
 def check_statement_files(

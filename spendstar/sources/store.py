@@ -118,6 +118,9 @@ class Draft(TableStore):
         part = files.OwnPath(self.spark, f"{self.root}/{name}", "part")
         self._written.append(part)
         stored, seen = write_table(rows, part.location, n_rows=F.count("*"), **metrics)
+        if self.parts(name) and not seen["n_rows"]:
+            part.remove()
+            return empty_table(self.spark, rows.schema), seen
         self._tables[name]["parts"].append(part.name)
         return stored, seen
 

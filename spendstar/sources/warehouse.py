@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstar.plans.combine import together
-from spendstar.schema import WAREHOUSE_TABLES, id_column
+from spendstar.schema import FACTS, WAREHOUSE_TABLES, id_column
 from spendstar.sources.store import Draft, TableStore
 from spendstar.sources.tables import table_path
 from spendstar.star import Star
 
+MAX_PARTS = 32
+
 
 class Warehouse(TableStore):
     """One version of a warehouse. Its six tables exist, typed and empty, before the first load."""
@@ -41,9 +43,15 @@ def _reserve_ids(draft: Draft, table: str, highest: int | None) -> None:
 
 
 def insert_rows(draft: Draft, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
-    """Append rows that already have ids to a warehouse table. Returns them as stored, and their count."""
+    """Append rows that already have ids to a warehouse table. Returns them as stored, and their count.
+
+    Every load reads the dimensions, so they are folded before their many small parts slow it down.
+    The facts are too large for that, and are left to ``spendstar.jobs.maintenance.compact``.
+    """
     stored, seen = draft.append(table, rows, highest=F.max(id_column(table)))
     _reserve_ids(draft, table, seen["highest"])
+    if table != FACTS and len(draft.parts(table)) > MAX_PARTS:
+        draft.replace(table, draft.read(table).hint("rebalance"))
     return stored, seen["n_rows"]
 
 

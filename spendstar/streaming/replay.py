@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +15,14 @@ WAVES = 3
 
 
 def _waves(history: DataFrame, arrival: str, n: int) -> list[DataFrame]:
-    """Cut all rows into ``n`` equally long stretches of their ``arrival`` time, which is never null."""
-    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [history]
-    step = (last - first + dt.timedelta(seconds=1)) / n
-    cuts = [zoneless(first + number * step) for number in range(n + 1)]
-    return [history.where((F.col(arrival) >= start) & (F.col(arrival) < end)) for start, end in pairwise(cuts)]
+    """Cut all rows into about ``n`` equally large stretches of their ``arrival`` time, which is never null."""
+    quantiles = F.percentile_approx(arrival, [number / n for number in range(n)], 100)
+    cuts = sorted(set((history.agg(quantiles).first()[0] or [])[1:]))
+    waves = []
+    for cut in map(zoneless, cuts):
+        waves.append(history.where(F.col(arrival) <= cut))
+        history = history.where(F.col(arrival) > cut)
+    return [*waves, history]
 
 
 def append_parquet(rows: DataFrame, folder: str) -> None:

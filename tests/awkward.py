@@ -13,7 +13,8 @@ CATEGORIES = ["Pães & Cafés", "paes  cafes", "PÃES/CAFÉS", "--", "??", "Não
 MERCHANTS = ["Não Informado", 'BAR "O; PONTO"', "100% \\ LOJA", "LOJA 😀", "LOJA ｚ", "M" * 256]
 MERCHANTS += [f"LOJA {number}" for number in range(40)]
 AMOUNTS = ["10.00", "10.00", "-10.00", "0.00", "0.01", "-0.01", "25.55", "60.00", "999.99", "1000.00", "-25.55"]
-FILES = ["Fatura_2025-12-10_a.csv", "Fatura_2025-12-20.csv", "Fatura_2025-11-10.csv", "Fatura_2026-13-01.csv", "x", None]
+FILES = ["Fatura_2025-12-10_a.csv", "Fatura_2025-12-20.csv", "Fatura_2025-11-10.csv"]
+FILES += ["Fatura_2026-13-01.csv", "x", None]
 LOAD_TIMES = [dt.datetime(2025, 12, 31, 21) + dt.timedelta(minutes=45 * step) for step in range(8)]
 
 RAW_VALUES = {

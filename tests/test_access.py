@@ -2,13 +2,16 @@
 
 import json
 from collections import Counter
+from threading import Semaphore
+
+from pyspark.sql import DataFrameWriter
 
 from spendstar.cli import main
 from spendstar.operators.adhoc import run_query
 from spendstar.schema import STAR_TABLES
 from spendstar.sources.database import embedded_database, jdbc_transfer
 from spendstar.star import Star
-from tests.helpers import texts, tuples, write_statements
+from tests.helpers import fact, star_of, texts, tuples, write_statements
 
 
 def test_a_parameter_is_always_data(spark, awkward_dir):
@@ -27,6 +30,20 @@ def test_every_value_and_type_survives_a_database(spark, awkward_dir):
             assert Counter(tuples(copy.table(table))) == Counter(tuples(star.table(table)))
 
 
+def test_rows_that_a_lost_executor_inserted_twice_are_put_right(spark, monkeypatch):
+    save, star, doubled = DataFrameWriter.save, star_of(spark, [fact(1, "5")]), Semaphore(1)
+
+    def save_one_table_twice(writer):
+        save(writer)
+        if doubled.acquire(blocking=False):
+            save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_one_table_twice)
+    with embedded_database(spark) as database:
+        copy = jdbc_transfer(star, database)
+        assert [copy.table(table).count() for table in STAR_TABLES] == [1] * 5
+
+
 def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     record, warehouse = "01/03/2026;ANA;1;Mercado;LOJA;;0;0;5,50", str(tmp_path / "warehouse")
     folder = write_statements(tmp_path / "in", {"Fatura_1.csv": [record], "Fatura_2.csv": [record + ";"]})

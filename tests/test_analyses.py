@@ -55,7 +55,8 @@ def test_only_the_latest_statement_month_is_projected(spark):
     plan = {"installment_no": 1, "installment_count": 3}
     names = ["Fatura_2025-11-10.csv", "Fatura_2025-12.csv", "Fatura_2026-13-01.csv", "x_Fatura_2027-01-01.csv"]
     facts = star_of(spark, [fact(i, "10", source_file=name, **plan) for i, name in enumerate(names)]).facts
-    assert sorted(texts(installments.future_installments(facts))) == ["1 | 2026-01 | 1 | 10.00", "1 | 2026-02 | 1 | 10.00"]
+    owed = installments.future_installments(facts)
+    assert sorted(texts(owed)) == ["1 | 2026-01 | 1 | 10.00", "1 | 2026-02 | 1 | 10.00"]
 
 
 def test_a_summary_batch_counts_once_and_writes_only_changed_rows(spark, tmp_path):

@@ -76,7 +76,8 @@ def test_categories_are_learned_from_training_names_only(spark):
 def test_known_categories_and_held_out_accuracy_on_sample_data(spark, sample_dir):
     sql = """SELECT merchant_id, first(category ORDER BY n DESC, category_id) FROM dim_merchant LEFT JOIN (
             SELECT merchant_id, category_id, category, count(*) AS n
-            FROM fact_transaction JOIN dim_category USING (category_id) WHERE category != 'Não Categorizado' GROUP BY ALL
+            FROM fact_transaction JOIN dim_category USING (category_id)
+            WHERE category != 'Não Categorizado' GROUP BY ALL
         ) USING (merchant_id) GROUP BY ALL"""
     rows = estimates.predict_merchant_category(spark, sample_dir).collect()
     assert {row.merchant_id: row.known_category for row in rows} == dict(tuples(run_sql(sample_dir, sql)))
@@ -92,7 +93,8 @@ def test_segments_find_planted_habits_however_the_facts_are_partitioned(spark):
     bought |= {60: bought[0] * 3, 61: [0] * 19}
     rows = [fact(0, "1", card_id=card, category_id=c) for card, categories in bought.items() for c in categories]
     facts = frame(spark, "fact_transaction", [*rows, fact(0, "-1", card_id=61), fact(0, "0", card_id=62)])
-    found, again = (dict(tuples(segment_cards(f).cards.select("card_id", "segment"))) for f in (facts, facts.repartition(5)))
+    layouts = (facts, facts.repartition(5))
+    found, again = (dict(tuples(segment_cards(layout).cards.select("card_id", "segment"))) for layout in layouts)
     assert found == again
     assert found.pop(61) is None
     assert found == {card: found[card % 6] for card in range(61)}
@@ -107,7 +109,8 @@ def test_identical_profiles_make_a_single_segment(spark):
 
 def test_segments_on_sample_data_are_tight_and_settled(spark, sample_dir):
     counts = defaultdict(Counter)
-    for card, category in tuples(run_sql(sample_dir, "SELECT card_id, category_id FROM fact_transaction WHERE amount_brl > 0")):
+    purchases = run_sql(sample_dir, "SELECT card_id, category_id FROM fact_transaction WHERE amount_brl > 0")
+    for card, category in tuples(purchases):
         counts[card][category] += 1
     axes = sorted(set().union(*counts.values()))
     profiles = {card: [n[axis] / n.total() for axis in axes] for card, n in counts.items() if n.total() >= 20}

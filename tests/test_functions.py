@@ -94,7 +94,8 @@ def test_calendar_attributes(apply):
     dates = [dt.date(2011, 12, 30) + dt.timedelta(11 * step) for step in range(40)]
     found = apply(lambda date: F.struct(*(c.alias(n) for n, c in calendar.calendar_attributes(date).items())), dates)
     assert all(found[date].items() <= date_row(0, date).items() for date in dates)
-    assert apply(lambda date: calendar.month_text(calendar.month_index(date)), dates) == {d: f"{d:%Y-%m}" for d in dates}
+    months = apply(lambda date: calendar.month_text(calendar.month_index(date)), dates)
+    assert months == {date: f"{date:%Y-%m}" for date in dates}
 
 
 def test_brazilian_text_rounds_half_away_from_zero(apply):

@@ -35,7 +35,8 @@ def sample_dir(data_root):
 @pytest.fixture
 def skewed(spark):
     """Identical rows make up a third of the table, and null keys another ninth."""
-    return spark.range(0, 72_000, numPartitions=8).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 9 > 1 THEN id END key")
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 9 > 1 THEN id END AS key"
+    return spark.range(0, 72_000, numPartitions=8).selectExpr(key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 
 from spendstar.queries.catalog import QUERIES
-from tests.helpers import comparable, run_sql, statement_of
+from spendstar.schema import WAREHOUSE_TABLES
+from tests.awkward import awkward_tables
+from tests.helpers import comparable, run_sql, statement_of, write_tables
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := statement_of(name))}
 
@@ -34,6 +36,13 @@ def test_on_awkward_data_without_broadcasts(spark, as_if_large, awkward_dir, nam
     assert_agrees(spark, awkward_dir, name)
 
 
+def test_the_constraint_audit_on_repeated_and_null_keys(spark, tmp_path):
+    tables = awkward_tables()
+    damaged = {name: [*tables[name], *tables[name][:3], tables[name][-1], {}, {}] for name in WAREHOUSE_TABLES}
+    damaged["dim_date"].append({"date_id": 77, "weekday_no": 0})
+    assert_agrees(spark, write_tables(tmp_path, **damaged), "warehouse_constraint_audit")
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     if name in ("read_statements", "file_lineage", "load_statement_folder"):

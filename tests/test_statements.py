@@ -62,6 +62,13 @@ def test_one_wide_record_refuses_its_file_and_is_reported(spark, tmp_path, caplo
     ]
 
 
+def test_other_titles_are_accepted_only_on_request(spark, tmp_path):
+    (tmp_path / "Fatura_1.csv").write_text("a;b;c;d;e;f;g;h;i\n1;2;3;4;5;6;7;8;9\n")
+    (tmp_path / "Fatura_2.csv").write_text("a;b\n1;2\n")
+    assert read_statements(spark, str(tmp_path)).isEmpty()
+    assert tuples(read_statements(spark, str(tmp_path), check_header=False)) == [("Fatura_1.csv", *"123456789")]
+
+
 def test_reading_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.openCostInBytes")
     read_statements(spark, write_statements(tmp_path, {"Fatura_1.csv": []}))

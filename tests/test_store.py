@@ -63,11 +63,23 @@ def test_one_table_of_another_schema_refuses_the_whole_import(spark, tmp_path):
     assert next_id(import_tables(warehouse, {"dim_category": categories}), "dim_category") == 42
 
 
+def test_a_dimension_folds_its_parts_and_an_empty_insert_adds_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendstar.sources.warehouse.MAX_PARTS", 2)
+    warehouse, n_parts = open_warehouse(spark, tmp_path), []
+    for ids in ([1], [], [2], [3]):
+        rows = frame(spark, "dim_category", [{"category_id": i, "category": str(i)} for i in ids])
+        warehouse = import_tables(warehouse, {"dim_category": rows})
+        n_parts.append(len(warehouse.parts("dim_category")))
+    assert n_parts == [1, 1, 2, 1]
+    assert sorted(tuples(warehouse.read("dim_category"))) == [(1, "1"), (2, "2"), (3, "3")]
+
+
 def test_upserts_keep_the_newest_row_and_fold_themselves(spark, tmp_path):
     store, expected = TableStore.open(spark, tmp_path), {}
     for step in range(MAX_PARTS + 2):
         draft = store.draft()
-        upsert(draft, "values", ["id"], spark.range(step, step + 2, numPartitions=1).selectExpr("id", f"{step} AS step"))
+        changed = spark.range(step, step + 2, numPartitions=1).selectExpr("id", f"{step} AS step")
+        upsert(draft, "values", ["id"], changed)
         store = draft.commit()
         expected |= {step: step, step + 1: step}
     assert sorted(tuples(current_rows(store, "values", ["id"]).select("id", "step"))) == sorted(expected.items())
