@@ -34,9 +34,9 @@ def assign_surrogate_keys(
     if existing is None:
         existing = empty_table(staged.sparkSession, TABLES[dimension.table])
     key, named = list(dimension.key), _natural_keys(staged, dimension)
-    if not fits_broadcast(existing) and fits_broadcast(named):
+    if not fits_broadcast(existing) and fits_broadcast(staged):
         # A small delivery shouldn't shuffle a large dimension.
-        existing = existing.join(F.broadcast(named), key, "left_semi")
+        existing = existing.join(F.broadcast(named.distinct()), key, "left_semi")
     # One aggregation both removes the repeats and matches the two sides, with no join to skew.
     members = (
         named.selectExpr(*key, "CAST(NULL AS bigint) AS old_id", "true AS is_named")

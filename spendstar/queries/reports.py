@@ -8,6 +8,7 @@ from spendstar.jobs.publish import ANALYTICS, run_analytics
 from spendstar.operators import panels, reports
 from spendstar.plans.combine import stack
 from spendstar.plans.staging import scratch_folder
+from spendstar.queries import audits
 from spendstar.queries.sql_parts import (
     AVG_TICKET,
     N_PURCHASES,
@@ -359,3 +360,35 @@ def run_analytics_script(spark: SparkSession, data_dir: str) -> DataFrame:
         stored.read(name).selectExpr(f"'{name}' AS result_name", f"{number} AS result_no", "count(*) AS n_rows")
         for number, name in enumerate(names, start=1)
     )
+
+
+_RESULTS = {
+    "table_row_counts": audits.TABLE_ROW_COUNTS_SQL,
+    "orphan_keys": audits.ORPHAN_KEYS_SQL,
+    "source_file_summary": audits.SOURCE_FILE_SUMMARY_SQL,
+    "refund_check": audits.REFUND_CHECK_SQL,
+    "spend_by_card": SPEND_BY_CARD_SQL,
+    "spend_by_card_month": SPEND_BY_CARD_MONTH_SQL,
+    "top_categories": TOP_CATEGORIES_SQL,
+    "category_by_card": CATEGORY_BY_CARD_SQL,
+    "monthly_totals": MONTHLY_TOTALS_SQL,
+    "month_over_month": MONTH_OVER_MONTH_SQL,
+    "card_kpis": CARD_KPIS_SQL,
+    "monthly_holder_rank": MONTHLY_HOLDER_RANK_SQL,
+    "top_merchants": TOP_MERCHANTS_SQL,
+    "merchant_by_holder": MERCHANT_BY_HOLDER_SQL,
+    "payment_mix": PAYMENT_MIX_SQL,
+    "installments_by_holder": INSTALLMENTS_BY_HOLDER_SQL,
+    "spend_by_weekday": SPEND_BY_WEEKDAY_SQL,
+    "weekend_vs_weekday": WEEKEND_VS_WEEKDAY_SQL,
+    "refunds_by_card": REFUNDS_BY_CARD_SQL,
+    "refunds_by_category": REFUNDS_BY_CATEGORY_SQL,
+    "monthly_refund_impact": MONTHLY_REFUND_IMPACT_SQL,
+    "fx_transactions": FX_TRANSACTIONS_SQL,
+    "fx_monthly": FX_MONTHLY_SQL,
+    "executive_summary": EXECUTIVE_SUMMARY_SQL,
+}
+RUN_ANALYTICS_SCRIPT_SQL = union_all(
+    f"SELECT '{name}' AS result_name, {number} AS result_no, count(*) AS n_rows FROM ({sql})"
+    for number, (name, sql) in enumerate(_RESULTS.items(), start=1)
+)

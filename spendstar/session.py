@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads leave files far smaller than the default of 4 MB assumes.
     "spark.sql.files.openCostInBytes": "512k",
+    # Beyond this many groups of sketches in a task, 128 by default, Spark sorts the task's whole input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A report run or dashboard refresh generates far more classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, and interpreting one is slower than not fusing its stage.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstar.plans.combine import together
@@ -34,12 +34,21 @@ def open_warehouse(spark: SparkSession, location: str, version: int | None = Non
 
 
 def next_id(store: TableStore, table: str) -> int:
-    """The lowest positive id above all those in ``table``, known without reading the table."""
-    return store.marks.get(f"last_id.{table}", 0) + 1
+    """The first free id of ``table``, known without reading it.
+
+    It is also above every id that a fact points at, so a new member never inherits an orphaned fact.
+    """
+    return max(store.marks.get(f"last_id.{user}.{id_column(table)}", 0) for user in (table, FACTS)) + 1
+
+
+def _highest_ids(table: str) -> dict[str, Column]:
+    return {name: F.max(name) for name in WAREHOUSE_TABLES[table].names if name.endswith("_id")}
 
 
-def _reserve_ids(draft: Draft, table: str, highest: int | None) -> None:
-    draft.marks[f"last_id.{table}"] = max(next_id(draft, table) - 1, highest or 0)
+def _reserve_ids(draft: Draft, table: str, highest: Mapping[str, int | None]) -> None:
+    for column in _highest_ids(table):
+        mark = f"last_id.{table}.{column}"
+        draft.marks[mark] = max(draft.marks.get(mark, 0), highest[column] or 0)
 
 
 def insert_rows(draft: Draft, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
@@ -48,8 +57,8 @@ def insert_rows(draft: Draft, table: str, rows: DataFrame) -> tuple[DataFrame, i
     Every load reads the dimensions, so they are folded before their many small parts slow it down.
     The facts are too large for that, and are left to ``spendstar.jobs.maintenance.compact``.
     """
-    stored, seen = draft.append(table, rows, highest=F.max(id_column(table)))
-    _reserve_ids(draft, table, seen["highest"])
+    stored, seen = draft.append(table, rows, **_highest_ids(table))
+    _reserve_ids(draft, table, seen)
     if table != FACTS and len(draft.parts(table)) > MAX_PARTS:
         draft.replace(table, draft.read(table).hint("rebalance"))
     return stored, seen["n_rows"]
@@ -69,7 +78,8 @@ def adopt_folder(warehouse: Warehouse, data_dir: str, tables: Iterable[str] = WA
 
     def adopt(table: str) -> None:
         draft.attach(table, table_path(data_dir, table))
-        _reserve_ids(draft, table, draft.read(table).agg(F.max(id_column(table))).first()[0])
+        highest = (value.alias(column) for column, value in _highest_ids(table).items())
+        _reserve_ids(draft, table, draft.read(table).agg(*highest).first().asDict())
 
     with warehouse.draft() as draft:
         together(warehouse.spark, (partial(adopt, table) for table in tables))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 from decimal import Decimal
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -12,9 +14,11 @@ from spendstar.jobs.load import ConstraintViolation, load_folder, load_lines, pr
 from spendstar.operators import audits, constraints, reports
 from spendstar.operators.cleaning import clean_transactions
 from spendstar.operators.dimensions import merge_dimension, resolve_foreign_keys
+from spendstar.queries.cleaning import PARSED_LINES
+from spendstar.queries.loading import load_new_files_only
 from spendstar.schema import FACTS, LOAD_LOG, MERCHANT, STAR_TABLES
-from spendstar.sources.warehouse import adopt_folder, open_warehouse
-from tests.helpers import frame, line, texts, tuples, write_statements
+from spendstar.sources.warehouse import adopt_folder, import_tables, open_warehouse
+from tests.helpers import fact, frame, line, run_sql, settings, texts, tuples, write_statements
 
 MARCH = {
     "Fatura_2025-03-20.csv": [
@@ -213,6 +217,30 @@ def test_a_file_whose_run_failed_loads_later_and_no_file_loads_twice(warehouse,
     ]
 
 
+def test_skipping_loaded_files_equals_a_plain_loop(spark, awkward_dir):
+    parsed = run_sql(awkward_dir, f"FROM {PARSED_LINES} ORDER BY delivery_date, source_file").to_pylist()
+    held = {name for (name,) in tuples(run_sql(awkward_dir, "SELECT source_file FROM fact_transaction"))}
+    expected = []
+    for date, delivery in groupby(parsed, itemgetter("delivery_date")):
+        files = {name: list(rows) for name, rows in groupby(delivery, itemgetter("source_file"))}
+        clean = [row for name in files.keys() - held for row in files[name] if not row["reason"]]
+        failed = any(row["breaks_rule"] for row in clean)
+        facts = [row for row in clean if not failed and row["holder_name"] is not None]
+        for name, rows in files.items():
+            added = [row["amount_brl"] for row in facts if row["source_file"] == name]
+            outcome = "skipped" if name in held else "failed" if failed else "loaded"
+            expected.append((date, name, len(rows), outcome, len(added), sum(added)))
+        held |= {row["source_file"] for row in facts}
+    assert {row[3] for row in expected} == {"skipped", "failed", "loaded"}
+    assert sorted(tuples(load_new_files_only(spark, awkward_dir))) == expected
+
+
+def test_a_new_member_never_takes_the_id_of_an_orphaned_fact(spark, warehouse, lines):
+    damaged = import_tables(warehouse, {FACTS: frame(spark, FACTS, [fact(1, "5")])})
+    after = load_lines(damaged, lines(line())).warehouse
+    assert [row.n_orphans for row in audits.orphan_keys(after.star).collect()] == [1, 1, 1, 1]
+
+
 def test_adopted_files_are_never_changed(warehouse, lines, awkward_dir):
     before = {file.name: file.read_bytes() for file in Path(awkward_dir).iterdir()}
     result = load_lines(adopt_folder(warehouse, awkward_dir), lines(line()))
@@ -248,6 +276,14 @@ def test_merging_a_dimension_again_changes_nothing(spark, lines):
         assert sorted(tuples(merged)) == [(7, "Z"), (8, "A"), (9, "B")]
 
 
+def test_a_small_delivery_merges_into_a_dimension_too_large_to_broadcast(spark, lines):
+    existing = spark.range(1, 5001).selectExpr("id AS merchant_id", "string(id) AS merchant")
+    staged = clean_transactions(lines(line(merchant="77"), line(merchant="NOVA")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        merged = merge_dimension(existing, staged, MERCHANT)
+    assert (merged.count(), tuples(merged.where("old_id IS NULL"))) == (5001, [(5001, "NOVA", None)])
+
+
 def test_a_key_stored_twice_does_not_double_a_line(spark, lines):
     twice = frame(spark, MERCHANT.table, [{"merchant_id": i, "merchant": "LOJA A"} for i in (5, 3)])
     resolved = resolve_foreign_keys(clean_transactions(lines(line())), {MERCHANT: twice})

@@ -51,4 +51,4 @@ def test_on_empty_tables(spark, empty_dir, name):
     elif name in STATEMENTS:
         assert_agrees(spark, empty_dir, name)
     else:
-        assert QUERIES[name](spark, empty_dir).count() == (24 if name == "run_analytics_script" else 0)
+        assert QUERIES[name](spark, empty_dir).isEmpty()
