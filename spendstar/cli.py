@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstar.jobs import maintenance, publish
@@ -143,7 +144,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("spendstar").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, ConstraintViolation, ConcurrentWrite) as error:
+    except (FileNotFoundError, AnalysisException, ConstraintViolation, ConcurrentWrite) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

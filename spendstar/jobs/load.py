@@ -115,16 +115,15 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
-def _stage(lines: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-    """Clean and store every line with its position and, if it can't load, its reason and raw fields."""
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line cleaned, with its position and, if it can't load, its ``reason`` and ``raw`` fields."""
     unfit = F.when(breaks_a_rule(), VIOLATION).when(F.isnull("holder_name"), NO_HOLDER)
-    judged = (
+    return (
         parse_lines(lines.withColumn("raw", F.struct(*RAW_FIELDS)))
         .withColumn("reason", F.coalesce("reason", unfit))
         .selectExpr(*STAGED_COLUMNS, "reason", "if(reason IS NULL, NULL, raw) AS raw")
+        .transform(with_position)
     )
-    counts = reason_counts(*REASONS)
-    return materialize_with(with_position(judged), n_lines=F.count("*"), longest=F.max(OFFSET), **counts)
 
 
 def _violation_error(staged: DataFrame) -> ConstraintViolation:
@@ -207,7 +206,9 @@ def prepare_load(warehouse: Warehouse, lines: DataFrame, quarantine: bool = Fals
     started_at = _now()
     try:
         with warehouse.draft() as draft, scratch_scope():
-            staged, seen = _stage(lines)
+            staged, seen = materialize_with(
+                judge_lines(lines), n_lines=F.count("*"), longest=F.max(OFFSET), **reason_counts(*REASONS)
+            )
             not_loaded = {reason: seen[f"n_{reason}"] for reason in REASONS}
             log.info("Read %d lines; unfit to load: %s.", seen["n_lines"], not_loaded)
             if not_loaded[VIOLATION] and not quarantine:

@@ -173,17 +173,30 @@ def top_merchants_per_holder(star: Star, n: int = 10) -> DataFrame:
     )
 
 
+def _single_and_installment_figures() -> list[Column]:
+    single, installment = f"{m.PURCHASE} AND NOT is_installment", f"{m.PURCHASE} AND is_installment"
+    return [
+        m.count_where(single).alias("n_single"),
+        m.count_where(installment).alias("n_installment"),
+        m.total_where(single).alias("single_total"),
+        m.total_where(installment).alias("installment_total"),
+    ]
+
+
 def payment_mix(star: Star) -> DataFrame:
-    """Single-payment against installment purchases, by count and by value. The window sees two rows."""
-    n_all = F.sum("n_purchases").over(Window.partitionBy())
+    """Single-payment against installment purchases, by count and by value."""
+    both_types = "stack(2, 'À vista (Única)', n_single, single_total, 'Parcelada', n_installment, installment_total)"
     return (
-        _purchase_figures(star, "is_installment")
+        star.cells("is_installment", where=m.is_purchase())
+        .agg(*_single_and_installment_figures())
+        .selectExpr("n_single + n_installment AS n_all", f"{both_types} AS (payment_type, n_purchases, purchases)")
+        .where("n_purchases > 0")
         .select(
-            F.when(F.col("is_installment"), "Parcelada").otherwise("À vista (Única)").alias("payment_type"),
+            "payment_type",
             "n_purchases",
-            percentage(F.col("n_purchases"), n_all).alias("pct_of_count"),
+            percentage(F.col("n_purchases"), F.col("n_all")).alias("pct_of_count"),
             "purchases",
-            "avg_ticket",
+            mean(F.col("purchases"), F.col("n_purchases")).alias("avg_ticket"),
         )
         .orderBy(F.desc("n_purchases"), "payment_type")
     )
@@ -191,18 +204,8 @@ def payment_mix(star: Star) -> DataFrame:
 
 def installments_by_holder(star: Star) -> DataFrame:
     """The count and value of each holder's single-payment and installment purchases."""
-    single, installment = f"{m.PURCHASE} AND NOT is_installment", f"{m.PURCHASE} AND is_installment"
-    return (
-        star.cells("holder_name", "is_installment")
-        .groupBy("holder_name")
-        .agg(
-            m.count_where(single).alias("n_single"),
-            m.count_where(installment).alias("n_installment"),
-            m.total_where(single).alias("single_total"),
-            m.total_where(installment).alias("installment_total"),
-        )
-        .orderBy("holder_name")
-    )
+    by_holder = star.cells("holder_name", "is_installment").groupBy("holder_name")
+    return by_holder.agg(*_single_and_installment_figures()).orderBy("holder_name")
 
 
 def spend_by_weekday(star: Star) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendstar.operators.audits import source_file_summary
 from spendstar.operators.dimensions import as_staged
 from spendstar.plans.staging import scratch_folder
 from spendstar.queries.cleaning import CLEAN_LINES, PARSED_LINES, raw_lines
@@ -25,6 +26,7 @@ from spendstar.streaming.replay import replay
 __all__ = [
     "stream_statement_folder",
     "stream_load_statements",
+    "stream_load_folder",
     "stream_monthly_totals",
     "stream_reject_monitor",
     "stream_new_merchants",
@@ -40,12 +42,15 @@ def _replay_lines(spark: SparkSession, data_dir: str, start: Callable[[DataFrame
     replay(raw_lines(spark, data_dir), "received_at", lambda inbox: start(watch_table(spark, inbox, "statement_lines")))
 
 
+def _replay_files(spark: SparkSession, data_dir: str, start: Callable[[str], StreamingQuery]) -> None:
+    with tuned_for_small_files(spark):
+        replay(statement_archive(spark, data_dir), "received_at", start, unpack_archive)
+
+
 def stream_statement_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the clean lines of statement files as they arrive; return what each file gave."""
     store = ingest.StagingArea.open(spark, scratch_folder(spark))
-    archive = statement_archive(spark, data_dir)
-    with tuned_for_small_files(spark):
-        replay(archive, "received_at", lambda inbox: ingest.stage_arriving_statements(inbox, store), unpack_archive)
+    _replay_files(spark, data_dir, lambda inbox: ingest.stage_arriving_statements(inbox, store))
     staged = store.reopen().read(ingest.STAGED_LINES)
     return staged.groupBy("source_file").agg(
         F.count("*").alias("n_lines"),
@@ -76,6 +81,20 @@ SELECT {", ".join(STAGED_COLUMNS)} FROM {CLEAN_LINES} WHERE NOT breaks_rule AND
 """
 
 
+def stream_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load statement files into a new warehouse as they arrive; return what each file contributed."""
+    warehouse = empty_warehouse(spark)
+    _replay_files(spark, data_dir, lambda inbox: ingest.load_arriving_statements(inbox, warehouse))
+    return source_file_summary(warehouse.reopen().star)
+
+
+STREAM_LOAD_FOLDER_SQL = f"""
+SELECT source_file, count(*) AS n_transactions, sum(amount_brl) AS net,
+    min(purchase_date) AS first_date, max(purchase_date) AS last_date
+FROM {CLEAN_STATEMENT_LINES} WHERE NOT breaks_rule AND holder_name IS NOT NULL GROUP BY ALL
+"""
+
+
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spending of each purchase month, kept current as lines arrive."""
     store = _empty_store(spark)

@@ -173,8 +173,10 @@ def _accepted_lines(records: DataFrame, check_header: bool = True) -> DataFrame:
     In an ordinary file those are simply the records that aren't the header, so only the few other
     files have to be joined to their records.
     """
+    words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
+    values = {name: F.expr(f"if({name} IN ({words}), NULL, {name})") for name in RAW_FIELDS}
     with tuned_for_small_files(records.sparkSession):
-        records = materialize(records)
+        records = materialize(records.withColumns(values))
     unusual, seen = materialize_with(
         _judge(records, check_header).where("NOT (verdict = 'ok' AND has_header AND n_headers = 1)"),
         n_refused=F.expr("count_if(verdict != 'ok')"),
@@ -183,11 +185,10 @@ def _accepted_lines(records: DataFrame, check_header: bool = True) -> DataFrame:
         examples = unusual.where("verdict != 'ok'").take(_FILES_TO_NAME)
         named = ", ".join(f"{file.source_file} ({file.verdict})" for file in examples)
         log.warning("Refused %d statement file(s), among them %s.", seen["n_refused"], named)
-    words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
     return (
         lookup(records, unusual, ["source_file"], "left")
         .where("if(verdict IS NULL, NOT is_header, verdict = 'ok' AND position > first_position)")
-        .selectExpr("source_file", *(f"if({name} IN ({words}), NULL, {name}) AS {name}" for name in RAW_FIELDS))
+        .select("source_file", *RAW_FIELDS)
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spendstar.jobs.load import judge_lines, without_files
 from spendstar.operators import panels, reports
 from spendstar.operators.selection import Selection, apply_selection
 from spendstar.plans.components import connected_components
@@ -80,11 +81,15 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     assert sorted(map(sorted, found.values())) == [[-5], [-2, -1], list(range(400)), list(hub)]
 
 
-def test_cleaning_is_one_compilable_stage_without_python(spark, sample_dir, plan_of):
-    cleaned = QUERIES["clean_transactions"](spark, sample_dir)
-    assert not re.search("Exchange|Python", plan_of(cleaned))
-    (method_size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(cleaned, "codegen"))
-    assert int(method_size) < 8000
+def test_cleaning_needs_no_shuffle_and_no_python(spark, sample_dir, plan_of):
+    assert not re.search("Exchange|Python", plan_of(QUERIES["clean_transactions"](spark, sample_dir)))
+
+
+def test_the_heaviest_stage_of_a_load_stays_short_enough_for_the_jvm_to_compile(spark, sample_dir, plan_of):
+    lines = without_files(QUERIES["read_statements"](spark, sample_dir), spark.sql("SELECT 'x' AS source_file"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(judge_lines(lines), "codegen"))
+    assert max(map(int, method_sizes)) < 8000
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, sample_dir, plan_of):
