@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,24 +36,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session within a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list and read statements in bulk.
 
     A statement is a few kilobytes. By default Spark would give a task only 32 of them to read, and a
     stream would start a task for each one just to learn its size.
     """
-    wanted = {
+    in_bulk = {
         "spark.sql.files.openCostInBytes": "16k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
-    before = {key: spark.conf.get(key) for key in wanted}
-    try:
-        for key, value in wanted.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    return temporary_settings(spark, in_bulk)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from fnmatch import fnmatchcase
 
@@ -20,6 +21,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def without_globbing(location: str) -> str:
+    """``location`` escaped for Spark's readers, which take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents where they are missing."""
     file_system, path = _resolve(spark, folder)

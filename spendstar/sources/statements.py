@@ -12,6 +12,7 @@ Parquet. They are judged from there, so no file is ever held in memory.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -71,6 +72,7 @@ _FILES_TO_NAME = 20
 
 # ``odd_record`` receives the text of a record that doesn't have nine fields.
 _SCHEMA = ", ".join(f"{name} string" for name in (*RAW_FIELDS, "odd_record"))
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DIALECT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd_record"}
 # Left to itself, the parser would assume the first line end throughout and rewrite quoted ones.
 _SCAN = {"pathGlobFilter": FILE_PATTERN, "lineSep": "\n"}
@@ -83,17 +85,6 @@ def _file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file")
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the records of arriving statements. Give each batch to ``lines_of_batch``."""
-    reader = spark.readStream.schema(_SCHEMA).options(**_DIALECT, **_SCAN, **WATCH_OPTIONS)
-    return reader.csv(folder, multiLine=True).select(_file_name(), "*")
-
-
-def _in_file_order(scanned: DataFrame) -> DataFrame:
-    """Add ``position``, which ascends within a file because one task reads it from start to end."""
-    return scanned.withColumn("position", F.monotonically_increasing_id())
-
-
 def _scan_in_splits(lines: DataFrame) -> DataFrame:
     """Parse large files, given as text lines, in many tasks.
 
@@ -122,14 +113,19 @@ def _scan_in_splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, folder: str, split_above_bytes: int) -> DataFrame:
-    """The records of all statements in a folder, as the CSV parser returns them."""
+def _scan(spark: SparkSession, locations: Sequence[str], split_above_bytes: int) -> DataFrame:
+    """The records of the statements in some folders or files, as the CSV parser returns them.
+
+    ``position`` ascends within each file.
+    """
+    paths = [files.without_globbing(location) for location in locations]
     is_large = F.col("_metadata.file_size") > split_above_bytes
-    whole = spark.read.schema(_SCHEMA).options(**_DIALECT, **_SCAN).csv(folder, multiLine=True)
-    scanned = _in_file_order(whole.where(~is_large).select(_file_name(), *RAW_FIELDS, "odd_record"))
+    whole = spark.read.schema(_SCHEMA).options(**_DIALECT, **_SCAN).csv(paths, multiLine=True)
+    position = F.monotonically_increasing_id().alias("position")
+    scanned = whole.where(~is_large).select(_file_name(), position, *RAW_FIELDS, "odd_record")
     if whole.where(is_large).isEmpty():
         return scanned
-    return scanned.unionByName(_scan_in_splits(spark.read.options(**_SCAN).text(folder).where(is_large)))
+    return scanned.unionByName(_scan_in_splits(spark.read.options(**_SCAN).text(paths).where(is_large)))
 
 
 def _records(scanned: DataFrame) -> DataFrame:
@@ -137,7 +133,7 @@ def _records(scanned: DataFrame) -> DataFrame:
     separators = F.regexp_count(F.regexp_replace("odd_record", _QUOTED_FIELD, ""), F.lit(";"))
     is_blank = F.coalesce(F.col("odd_record").rlike(_BLANK), F.lit(False))
     fields = (
-        rf"if(width = {place} AND endswith({name}, chr(13)), left({name}, length({name}) - 1), {name}) AS {name}"
+        f"if(width = {place} AND endswith({name}, chr(13)), left({name}, length({name}) - 1), {name}) AS {name}"
         for place, name in enumerate(RAW_FIELDS, start=1)
     )
     is_header = " AND ".join(f"{name} <=> '{title}'" for name, title in zip(RAW_FIELDS, HEADER, strict=True))
@@ -175,8 +171,7 @@ def _accepted_lines(records: DataFrame, check_header: bool = True) -> DataFrame:
     """
     words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
     values = {name: F.expr(f"if({name} IN ({words}), NULL, {name})") for name in RAW_FIELDS}
-    with tuned_for_small_files(records.sparkSession):
-        records = materialize(records.withColumns(values))
+    records = materialize(records.withColumns(values))
     unusual, seen = materialize_with(
         _judge(records, check_header).where("NOT (verdict = 'ok' AND has_header AND n_headers = 1)"),
         n_refused=F.expr("count_if(verdict != 'ok')"),
@@ -192,11 +187,6 @@ def _accepted_lines(records: DataFrame, check_header: bool = True) -> DataFrame:
     )
 
 
-def lines_of_batch(batch: DataFrame) -> DataFrame:
-    """``read_statements`` for one micro-batch of ``watch_folder``, which always holds whole files."""
-    return _accepted_lines(_records(_in_file_order(batch)))
-
-
 def read_statements(
     spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES, check_header: bool = True
 ) -> DataFrame:
@@ -210,12 +200,28 @@ def read_statements(
     """
     if not files.has_match(spark, folder, FILE_PATTERN):
         raise FileNotFoundError(f"No {FILE_PATTERN} in {folder}.")
-    return _accepted_lines(_records(_scan(spark, folder, split_above_bytes)), check_header)
+    with tuned_for_small_files(spark):
+        return _accepted_lines(_records(_scan(spark, [folder], split_above_bytes)), check_header)
 
 
-def check_statement_files(
-    spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the paths of the statements that arrive in ``folder``. Give each batch to ``read_arrivals``.
+
+    A CSV stream would not do. It can't split a large file, and as soon as one name holds a glob
+    character, as in ``Fatura_1 [copy].csv``, Spark delivers the other files of that batch twice.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    return reader.load(folder, pathGlobFilter=FILE_PATTERN, **WATCH_OPTIONS).select("path")
+
+
+def read_arrivals(batch: DataFrame) -> DataFrame:
+    """``read_statements`` for the files of one batch of ``watch_folder``, whose number the trigger limits."""
+    spark, paths = batch.sparkSession, sorted({row.path for row in batch.collect()})
+    with tuned_for_small_files(spark):
+        return _accepted_lines(_records(_scan(spark, paths, SPLIT_ABOVE_BYTES)))
+
+
+def check_statement_files(spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """A verdict for every file in ``folder``, so that a delivery can be put right before it is loaded.
 
     The verdict is ``ignored`` (not named like a statement), ``empty``, ``bad_header``, ``too_wide``
@@ -225,7 +231,7 @@ def check_statement_files(
     unread = ["empty" if fnmatchcase(name, FILE_PATTERN) else "ignored" for name in names]
     listing = pa.table({"source_file": pa.array(names, pa.string()), "unread": pa.array(unread, pa.string())})
     with tuned_for_small_files(spark):
-        judged = materialize(_judge(_records(_scan(spark, folder, split_above_bytes))))
+        judged = materialize(_judge(_records(_scan(spark, [folder], split_above_bytes))))
     return (
         spark.createDataFrame(listing)
         .join(judged, "source_file", "left")

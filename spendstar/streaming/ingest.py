@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendstar.jobs.load import load_lines
 from spendstar.operators.cleaning import clean_transactions
 from spendstar.schema import STAGED_LINE
-from spendstar.sources.statements import lines_of_batch, watch_folder
+from spendstar.sources.statements import read_arrivals, watch_folder
 from spendstar.sources.store import Draft, TableStore
 from spendstar.sources.warehouse import Warehouse
 from spendstar.streaming.runner import in_a_draft, start_stream
@@ -34,7 +34,7 @@ def stage_arriving_statements(folder: str, store: StagingArea, every: str | None
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        draft.append(STAGED_LINES, clean_transactions(lines_of_batch(batch)))
+        draft.append(STAGED_LINES, clean_transactions(read_arrivals(batch)))
 
     return start_stream(watch_folder(store.spark, folder), store, STAGED_LINES, in_a_draft(stage), every=every)
 
@@ -52,6 +52,6 @@ def load_arriving_statements(folder: str, warehouse: Warehouse, every: str | Non
     """Load each statement that arrives in ``folder``, unless the warehouse has it from some other load."""
 
     def load(newest: Warehouse, batch: DataFrame, marks: dict[str, Any]) -> None:
-        load_lines(newest, lines_of_batch(batch), skip_loaded_files=True, quarantine=True, marks=marks)
+        load_lines(newest, read_arrivals(batch), skip_loaded_files=True, quarantine=True, marks=marks)
 
     return start_stream(watch_folder(warehouse.spark, folder), warehouse, "load_statements", load, every=every)

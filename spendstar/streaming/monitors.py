@@ -23,11 +23,14 @@ DAILY_REJECTS = "daily_rejects"
 NEW_MERCHANTS = "new_merchants"
 CARD_BALANCES = "card_balances"
 
+# Every state partition writes files in every batch, and a few hundred rows don't need thousands.
+_CALENDAR_PARTITIONS = 4
+
 
 def _keep_current(figures: DataFrame, store: TableStore, table: str, every: str | None) -> StreamingQuery:
     """Replace ``table`` after each batch with an aggregate that is no larger than the calendar."""
     replace = in_a_draft(lambda draft, result: draft.replace(table, result))
-    return start_stream(figures, store, table, replace, "complete", every)
+    return start_stream(figures, store, table, replace, "complete", every, _CALENDAR_PARTITIONS)
 
 
 def track_monthly_totals(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

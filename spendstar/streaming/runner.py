@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendstar.plans.staging import scratch_scope
+from spendstar.session import temporary_settings
 from spendstar.sources.store import Draft, TableStore
 
 
@@ -24,11 +25,13 @@ def start_stream(
     commit_batch: Callable[[TableStore, DataFrame, dict[str, Any]], object],
     mode: str = "append",
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``commit_batch(newest version, batch, marks)`` for each new batch; it must commit the marks.
 
     With an interval such as ``"1 minute"`` in ``every``, the stream runs until it is stopped.
     Without one it takes what has arrived and ends, and the next start goes on from there.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
     """
     mark = f"last_batch.{name}"
 
@@ -41,13 +44,15 @@ def start_stream(
         with scratch_scope():
             commit_batch(newest, batch, {mark: number})
 
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{store.root}/_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
-        .start()
     )
+    settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with temporary_settings(stream.sparkSession, settings):
+        return writer.start()
 
 
 def in_a_draft(change: Callable[[Draft, DataFrame], object]) -> Callable[[TableStore, DataFrame, dict], None]:

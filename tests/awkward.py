@@ -102,6 +102,8 @@ def _statement_files(rng):
         "fatura_lower.csv": content(),
         "_hidden": content(),
         "Fatura_last.csv": content(),
+        "Fatura_[copy] {a,b} \\.csv": content(),
+        "Fatura_*?.csv": content(),
     }
     return [
         {"file_name": name, "content": text, "received_at": dt.datetime(2026, 7, 31) + dt.timedelta(hours=12 * place)}

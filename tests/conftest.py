@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from spendstar.session import build_session
+from spendstar.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark():
 def as_if_large(spark):
     """Take the paths meant for large data: nothing fits a broadcast, and partitions stay apart."""
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with temporary_settings(spark, large):
         yield
 
 

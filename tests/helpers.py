@@ -2,7 +2,6 @@
 
 import datetime as dt
 import inspect
-from contextlib import contextmanager
 from decimal import Decimal
 
 import duckdb
@@ -65,19 +64,6 @@ def texts(rows):
     return [" | ".join(map(str, row)) for row in tuples(rows)]
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings within a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def line(**changes):
     """A raw statement line that loads unless ``changes`` spoil it."""
     return {

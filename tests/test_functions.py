@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from spendstar.functions import calendar, money, parsing, text
 from spendstar.schema import STAGED_AMOUNT, TOTAL
-from tests.helpers import date_row, settings, tuples
+from spendstar.session import temporary_settings
+from tests.helpers import date_row, tuples
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -21,7 +22,7 @@ def apply(spark, request):
         rows = spark.createDataFrame(pa.table({"value": list(inputs)}))
         return dict(tuples(rows.repartition(1).select("value", expression(F.col("value")))))
 
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield run
 
 

@@ -17,8 +17,9 @@ from spendstar.operators.dimensions import merge_dimension, resolve_foreign_keys
 from spendstar.queries.cleaning import PARSED_LINES
 from spendstar.queries.loading import load_new_files_only
 from spendstar.schema import FACTS, LOAD_LOG, MERCHANT, STAR_TABLES
+from spendstar.session import temporary_settings
 from spendstar.sources.warehouse import adopt_folder, import_tables, open_warehouse
-from tests.helpers import fact, frame, line, run_sql, settings, texts, tuples, write_statements
+from tests.helpers import fact, frame, line, run_sql, texts, tuples, write_statements
 
 MARCH = {
     "Fatura_2025-03-20.csv": [
@@ -279,7 +280,7 @@ def test_merging_a_dimension_again_changes_nothing(spark, lines):
 def test_a_small_delivery_merges_into_a_dimension_too_large_to_broadcast(spark, lines):
     existing = spark.range(1, 5001).selectExpr("id AS merchant_id", "string(id) AS merchant")
     staged = clean_transactions(lines(line(merchant="77"), line(merchant="NOVA")))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         merged = merge_dimension(existing, staged, MERCHANT)
     assert (merged.count(), tuples(merged.where("old_id IS NULL"))) == (5001, [(5001, "NOVA", None)])
 

@@ -15,8 +15,9 @@ from spendstar.plans.components import connected_components
 from spendstar.plans.joins import fits_broadcast, lookup
 from spendstar.plans.ordering import number_rows, running_totals
 from spendstar.queries.catalog import QUERIES
+from spendstar.session import temporary_settings
 from spendstar.star import Star
-from tests.helpers import DAY_ZERO, settings, tuples
+from tests.helpers import DAY_ZERO, tuples
 
 
 @pytest.fixture
@@ -54,7 +55,7 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
 
 def test_the_size_check_follows_the_session(spark):
     for threshold, fits in [("-1", False), ("1k", False), ("1MB", True), ("10485760b", True)]:
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
             assert fits_broadcast(spark.range(1000)) == fits
 
 
@@ -87,7 +88,7 @@ def test_cleaning_needs_no_shuffle_and_no_python(spark, sample_dir, plan_of):
 
 def test_the_heaviest_stage_of_a_load_stays_short_enough_for_the_jvm_to_compile(spark, sample_dir, plan_of):
     lines = without_files(QUERIES["read_statements"](spark, sample_dir), spark.sql("SELECT 'x' AS source_file"))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(judge_lines(lines), "codegen"))
     assert max(map(int, method_sizes)) < 8000
 

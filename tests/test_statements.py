@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from spendstar.schema import RAW_FIELDS
+from spendstar.session import temporary_settings
 from spendstar.sources.archive import unpack_archive
 from spendstar.sources.statements import (
     HEADER,
@@ -16,7 +17,7 @@ from spendstar.sources.statements import (
     read_statements,
 )
 from tests.awkward import awkward_tables
-from tests.helpers import HEADER_LINE, frame, settings, texts, tuples, write_statements
+from tests.helpers import HEADER_LINE, frame, texts, tuples, write_statements
 
 
 @pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "in_splits"])
@@ -30,7 +31,7 @@ def test_round_trip_of_difficult_fields(spark, tmp_path, split_above):
             csv.writer(file, delimiter=";", lineterminator=line_end).writerows([HEADER, *records])
         expected += [(name, *record) for record in records]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         assert Counter(tuples(read_statements(spark, str(tmp_path), split_above))) == Counter(expected)
 
 
@@ -38,7 +39,7 @@ def test_large_files_get_the_same_verdicts_and_lines(spark, tmp_path):
     unpack_archive(frame(spark, "statement_files", awkward_tables()["statement_files"]), str(tmp_path))
     for job in (check_statement_files, read_statements):
         whole = Counter(tuples(job(spark, str(tmp_path))))
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
             assert Counter(tuples(job(spark, str(tmp_path), split_above_bytes=2))) == whole
 
 

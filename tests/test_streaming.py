@@ -67,6 +67,15 @@ def test_each_statement_file_is_staged_once(spark, tmp_path, die_and_restart):
     assert sorted(texts(staged)) == ["Fatura_1 [copy].csv", "Fatura_1.csv", "Fatura_1.csv"]
 
 
+def test_a_glob_character_in_one_name_does_not_double_the_other_files(spark, tmp_path):
+    store, folder = ingest.StagingArea.open(spark, tmp_path / "staged"), write_statements(tmp_path / "in", {})
+    for empty, others in [("Fatura_0.csv", []), ("Fatura_[1].csv", ["Fatura_1.csv", "Fatura_?.csv"])]:
+        (tmp_path / "in" / empty).touch()
+        write_statements(tmp_path / "in", dict.fromkeys(others, ["01/03/2026;ANA;1;c;m;;0;0;5"]))
+        ingest.stage_arriving_statements(folder, store).awaitTermination()
+        assert sorted(texts(store.reopen().read(ingest.STAGED_LINES).select("source_file"))) == others
+
+
 def test_a_late_line_corrects_an_old_month(spark, tmp_path, arrive, die_and_restart):
     store = TableStore.open(spark, tmp_path / "totals")
     lines = arrive("statement_lines", line(), line(purchase_date_text="1/1/2020"))
