@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType
 from spendstar.functions import measures as m
 from spendstar.functions.money import or_zero
 from spendstar.plans.combine import stack
-from spendstar.plans.joins import lookup_each
 from spendstar.plans.ordering import running_totals
 from spendstar.plans.staging import materialize
 from spendstar.schema import (
@@ -84,12 +83,11 @@ def orphan_keys(star: Star) -> DataFrame:
 
 def orphan_facts(star: Star) -> DataFrame:
     """The facts with any broken foreign key, each with the names of those in ``missing_keys``."""
-    found = [(star.members(d).withColumn(f"has_{d.id}", F.lit(True)), [d.id]) for d in DIMENSIONS]
-    missing = ", ".join(f"if(has_{d.id}, NULL, '{d.id}')" for d in DIMENSIONS)
+    missing = ", ".join(f"if(lacks_{d.id}, '{d.id}', NULL)" for d in DIMENSIONS)
     return (
-        lookup_each(star.facts, found, "left")
+        star.flag_orphans(star.facts, *DIMENSIONS)
+        .where(" OR ".join(f"lacks_{d.id}" for d in DIMENSIONS))
         .selectExpr(*TABLES[FACTS].names, f"concat_ws(',', {missing}) AS missing_keys")
-        .where("missing_keys != ''")
     )
 
 

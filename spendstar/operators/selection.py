@@ -108,6 +108,9 @@ class SelectedFacts:
 
     A fact whose date, card or category is missing from its dimension is never selected. With
     ``any_category``, the category is looked up only if it is asked for, and never filtered.
+
+    Build it with ``apply_selection``. ``routes`` is described at ``_routes``, and ``candidates`` are
+    the facts within the id ranges that the routes cover.
     """
 
     star: Star
@@ -118,8 +121,8 @@ class SelectedFacts:
 
     def rows(self, *columns: str) -> DataFrame:
         """One row per selection and fact: ``selection_id`` and the named fact columns and attributes."""
-        matched = self._match(self.candidates, columns)
-        return self.star.describe(matched, *columns, known=[CARD]).select("selection_id", *columns)
+        matched = self._match(self._of_known_cards(self.candidates, columns), columns)
+        return self.star.describe(matched, *columns).select("selection_id", *columns)
 
     def cells(self, *columns: str, where: Column | None = None, any_category: bool = False) -> DataFrame:
         """``Star.cells`` with a ``selection_id``."""
@@ -127,8 +130,8 @@ class SelectedFacts:
         stored = None if any_category else first_covering(self.rollups, columns)
         if stored is not None:
             return stored.where(where)
-        matched = self._match(as_cells(self.candidates).where(where), columns, any_category)
-        return self.star.describe_cells(matched, "selection_id", *columns, known=[CARD])
+        cells = self._of_known_cards(as_cells(self.candidates).where(where), columns)
+        return self.star.describe_cells(self._match(cells, columns, any_category), "selection_id", *columns)
 
     def group_by(self, *columns: str, where: Column | None = None, any_category: bool = False) -> GroupedData:
         """The facts grouped by ``selection_id`` and ``columns``."""
@@ -146,6 +149,12 @@ class SelectedFacts:
         """An upper bound ``n`` on the facts of each selection and date. It joins no large dimension."""
         return self._match(self.candidates, ()).groupBy("selection_id", "calendar_date").agg(F.count("*").alias("n"))
 
+    def _of_known_cards(self, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Drop the facts of unknown cards, unless the join for one of ``columns`` will do so anyway."""
+        if attributes_of(CARD, columns):
+            return facts
+        return self.star.flag_orphans(facts, CARD).where("NOT lacks_card_id")
+
     def _match(self, facts: DataFrame, columns: Sequence[str], any_category: bool = False) -> DataFrame:
         """Pair facts with their selections. Cards and merchants are left for after any aggregation."""
         needed = ["calendar_date"] if any_category else ["calendar_date", "category"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendstar.sources import files
-from spendstar.sources.tables import empty_table, write_table
+from spendstar.sources.tables import empty_table, read_parquet, write_table
 
 
 class SchemaMismatch(ValueError):
@@ -77,7 +77,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """A table as of this version."""
         schema, parts = self.schema(name), self.parts(name)
-        return self.spark.read.schema(schema).parquet(*parts) if parts else empty_table(self.spark, schema)
+        return read_parquet(self.spark, schema, *parts) if parts else empty_table(self.spark, schema)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version doesn't read: replaced ones, and those of stopped or running jobs."""
@@ -131,7 +131,7 @@ class Draft(TableStore):
 
     def attach(self, name: str, location: str) -> None:
         """Add Parquet data that lies elsewhere to a table, without copying it. It must stay as it is."""
-        self._admit(name, self.spark.read.parquet(location).schema)
+        self._admit(name, self.spark.read.parquet(files.without_globbing(location)).schema)
         self._tables[name]["parts"].append(files.qualified(self.spark, location))
 
     def commit(self) -> TableStore:

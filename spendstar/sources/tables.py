@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from spendstar.schema import TABLES
+from spendstar.sources.files import without_globbing
 
 # By default a file stream ignores whatever is a week older than the newest file, as a late one may be.
 WATCH_OPTIONS = {"maxFilesPerTrigger": 100_000, "maxFileAge": "36500d"}
@@ -18,13 +19,21 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> DataFrame:
+    """Read Parquet from literal paths. Declaring the schema saves the job that would infer it."""
+    return spark.read.schema(schema).parquet(*map(without_globbing, locations))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``table`` from a data folder. Declaring the schema saves the job that would infer it."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    """Read ``table`` from a data folder."""
+    return read_parquet(spark, TABLES[table], table_path(data_dir, table))
 
 
 def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``folder``, with the schema of ``table``."""
+    """A stream of the Parquet files that arrive in ``folder``, with the schema of ``table``.
+
+    Their paths must be free of glob characters, or Spark reads some files twice.
+    """
     return spark.readStream.schema(TABLES[table]).options(**WATCH_OPTIONS).parquet(folder)
 
 
@@ -49,4 +58,4 @@ def write_table(rows: DataFrame, location: str, **metrics: Column) -> tuple[Data
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     (rows.observe(observation, *named) if named else rows).write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location), observation.get if named else {}
+    return read_parquet(rows.sparkSession, rows.schema, location), observation.get if named else {}

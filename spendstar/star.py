@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from spendstar.functions.calendar import year_month
 from spendstar.functions.text import card_label
@@ -62,18 +63,34 @@ class Star:
         columns = (_DERIVED[name][1]().alias(name) if name in _DERIVED else name for name in attributes)
         return self.table(dimension.table).select(dimension.id, *columns)
 
-    def describe(self, rows: DataFrame, *columns: str, known: Sequence[Dimension] = ()) -> DataFrame:
-        """Add attributes to rows that hold ids, keeping only rows found in the ``known`` dimensions too."""
-        return lookup_each(rows, self._tables_for(rows, columns, known))
+    def describe(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add those of ``columns`` that they lack to rows that hold the ids."""
+        return lookup_each(rows, self._tables_for(rows, columns))
 
-    def describe_cells(self, cells: DataFrame, *columns: str, known: Sequence[Dimension] = ()) -> DataFrame:
+    def flag_orphans(self, facts: DataFrame, *dimensions: Dimension) -> DataFrame:
+        """Add for each dimension a column ``lacks_<id>``: whether the fact points at none of its rows.
+
+        For a large dimension, the distinct ids in use are checked first. Few of them are missing,
+        so those can nearly always be broadcast where the dimension can't.
+        """
+        tables, flags = [], {}
+        for dimension in dimensions:
+            ids, flag = self.members(dimension), f"lacks_{dimension.id}"
+            lists_missing = not fits_broadcast(ids)
+            if lists_missing:
+                ids = materialize(facts.select(dimension.id).distinct().join(ids, dimension.id, "left_anti"))
+            tables.append((ids.withColumn(flag, F.lit(lists_missing)), [dimension.id]))
+            flags[flag] = F.coalesce(flag, F.lit(not lists_missing))
+        return lookup_each(facts, tables, "left").withColumns(flags)
+
+    def describe_cells(self, cells: DataFrame, *columns: str) -> DataFrame:
         """``describe`` for cells that are about to be grouped by some of ``columns``.
 
         Small dimensions are joined during the scan. Before a large one the cells are merged by its
         id, so that the shuffle carries a row per member instead of a row per fact.
         """
         small, large = [], []
-        for table, keys in self._tables_for(cells, columns, known):
+        for table, keys in self._tables_for(cells, columns):
             (small if fits_broadcast(table) else large).append((table, keys))
         cells = lookup_each(cells, small)
         if not large:
@@ -102,10 +119,8 @@ class Star:
         writes = (partial(materialize, condense(cells, grain)) for grain in grains)
         return Star(self.table, together(self.spark, writes))
 
-    def _tables_for(
-        self, rows: DataFrame, columns: Iterable[str], known: Sequence[Dimension]
-    ) -> list[tuple[DataFrame, list[str]]]:
-        wanted: dict[Dimension, list[str]] = {dimension: [] for dimension in known}
+    def _tables_for(self, rows: DataFrame, columns: Iterable[str]) -> list[tuple[DataFrame, list[str]]]:
+        wanted: dict[Dimension, list[str]] = {}
         for name in columns:
             if name not in rows.columns:
                 wanted.setdefault(_OWNERS[name], []).append(name)

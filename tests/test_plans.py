@@ -1,5 +1,6 @@
 """The building blocks give the results of their plain counterparts, and keep tasks balanced."""
 
+import datetime as dt
 import random
 import re
 from collections import Counter
@@ -15,6 +16,7 @@ from spendstar.plans.components import connected_components
 from spendstar.plans.joins import fits_broadcast, lookup
 from spendstar.plans.ordering import number_rows, running_totals
 from spendstar.queries.catalog import QUERIES
+from spendstar.schema import CARD
 from spendstar.session import temporary_settings
 from spendstar.star import Star
 from tests.helpers import DAY_ZERO, tuples
@@ -106,6 +108,17 @@ def test_facts_are_aggregated_before_they_meet_a_large_dimension(spark, as_if_la
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate(keys=[card_id")
 
 
+def test_a_panel_that_shows_no_card_never_shuffles_facts_to_a_large_card_dimension(spark, data_root, plan_of):
+    star = Star.from_folder(spark, str(data_root / "sf0.1"))
+    last_month = Selection(date_from=dt.date(2026, 2, 1))
+    expected = tuples(panels.panel_weekday(apply_selection(star, last_month)))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert not fits_broadcast(star.members(CARD))
+        panel = panels.panel_weekday(apply_selection(star, last_month))
+        assert "hashpartitioning(card_id" not in plan_of(panel)
+        assert tuples(panel) == expected
+
+
 def test_a_selection_reaches_the_scan_and_needs_no_cross_join(spark, sample_dir, plan_of):
     selected = apply_selection(Star.from_folder(spark, sample_dir), Selection(date_from=DAY_ZERO))
     plan = plan_of(panels.panel_top_merchants(selected), "formatted")

@@ -1,6 +1,7 @@
 """Versioned tables: what readers see before, during and after a change."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -42,9 +43,9 @@ def test_the_second_of_two_writers_fails_and_cleans_up(spark, tmp_path):
 
 
 def test_a_store_can_be_moved(spark, tmp_path):
-    _append(TableStore.open(spark, tmp_path / "here"), spark.range(2))
-    (tmp_path / "here").rename(tmp_path / "over there")
-    assert _ids(TableStore.open(spark, tmp_path / "over there")) == [0, 1]
+    _append(TableStore.open(spark, tmp_path / "{here}"), spark.range(2))
+    (tmp_path / "{here}").rename(tmp_path / "over [there]")
+    assert _ids(TableStore.open(spark, tmp_path / "over [there]")) == [0, 1]
 
 
 def test_a_new_warehouse_is_typed_and_empty_and_opening_writes_nothing(spark, tmp_path):
@@ -86,6 +87,12 @@ def test_upserts_keep_the_newest_row_and_fold_themselves(spark, tmp_path):
     assert len(store.parts("values")) == 2
 
 
+def test_scratch_on_a_cluster_needs_a_shared_folder():
+    cluster = Mock(conf={"spark.master": "yarn"}, **{"sparkContext.getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_a_scratch_scope_removes_only_its_own_folders(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
