@@ -39,6 +39,8 @@ def remove_reloaded_facts(warehouse: Warehouse) -> tuple[Warehouse, DataFrame]:
     """
     facts = warehouse.read(FACTS)
     reloaded = materialize(reloaded_files(facts))
+    if reloaded.isEmpty():
+        return warehouse, reloaded
     marked = lookup(facts, reloaded.select("source_file", "first_loaded_at"), ["source_file"], "left")
     kept = marked.where("first_loaded_at IS NULL OR loaded_at = first_loaded_at")
     with warehouse.draft() as draft:

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstar.plans.joins import lookup
-from spendstar.plans.ordering import running_totals
 from spendstar.plans.staging import materialize, materialize_with
 from spendstar.schema import RAW_FIELDS
 from spendstar.session import tuned_for_small_files
 from spendstar.sources import files
+from spendstar.sources.multiline import whole_records
 from spendstar.sources.tables import WATCH_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -86,31 +86,10 @@ def _file_name() -> Column:
 
 
 def _scan_in_splits(lines: DataFrame) -> DataFrame:
-    """Parse large files, given as text lines, in many tasks.
-
-    The CSV reader can't split a file whose fields may hold line breaks. But a line starts a record
-    exactly when an even number of quotes precedes it, and that count is a running total.
-    """
-    lines = lines.select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-        "value",
-    )
-
-    def add_up(rows: DataFrame, **totals: str) -> DataFrame:
-        return running_totals(materialize(rows), ["source_file"], F.col("split"), ["line_no"], totals)
-
-    lines = add_up(lines, quotes_so_far="quotes")
-    lines = add_up(lines.withColumn("starts", F.expr("int((quotes_so_far - quotes) % 2 = 0)")), position="starts")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))["value"], "\n")
-    return (
-        lines.groupBy("source_file", "position")
-        .agg(text.alias("text"))
-        .where(~F.col("text").rlike(_BLANK))
-        .select("source_file", "position", F.inline(F.array(F.from_csv("text", _SCHEMA, _DIALECT))))
-    )
+    """Parse large files, given as text lines, in many tasks."""
+    records = whole_records(lines.select(_file_name(), F.col("_metadata.file_block_start").alias("split"), "value"))
+    fields = F.inline(F.array(F.from_csv("value", _SCHEMA, _DIALECT)))
+    return records.where(~F.col("value").rlike(_BLANK)).select("source_file", "position", fields)
 
 
 def _scan(spark: SparkSession, locations: Sequence[str], split_above_bytes: int) -> DataFrame:
@@ -193,7 +172,7 @@ def read_statements(
     """All lines of the accepted statements in ``folder``: ``source_file`` and nine untrimmed fields.
 
     Fields that a short record lacks are null, as are ``MISSING_WORDS``. Files larger than
-    ``split_above_bytes`` are shared among tasks, which assumes that their quotes come in pairs.
+    ``split_above_bytes`` are shared among tasks.
     Without ``check_header``, any nine titles will do and the columns are taken by position.
 
     Raises ``FileNotFoundError`` if no file is named like a statement.

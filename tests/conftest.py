@@ -17,6 +17,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            # The tables are tiny, so the optimising compiler would never pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Far from UTC, and it once skipped a whole day, so any reliance on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Apia",
         },

@@ -35,6 +35,14 @@ def test_round_trip_of_difficult_fields(spark, tmp_path, split_above):
         assert Counter(tuples(read_statements(spark, str(tmp_path), split_above))) == Counter(expected)
 
 
+@pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "in_splits"])
+def test_a_stray_quote_does_not_swallow_the_next_records(spark, tmp_path, split_above):
+    records = ['1;TV 42";x', "2;plain", '3;"two\nlines"', '4;TV 50" LED', '5;"ends in a break\n"', '6;9"']
+    lines = read_statements(spark, write_statements(tmp_path, {"Fatura_1.csv": records}), split_above)
+    second_fields = [row[2] for row in sorted(tuples(lines))]
+    assert second_fields == ['TV 42"', "plain", "two\nlines", 'TV 50" LED', "ends in a break\n", '9"']
+
+
 def test_large_files_get_the_same_verdicts_and_lines(spark, tmp_path):
     unpack_archive(frame(spark, "statement_files", awkward_tables()["statement_files"]), str(tmp_path))
     for job in (check_statement_files, read_statements):
