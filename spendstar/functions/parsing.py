@@ -1,4 +1,8 @@
-"""Typed values from the text of a statement. Unreadable text gives null, never an error."""
+"""Typed values from the text of a statement. Unreadable text gives null, never an error.
+
+Spark computes a repeated expression once only if it repeats outside any branch. So the condition
+that mentions a costly value twice comes first, and the branches reuse that value for free.
+"""
 
 from __future__ import annotations
 
@@ -36,10 +40,8 @@ def parse_decimal(text: Column, kind: DecimalType) -> Column:
     pattern = _whole_field(f"([+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++){_EXPONENT})")
     number = F.replace(F.regexp_extract(text, pattern, 1), F.lit(","), F.lit("."))
     size = F.abs(number.try_cast("double"))
-    just_below_limit = (size == _TOO_LARGE) & number.rlike(r"\A[+-]?[0.]*9")
-    return F.when(size < _ROUNDS_TO_ZERO, F.lit(0).cast(kind)).when(
-        (size < _TOO_LARGE) | just_below_limit, number.try_cast(kind)
-    )
+    fits = (size < _TOO_LARGE) | ((size == _TOO_LARGE) & number.rlike(r"\A[+-]?[0.]*9"))
+    return F.when(fits, F.when(size < _ROUNDS_TO_ZERO, "0").otherwise(number)).try_cast(kind)
 
 
 def has_nonzero_digit(text: Column) -> Column:

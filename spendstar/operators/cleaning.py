@@ -36,7 +36,7 @@ def clean_card_suffixes(lines: DataFrame) -> DataFrame:
 def label_or_null(column: str) -> Column:
     """A trimmed category or merchant; null where the statement leaves it blank or prints ``-``."""
     label = strip(column)
-    return F.when(~label.isin("", "-"), label)
+    return F.when((label != "") & (label != "-"), label)
 
 
 def fill_missing_labels(lines: DataFrame) -> DataFrame:
@@ -63,8 +63,7 @@ def null_zero_fx(lines: DataFrame) -> DataFrame:
 
 def split_installments(lines: DataFrame) -> DataFrame:
     """Trim ``installment_text`` and add its two numbers, which are null for a single payment."""
-    text = strip("installment_text")
-    trimmed = lines.withColumn("installment_text", F.when(text != "", text))
+    trimmed = lines.withColumn("installment_text", F.nullif(strip("installment_text"), F.lit("")))
     number, count = parse_installment(F.col("installment_text"))
     return trimmed.withColumns({"installment_no": number, "installment_count": count})
 

@@ -74,8 +74,13 @@ _FILES_TO_NAME = 20
 _SCHEMA = ", ".join(f"{name} string" for name in (*RAW_FIELDS, "odd_record"))
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DIALECT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd_record"}
-# Left to itself, the parser would assume the first line end throughout and rewrite quoted ones.
-_SCAN = {"pathGlobFilter": FILE_PATTERN, "lineSep": "\n"}
+_SCAN = {
+    "pathGlobFilter": FILE_PATTERN,
+    # Left to itself, the parser would assume the first line end throughout and rewrite quoted ones.
+    "lineSep": "\n",
+    # By default it allocates two megabytes for every file, which takes longer than reading a statement.
+    "inputBufferSize": 16_384,
+}
 _BLANK = r"\A[\x{FEFF} \t\r\n]*\z"
 _QUOTED_FIELD = r'(?<=\A|;)"(?:[^"]++|"")*+"'
 
