@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendstar.jobs import maintenance, publish
 from spendstar.jobs.load import ConstraintViolation, load_folder
 from spendstar.operators.adhoc import run_query
-from spendstar.operators.audits import table_profiles
+from spendstar.operators.audits import data_dictionary, table_profiles
 from spendstar.queries.catalog import QUERIES
 from spendstar.session import build_session, tuned_for_small_files
 from spendstar.sources.database import Database, jdbc_transfer
@@ -43,7 +43,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of statements in one run."""
-    options = {"skip_loaded_files": args.skip_loaded, "quarantine": args.quarantine}
+    options = {"skip_loaded_files": args.skip_loaded, "quarantine": args.quarantine, "respell": args.respell}
     result = load_folder(spark, args.statements, args.warehouse, check_header=not args.any_header, **options)
     stats = result.stats
     print(f"Load {result.load_id}: {stats.status}, {stats.rows_loaded} of {stats.rows_read} lines loaded.")
@@ -60,6 +60,11 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     adopt_folder(open_warehouse(spark, args.warehouse), args.data_dir)
 
 
+def _describe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what every column of the warehouse means, and what it holds."""
+    return data_dictionary(_existing(spark, args.warehouse).star).orderBy("table_name", "column_no")
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store all audits and reports, and print where each one is."""
     _print_locations(publish.run_analytics(_existing(spark, args.warehouse).star, args.results))
@@ -121,9 +126,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--skip-loaded", action="store_true", help="pass over files that the warehouse has facts from")
     load.add_argument("--quarantine", action="store_true", help="set bad lines aside instead of failing")
     load.add_argument("--any-header", action="store_true", help="take the columns by position, whatever their titles")
+    load.add_argument("--respell", action="store_true", help="also read spellings such as 2026-03-05 and 1.234,56")
     watch = add(_watch, "statements", "warehouse")
     watch.add_argument("--every", help="keep running at this interval, as in '1 minute'")
     add(_adopt, "data_dir", "warehouse")
+    add(_describe, "warehouse")
     add(_reports, "warehouse", "results")
     add(_dashboard, "warehouse", "selections", "results")
     add(_sql, "warehouse", "text").add_argument("--parameters", default="{}", help="JSON values of the :name markers")

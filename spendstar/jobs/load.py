@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from spendstar.functions.calendar import zoneless
 from spendstar.functions.money import or_zero
+from spendstar.operators import recovery
 from spendstar.operators.cleaning import BAD_DATE, MISSING_AMOUNT, parse_lines, reason_counts
 from spendstar.operators.constraints import breaks_a_rule, broken_rules
 from spendstar.operators.dimensions import assign_surrogate_keys, attach_ids, new_rows
@@ -274,12 +275,17 @@ def load_folder(
     skip_loaded_files: bool = False,
     quarantine: bool = False,
     check_header: bool = True,
+    respell: bool = False,
 ) -> LoadResult:
     """Load the statements in ``folder`` into the warehouse at ``location``, creating it if need be.
 
+    With ``respell``, dates and amounts such as ``2026-03-05`` and ``1.234,56`` are read too.
+
     Raises ``FileNotFoundError``, and logs no run, if the folder has no statement.
     """
     with scratch_scope():
         lines = read_statements(spark, folder, check_header=check_header)
+        if respell:
+            lines = materialize(recovery.respell(lines))
         warehouse = open_warehouse(spark, location)
         return load_lines(warehouse, lines, skip_loaded_files=skip_loaded_files, quarantine=quarantine)

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendstar.dictionary import with_comments
 from spendstar.schema import WAREHOUSE_TABLES
 from spendstar.star import Star
 
@@ -15,7 +16,7 @@ from spendstar.star import Star
 def register_views(star: Star, tables: Iterable[str] = WAREHOUSE_TABLES) -> None:
     """Make tables available by name in the session's SQL, replacing views with the same names."""
     for table in tables:
-        star.table(table).createOrReplaceTempView(table)
+        with_comments(star.table(table), table).createOrReplaceTempView(table)
 
 
 def run_query(

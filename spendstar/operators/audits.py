@@ -6,8 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
+from spendstar.dictionary import ENTRIES
 from spendstar.functions import measures as m
 from spendstar.functions.money import or_zero
 from spendstar.plans.combine import stack
@@ -56,6 +57,39 @@ def table_profiles(star: Star, tables: Iterable[str] = STAR_TABLES) -> DataFrame
     return stack(map(profile, tables))
 
 
+def _column_entry(table: str, column_no: int, column: StructField) -> Column:
+    """An aggregate over ``table`` that gives one row of ``data_dictionary`` as a struct."""
+    entry, is_text = ENTRIES[table][column.name], isinstance(column.dataType, StringType)
+    text, value = (F.col(column.name), F.lit(None)) if is_text else (F.lit(None), F.col(column.name))
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(column_no).alias("column_no"),
+        F.lit(column.name).alias("column_name"),
+        F.lit(column.dataType.simpleString()).alias("data_type"),
+        F.lit(entry.required).alias("required"),
+        F.lit(entry.raw_field).cast("string").alias("raw_field"),
+        F.lit(entry.meaning).alias("meaning"),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull(column.name)).alias("n_nulls"),
+        F.min(value).cast("string").alias("lowest"),
+        F.max(value).cast("string").alias("highest"),
+        F.max(F.length(text)).alias("longest_text"),
+    )
+
+
+def data_dictionary(star: Star) -> DataFrame:
+    """Each column's meaning beside what it now holds: its nulls, and its range or longest text.
+
+    Each table is read once. A ``required`` column with any nulls shows a damaged table.
+    """
+
+    def entries(table: str) -> DataFrame:
+        columns = (_column_entry(table, number, column) for number, column in enumerate(TABLES[table], start=1))
+        return star.table(table).agg(F.array(*columns).alias("entries")).select(F.inline("entries"))
+
+    return stack(map(entries, ENTRIES))
+
+
 def table_row_counts(star: Star) -> DataFrame:
     """The number of rows in each of the five tables. Parquet answers this without reading a column."""
     return table_profiles(star).select("table_name", "n_rows").orderBy("table_name")

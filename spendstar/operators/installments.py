@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from spendstar.functions.calendar import month_text
 from spendstar.functions.measures import is_purchase
-from spendstar.plans.filters import keep_where
+from spendstar.operators.billing import name_prefix, with_statement_month
 from spendstar.schema import TOTAL
 
-_STATEMENT_MONTH = "Fatura_[0-9]{4}-(0[1-9]|1[0-2])"
-
 
 def installment_plans(facts: DataFrame) -> DataFrame:
     """Put installments back together as plans, counting those skipped, billed twice and still to come."""
@@ -41,14 +39,7 @@ def future_installments(facts: DataFrame) -> DataFrame:
     A statement's month is read from its name. The latest is found first, so that the main scan
     filters on a plain prefix, for which Parquet's statistics skip every older load.
     """
-    latest = (
-        facts.select(F.substring("source_file", 1, len("Fatura_yyyy-MM")).alias("prefix"))
-        .distinct()
-        .transform(keep_where, F.col("prefix").rlike(_STATEMENT_MONTH))
-        .orderBy(F.desc("prefix"))
-        .first()
-    )
-    year, month = map(int, latest.prefix.removeprefix("Fatura_").split("-")) if latest else (0, 1)
+    latest = with_statement_month(facts.select(name_prefix()).distinct()).orderBy(F.desc("month")).first()
     open_plans = (
         facts.where(F.col("source_file").startswith(latest.prefix) if latest else F.lit(False))
         .where(is_purchase())
@@ -60,6 +51,6 @@ def future_installments(facts: DataFrame) -> DataFrame:
         open_plans.withColumn("ahead", F.expr("explode(sequence(1, months_left))"))
         .groupBy("card_id", "ahead")
         .agg(F.sum("n").alias("n_installments"), F.sum("amount").cast(TOTAL).alias("amount_due"))
-        .withColumn("due_month", month_text(F.col("ahead") + (year * 12 + month - 1)))
+        .withColumn("due_month", month_text(F.col("ahead") + (latest.month if latest else 0)))
         .select("card_id", "due_month", "n_installments", "amount_due")
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendstar.dictionary import ENTRIES
 from spendstar.operators import audits, constraints
-from spendstar.queries.sql_parts import N_REFUNDS, REFUNDS, union_all
+from spendstar.queries.sql_parts import N_REFUNDS, REFUNDS, quoted, union_all
 from spendstar.schema import DIMENSIONS, STAR_TABLES, WAREHOUSE_TABLES, id_column
 from spendstar.star import Star
 
 __all__ = [
+    "data_dictionary",
     "table_row_counts",
     "orphan_keys",
     "orphan_facts",
@@ -20,6 +22,25 @@ __all__ = [
 ]
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meaning and origin of every column of the warehouse, with its nulls and its range."""
+    return audits.data_dictionary(Star.from_folder(spark, data_dir))
+
+
+def _entry_sql(table: str, column_no: int, name: str) -> str:
+    entry, kind = ENTRIES[table][name], WAREHOUSE_TABLES[table][name].dataType.simpleString()
+    text, value = (name, "NULL") if kind == "string" else ("NULL", name)
+    return f"""SELECT '{table}' AS table_name, {column_no} AS column_no, '{name}' AS column_name, '{kind}' AS data_type,
+    {entry.required} AS required, {quoted(entry.raw_field)} AS raw_field, {quoted(entry.meaning)} AS meaning,
+    count(*) AS n_rows, count(*) - count({name}) AS n_nulls, CAST(min({value}) AS VARCHAR) AS lowest,
+    CAST(max({value}) AS VARCHAR) AS highest, CAST(max(length({text})) AS INTEGER) AS longest_text FROM {table}"""
+
+
+DATA_DICTIONARY_SQL = union_all(
+    _entry_sql(table, number, name) for table in ENTRIES for number, name in enumerate(ENTRIES[table], start=1)
+)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each table of the star."""
     return audits.table_row_counts(Star.from_folder(spark, data_dir))

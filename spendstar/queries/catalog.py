@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendstar.queries import (
     analyses,
     audits,
+    billing,
     cleaning,
     dashboard,
     dimensions,
@@ -20,7 +21,20 @@ from spendstar.queries import (
     warehouse,
 )
 
-_MODULES = (files, cleaning, dimensions, loading, warehouse, audits, reports, dashboard, analyses, streams, estimates)
+_MODULES = (
+    files,
+    cleaning,
+    dimensions,
+    loading,
+    warehouse,
+    audits,
+    reports,
+    dashboard,
+    billing,
+    analyses,
+    streams,
+    estimates,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: getattr(module, name) for module in _MODULES for name in module.__all__

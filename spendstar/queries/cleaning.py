@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendstar.operators import cleaning, constraints, profiling
+from spendstar.operators import cleaning, constraints, profiling, recovery
 from spendstar.plans.staging import materialize_with
 from spendstar.queries.sql_parts import union_all
 from spendstar.schema import RAW_FIELDS, STAGED_COLUMNS
@@ -19,6 +19,7 @@ __all__ = [
     "clean_amounts",
     "split_installments",
     "rejected_rows",
+    "recover_rejected_rows",
     "clean_transactions",
     "check_constraints",
 ]
@@ -164,6 +165,29 @@ WHERE reason IS NOT NULL
 """
 
 
+def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discarded lines whose date and amount are only spelled another way, as staged transactions."""
+    return recovery.recover_rejected_rows(raw_lines(spark, data_dir))
+
+
+_RESPELLED = rf"""(
+SELECT * REPLACE (
+    CASE WHEN regexp_full_match(day, '\d\d\d\d-\d\d?-\d\d?') THEN array_to_string(list_reverse(split(day, '-')), '/')
+        ELSE regexp_replace(day, '/(\d\d)$', '/20\1') END AS purchase_date_text,
+    CASE WHEN regexp_full_match({_trimmed("printed_amount")}, 'R\$ *-?\d\d?\d?[.,]\d\d\d') THEN NULL
+        WHEN regexp_full_match(reais, '-?\d\d?\d?(\.\d\d\d){{1,3}},\d+') THEN replace(reais, '.', '')
+        ELSE reais END AS amount_brl_text)
+FROM (
+    SELECT * EXCLUDE (reason), purchase_date_text AS printed_date, amount_brl_text AS printed_amount,
+        regexp_replace({_trimmed("printed_date")}, '(\d)[ T]\d\d?:\d\d(:\d\d)?$', '\1') AS day,
+        regexp_replace({_trimmed("printed_amount")}, '^R\$ *', '') AS reais
+    FROM ({REJECTED_ROWS_SQL})
+))"""
+RECOVER_REJECTED_ROWS_SQL = f"""
+SELECT {", ".join(STAGED_COLUMNS)}, printed_date, printed_amount FROM {parsed_sql(_RESPELLED)} WHERE reason IS NULL
+"""
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines as typed, staged transactions. Repeats stay."""
     return cleaning.clean_transactions(raw_lines(spark, data_dir))

@@ -8,6 +8,11 @@ def rounded(numerator: str, denominator: str, kind: str = "DECIMAL(12, 2)", plac
     return f"CAST(CAST({units} AS DECIMAL(30, 0)) * {10**-places:.{places}f} AS {kind})"
 
 
+def quoted(text: str | None) -> str:
+    """A text, or its absence, as a literal."""
+    return "NULL" if text is None else "'" + text.replace("'", "''") + "'"
+
+
 def union_all(selects) -> str:
     """The rows of all the given statements."""
     return "\nUNION ALL\n".join(selects)

@@ -15,6 +15,7 @@ MERCHANTS += [f"LOJA {number}" for number in range(40)]
 AMOUNTS = ["10.00", "10.00", "-10.00", "0.00", "0.01", "-0.01", "25.55", "60.00", "999.99", "1000.00", "-25.55"]
 FILES = ["Fatura_2025-12-10_a.csv", "Fatura_2025-12-20.csv", "Fatura_2025-11-10.csv"]
 FILES += ["Fatura_2026-13-01.csv", "x", None]
+BEFORE_A_GAP = "Fatura_2024-12-10.csv"
 LOAD_TIMES = [dt.datetime(2025, 12, 31, 21) + dt.timedelta(minutes=45 * step) for step in range(8)]
 
 RAW_VALUES = {
@@ -63,6 +64,8 @@ def _facts(rng, date_ids):
             row["amount_usd"] = rng.choice([Decimal("2.00"), Decimal("-2.00"), Decimal(0), None])
             row["fx_rate"] = rng.choice([Decimal(5), Decimal("5.25"), Decimal("5.2501"), Decimal("-0.0025"), None])
         facts.append(row)
+    early = {"date_id": date_ids[0], "source_file": BEFORE_A_GAP, "installment_count": 3}
+    facts += [fact(-200 - no, "5", card_id=no, installment_no=no, **early) for no in (0, 2, 3)]
     extremes = ["9999999999.99", "9999999999.99", "-9999999999.99"]
     return facts + [fact(10**15 + i, amount, card_id=0, date_id=date_ids[20]) for i, amount in enumerate(extremes)]
 
