@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstar.jobs import maintenance, publish
-from spendstar.jobs.load import ConstraintViolation, load_folder
+from spendstar.jobs.load import ConstraintViolation, load_archive, load_folder
 from spendstar.operators.adhoc import run_query
 from spendstar.operators.audits import data_dictionary, table_profiles
 from spendstar.queries.catalog import QUERIES
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+# The formats that a result can be written in, with their writers' options.
+_FORMATS = {"parquet": {}, "json": {}, "csv": {"header": True, "sep": ";", "escape": '"'}}
+
 
 def _existing(spark: SparkSession, location: str) -> Warehouse:
     warehouse = open_warehouse(spark, location)
@@ -42,9 +45,17 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a folder of statements in one run."""
-    options = {"skip_loaded_files": args.skip_loaded, "quarantine": args.quarantine, "respell": args.respell}
-    result = load_folder(spark, args.statements, args.warehouse, check_header=not args.any_header, **options)
+    """Load a folder or an archive of statements in one run."""
+    options = {
+        "check_header": not args.any_header,
+        "skip_loaded_files": args.skip_loaded,
+        "quarantine": args.quarantine,
+        "respell": args.respell,
+    }
+    if args.archive:
+        result = load_archive(spark.read.parquet(args.statements), args.warehouse, **options)
+    else:
+        result = load_folder(spark, args.statements, args.warehouse, **options)
     stats = result.stats
     print(f"Load {result.load_id}: {stats.status}, {stats.rows_loaded} of {stats.rows_read} lines loaded.")
 
@@ -110,7 +121,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendstar", description=__doc__)
-    parser.add_argument("--output", help="write a resulting table to this new Parquet folder instead of showing it")
+    parser.add_argument("--output", help="write a resulting table to this new folder instead of showing it")
+    parser.add_argument("--format", choices=_FORMATS, default="parquet", help="of --output (default: %(default)s)")
     parser.add_argument("--rows", type=int, default=50, help="how many rows to show (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -123,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_check, "statements")
     load = add(_load, "statements", "warehouse")
+    load.add_argument("--archive", action="store_true", help="read a Parquet table of file_name and content instead")
     load.add_argument("--skip-loaded", action="store_true", help="pass over files that the warehouse has facts from")
     load.add_argument("--quarantine", action="store_true", help="set bad lines aside instead of failing")
     load.add_argument("--any-header", action="store_true", help="take the columns by position, whatever their titles")
@@ -155,7 +168,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     if result is not None and args.output:
-        result.write.parquet(args.output)
+        result.write.save(args.output, args.format, **_FORMATS[args.format])
     elif result is not None:
         result.show(args.rows, truncate=False)
     return 0

@@ -42,7 +42,7 @@ from spendstar.schema import (
     SUCCEEDED,
     Dimension,
 )
-from spendstar.sources.statements import read_statements
+from spendstar.sources.statements import read_archive, read_statements
 from spendstar.sources.store import Draft
 from spendstar.sources.tables import as_table
 from spendstar.sources.warehouse import Warehouse, insert_rows, next_id, open_warehouse
@@ -253,39 +253,39 @@ def load_lines(
     *,
     skip_loaded_files: bool = False,
     quarantine: bool = False,
+    respell: bool = False,
     marks: Mapping[str, Any] | None = None,
 ) -> LoadResult:
     """Load raw lines in one run, committing any ``marks`` with it.
 
-    Lines that were loaded before are loaded again, unless ``skip_loaded_files`` is set.
+    Lines that were loaded before are loaded again, unless ``skip_loaded_files`` is set. With
+    ``respell``, dates and amounts such as ``2026-03-05`` and ``1.234,56`` are read too.
     """
     with scratch_scope():
         if skip_loaded_files:
             lines = without_files(lines, loaded_files(warehouse, lines))
+        if respell:
+            lines = recovery.respell(lines)
         pending = prepare_load(warehouse, lines, quarantine)
         pending.draft.marks.update(marks or {})
         return pending.commit()
 
 
 def load_folder(
-    spark: SparkSession,
-    folder: str,
-    location: str,
-    *,
-    skip_loaded_files: bool = False,
-    quarantine: bool = False,
-    check_header: bool = True,
-    respell: bool = False,
+    spark: SparkSession, folder: str, location: str, *, check_header: bool = True, **options: bool
 ) -> LoadResult:
     """Load the statements in ``folder`` into the warehouse at ``location``, creating it if need be.
 
-    With ``respell``, dates and amounts such as ``2026-03-05`` and ``1.234,56`` are read too.
-
-    Raises ``FileNotFoundError``, and logs no run, if the folder has no statement.
+    ``options`` are those of ``load_lines``. Raises ``FileNotFoundError``, and logs no run, if the
+    folder has no statement.
     """
     with scratch_scope():
         lines = read_statements(spark, folder, check_header=check_header)
-        if respell:
-            lines = materialize(recovery.respell(lines))
-        warehouse = open_warehouse(spark, location)
-        return load_lines(warehouse, lines, skip_loaded_files=skip_loaded_files, quarantine=quarantine)
+        return load_lines(open_warehouse(spark, location), lines, **options)
+
+
+def load_archive(archive: DataFrame, location: str, *, check_header: bool = True, **options: bool) -> LoadResult:
+    """``load_folder`` for statements that are rows (``file_name``, ``content``) of a table."""
+    with scratch_scope():
+        lines = read_archive(archive, check_header)
+        return load_lines(open_warehouse(archive.sparkSession, location), lines, **options)

@@ -72,10 +72,14 @@ def _publish(spark: SparkSession, output: str, results: Mapping[str, Callable[[]
 def run_analytics(star: Star, output: str) -> TableStore:
     """Store the four audits and twenty reports in ``output``, each as a table of its own name.
 
-    Two small rollups answer more than half of them, which spares the facts as many scans.
+    Three rollups answer two thirds of them, which spares the facts as many scans.
     """
     with scratch_scope():
-        star = star.with_rollups(["date_id", "category_id", "is_installment"], ["card_id", "is_installment"])
+        star = star.with_rollups(
+            ["date_id", "category_id", "is_installment", "is_in_dollars"],
+            ["card_id", "is_installment"],
+            ["merchant_id"],
+        )
         return _publish(star.spark, output, {report.__name__: partial(report, star) for report in ANALYTICS})
 
 

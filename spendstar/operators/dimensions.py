@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstar.functions.calendar import calendar_attributes
-from spendstar.plans.joins import fits_broadcast, lookup_each
+from spendstar.plans.joins import lookup_each, narrow_to
 from spendstar.plans.ordering import number_rows
 from spendstar.schema import CARD, CATEGORY, DATE, MERCHANT, STAGED_COLUMNS, TABLES, Dimension
 from spendstar.sources.tables import empty_table
 from spendstar.star import Star
 
 
-def _natural_keys(staged: DataFrame, dimension: Dimension) -> DataFrame:
-    """The key of every staged line that has a complete one, under the dimension's column names."""
-    return staged.select(*dimension.staged_key).toDF(*dimension.key).dropna()
+def _with_natural_key(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The staged lines that have a complete key, with that key under the dimension's column names."""
+    names = dict(zip(dimension.staged_key, dimension.key, strict=True))
+    return staged.withColumnsRenamed(names).dropna(subset=dimension.key)
 
 
 def assign_surrogate_keys(
@@ -33,10 +34,8 @@ def assign_surrogate_keys(
     """
     if existing is None:
         existing = empty_table(staged.sparkSession, TABLES[dimension.table])
-    key, named = list(dimension.key), _natural_keys(staged, dimension)
-    if not fits_broadcast(existing) and fits_broadcast(staged):
-        # A small delivery shouldn't shuffle a large dimension.
-        existing = existing.join(F.broadcast(named.distinct()), key, "left_semi")
+    key, named = list(dimension.key), _with_natural_key(staged, dimension)
+    existing = narrow_to(existing, named, key)
     # One aggregation both removes the repeats and matches the two sides, with no join to skew.
     members = (
         named.selectExpr(*key, "CAST(NULL AS bigint) AS old_id", "true AS is_named")

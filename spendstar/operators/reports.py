@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendstar.functions import measures as m
 from spendstar.functions.money import brazilian_number, mean, percentage
 from spendstar.plans.combine import stack
-from spendstar.plans.joins import join_back
+from spendstar.plans.joins import join_back, lookup
 from spendstar.plans.ordering import running_totals, top_per_group
 from spendstar.plans.rollup import condense
 from spendstar.plans.staging import materialize
@@ -277,36 +277,35 @@ def date_bounds(star: Star) -> DataFrame:
 def executive_summary(star: Star) -> DataFrame:
     """Eleven headline figures of the whole warehouse, as display text.
 
-    Each distinct count reads only its own column. In one aggregation they would multiply every fact.
+    Several distinct counts in one aggregation would multiply every fact. So cards and merchants are
+    counted apart, each from its own column, and one pass over the other columns gives the rest.
     """
-    totals = star.cells("is_installment").agg(
-        m.n_transactions().alias("Total de transações"),
-        brazilian_number(m.purchases()).alias("Total de compras (R$)"),
-        brazilian_number(m.refunds()).alias("Total de estornos (R$)"),
-        brazilian_number(m.net()).alias("Saldo líquido (R$)"),
-        brazilian_number(m.avg_ticket()).alias("Ticket médio por compra (R$)"),
-    )
-    distinct = {
-        CARD.id: "Titulares distintos",
-        CATEGORY.id: "Categorias distintas",
-        MERCHANT.id: "Estabelecimentos distintos",
-    }
-    kinds = star.facts.where(m.is_purchase()).agg(
-        F.count("installment_no").alias("Transações parceladas"), F.count("amount_usd").alias("Transações em dólar")
-    )
-    blocks = [
-        date_bounds(star).select(F.concat("first_date", F.lit(" a "), "last_date").alias("Período")),
-        totals,
-        *(star.cells(key).agg(F.count_distinct(key).alias(title)) for key, title in distinct.items()),
-        kinds,
+    cells = star.cells(DATE.id, CATEGORY.id, "is_installment", "is_in_dollars")
+    dated = lookup(cells, star.members(DATE, "calendar_date"), [DATE.id], "left")
+    cards, merchants = (star.cells(key).select(key) for key in (CARD.id, MERCHANT.id))
+    figures = [
+        ("Período", dated, F.concat(F.min("calendar_date"), F.lit(" a "), F.max("calendar_date"))),
+        ("Total de transações", dated, m.n_transactions()),
+        ("Total de compras (R$)", dated, brazilian_number(m.purchases())),
+        ("Total de estornos (R$)", dated, brazilian_number(m.refunds())),
+        ("Saldo líquido (R$)", dated, brazilian_number(m.net())),
+        ("Ticket médio por compra (R$)", dated, brazilian_number(m.avg_ticket())),
+        ("Titulares distintos", cards, F.count_distinct(CARD.id)),
+        ("Categorias distintas", dated, F.count_distinct(CATEGORY.id)),
+        ("Estabelecimentos distintos", merchants, F.count_distinct(MERCHANT.id)),
+        ("Transações parceladas", dated, m.count_where(f"{m.PURCHASE} AND is_installment")),
+        ("Transações em dólar", dated, m.count_where(f"{m.PURCHASE} AND is_in_dollars")),
     ]
-    titles = [title for block in blocks for title in block.columns]
 
-    def as_rows(block: DataFrame) -> DataFrame:
-        entries = ", ".join(f"{titles.index(title)}, '{title}', string(`{title}`)" for title in block.columns)
-        return block.selectExpr(f"stack({len(block.columns)}, {entries}) AS (place, kpi, kpi_value)")
+    def figures_of(rows: DataFrame) -> DataFrame:
+        entries = (
+            F.struct(F.lit(place).alias("place"), F.lit(kpi).alias("kpi"), value.cast("string").alias("kpi_value"))
+            for place, (kpi, source, value) in enumerate(figures)
+            if source is rows
+        )
+        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
-    return stack(map(as_rows, blocks)).orderBy("place").drop("place")
+    return stack(map(figures_of, (dated, cards, merchants))).orderBy("place").drop("place")
 
 
 def standard_measures(star: Star, by: Sequence[str] = ()) -> DataFrame:

@@ -86,3 +86,10 @@ def join_back(rows: DataFrame, derived: DataFrame, keys: Sequence[str], how: str
     usually spares ``rows`` a shuffle.
     """
     return lookup(rows, derived if fits_broadcast(derived) else materialize(derived), keys, how)
+
+
+def narrow_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table``, cut down to the keys of ``rows`` if that spares a large table a shuffle for a few rows."""
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")

@@ -16,7 +16,7 @@ from spendstar.schema import TOTAL
 
 
 def as_cells(facts: DataFrame) -> DataFrame:
-    """Each fact as a cell of its own, with two flags that differ on a plan of ``1/1``."""
+    """Each fact as a cell of its own, with flags for its kind. A plan of ``1/1`` is no split payment."""
     return facts.selectExpr(
         "*",
         "1L AS n_facts",
@@ -24,6 +24,7 @@ def as_cells(facts: DataFrame) -> DataFrame:
         "amount_brl AS highest",
         "installment_no IS NOT NULL AS is_installment",
         "installment_count > 1 AS is_split_payment",
+        "amount_usd IS NOT NULL AS is_in_dollars",
     )
 
 

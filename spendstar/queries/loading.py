@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from spendstar.functions.calendar import zoneless
 from spendstar.jobs.deliveries import load_deliveries
-from spendstar.jobs.load import FILE_ACCOUNT, ConstraintViolation, load_folder, load_lines, prepare_load
-from spendstar.operators.audits import orphan_facts, warehouse_size
+from spendstar.jobs.load import FILE_ACCOUNT, ConstraintViolation, load_archive, load_folder, load_lines, prepare_load
+from spendstar.operators.audits import orphan_facts, source_file_summary, warehouse_size
 from spendstar.operators.dimensions import as_staged
 from spendstar.plans.combine import stack
 from spendstar.plans.staging import scratch_folder
@@ -25,6 +25,7 @@ from spendstar.sources.warehouse import Warehouse, adopt_folder, next_id, open_w
 
 __all__ = [
     "load_statement_folder",
+    "load_statement_archive",
     "reload_same_statements",
     "load_restart_after_stop",
     "load_into_existing_warehouse",
@@ -85,6 +86,21 @@ FROM loadable QUALIFY holder_name IS NOT NULL
 """
 
 
+def load_statement_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived statements into a new warehouse without unpacking them; return what each contributed."""
+    warehouse = empty_warehouse(spark)
+    with _reporting_refusal():
+        load_archive(statement_archive(spark, data_dir), warehouse.root)
+    return source_file_summary(warehouse.reopen().star)
+
+
+LOAD_STATEMENT_ARCHIVE_SQL = f"""{_LOADABLE_FOLDER}
+SELECT source_file, count(*) AS n_transactions, sum(amount_brl) AS net,
+    min(purchase_date) AS first_date, max(purchase_date) AS last_date
+FROM loadable WHERE holder_name IS NOT NULL GROUP BY ALL ORDER BY source_file
+"""
+
+
 def reload_same_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's size after loading one folder twice, and then once more skipping loaded files."""
     folder, warehouse = unpacked(statement_archive(spark, data_dir)), empty_warehouse(spark)

@@ -1,4 +1,4 @@
-"""Folders of statement CSV files.
+"""Statement CSV files, in folders or in archive tables.
 
 A statement is named ``Fatura_*.csv`` and holds a header and nine ``;``-separated fields per record,
 in UTF-8 with or without a byte-order mark, with LF or CRLF line ends. Quoted fields may contain
@@ -82,7 +82,10 @@ _SCAN = {
     "inputBufferSize": 16_384,
 }
 _BLANK = r"\A[\x{FEFF} \t\r\n]*\z"
-_QUOTED_FIELD = r'(?<=\A|;)"(?:[^"]++|"")*+"'
+_QUOTED = '"(?:[^"]++|"")*+"'
+_QUOTED_FIELD = rf"(?<=\A|;){_QUOTED}"
+_FIELD = rf"(?:{_QUOTED})?+[^;\n]*+"
+_RECORD = rf"(?:\A\x{{FEFF}})?({_FIELD}(?:;{_FIELD})*+)\n?"
 
 
 def _file_name() -> Column:
@@ -90,13 +93,18 @@ def _file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file")
 
 
-def _scan_in_splits(lines: DataFrame) -> DataFrame:
-    """Parse large files, given as text lines, in many tasks."""
-    records = whole_records(lines.select(_file_name(), F.col("_metadata.file_block_start").alias("split"), "value"))
+def _parse(records: DataFrame) -> DataFrame:
+    """Split each record's text, ``value``, into fields as a scan of its file would."""
     fields = F.inline(F.array(F.from_csv("value", _SCHEMA, _DIALECT)))
     return records.where(~F.col("value").rlike(_BLANK)).select("source_file", "position", fields)
 
 
+def _scan_in_splits(lines: DataFrame) -> DataFrame:
+    """Parse large files, given as text lines, in many tasks."""
+    split = F.col("_metadata.file_block_start").alias("split")
+    return _parse(whole_records(lines.select(_file_name(), split, "value")))
+
+
 def _scan(spark: SparkSession, locations: Sequence[str], split_above_bytes: int) -> DataFrame:
     """The records of the statements in some folders or files, as the CSV parser returns them.
 
@@ -188,6 +196,18 @@ def read_statements(
         return _accepted_lines(_records(_scan(spark, [folder], split_above_bytes)), check_header)
 
 
+def read_archive(archive: DataFrame, check_header: bool = True) -> DataFrame:
+    """``read_statements`` for a table of (``file_name``, ``content``), without unpacking it.
+
+    A statement is a few kilobytes, so a large history has more of them than a file system can list.
+    As rows of a table they need no listing, and each task reads thousands in one go.
+    """
+    is_statement = F.col("file_name").like(FILE_PATTERN.replace("_", r"\_").replace("*", "%"))
+    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("position", "value")
+    texts = archive.where(is_statement).select(F.col("file_name").alias("source_file"), records)
+    return _accepted_lines(_records(_parse(texts)), check_header)
+
+
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the paths of the statements that arrive in ``folder``. Give each batch to ``read_arrivals``.
 

@@ -14,6 +14,8 @@ from spendstar.functions.calendar import year_month
 from spendstar.functions.measures import is_purchase, is_refund
 from spendstar.functions.money import percentage
 from spendstar.operators.cleaning import BAD_DATE, MISSING_AMOUNT, clean_transactions, reason_counts, with_reason
+from spendstar.plans.joins import fits_broadcast, narrow_to
+from spendstar.plans.staging import materialize
 from spendstar.sources.keyed import CHANGED_IN, current_rows, upsert
 from spendstar.sources.store import Draft, TableStore
 from spendstar.streaming.runner import in_a_draft, start_stream
@@ -24,13 +26,20 @@ NEW_MERCHANTS = "new_merchants"
 CARD_BALANCES = "card_balances"
 
 # Every state partition writes files in every batch, and a few hundred rows don't need thousands.
-_CALENDAR_PARTITIONS = 4
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+# The default store keeps all state on the executors' heaps, which the number of cards can outgrow.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _keep_current(figures: DataFrame, store: TableStore, table: str, every: str | None) -> StreamingQuery:
     """Replace ``table`` after each batch with an aggregate that is no larger than the calendar."""
     replace = in_a_draft(lambda draft, result: draft.replace(table, result))
-    return start_stream(figures, store, table, replace, "complete", every, _CALENDAR_PARTITIONS)
+    return start_stream(figures, store, table, replace, "complete", every, _SMALL_STATE)
 
 
 def track_monthly_totals(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -74,6 +83,9 @@ def announce_new_merchants(
         if NEW_MERCHANTS in draft.names:
             seen = seen.union(draft.read(NEW_MERCHANTS).select("merchant"))
         arrived = clean_transactions(batch).groupBy("merchant").agg(F.min("source_file").alias("source_file"))
+        if not fits_broadcast(seen):
+            arrived = materialize(arrived)
+            seen = narrow_to(seen, arrived, ["merchant"])
         draft.append(NEW_MERCHANTS, arrived.join(seen, "merchant", "left_anti"))
 
     return start_stream(lines, store, NEW_MERCHANTS, in_a_draft(announce), every=every)
@@ -101,7 +113,7 @@ def track_card_balances(
         )
     )
     save = in_a_draft(lambda draft, changed: upsert(draft, CARD_BALANCES, ["card_id"], changed))
-    return start_stream(balances, store, CARD_BALANCES, save, "update", every)
+    return start_stream(balances, store, CARD_BALANCES, save, "update", every, _LARGE_STATE)
 
 
 def read_card_balances(store: TableStore) -> DataFrame:

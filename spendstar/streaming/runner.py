@@ -7,7 +7,7 @@ The stream's own progress lies inside the store, so the two are only ever kept o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,13 +25,13 @@ def start_stream(
     commit_batch: Callable[[TableStore, DataFrame, dict[str, Any]], object],
     mode: str = "append",
     every: str | None = None,
-    state_partitions: int | None = None,
+    state_settings: Mapping[str, str | int] | None = None,
 ) -> StreamingQuery:
     """Call ``commit_batch(newest version, batch, marks)`` for each new batch; it must commit the marks.
 
     With an interval such as ``"1 minute"`` in ``every``, the stream runs until it is stopped.
     Without one it takes what has arrived and ends, and the next start goes on from there.
-    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
+    ``state_settings`` override the session's for this stream; its first start fixes them for good.
     """
     mark = f"last_batch.{name}"
 
@@ -50,8 +50,7 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-    with temporary_settings(stream.sparkSession, settings):
+    with temporary_settings(stream.sparkSession, state_settings or {}):
         return writer.start()
 
 

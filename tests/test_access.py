@@ -65,6 +65,16 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     assert texts(spark.read.parquet(str(tmp_path / "total"))) == ["11.00"]
 
 
+def test_an_archive_is_loaded_described_and_written_out_as_csv(spark, tmp_path, awkward_dir, capsys):
+    warehouse, output = str(tmp_path / "warehouse"), tmp_path / "merchants"
+    assert main(["load", f"{awkward_dir}/statement_files.parquet", warehouse, "--archive", "--respell"]) == 0
+    assert main(["describe", warehouse]) == 0
+    assert "Reais per dollar" in capsys.readouterr().out
+    sql = "SELECT merchant FROM dim_merchant WHERE merchant LIKE 'BAR%'"
+    assert main(["--output", str(output), "--format", "csv", "sql", warehouse, sql]) == 0
+    assert [file.read_text() for file in output.glob("*.csv")] == ['merchant\n"BAR ""O; PONTO"""\n']
+
+
 def test_missing_or_refused_input_ends_with_a_status(spark, tmp_path):
     folder = write_statements(tmp_path / "in", {"Fatura_1.csv": ["01/03/2026;ANA;12345;c;m;;0;0;5"]})
     assert main(["reports", str(tmp_path / "absent"), str(tmp_path / "results")]) == 1

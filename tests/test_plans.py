@@ -102,6 +102,12 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, sample_dir
     assert "TakeOrderedAndProject" in plan
 
 
+def test_the_headline_figures_read_no_column_twice(spark, sample_dir, plan_of):
+    plan = plan_of(reports.executive_summary(Star.from_folder(spark, sample_dir)), "formatted")
+    scans = re.findall(r"fact_transaction.*?ReadSchema: struct<(.*?)>", plan, re.DOTALL)
+    assert set(Counter(re.findall(r"(\w+):", ",".join(scans))).values()) == {1}
+
+
 def test_facts_are_aggregated_before_they_meet_a_large_dimension(spark, as_if_large, sample_dir, plan_of):
     plan = plan_of(reports.spend_by_card(Star.from_folder(spark, sample_dir)))
     assert "Broadcast" not in plan

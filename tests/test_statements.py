@@ -14,12 +14,18 @@ from spendstar.sources.statements import (
     SPLIT_ABOVE_BYTES,
     bind_columns,
     check_statement_files,
+    read_archive,
     read_statements,
 )
 from tests.awkward import awkward_tables
 from tests.helpers import HEADER_LINE, frame, texts, tuples, write_statements
 
 
+def _packed(spark, folder):
+    files = ({"file_name": file.name, "content": file.read_bytes().decode()} for file in folder.iterdir())
+    return frame(spark, "statement_files", files)
+
+
 @pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "in_splits"])
 def test_round_trip_of_difficult_fields(spark, tmp_path, split_above):
     rng = random.Random(3)
@@ -33,6 +39,7 @@ def test_round_trip_of_difficult_fields(spark, tmp_path, split_above):
 
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         assert Counter(tuples(read_statements(spark, str(tmp_path), split_above))) == Counter(expected)
+    assert Counter(tuples(read_archive(_packed(spark, tmp_path)))) == Counter(expected)
 
 
 @pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "in_splits"])
@@ -41,6 +48,7 @@ def test_a_stray_quote_does_not_swallow_the_next_records(spark, tmp_path, split_
     lines = read_statements(spark, write_statements(tmp_path, {"Fatura_1.csv": records}), split_above)
     second_fields = [row[2] for row in sorted(tuples(lines))]
     assert second_fields == ['TV 42"', "plain", "two\nlines", 'TV 50" LED', "ends in a break\n", '9"']
+    assert sorted(tuples(read_archive(_packed(spark, tmp_path)))) == sorted(tuples(lines))
 
 
 def test_large_files_get_the_same_verdicts_and_lines(spark, tmp_path):
@@ -51,6 +59,13 @@ def test_large_files_get_the_same_verdicts_and_lines(spark, tmp_path):
             assert Counter(tuples(job(spark, str(tmp_path), split_above_bytes=2))) == whole
 
 
+def test_an_archive_gives_the_lines_of_its_unpacked_files(spark, tmp_path):
+    near_miss = {"file_name": "Faturas1.csv", "content": f"{HEADER_LINE}\n1"}
+    archive = frame(spark, "statement_files", [*awkward_tables()["statement_files"], near_miss])
+    unpack_archive(archive, str(tmp_path))
+    assert Counter(tuples(read_archive(archive))) == Counter(tuples(read_statements(spark, str(tmp_path))))
+
+
 def test_missing_words_short_records_and_mixed_line_ends(spark, tmp_path):
     (tmp_path / "Fatura_1.csv").write_bytes(f'{HEADER_LINE}\nNA;"null";"";N/A ;na\r\n\r\n;;;;;;;;nan\r\n'.encode())
     assert [row[1:] for row in tuples(read_statements(spark, str(tmp_path)))] == [

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from spendstar.jobs.load import QUARANTINE
 from spendstar.schema import FACTS, LOAD_LOG
+from spendstar.session import temporary_settings
 from spendstar.sources.store import Draft, TableStore
 from spendstar.sources.tables import watch_table
 from spendstar.sources.warehouse import open_warehouse
@@ -97,6 +98,14 @@ def test_a_merchant_is_announced_once_with_its_first_batch(spark, tmp_path, arri
     assert sorted(texts(store.reopen().read(monitors.NEW_MERCHANTS))) == ["NOVA | z.csv", "nova | a.csv"]
 
 
+def test_a_small_batch_is_checked_against_more_merchants_than_fit_a_broadcast(spark, tmp_path, arrive):
+    store, known = TableStore.open(spark, tmp_path / "announced"), spark.range(5000).selectExpr("string(id) merchant")
+    lines = arrive("statement_lines", line(merchant="77"), line(merchant="NOVA"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        monitors.announce_new_merchants(lines, known, store).awaitTermination()
+    assert texts(store.reopen().read(monitors.NEW_MERCHANTS).select("merchant")) == ["NOVA"]
+
+
 def test_only_changed_cards_are_written(spark, tmp_path, arrive, die_and_restart):
     first, late = [fact(1, "5", date_id=9), fact(2, "-4", card_id=2)], fact(3, "8")
     store, dates = TableStore.open(spark, tmp_path / "cards"), star_of(spark, first).table("dim_date")
