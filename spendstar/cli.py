@@ -21,6 +21,7 @@ from spendstar.session import build_session, tuned_for_small_files
 from spendstar.sources.database import Database, jdbc_transfer
 from spendstar.sources.statements import check_statement_files
 from spendstar.sources.store import ConcurrentWrite, TableStore
+from spendstar.sources.views import publish_views
 from spendstar.sources.warehouse import Warehouse, adopt_folder, open_warehouse
 from spendstar.streaming.ingest import load_arriving_statements
 
@@ -98,6 +99,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_query(warehouse.star, args.text, json.loads(args.parameters, parse_float=Decimal), warehouse.names)
 
 
+def _views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the newest version of a warehouse, or of stored results, readable as views of a metastore database."""
+    publish_views(_existing(spark, args.store), args.database)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the star into a relational database, and show fingerprints of the copy."""
     options = json.loads(args.options_file.read_text()) if args.options_file else {}
@@ -147,12 +153,15 @@ def _parser() -> argparse.ArgumentParser:
     add(_reports, "warehouse", "results")
     add(_dashboard, "warehouse", "selections", "results")
     add(_sql, "warehouse", "text").add_argument("--parameters", default="{}", help="JSON values of the :name markers")
+    add(_views, "store", "database")
     export = add(_export, "warehouse", "url")
     export.add_argument("--options-file", type=Path, help="a JSON file of JDBC options, such as user and password")
     add(_repair, "warehouse")
     add(_compact, "warehouse")
     query = add(_query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("data_dir")
     return parser
 

@@ -12,7 +12,7 @@ from spendstar.dictionary import ENTRIES
 from spendstar.functions import measures as m
 from spendstar.functions.money import or_zero
 from spendstar.plans.combine import stack
-from spendstar.plans.ordering import running_totals
+from spendstar.plans.ordering import PARTITION, running_totals, with_position
 from spendstar.plans.staging import materialize
 from spendstar.schema import (
     CARD,
@@ -158,10 +158,11 @@ def reconcile_load_log(star: Star) -> DataFrame:
     edges = runs.where("started_at <= finished_at").selectExpr(
         "load_id", "stack(2, started_at, -1, finished_at, 1) AS (moment, side)", "0L AS n", "0 AS amount"
     )
+    # Ranges of equal size stay small even if most runs start at the same moment.
     time_line = running_totals(
-        materialize(stack([totals, edges])),
+        materialize(with_position(stack([totals, edges]).repartitionByRange("moment", "side", "load_id"))),
         groups=[],
-        band=F.expr("unix_date(date(moment)) * 24 + hour(moment)"),
+        band=F.col(PARTITION),
         order=["moment", "side"],
         totals={"n_so_far": "n", "amount_so_far": "amount"},
     )

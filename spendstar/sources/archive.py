@@ -15,10 +15,11 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems. A
     file gets its name only once it is complete. A stream that watches the folder therefore never
-    sees half of one, and a task that is run again does no harm.
+    sees half of one, and a task that is lost or run again does no harm.
     """
-    files.make_folder(archive.sparkSession, folder)
     uri = re.sub(r"^s3a:", "s3:", quote(files.qualified(archive.sparkSession, folder), safe=":/@"))
+    unfinished = files.OwnPath(archive.sparkSession, folder, "_unfinished")
+    unfinished_name = unfinished.name
 
     def write_files(batches):
         import uuid
@@ -26,7 +27,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
         from pyarrow.fs import FileSystem
 
         file_system, base = FileSystem.from_uri(uri)
-        pending = f"{base}/.pending-{uuid.uuid4().hex}"
+        pending = f"{base}/{unfinished_name}/{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
                 if "/" in name or name in ("", ".", ".."):
@@ -37,4 +38,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
         yield from ()
 
     written = archive.select("file_name", "content").mapInArrow(write_files, "file_name string")
-    written.write.format("noop").mode("append").save()
+    unfinished.make_temporary()
+    try:
+        written.write.format("noop").mode("append").save()
+    finally:
+        unfinished.remove()

@@ -26,12 +26,6 @@ def without_globbing(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` and its parents where they are missing."""
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``, including the empty and hidden files that Spark's readers skip."""
     file_system, path = _resolve(spark, folder)

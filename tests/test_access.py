@@ -7,11 +7,14 @@ from threading import Semaphore
 from pyspark.sql import DataFrameWriter
 
 from spendstar.cli import main
+from spendstar.jobs.load import load_lines
 from spendstar.operators.adhoc import run_query
 from spendstar.schema import STAR_TABLES
 from spendstar.sources.database import embedded_database, jdbc_transfer
+from spendstar.sources.views import publish_views
+from spendstar.sources.warehouse import adopt_folder, open_warehouse
 from spendstar.star import Star
-from tests.helpers import fact, star_of, texts, tuples, write_statements
+from tests.helpers import fact, frame, line, star_of, texts, tuples, write_statements
 
 
 def test_a_parameter_is_always_data(spark, awkward_dir):
@@ -21,6 +24,21 @@ def test_a_parameter_is_always_data(spark, awkward_dir):
         assert run_query(star, sql, {"names": names}).count() == n_cards
 
 
+def test_views_show_one_version_until_they_are_published_again(spark, tmp_path, awkward_dir):
+    def seen():
+        return {table: Counter(tuples(spark.table(f"cards.{table}"))) for table in STAR_TABLES}
+
+    spark.sql(f"CREATE DATABASE cards LOCATION '{tmp_path}/database'")
+    warehouse = open_warehouse(spark, tmp_path / "ware`house [1]")
+    publish_views(warehouse, "cards")
+    warehouse = adopt_folder(warehouse, awkward_dir)
+    for merchant in ("NOVA", "OUTRA"):
+        warehouse = load_lines(warehouse, frame(spark, "statement_lines", [line(merchant=merchant)])).warehouse
+    assert not any(seen().values())
+    assert main(["views", warehouse.root, "cards"]) == 0
+    assert seen() == {table: Counter(tuples(warehouse.read(table))) for table in STAR_TABLES}
+
+
 def test_every_value_and_type_survives_a_database(spark, awkward_dir):
     star = Star.from_folder(spark, awkward_dir)
     with embedded_database(spark) as database:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import PythonException
 
 from spendstar.schema import RAW_FIELDS
 from spendstar.session import temporary_settings
@@ -118,6 +119,12 @@ def test_unpacking_never_writes_outside_its_folder(spark, tmp_path):
     assert not (tmp_path / "escaped.csv").exists()
 
 
+def test_a_task_that_dies_while_unpacking_leaves_no_partial_file(spark, tmp_path):
+    with pytest.raises(PythonException):
+        unpack_archive(frame(spark, "statement_files", [{"file_name": "Fatura_1.csv"}]), str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_columns_are_bound_by_position(spark):
     extract = spark.range(1).selectExpr(*(f"'{number}'" for number in range(10)))
     assert bind_columns(extract).columns == [*RAW_FIELDS, "source_file"]
