@@ -25,6 +25,7 @@ from spendstar.star import Star, attributes_of
 # Periods meet the calendar on the year. All years beyond these share the outer two, which keeps an
 # open-ended period short without losing any date.
 _FIRST_YEAR, _LAST_YEAR = 1990, 2060
+_MOST_LISTED_DATES = 366
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,18 @@ def _in_period() -> Column:
     return F.expr("calendar_date BETWEEN coalesce(date_from, calendar_date) AND coalesce(date_to, calendar_date)")
 
 
+def _on_dates(ids: Sequence[int]) -> Column:
+    """A filter that keeps at least the facts of some dates.
+
+    Ids follow the order in which dates were first loaded, so one mistyped date in an old load can
+    stretch a month's range over all history. A short period is therefore listed id by id as well.
+    """
+    in_range = F.col(DATE.id).between(min(ids, default=None), max(ids, default=None))
+    if not 0 < len(ids) <= _MOST_LISTED_DATES:
+        return in_range
+    return in_range & F.expr(f"{DATE.id} IN ({', '.join(map(str, ids))})")
+
+
 @dataclass(frozen=True)
 class SelectedFacts:
     """The facts of any number of selections, found in a single scan. A fact may belong to several.
@@ -110,7 +123,7 @@ class SelectedFacts:
     ``any_category``, the category is looked up only if it is asked for, and never filtered.
 
     Build it with ``apply_selection``. ``routes`` is described at ``_routes``, and ``candidates`` are
-    the facts within the id ranges that the routes cover.
+    the facts that pass a quick filter on the ids that the routes cover.
     """
 
     star: Star
@@ -172,9 +185,10 @@ def apply_selection(star: Star, selections: DataFrame | Selection) -> SelectedFa
     """Keep the facts that match each row of a selections table, or a single ``Selection`` as id 1."""
     if isinstance(selections, Selection):
         selections = selections_table(star.spark, {1: selections})
-    ids = {CARD.id: "if(by_card, filed_under, NULL)", DATE.id: "if(by_card, NULL, filed_under)"}
-    ends = {f"{end}_{key}": F.expr(f"{end}({value})") for key, value in ids.items() for end in ("min", "max")}
-    routes, seen = materialize_with(_routes(star, selections), **ends)
-    # These ranges reach the scan, so a dashboard on recent months skips the files of older loads.
-    by_card, by_date = (F.col(key).between(seen[f"min_{key}"], seen[f"max_{key}"]) for key in ids)
-    return SelectedFacts(star, selections, routes, star.facts.where(by_card | by_date))
+    card_id, date_id = F.expr("if(by_card, filed_under, NULL)"), F.expr("if(by_card, NULL, filed_under)")
+    routes, seen = materialize_with(
+        _routes(star, selections), first_card=F.min(card_id), last_card=F.max(card_id), dates=F.collect_set(date_id)
+    )
+    # This filter reaches the scan, so a dashboard on recent months skips the files of older loads.
+    concerned = F.col(CARD.id).between(seen["first_card"], seen["last_card"]) | _on_dates(seen["dates"])
+    return SelectedFacts(star, selections, routes, star.facts.where(concerned))

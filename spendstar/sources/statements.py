@@ -6,7 +6,11 @@ separators, doubled quotes and line breaks.
 
 A file with another header, or with any record that is too wide, is refused as a whole: its amounts
 can't be trusted to be in the right columns. The files are opened once, to stage their records as
-Parquet. They are judged from there, so no file is ever held in memory.
+Parquet, and are judged from there.
+
+Files are cut into records first, and ``from_csv`` then reads each with the declared all-text schema.
+``spark.read.csv`` would give a file with quoted line breaks to one task however large it is, and a
+single damaged file could fail the delivery.
 """
 
 from __future__ import annotations
@@ -67,23 +71,15 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
+SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 _FILES_TO_NAME = 20
 
-# ``odd_record`` receives the text of a record that doesn't have nine fields.
-_SCHEMA = ", ".join(f"{name} string" for name in (*RAW_FIELDS, "odd_record"))
+_CSV_SCHEMA = ", ".join(f"{name} string" for name in RAW_FIELDS)
+_CSV_DIALECT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_DIALECT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd_record"}
-_SCAN = {
-    "pathGlobFilter": FILE_PATTERN,
-    # Left to itself, the parser would assume the first line end throughout and rewrite quoted ones.
-    "lineSep": "\n",
-    # By default it allocates two megabytes for every file, which takes longer than reading a statement.
-    "inputBufferSize": 16_384,
-}
+
 _BLANK = r"\A[\x{FEFF} \t\r\n]*\z"
 _QUOTED = '"(?:[^"]++|"")*+"'
-_QUOTED_FIELD = rf"(?<=\A|;){_QUOTED}"
 _FIELD = rf"(?:{_QUOTED})?+[^;\n]*+"
 _RECORD = rf"(?:\A\x{{FEFF}})?({_FIELD}(?:;{_FIELD})*+)\n?"
 
@@ -93,47 +89,43 @@ def _file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file")
 
 
-def _parse(records: DataFrame) -> DataFrame:
-    """Split each record's text, ``value``, into fields as a scan of its file would."""
-    fields = F.inline(F.array(F.from_csv("value", _SCHEMA, _DIALECT)))
-    return records.where(~F.col("value").rlike(_BLANK)).select("source_file", "position", fields)
-
-
-def _scan_in_splits(lines: DataFrame) -> DataFrame:
-    """Parse large files, given as text lines, in many tasks."""
-    split = F.col("_metadata.file_block_start").alias("split")
-    return _parse(whole_records(lines.select(_file_name(), split, "value")))
+def _each_record() -> Column:
+    """A generator of the ``position`` and the text, ``value``, of each record in a file's ``content``."""
+    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
+    return F.posexplode(records).alias("position", "value")
 
 
 def _scan(spark: SparkSession, locations: Sequence[str], split_above_bytes: int) -> DataFrame:
-    """The records of the statements in some folders or files, as the CSV parser returns them.
-
-    ``position`` ascends within each file.
-    """
+    """The records (``source_file``, ``position``, ``value``) of the statements in some folders or files."""
     paths = [files.without_globbing(location) for location in locations]
     is_large = F.col("_metadata.file_size") > split_above_bytes
-    whole = spark.read.schema(_SCHEMA).options(**_DIALECT, **_SCAN).csv(paths, multiLine=True)
-    position = F.monotonically_increasing_id().alias("position")
-    scanned = whole.where(~is_large).select(_file_name(), position, *RAW_FIELDS, "odd_record")
+    whole = spark.read.load(paths, "binaryFile", _FILE_SCHEMA, pathGlobFilter=FILE_PATTERN)
+    records = whole.where(~is_large).select(_file_name(), _each_record())
     if whole.where(is_large).isEmpty():
-        return scanned
-    return scanned.unionByName(_scan_in_splits(spark.read.options(**_SCAN).text(paths).where(is_large)))
+        return records
+    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=FILE_PATTERN).where(is_large)
+    split = F.col("_metadata.file_block_start").alias("split")
+    return records.unionByName(whole_records(lines.select(_file_name(), split, "value")))
 
 
-def _records(scanned: DataFrame) -> DataFrame:
-    """Drop blank lines and the CR of a CRLF, and add each record's ``width`` and ``is_header``."""
-    separators = F.regexp_count(F.regexp_replace("odd_record", _QUOTED_FIELD, ""), F.lit(";"))
-    is_blank = F.coalesce(F.col("odd_record").rlike(_BLANK), F.lit(False))
-    fields = (
-        f"if(width = {place} AND endswith({name}, chr(13)), left({name}, length({name}) - 1), {name}) AS {name}"
-        for place, name in enumerate(RAW_FIELDS, start=1)
-    )
+def _parse(records: DataFrame) -> DataFrame:
+    """Replace the text of each record that isn't blank with its ``width``, nine fields and ``is_header``.
+
+    A record that is too wide gets no fields. Its file is refused anyway, and beyond 20,480 fields
+    the parser would fail the whole job, even in its permissive mode.
+    """
+    without_cr = F.expr("if(endswith(value, chr(13)), left(value, length(value) - 1), value)")
+    text = F.col("value")
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, rf"(?<=\A|;){_QUOTED}", "")).otherwise(text)
+    fields = F.from_csv(F.when(F.col("width") <= len(HEADER), text), _CSV_SCHEMA, _CSV_DIALECT)
     is_header = " AND ".join(f"{name} <=> '{title}'" for name, title in zip(RAW_FIELDS, HEADER, strict=True))
     return (
-        scanned.where(~is_blank)
-        .withColumn("width", F.coalesce(separators + 1, F.lit(len(HEADER))))
-        .selectExpr("source_file", "position", "width", *fields)
-        .withColumn("is_header", F.expr(f"width = {len(HEADER)} AND {is_header}"))
+        records.where(~text.rlike(_BLANK))
+        .withColumn("value", without_cr)
+        .withColumn("width", F.size(F.split(unquoted, ";")))
+        .withColumn("fields", fields)
+        .select("source_file", "position", "width", "fields.*")
+        .withColumn("is_header", F.expr(is_header))
     )
 
 
@@ -193,7 +185,7 @@ def read_statements(
     if not files.has_match(spark, folder, FILE_PATTERN):
         raise FileNotFoundError(f"No {FILE_PATTERN} in {folder}.")
     with tuned_for_small_files(spark):
-        return _accepted_lines(_records(_scan(spark, [folder], split_above_bytes)), check_header)
+        return _accepted_lines(_parse(_scan(spark, [folder], split_above_bytes)), check_header)
 
 
 def read_archive(archive: DataFrame, check_header: bool = True) -> DataFrame:
@@ -203,9 +195,8 @@ def read_archive(archive: DataFrame, check_header: bool = True) -> DataFrame:
     As rows of a table they need no listing, and each task reads thousands in one go.
     """
     is_statement = F.col("file_name").like(FILE_PATTERN.replace("_", r"\_").replace("*", "%"))
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("position", "value")
-    texts = archive.where(is_statement).select(F.col("file_name").alias("source_file"), records)
-    return _accepted_lines(_records(_parse(texts)), check_header)
+    records = archive.where(is_statement).select(F.col("file_name").alias("source_file"), _each_record())
+    return _accepted_lines(_parse(records), check_header)
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +213,7 @@ def read_arrivals(batch: DataFrame) -> DataFrame:
     """``read_statements`` for the files of one batch of ``watch_folder``, whose number the trigger limits."""
     spark, paths = batch.sparkSession, sorted({row.path for row in batch.collect()})
     with tuned_for_small_files(spark):
-        return _accepted_lines(_records(_scan(spark, paths, SPLIT_ABOVE_BYTES)))
+        return _accepted_lines(_parse(_scan(spark, paths, SPLIT_ABOVE_BYTES)))
 
 
 def check_statement_files(spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
@@ -235,7 +226,7 @@ def check_statement_files(spark: SparkSession, folder: str, split_above_bytes: i
     unread = ["empty" if fnmatchcase(name, FILE_PATTERN) else "ignored" for name in names]
     listing = pa.table({"source_file": pa.array(names, pa.string()), "unread": pa.array(unread, pa.string())})
     with tuned_for_small_files(spark):
-        judged = materialize(_judge(_records(_scan(spark, [folder], split_above_bytes))))
+        judged = materialize(_judge(_parse(_scan(spark, [folder], split_above_bytes))))
     return (
         spark.createDataFrame(listing)
         .join(judged, "source_file", "left")

@@ -125,6 +125,14 @@ def test_a_panel_that_shows_no_card_never_shuffles_facts_to_a_large_card_dimensi
         assert tuples(panel) == expected
 
 
+def test_a_short_period_is_pushed_down_by_its_ids_whatever_their_order(spark, awkward_dir, plan_of):
+    star, period = Star.from_folder(spark, awkward_dir), (dt.date(2025, 9, 1), dt.date(2025, 9, 30))
+    candidates = apply_selection(star, Selection((), (), *period)).candidates
+    dated = star.describe(star.facts, "calendar_date")
+    assert "In(date_id," in plan_of(candidates, "formatted")
+    assert candidates.count() == dated.where(F.col("calendar_date").between(*period)).count() > 0
+
+
 def test_a_selection_reaches_the_scan_and_needs_no_cross_join(spark, sample_dir, plan_of):
     selected = apply_selection(Star.from_folder(spark, sample_dir), Selection(date_from=DAY_ZERO))
     plan = plan_of(panels.panel_top_merchants(selected), "formatted")

@@ -87,6 +87,21 @@ def test_one_wide_record_refuses_its_file_and_is_reported(spark, tmp_path, caplo
     ]
 
 
+@pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "in_splits"])
+def test_a_record_too_wide_for_the_parser_refuses_only_its_own_file(spark, tmp_path, split_above):
+    good = "1;2;3;4;5;6;7;8;9"
+    folder = write_statements(tmp_path, {"Fatura_1.csv": [good], "Fatura_2.csv": [good, ";" * 30_000]})
+    (tmp_path / "Fatura_cr_only.csv").write_bytes("\r".join([HEADER_LINE, *[good] * 3000]).encode())
+    (tmp_path / "Fatura_latin.csv").write_bytes(f"{HEADER_LINE}\n{good}".encode("latin-1"))
+    assert tuples(read_statements(spark, folder, split_above)) == [("Fatura_1.csv", *"123456789")]
+    assert sorted(texts(check_statement_files(spark, folder, split_above))) == [
+        "Fatura_1.csv | ok | 1 | 0 | 0",
+        "Fatura_2.csv | too_wide | 2 | 0 | 1",
+        "Fatura_cr_only.csv | bad_header | None | None | None",
+        "Fatura_latin.csv | bad_header | None | None | None",
+    ]
+
+
 def test_other_titles_are_accepted_only_on_request(spark, tmp_path):
     (tmp_path / "Fatura_1.csv").write_text("a;b;c;d;e;f;g;h;i\n1;2;3;4;5;6;7;8;9\n")
     (tmp_path / "Fatura_2.csv").write_text("a;b\n1;2\n")
