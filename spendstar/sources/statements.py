@@ -77,6 +77,12 @@ _FILES_TO_NAME = 20
 _CSV_SCHEMA = ", ".join(f"{name} string" for name in RAW_FIELDS)
 _CSV_DIALECT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_SCAN_OPTIONS = {
+    "pathGlobFilter": FILE_PATTERN,
+    # On a local or mounted disk, Hadoop's search for checksum files fails on any name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 _BLANK = r"\A[\x{FEFF} \t\r\n]*\z"
 _QUOTED = '"(?:[^"]++|"")*+"'
@@ -99,11 +105,11 @@ def _scan(spark: SparkSession, locations: Sequence[str], split_above_bytes: int)
     """The records (``source_file``, ``position``, ``value``) of the statements in some folders or files."""
     paths = [files.without_globbing(location) for location in locations]
     is_large = F.col("_metadata.file_size") > split_above_bytes
-    whole = spark.read.load(paths, "binaryFile", _FILE_SCHEMA, pathGlobFilter=FILE_PATTERN)
+    whole = spark.read.load(paths, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS)
     records = whole.where(~is_large).select(_file_name(), _each_record())
     if whole.where(is_large).isEmpty():
         return records
-    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=FILE_PATTERN).where(is_large)
+    lines = spark.read.options(**_SCAN_OPTIONS).text(paths, lineSep="\n").where(is_large)
     split = F.col("_metadata.file_block_start").alias("split")
     return records.unionByName(whole_records(lines.select(_file_name(), split, "value")))
 

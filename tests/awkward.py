@@ -107,6 +107,7 @@ def _statement_files(rng):
         "Fatura_last.csv": content(),
         "Fatura_[copy] {a,b} \\.csv": content(),
         "Fatura_*?.csv": content(),
+        "Fatura_12:30 #1.csv": content(),
     }
     return [
         {"file_name": name, "content": text, "received_at": dt.datetime(2026, 7, 31) + dt.timedelta(hours=12 * place)}

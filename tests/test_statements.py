@@ -32,7 +32,7 @@ def test_round_trip_of_difficult_fields(spark, tmp_path, split_above):
     rng = random.Random(3)
     values = ["a", " é ", "x;y", '"', '""q""', "1\n2", "1\r\n\r\n2", "\n", "\\", "#", "😀", " NA", "x" * 3000]
     expected = []
-    for name, line_end, encoding in [("Fatura_1.csv", "\n", "utf-8"), ("Fatura_ç +%20.csv", "\r\n", "utf-8-sig")]:
+    for name, line_end, encoding in [("Fatura_1.csv", "\n", "utf-8"), ("Fatura_ç +%20:.csv", "\r\n", "utf-8-sig")]:
         records = [rng.choices(values, [20] * 12 + [1], k=9) for _ in range(150)]
         with open(tmp_path / name, "w", encoding=encoding, newline="") as file:
             csv.writer(file, delimiter=";", lineterminator=line_end).writerows([HEADER, *records])
