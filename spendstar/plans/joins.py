@@ -14,6 +14,7 @@ from spendstar.plans.staging import materialize
 # are freshly shuffled, so adaptive execution can still split a partition that turns out too large.
 _HOT_KEYS = 200
 _MAX_SALTS = 4096
+_MERGE_GROUPS = 256
 _SALT = "_salt"
 
 
@@ -33,13 +34,30 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
+def _salts(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+
+
 def _hot_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
-    """For each set of key columns, the hashes of its commonest values, from one pass over ``rows``."""
+    """For each set of key columns, the hashes of the values that would fill a quarter of a task.
+
+    This takes one pass over ``rows``. The tasks' sketches are merged in two stages, so that no task
+    receives one from every input partition.
+    """
     if not key_sets:
         return []
-    tracked = 10 * _HOT_KEYS
-    sketches = (f"approx_top_k({_key_hash(keys)}, {_HOT_KEYS}, {tracked}).item" for keys in key_sets)
-    return list(rows.selectExpr(*sketches).first())
+    tracked, names = 10 * _HOT_KEYS, [f"sketch_{number}" for number in range(len(key_sets))]
+    sketches = (
+        F.expr(f"approx_top_k_accumulate({_key_hash(keys)}, {tracked}) AS {name}")
+        for keys, name in zip(key_sets, names, strict=True)
+    )
+    groups = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(F.count("*").alias("n"), *sketches)
+    commonest = (F.expr(f"approx_top_k_estimate(approx_top_k_combine({n}, {tracked}), {_HOT_KEYS})") for n in names)
+    # Without a grouping key, the merge fails on any partition that has no sketch.
+    merged = groups.groupBy(F.lit("all")).agg(F.sum("n"), *commonest).first()
+    _, total, *found = merged or (None, 0, *([] for _ in names))
+    least = max(total / (4 * _salts(rows)), 1)
+    return [[item for item, count in values if count > least] for values in found]
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int], how: str) -> DataFrame:
@@ -48,8 +66,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: li
     The salt is the row's input partition. It separates even identical rows, and unlike a random
     number it is the same when a lost task is run again.
     """
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    is_hot = F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, hot)) or 'NULL'})")
+    if not hot:
+        return rows.join(table, list(keys), how)
+    salts, is_hot = _salts(rows), F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, hot))})")
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
