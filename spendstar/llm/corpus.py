@@ -26,20 +26,27 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def known_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One ``label``, 0 or 1, for each ``doc_id``. Other values, and ids labelled both ways, are left out."""
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
-    agreed = usable.groupBy("doc_id").agg(F.avg(column).alias("label"))
-    return agreed.where(F.col("label").isin(0, 1))
+def lowest_hashes(ids: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """A random sample of at most ``max_rows`` rows with distinct ``doc_id``, whatever the partitioning."""
+    return ids.where("doc_id IS NOT NULL").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """``doc_id``, whole ``text`` and ``label`` of at most ``max_rows`` documents with ``known_labels``.
+def with_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the whole ``text`` to a bounded sample of ids. Of rows that share an id, the greatest text counts."""
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy(*chosen.columns).agg(F.max(whole_text()).alias("text"))
 
-    Those with the lowest seeded hash are taken, so the sample doesn't depend on partitioning. Of rows
-    that share an id, the one with the greatest text stands for all.
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int, seed: int) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of at most ``max_rows`` documents that ``labels`` marks in ``column``.
+
+    A label is 0 or 1. Nulls, other values and ids that are labelled both ways are left out.
     """
-    present = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
-    found = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return found.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    agreed = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.avg(column).alias("label"))
+    present = agreed.where("label IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id")
+    return with_texts(lowest_hashes(present, max_rows, seed), docs)
+
+
+def with_scores(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    """Add a classifier's ``score``, and ``predicted``: 1 where the score is at least ``threshold``, else 0."""
+    return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

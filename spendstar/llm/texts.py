@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +42,6 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     return slices(texts, pc.binary_length(texts), limit)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """The ``chunks`` of the column ``text`` of all batches of a task."""
-    for batch in batches:
-        yield from chunks(batch["text"], limit)
-
-
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = CHUNK_BYTES) -> Column:
     """``function`` of the column ``text``, called on chunks. No other column travels to Python."""
 
