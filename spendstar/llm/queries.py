@@ -10,12 +10,82 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstar.llm import bpe, mixing, sharding, top_k
-from spendstar.llm.corpus import read_corpus
+from spendstar.llm.context_mixing import fit_context_model
+from spendstar.llm.corpus import in_fold, read_corpus
+from spendstar.llm.near_duplicates import near_duplicates
+from spendstar.llm.quality import fit_quality
+from spendstar.llm.toxicity import fit_toxicity
+from spendstar.llm.unigrams import fit_unigrams
 from spendstar.plans.staging import materialize, scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_copies": 2}
 
+# DuckDB's lower() would also change letters beyond A-Z.
+_WORDS_SQL = r"""
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words FROM documents
+"""
+
+
+def _held_out_label() -> Column:
+    return in_fold(1, 3).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from. A third is held out, so that they can be measured."""
+    return read_corpus(spark, data_dir, "labels").where(~_held_out_label())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out."""
+    docs = read_corpus(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    return model.score(docs).select("doc_id", _held_out_label(), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether its label was held out."""
+    docs = read_corpus(spark, data_dir)
+    model = fit_quality(docs, training_labels(spark, data_dir))
+    return model.score(docs).select("doc_id", _held_out_label(), "score", "predicted")
+
+
+DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS ({_WORDS_SQL}), sets AS (
+    SELECT doc_id, list_distinct(
+        [array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, least(len(words), 1)))]
+    ) AS shingles FROM split
+), members AS (
+    SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM sets
+    UNION SELECT doc_id, other FROM reachable JOIN links ON reached = one
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sets JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked at 85% of their five-word shingles."""
+    return near_duplicates(read_corpus(spark, data_dir), similarity=0.85)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and by unigrams, both trained on six sevenths."""
+    docs = read_corpus(spark, data_dir).select("doc_id", in_fold(2, 7).alias("held_out"), "text")
+    training = docs.where("NOT held_out")
+    unigrams = fit_unigrams(training)
+    scored = unigrams.score(fit_context_model(training).score(docs))
+    train_tokens = F.lit(unigrams.tokens).cast("long").alias("train_tokens")
+    counts = "n_tokens", "n_known", train_tokens
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
+
 
 def token_summary() -> list[Column]:
     """From the result of ``bpe.round_trip``, the number of tokens and digests of ids and decoded text."""
