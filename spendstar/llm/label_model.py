@@ -22,6 +22,9 @@ from spendstar.plans.staging import materialize_with
 
 _MAX_STEPS = 25
 _TOLERANCE = 0.005
+# While the labels are poor, all good voters seem to lean on each other, and linking them would explain
+# the label away. So the correlation that a link needs starts high, and is lowered step by step.
+_LINK_CORRELATIONS = (0.9, 0.8, 0.6, 0.4, 0.25)
 _MAX_TASKS = 256
 
 
@@ -75,24 +78,25 @@ class LabelModel:
         return believed(votes)
 
     @classmethod
-    def _from_moments(cls, moments: np.ndarray) -> LabelModel:
+    def _from_moments(cls, moments: np.ndarray, link_correlation: float) -> LabelModel:
         """``moments[label, i, j]`` counts the texts on which both vote toxic; the last voter always does."""
         texts, both = moments[:, -1:, -1:], moments[:, :-1, :-1]
         own, other = moments[:, :-1, -1:], moments[:, -1:, :-1]
         joint = np.array([[texts - own - other + both, other - both], [own - both, both]]).clip(0) + 0.25
         total, by_own, by_other = joint.sum(axis=(0, 1)), joint.sum(axis=1)[:, None], joint.sum(axis=0)[None]
         information = (joint * np.log(joint * total / (by_own * by_other))).sum(axis=(0, 1, 2)).round(6)
-        # A link has to pay for its two parameters, by the Bayesian information criterion.
-        parents = _spanning_forest(information, np.log(texts.sum() + 2))
+        covariance = (both - own * other / np.maximum(texts, 1)).sum(axis=0)
+        deviation = np.sqrt(covariance.diagonal().clip(1e-9))
+        correlations = covariance / np.outer(deviation, deviation)
+        # A link also has to pay for its two parameters, by the Bayesian information criterion.
+        parents = _spanning_forest(information * (np.abs(correlations) > link_correlation), np.log(texts.sum() + 2))
 
         voters = np.arange(len(parents))
         likelihood = np.where(np.eye(len(voters), dtype=bool), by_own / total, joint / by_other)[..., voters, parents]
-        covariance = (both - own * other / np.maximum(texts, 1)).sum(axis=0)
-        deviation = np.sqrt(covariance.diagonal().clip(1e-9))
         return cls(
             toxic_share=float((texts[1].sum() + 0.5) / (texts.sum() + 1)),
             rates=((own + 0.5) / (texts + 1))[..., 0],
-            correlations=covariance / np.outer(deviation, deviation),
+            correlations=correlations,
             parents=parents,
             log_ratios=np.log(likelihood[:, :, 1] / likelihood[:, :, 0]).transpose(2, 0, 1),
         )
@@ -129,9 +133,10 @@ def fit_label_model(voted: DataFrame, trust: Sequence[float]) -> LabelModel:
     def first_guess(bits: np.ndarray) -> np.ndarray:
         return 1 - 0.999 * np.prod(1 - bits * np.array(trust), axis=1)
 
-    model = LabelModel._from_moments(_moments(patterns, len(trust), first_guess))
-    for _ in range(_MAX_STEPS):
-        previous, model = model, LabelModel._from_moments(_moments(patterns, len(trust), model._posterior))
-        if np.allclose(previous.rates, model.rates, rtol=0, atol=_TOLERANCE):
+    posterior, rates, last = first_guess, np.inf, len(_LINK_CORRELATIONS) - 1
+    for step in range(_MAX_STEPS):
+        model = LabelModel._from_moments(_moments(patterns, len(trust), posterior), _LINK_CORRELATIONS[min(step, last)])
+        if step >= last and np.allclose(rates, model.rates, rtol=0, atol=_TOLERANCE):
             break
+        posterior, rates = model._posterior, model.rates
     return model
