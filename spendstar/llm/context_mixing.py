@@ -1,13 +1,14 @@
 """A language model that predicts text bit by bit, by logistic context mixing (Mahoney, 2005).
 
-Each predictor hashes one kind of context, the last few bytes or the word so far, to a slot that
-counts what followed it in the corpus. A mixer adds up their log odds with weights that a gate
-picks, and an adaptive map refines the result. Mixer and map start afresh in every text and learn
-online, from its earlier bytes only, so the product of the predictions is a true probability.
+Each predictor hashes one kind of context, the last few bytes or the word so far, to a slot. Three
+count what followed it in the corpus, and one remembers what last followed it in this text. A mixer
+adds up their log odds with weights that a gate picks, and an adaptive map refines the result. Memory,
+mixer and map start afresh in every text and learn online, from its earlier bytes only, so the product
+of the predictions is a true probability.
 
 The model reads a text as its words in lower case, each followed by one space, and then an end mark.
 A slot counts half bytes, so one lookup serves four bits. To keep numpy busy, texts of similar length
-advance side by side in steps of a few dozen bytes, and learn between steps.
+advance side by side in steps of about twenty words, and learn between steps.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ from spendstar.llm.arrays import GOLDEN, as_structs, offsets_of
 from spendstar.llm.sums import sum_over_texts
 from spendstar.llm.texts import CHUNK_BYTES, SPACE, Words, chunks, per_text
 
-# How many bytes each predictor looks back. The last one stops at the start of the word.
+# How many bytes each counting predictor looks back. The last one stops at the start of the word.
 _ORDERS = (2, 4, 8)
-_FIRST_WEIGHTS = (0.15, 0.3, 0.55)
+_FIRST_WEIGHTS = (0.15, 0.3, 0.55, 0.0)
+_MEMORY_ORDER, _MEMORY_SLOTS = 4, 2048
 _MIXER_RATE, _MAP_RATE = 0.002, 0.003
-_STEP_BYTES, _LANES = 64, 96
+_STEP_BYTES, _LANES = 128, 96
 # Weights move most at the start of a text. After that, learning from every third step does as well.
-_EAGER_STEPS, _LATER_EVERY = 6, 3
+_EAGER_STEPS, _LATER_EVERY = 4, 3
 
 _END = b"\n"
 _AT_ONCE = 1 << 13
@@ -43,6 +45,11 @@ _ONES = np.uint64(0x0101010101010101)
 _MASKS = np.array([(1 << 8 * order) - 1 for order in _ORDERS], np.uint64)[:, None]
 # A slot is 16 cells for a high half byte and 16 for a low one. The high half picks the slot of the low.
 _CELLS_OF_BYTE = np.array([(high, 32 * high + 16 + low) for high in range(16) for low in range(16)]).T.copy()
+# Log odds against each bit, by the bits in which a half byte differs from the remembered one: the memory
+# speaks until it has been wrong. The last entry is for a context that isn't remembered.
+_MEMORY_ODDS = np.array(
+    [[{0: -25, 1: 25}.get(difference >> (3 - bit), 0) for bit in range(4)] for difference in range(17)], np.int8
+).view(np.int32)[:, 0]
 
 
 class _Stream:
@@ -109,11 +116,22 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
 
 def _first_weights() -> np.ndarray:
     """By predictor and gate. The gate is the half of the byte, and which predictors know their context."""
-    knows = np.arange(2 << len(_ORDERS)) >> np.arange(len(_ORDERS))[:, None] & 1
+    knows = np.arange(2 << len(_FIRST_WEIGHTS)) >> np.arange(len(_FIRST_WEIGHTS))[:, None] & 1
     weights = knows * np.array(_FIRST_WEIGHTS)[:, None]
     return (weights / weights.sum(axis=0).clip(1e-9)).astype(np.float32)
 
 
+def _predictions(cells: np.ndarray, odds: np.ndarray, memory: np.ndarray) -> np.ndarray:
+    """The packed log odds of all predictors for one step, which the ``memory`` of each lane then takes in."""
+    found = np.empty((len(cells) + 1, *cells.shape[1:]), np.int32)
+    odds.take(cells, out=found[:-1], mode="clip")
+    latest = cells[_ORDERS.index(_MEMORY_ORDER)]
+    slots = (latest >> 4 & _MEMORY_SLOTS - 1) + _MEMORY_SLOTS * np.arange(cells.shape[2])[:, None]
+    _MEMORY_ODDS.take(memory.take(slots) ^ latest, out=found[-1], mode="clip")
+    memory.put(slots, latest)
+    return found
+
+
 def _code_lengths(stream: _Stream, lanes: np.ndarray, layout: _Layout, odds: np.ndarray) -> np.ndarray:
     """The bits that the texts ``lanes``, given from the longest down, take under the model.
 
@@ -126,13 +144,14 @@ def _code_lengths(stream: _Stream, lanes: np.ndarray, layout: _Layout, odds: np.
     first_gate = (np.array([[0], [gates // 2]]) + gates * np.arange(len(lanes)))[..., None]
     # The map is piecewise linear for each bit of the byte: a slope throughout, and a further one near zero.
     slope, bend = np.ones((4, 2, len(lanes), 1), np.float32), np.zeros((4, 2, len(lanes), 1), np.float32)
-    nats = np.zeros(len(lanes))
+    memory, nats = np.zeros(len(lanes) * _MEMORY_SLOTS, np.uint32), np.zeros(len(lanes))
 
     for step in range(math.ceil(lengths[0, 0] / _STEP_BYTES)):
         places = np.arange(step * _STEP_BYTES, (step + 1) * _STEP_BYTES)
         n = np.count_nonzero(lengths > places[0])
         real = places < lengths[:n]
-        found = odds.take(layout.cells(stream, (starts[:n] + places).ravel())).reshape(predictors, 2, n, -1)
+        cells = layout.cells(stream, (starts[:n] + places).ravel()).reshape(len(_ORDERS), 2, n, -1)
+        found = _predictions(cells, odds, memory)
         gate = first_gate[:, :n] + sum(knows.view(np.uint8) * (1 << p) for p, knows in enumerate(found != 0))
         inputs = np.moveaxis(found[..., None].view(np.int8), -1, 1).astype(np.float32, order="C")
 

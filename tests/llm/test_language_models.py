@@ -71,14 +71,20 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     assert np.exp2(bits[256] - bits[:256]).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_context_mixing_learns_from_the_corpus_and_adapts_within_a_text(spark):
+def test_context_mixing_learns_from_the_corpus_and_adapts_within_a_text(spark, monkeypatch):
     model = fit_context_model(documents(spark, [prose(300, seed) for seed in range(200)]), slot_bits=14)
     unseen = prose(300, 999)
     jumbled = "".join(random.Random(1).sample(unseen, len(unseen)))
-    texts = [unseen, f" {unseen.upper()}\t", jumbled, "wuwuwu " * 8, "wuwuwu " * 800]
-    scored = model.score(documents(spark, texts)).select("doc_id", "bits_per_byte")
-    plain, shouted, noise, brief, lasting = (bits for _, bits in sorted(tuples(scored)))
+    docs = documents(spark, [unseen, f" {unseen.upper()}\t", jumbled, "wuwuwu " * 8, "wuwuwu " * 800])
+
+    def bits_per_byte():
+        return [bits for _, bits in sorted(tuples(model.score(docs).select("doc_id", "bits_per_byte")))]
+
+    plain, shouted, noise, brief, lasting = bits_per_byte()
     assert plain == shouted < 2.2 and noise > 5 and lasting < brief / 2
+    for rate in ("_MIXER_RATE", "_MAP_RATE"):
+        monkeypatch.setattr(context_mixing, rate, 0)
+    assert noise < 0.9 * bits_per_byte()[2]
 
 
 def test_context_mixing_of_odd_documents(spark):
