@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendstar.llm.arrays import as_binary, as_lists, as_structs, bytes_of, offsets_of, spans
-from spendstar.llm.texts import CHUNK_BYTES, per_text, slices
+from spendstar.llm.texts import CHUNK_BYTES, per_text_streamed, slices
 
 _NO_MERGE = np.iinfo(np.int32).max
 # Larger than other operators take, because the more words a batch has, the more of them repeat.
@@ -236,7 +236,7 @@ def encode(docs: DataFrame, tokenizer_file: str, special_tokens: bool = True) ->
     Only the application reads ``tokenizer_file``; executors need no copy.
     """
     vocabulary = Vocabulary(tokenizer_file, special_tokens)
-    return docs.withColumn("token_ids", per_text(vocabulary.encode, "array<int>", _BATCH_BYTES))
+    return docs.withColumn("token_ids", per_text_streamed(vocabulary.encode, "array<int>", _BATCH_BYTES))
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -266,4 +266,4 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         ids = vocabulary.encode(texts)
         return as_structs(packed=_pack(ids), decoded=vocabulary.decode(ids))
 
-    return docs.withColumn("tokens", per_text(both_ways, "packed binary, decoded string", _BATCH_BYTES))
+    return docs.withColumn("tokens", per_text_streamed(both_ways, "packed binary, decoded string", _BATCH_BYTES))

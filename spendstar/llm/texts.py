@@ -43,7 +43,20 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = CHUNK_BYTES) -> Column:
-    """``function`` of the column ``text``, called on chunks. No other column travels to Python."""
+    """``function`` of the column ``text``, called on chunks.
+
+    No other column travels to Python, and several such columns of one projection share a worker.
+    """
+
+    @F.arrow_udf(result_type)
+    def in_chunks(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, limit)])
+
+    return in_chunks(whole_text())
+
+
+def per_text_streamed(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int) -> Column:
+    """``per_text`` for results that are larger than the texts: each chunk's leave before the next is begun."""
 
     @F.arrow_udf(result_type)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -64,9 +64,8 @@ class UnigramModel:
         found = per_text(
             lambda texts: _look_up(*frequent.value, texts), "words long, logs double, rare array<long>", 4 * CHUNK_BYTES
         )
-        others = docs.drop("text", *results)
-        row = F.struct(*(others[place] for place in range(len(others.columns))), F.lit(0).alias("text"))
-        rows = docs.select(row.alias("row"), found.alias("found")).select("row", "found.*")
+        without_text = F.struct("*").withField("text", F.lit(0)).alias("row")
+        rows = docs.drop(*results).select(without_text, found.alias("found")).select("row", "found.*")
         rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
         # Decimals add up to the same in any order.
         log = F.log10(F.col("n") + 1).cast("decimal(18, 14)")
