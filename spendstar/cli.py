@@ -13,12 +13,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstar.jobs import maintenance, publish
+from spendstar.jobs.export import export_new_rows
 from spendstar.jobs.load import ConstraintViolation, load_archive, load_folder
 from spendstar.operators.adhoc import run_query
 from spendstar.operators.audits import data_dictionary, table_profiles
 from spendstar.queries.catalog import QUERIES
 from spendstar.session import build_session, tuned_for_small_files
-from spendstar.sources.database import Database, jdbc_transfer
+from spendstar.sources.database import Database, read_star
 from spendstar.sources.statements import check_statement_files
 from spendstar.sources.store import ConcurrentWrite, TableStore
 from spendstar.sources.views import publish_views
@@ -50,6 +51,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {
         "check_header": not args.any_header,
         "skip_loaded_files": args.skip_loaded,
+        "replace_files": args.replace,
         "quarantine": args.quarantine,
         "respell": args.respell,
     }
@@ -105,9 +107,10 @@ def _views(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Copy the star into a relational database, and show fingerprints of the copy."""
-    options = json.loads(args.options_file.read_text()) if args.options_file else {}
-    return table_profiles(jdbc_transfer(_existing(spark, args.warehouse).star, Database(args.url, options)))
+    """Add to a relational database the members and facts that it lacks, and show fingerprints of its tables."""
+    database = Database(args.url, json.loads(args.options_file.read_text()) if args.options_file else {})
+    export_new_rows(_existing(spark, args.warehouse).star, database)
+    return table_profiles(read_star(spark, database))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,6 +118,11 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.remove_reloaded_facts(_existing(spark, args.warehouse))[1]
 
 
+def _relink(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give facts with an unknown category or merchant the default one; quarantine those without date or card."""
+    maintenance.repair_orphan_facts(_existing(spark, args.warehouse))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the folders of many runs, and print those that the newest version no longer reads."""
     print(*maintenance.compact(_existing(spark, args.warehouse)).unused_folders(), sep="\n")
@@ -142,7 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_check, "statements")
     load = add(_load, "statements", "warehouse")
     load.add_argument("--archive", action="store_true", help="read a Parquet table of file_name and content instead")
-    load.add_argument("--skip-loaded", action="store_true", help="pass over files that the warehouse has facts from")
+    again = load.add_mutually_exclusive_group()
+    again.add_argument("--skip-loaded", action="store_true", help="pass over files that the warehouse has facts from")
+    again.add_argument("--replace", action="store_true", help="move the earlier facts of such files to the history")
     load.add_argument("--quarantine", action="store_true", help="set bad lines aside instead of failing")
     load.add_argument("--any-header", action="store_true", help="take the columns by position, whatever their titles")
     load.add_argument("--respell", action="store_true", help="also read spellings such as 2026-03-05 and 1.234,56")
@@ -157,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     export = add(_export, "warehouse", "url")
     export.add_argument("--options-file", type=Path, help="a JSON file of JDBC options, such as user and password")
     add(_repair, "warehouse")
+    add(_relink, "warehouse")
     add(_compact, "warehouse")
     query = add(_query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

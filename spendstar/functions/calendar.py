@@ -67,3 +67,8 @@ def zoneless(moment: dt.datetime) -> Column:
 def year_month(date: str) -> Column:
     """The month of a date column as ``yyyy-MM``."""
     return F.substring_index(F.col(date).cast("string"), "-", 2)
+
+
+def utc_now() -> dt.datetime:
+    """The time in UTC, without a zone, as the logs store it."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstar.functions.money import or_zero
-from spendstar.jobs.load import ConstraintViolation, load_lines, loaded_files, without_files
+from spendstar.jobs.load import FACT_HISTORY, ConstraintViolation, load_lines, loaded_files, without_files
 from spendstar.operators.audits import SIZE_COLUMNS, warehouse_size
 from spendstar.plans.combine import stack
 from spendstar.schema import FACTS, LOAD_LOG
@@ -56,7 +56,7 @@ class DeliveryRun:
 
 @dataclass(frozen=True)
 class LoadedBacklog:
-    """The runs by delivery date, and the warehouse after the last. Each report starts with ``delivery_date``."""
+    """The runs by delivery date, and the warehouse after the last."""
 
     runs: Mapping[dt.date, DeliveryRun]
     warehouse: Warehouse
@@ -73,6 +73,26 @@ class LoadedBacklog:
         """``DeliveryRun.file_outcomes`` of every run."""
         return self._of_each_run(DeliveryRun.file_outcomes)
 
+    def file_versions(self) -> DataFrame:
+        """For each statement in the warehouse: its current facts, the delivery of those, and the superseded ones."""
+        facts = self.warehouse.read(FACTS)
+        entries = [facts.select("source_file", "amount_brl", F.lit(None).cast("long").alias("superseded_by"))]
+        if FACT_HISTORY in self.warehouse.names:
+            entries.append(self.warehouse.read(FACT_HISTORY).select(entries[0].columns))
+        current, old = (F.expr(f"if(superseded_by IS {test}, amount_brl, NULL)") for test in ("NULL", "NOT NULL"))
+        return (
+            stack([*entries, self.added_facts().select("source_file", "delivery_date")])
+            .groupBy("source_file")
+            .agg(
+                F.max("delivery_date").alias("delivery_date"),
+                F.count(current).alias("n_facts"),
+                F.sum(current).alias("net"),
+                F.count_distinct("superseded_by").alias("n_replacements"),
+                F.count(old).alias("n_superseded"),
+                or_zero(F.sum(old)).alias("net_superseded"),
+            )
+        )
+
     def _of_each_run(self, report: Callable[[DeliveryRun], DataFrame]) -> DataFrame:
         def dated(date: dt.date | None, run: DeliveryRun) -> DataFrame:
             return report(run).select(F.lit(date).cast("date").alias("delivery_date"), "*")
@@ -83,7 +103,9 @@ class LoadedBacklog:
         return dated(None, DeliveryRun(nothing, nothing, nothing, self.warehouse)).limit(0)
 
 
-def load_deliveries(warehouse: Warehouse, lines: DataFrame, skip_loaded_files: bool = False) -> LoadedBacklog:
+def load_deliveries(
+    warehouse: Warehouse, lines: DataFrame, skip_loaded_files: bool = False, replace_files: bool = False
+) -> LoadedBacklog:
     """Load raw lines in one strict run per ``delivery_date``, oldest first.
 
     A delivery that breaks a constraint is logged as failed, and the later ones still run. Its files
@@ -94,7 +116,7 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame, skip_loaded_files: b
         delivered = lines.where(F.col("delivery_date") == date)
         skipped = loaded_files(warehouse, delivered) if skip_loaded_files else delivered.select("source_file").limit(0)
         try:
-            result = load_lines(warehouse, without_files(delivered, skipped))
+            result = load_lines(warehouse, without_files(delivered, skipped), replace_files=replace_files)
             runs[date] = DeliveryRun(delivered, skipped, result.facts, result.warehouse)
         except ConstraintViolation as error:
             log.error("The delivery of %s was not loaded. %s", date, error)

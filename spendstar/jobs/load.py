@@ -21,8 +21,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstar.functions.calendar import zoneless
+from spendstar.functions.calendar import utc_now, zoneless
 from spendstar.functions.money import or_zero
+from spendstar.jobs.file_log import FILE_LOG, file_log_rows
 from spendstar.operators import recovery
 from spendstar.operators.cleaning import BAD_DATE, MISSING_AMOUNT, parse_lines, reason_counts
 from spendstar.operators.constraints import breaks_a_rule, broken_rules
@@ -42,15 +43,15 @@ from spendstar.schema import (
     SUCCEEDED,
     Dimension,
 )
-from spendstar.sources.statements import read_archive, read_statements
+from spendstar.sources.statements import examine_archive, examine_folder
 from spendstar.sources.store import Draft
 from spendstar.sources.tables import as_table
-from spendstar.sources.warehouse import Warehouse, insert_rows, next_id, open_warehouse
+from spendstar.sources.warehouse import Warehouse, insert_rows, next_id, open_warehouse, take_out_facts
 
 log = logging.getLogger(__name__)
 
 SOURCE_NAME = "ETL_FULL"
-QUARANTINE, FILE_ACCOUNT = "quarantine", "file_account"
+QUARANTINE, FILE_ACCOUNT, FACT_HISTORY = "quarantine", "file_account", "fact_history"
 VIOLATION, NO_HOLDER = "violation", "no_holder"
 REASONS = (BAD_DATE, MISSING_AMOUNT, VIOLATION, NO_HOLDER)
 
@@ -104,18 +105,15 @@ class PendingLoad:
     started_at: dt.datetime
     stats: LoadStats
     facts: DataFrame
+    tally: DataFrame | None
 
     def commit(self) -> LoadResult:
         """Log the run and make everything visible."""
         with self.draft:
-            load_id = record_load(self.draft, self.stats, self.started_at)
+            load_id = record_load(self.draft, self.stats, self.started_at, self.tally)
             return LoadResult(self.draft.commit(), load_id, self.stats, self.facts)
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
-
-
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every line cleaned, with its position and, if it can't load, its ``reason`` and ``raw`` fields."""
     unfit = F.when(breaks_a_rule(), VIOLATION).when(F.isnull("holder_name"), NO_HOLDER)
@@ -147,8 +145,20 @@ def append_facts(
     return insert_rows(draft, FACTS, as_table(attach_ids(staged, members).withColumns(stamps), FACTS))
 
 
-def record_load(draft: Draft, stats: LoadStats, started_at: dt.datetime) -> int:
-    """Append the log row of a run that ends now, and return its id. Times are in UTC."""
+def _tally_files(files: DataFrame, staged: DataFrame) -> DataFrame:
+    """The verdict on each file, beside what became of its lines."""
+    counts = staged.groupBy("source_file").agg(
+        *(count.alias(name) for name, count in reason_counts(BAD_DATE, MISSING_AMOUNT).items()),
+        F.count_if(F.col("reason").isin(VIOLATION, NO_HOLDER) & F.isnull("holder_name")).alias("n_no_holder"),
+        F.count_if(F.col("reason") == VIOLATION).alias("n_violations"),
+        F.expr("count_if(reason IS NULL) AS n_fit"),
+        F.expr("sum(amount_brl) FILTER (WHERE reason IS NULL) AS net"),
+    )
+    return files.join(counts, "source_file", "left")
+
+
+def record_load(draft: Draft, stats: LoadStats, started_at: dt.datetime, tally: DataFrame | None = None) -> int:
+    """Log a run that ends now, and each file of its ``tally``; return the run's id. Times are in UTC."""
     load_id = next_id(draft, LOAD_LOG)
     values = {
         "load_id": load_id,
@@ -157,10 +167,13 @@ def record_load(draft: Draft, stats: LoadStats, started_at: dt.datetime) -> int:
         "rows_loaded": stats.rows_loaded,
         "rows_rejected": stats.rows_rejected,
         "started_at": zoneless(started_at),
-        "finished_at": zoneless(_now()),
+        "finished_at": zoneless(utc_now()),
         "status": stats.status,
         "note": stats.error,
     }
+    if tally is not None:
+        run = {"load_id": F.lit(load_id).cast("long")} | {name: values[name] for name in ("started_at", "finished_at")}
+        draft.extend(FILE_LOG, file_log_rows(tally, stats.error).withColumns(run))
     row = draft.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
     insert_rows(draft, LOAD_LOG, as_table(row, LOAD_LOG))
     return load_id
@@ -185,7 +198,7 @@ def _write_quarantine(draft: Draft, staged: DataFrame, facts: DataFrame) -> None
     """Store the lines that were not loaded, and account for each file's lines from what was stored."""
     load_id = F.lit(next_id(draft, LOAD_LOG)).cast("long").alias("load_id")
     set_aside = staged.where("reason IS NOT NULL").select(load_id, "source_file", "reason", broken_rules(), "raw.*")
-    set_aside, _ = draft.append(QUARANTINE, set_aside)
+    set_aside, _ = draft.extend(QUARANTINE, set_aside)
     entries = stack(
         [
             staged.selectExpr("source_file", "true AS was_read"),
@@ -199,33 +212,60 @@ def _write_quarantine(draft: Draft, staged: DataFrame, facts: DataFrame) -> None
         F.count("amount_brl").alias("rows_loaded"),
         or_zero(F.sum("amount_brl")).alias("net"),
     )
-    draft.append(FILE_ACCOUNT, account.select(load_id, "*"))
+    draft.extend(FILE_ACCOUNT, account.select(load_id, "*"))
+
 
+def _supersede(draft: Draft, staged: DataFrame) -> None:
+    """Move the stored facts of every statement that is about to get new ones to ``FACT_HISTORY``."""
+    reissued = materialize(staged.where("reason IS NULL").select("source_file").distinct())
+    superseded = take_out_facts(draft, reissued)
+    draft.extend(FACT_HISTORY, superseded.withColumn("superseded_by", F.lit(next_id(draft, LOAD_LOG)).cast("long")))
 
-def prepare_load(warehouse: Warehouse, lines: DataFrame, quarantine: bool = False) -> PendingLoad:
+
+def _record_failure(warehouse: Warehouse, error: Exception, started_at: dt.datetime, tally: DataFrame | None) -> None:
+    """Log a failed run and its files. If even the files can't be logged, the run still is."""
+    stats = LoadStats(0, 0, {}, str(error) or repr(error))
+    with warehouse.reopen().draft() as draft:
+        try:
+            record_load(draft, stats, started_at, tally)
+        except Exception:
+            log.exception("The files of the failed run could not be logged.")
+            record_load(draft, stats, started_at)
+        draft.commit()
+
+
+def prepare_load(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    quarantine: bool = False,
+    replace_files: bool = False,
+    files: DataFrame | None = None,
+) -> PendingLoad:
     """Do all the writing of a run. If that fails, undo it, log the run as failed and raise the error."""
-    started_at = _now()
+    started_at, tally = utc_now(), None
     try:
-        with warehouse.draft() as draft, scratch_scope():
+        with warehouse.draft() as draft:
             staged, seen = materialize_with(
                 judge_lines(lines), n_lines=F.count("*"), longest=F.max(OFFSET), **reason_counts(*REASONS)
             )
             not_loaded = {reason: seen[f"n_{reason}"] for reason in REASONS}
             log.info("Read %d lines; unfit to load: %s.", seen["n_lines"], not_loaded)
+            if files is not None:
+                tally = _tally_files(files, staged)
             if not_loaded[VIOLATION] and not quarantine:
                 raise _violation_error(staged)
+            if replace_files:
+                _supersede(draft, staged)
             # In a strict run, a line without a holder still adds its date, category and merchant.
             usable = staged.where("reason IS NULL" if quarantine else f"reason IS NULL OR reason = '{NO_HOLDER}'")
-            facts, n_facts = _write_star(draft, usable, (seen["longest"] or 0) + 1, _now())
+            facts, n_facts = _write_star(draft, usable, (seen["longest"] or 0) + 1, utc_now())
             if quarantine:
                 _write_quarantine(draft, staged, facts)
     except Exception as error:
-        with warehouse.reopen().draft() as draft:
-            record_load(draft, LoadStats(0, 0, {}, str(error) or repr(error)), started_at)
-            draft.commit()
+        _record_failure(warehouse, error, started_at, tally)
         raise
     discarded = 0 if quarantine else not_loaded[BAD_DATE] + not_loaded[MISSING_AMOUNT]
-    return PendingLoad(draft, started_at, LoadStats(seen["n_lines"] - discarded, n_facts, not_loaded), facts)
+    return PendingLoad(draft, started_at, LoadStats(seen["n_lines"] - discarded, n_facts, not_loaded), facts, tally)
 
 
 def loaded_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -251,22 +291,27 @@ def load_lines(
     warehouse: Warehouse,
     lines: DataFrame,
     *,
+    files: DataFrame | None = None,
     skip_loaded_files: bool = False,
+    replace_files: bool = False,
     quarantine: bool = False,
     respell: bool = False,
     marks: Mapping[str, Any] | None = None,
 ) -> LoadResult:
-    """Load raw lines in one run, committing any ``marks`` with it.
+    """Load raw lines in one run, committing any ``marks`` with it. Any ``Statements.files`` go to the file log.
 
-    Lines that were loaded before are loaded again, unless ``skip_loaded_files`` is set. With
-    ``respell``, dates and amounts such as ``2026-03-05`` and ``1.234,56`` are read too.
+    A statement that was loaded before is loaded again, unless ``skip_loaded_files`` passes it over or
+    ``replace_files`` moves its earlier facts to ``FACT_HISTORY``. With ``respell``, dates and amounts such
+    as ``2026-03-05`` and ``1.234,56`` are read too.
     """
+    if skip_loaded_files and replace_files:
+        raise ValueError("A statement that comes again is either skipped or replaced.")
     with scratch_scope():
         if skip_loaded_files:
             lines = without_files(lines, loaded_files(warehouse, lines))
         if respell:
             lines = recovery.respell(lines)
-        pending = prepare_load(warehouse, lines, quarantine)
+        pending = prepare_load(warehouse, lines, quarantine, replace_files, files)
         pending.draft.marks.update(marks or {})
         return pending.commit()
 
@@ -276,16 +321,16 @@ def load_folder(
 ) -> LoadResult:
     """Load the statements in ``folder`` into the warehouse at ``location``, creating it if need be.
 
-    ``options`` are those of ``load_lines``. Raises ``FileNotFoundError``, and logs no run, if the
-    folder has no statement.
+    ``options`` are those of ``load_lines``. Every file of the folder gets a row in ``FILE_LOG``. Raises
+    ``FileNotFoundError``, and logs nothing, if none is named like a statement.
     """
     with scratch_scope():
-        lines = read_statements(spark, folder, check_header=check_header)
-        return load_lines(open_warehouse(spark, location), lines, **options)
+        found = examine_folder(spark, folder, check_header)
+        return load_lines(open_warehouse(spark, location), found.lines, files=found.files, **options)
 
 
 def load_archive(archive: DataFrame, location: str, *, check_header: bool = True, **options: bool) -> LoadResult:
     """``load_folder`` for statements that are rows (``file_name``, ``content``) of a table."""
     with scratch_scope():
-        lines = read_archive(archive, check_header)
-        return load_lines(open_warehouse(archive.sparkSession, location), lines, **options)
+        found = examine_archive(archive, check_header)
+        return load_lines(open_warehouse(archive.sparkSession, location), found.lines, files=found.files, **options)

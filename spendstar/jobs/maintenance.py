@@ -5,14 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendstar.operators.audits import orphan_facts, orphan_keys
 from spendstar.plans.combine import together
 from spendstar.plans.joins import lookup
-from spendstar.plans.staging import materialize
-from spendstar.schema import DATE, FACTS, TOTAL
-from spendstar.sources.warehouse import Warehouse
+from spendstar.plans.staging import materialize, materialize_with, scratch_scope
+from spendstar.schema import CARD, CATEGORY, DATE, FACTS, MERCHANT, TOTAL, UNKNOWN_CATEGORY, UNKNOWN_MERCHANT, Dimension
+from spendstar.sources.store import Draft
+from spendstar.sources.tables import as_table
+from spendstar.sources.warehouse import Warehouse, insert_rows, next_id, take_out_facts
+from spendstar.star import Star
+
+QUARANTINED_FACTS, RELABELLED_FACTS = "quarantined_facts", "relabelled_facts"
+_DEFAULT_MEMBERS = {CATEGORY: UNKNOWN_CATEGORY, MERCHANT: UNKNOWN_MERCHANT}
 
 
 def reloaded_files(facts: DataFrame) -> DataFrame:
@@ -48,6 +55,48 @@ def remove_reloaded_facts(warehouse: Warehouse) -> tuple[Warehouse, DataFrame]:
         return draft.commit(), reloaded
 
 
+def _default_member(draft: Draft, dimension: Dimension) -> int:
+    """The id of the member that stands for unknown, which is inserted if the dimension lacks it."""
+    label = F.lit(_DEFAULT_MEMBERS[dimension])
+    member_id = draft.read(dimension.table).where(F.col(dimension.key[0]) == label).agg(F.min(dimension.id)).first()[0]
+    if member_id is None:
+        member_id = next_id(draft, dimension.table)
+        row = draft.spark.range(member_id, member_id + 1, numPartitions=1).select("id", label)
+        insert_rows(draft, dimension.table, row.toDF(dimension.id, *dimension.key))
+    return member_id
+
+
+def repair_orphan_facts(warehouse: Warehouse) -> Warehouse:
+    """Leave no fact with a broken reference, so that all reports count the same facts.
+
+    A fact without its date or card can't be placed, and moves to ``QUARANTINED_FACTS``. Any other gets
+    the default member for a broken category or merchant, and ``RELABELLED_FACTS`` keeps it as it was.
+    Both tables give the reason in ``missing_keys``. A sound warehouse is returned as it is.
+    """
+
+    def lacks(dimension: Dimension) -> Column:
+        return F.col("missing_keys").contains(dimension.id)
+
+    is_lost = lacks(DATE) | lacks(CARD)
+    with scratch_scope(), warehouse.draft() as draft:
+        needs = {dimension.id: F.count_if(lacks(dimension) & ~is_lost) for dimension in _DEFAULT_MEMBERS}
+        orphans, seen = materialize_with(orphan_facts(warehouse.star), n=F.count("*"), **needs)
+        if not seen["n"]:
+            return warehouse
+        take_out_facts(draft, orphans.select("transaction_id"))
+        draft.extend(QUARANTINED_FACTS, orphans.where(is_lost))
+        draft.extend(RELABELLED_FACTS, orphans.where(~is_lost))
+        defaults = {
+            dimension.id: F.when(lacks(dimension), _default_member(draft, dimension)).otherwise(F.col(dimension.id))
+            for dimension in _DEFAULT_MEMBERS
+            if seen[dimension.id]
+        }
+        insert_rows(draft, FACTS, as_table(orphans.where(~is_lost).withColumns(defaults), FACTS))
+        if left := orphan_keys(Star(draft.read)).where("n_orphans > 0").collect():
+            raise RuntimeError(f"The repair was undone, as it left broken references: {left}.")
+        return draft.commit()
+
+
 def _rearranged(warehouse: Warehouse, table: str) -> DataFrame:
     """Facts go into ranges of their date, so that filters on a period skip files. Ids split a busy day."""
     rows, order = warehouse.read(table), (DATE.id, "transaction_id")

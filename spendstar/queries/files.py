@@ -10,7 +10,7 @@ from spendstar.sources import statements
 from spendstar.sources.archive import unpack_archive
 from spendstar.sources.tables import read_table
 
-__all__ = ["read_statements", "check_statement_files", "file_lineage"]
+__all__ = ["read_statements", "bind_columns", "check_statement_files", "file_lineage"]
 
 
 def statement_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,19 @@ FROM records JOIN files USING (file_name) WHERE verdict = 'ok' AND position > 1
 """
 
 
+def bind_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all statements with nine columns, named by position whatever their titles."""
+    return statements.read_statements(spark, unpacked(statement_archive(spark, data_dir)), check_header=False)
+
+
+BIND_COLUMNS_SQL = f"""{_FILES_AND_RECORDS}
+SELECT file_name AS source_file, {_FIELDS}
+FROM records JOIN files USING (file_name)
+WHERE verdict != 'ignored' AND n_wide = 0 AND position > 1
+    AND file_name IN (SELECT file_name FROM records WHERE position = 1 AND len(fields) = 9)
+"""
+
+
 def check_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on the name, header and width of every file, with its record counts."""
     return statements.check_statement_files(spark, unpacked(statement_archive(spark, data_dir)))
@@ -79,8 +92,10 @@ FROM (SELECT *, verdict IN ('ok', 'too_wide') AS counted FROM files)
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of raw lines that each statement gave."""
-    return statements.file_lineage(read_statements(spark, data_dir))
+    """The number of raw lines that each accepted statement gave, even if none."""
+    return statements.file_lineage(statements.examine_folder(spark, unpacked(statement_archive(spark, data_dir))))
 
 
-FILE_LINEAGE_SQL = f"SELECT source_file, count(*) AS n_lines FROM ({READ_STATEMENTS_SQL}) GROUP BY ALL"
+FILE_LINEAGE_SQL = f"""{_FILES_AND_RECORDS}
+SELECT file_name AS source_file, n_records AS n_lines FROM files WHERE verdict = 'ok'
+"""

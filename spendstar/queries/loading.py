@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from spendstar.functions.calendar import zoneless
 from spendstar.jobs.deliveries import load_deliveries
+from spendstar.jobs.file_log import read_file_log
 from spendstar.jobs.load import FILE_ACCOUNT, ConstraintViolation, load_archive, load_folder, load_lines, prepare_load
 from spendstar.operators.audits import orphan_facts, source_file_summary, warehouse_size
 from spendstar.operators.dimensions import as_staged
 from spendstar.plans.combine import stack
 from spendstar.plans.staging import scratch_folder
 from spendstar.queries.cleaning import CLEAN_LINES, PARSED_LINES, parsed_sql, raw_lines
-from spendstar.queries.files import READ_STATEMENTS_SQL, statement_archive, unpacked
+from spendstar.queries.files import CHECK_STATEMENT_FILES_SQL, READ_STATEMENTS_SQL, statement_archive, unpacked
 from spendstar.schema import CARD, DIMENSIONS, MERCHANT, STAGED_COLUMNS
 from spendstar.sources.statements import read_statements
 from spendstar.sources.warehouse import Warehouse, adopt_folder, next_id, open_warehouse
@@ -26,11 +27,13 @@ from spendstar.sources.warehouse import Warehouse, adopt_folder, next_id, open_w
 __all__ = [
     "load_statement_folder",
     "load_statement_archive",
+    "load_with_file_log",
     "reload_same_statements",
     "load_restart_after_stop",
     "load_into_existing_warehouse",
     "load_log_and_rollback",
     "load_new_files_only",
+    "replace_reissued_statements",
     "load_with_quarantine",
 ]
 
@@ -101,6 +104,35 @@ FROM loadable WHERE holder_name IS NOT NULL GROUP BY ALL ORDER BY source_file
 """
 
 
+def load_with_file_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the statement files into a new warehouse; return the stored log row of every file, even a refused one."""
+    warehouse = empty_warehouse(spark)
+    with _reporting_refusal():
+        load_folder(spark, unpacked(statement_archive(spark, data_dir)), warehouse.root)
+    return read_file_log(warehouse.reopen()).drop("note", "load_id", "started_at", "finished_at")
+
+
+LOAD_WITH_FILE_LOG_SQL = f"""
+WITH parsed AS {parsed_sql(f"({READ_STATEMENTS_SQL})")}, counted AS (
+    SELECT file_name, verdict, failed, count(source_file) AS rows_read,
+        count(holder_name) FILTER (reason IS NULL AND NOT failed) AS rows_loaded,
+        rows_read - rows_loaded AS rows_rejected,
+        count(*) FILTER (reason = 'bad_date') AS n_bad_date,
+        count(*) FILTER (reason = 'missing_amount') AS n_missing_amount,
+        count(source_file) FILTER (reason IS NULL AND holder_name IS NULL) AS n_no_holder,
+        count(*) FILTER (reason IS NULL AND breaks_rule) AS n_violations,
+        coalesce(sum(amount_brl) FILTER (reason IS NULL AND NOT failed AND holder_name IS NOT NULL), 0) AS net
+    FROM (SELECT *, EXISTS (FROM parsed WHERE reason IS NULL AND breaks_rule) failed FROM ({CHECK_STATEMENT_FILES_SQL}))
+    LEFT JOIN parsed ON source_file = file_name GROUP BY file_name, verdict, failed
+)
+SELECT file_name, verdict,
+    CASE WHEN verdict = 'ignored' THEN NULL WHEN verdict != 'ok' OR failed THEN 'ERRO'
+        WHEN rows_rejected > 0 THEN 'PARCIAL' ELSE 'SUCESSO' END AS status,
+    * EXCLUDE (file_name, verdict, failed)
+FROM counted
+"""
+
+
 def reload_same_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's size after loading one folder twice, and then once more skipping loaded files."""
     folder, warehouse = unpacked(statement_archive(spark, data_dir)), empty_warehouse(spark)
@@ -212,6 +244,25 @@ def load_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_deliveries(warehouse, lines, skip_loaded_files=True).file_outcomes()
 
 
+def replace_reissued_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivery over the earlier versions of its statements; return what each has now and had before."""
+    warehouse, lines = existing_warehouse(spark, data_dir), raw_lines(spark, data_dir)
+    return load_deliveries(warehouse, lines, replace_files=True).file_versions()
+
+
+REPLACE_REISSUED_STATEMENTS_SQL = f"""
+WITH versions AS (
+    SELECT source_file, NULL AS delivery_date, amount_brl FROM fact_transaction
+    UNION ALL SELECT source_file, delivery_date, amount_brl FROM ({LOAD_INTO_EXISTING_WAREHOUSE_SQL})
+)
+SELECT source_file, max(delivery_date) AS delivery_date,
+    count(*) FILTER (age = 1) AS n_facts, sum(amount_brl) FILTER (age = 1) AS net, max(age) - 1 AS n_replacements,
+    count(*) FILTER (age > 1) AS n_superseded, coalesce(sum(amount_brl) FILTER (age > 1), 0) AS net_superseded
+FROM (SELECT *, dense_rank() OVER (PARTITION BY source_file ORDER BY delivery_date DESC NULLS LAST) age FROM versions)
+GROUP BY source_file
+"""
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all good lines and set the rest aside; return the stored account of each file's lines."""
     result = load_lines(empty_warehouse(spark), raw_lines(spark, data_dir), quarantine=True)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame
 
 from spendstar.sources import files
@@ -17,7 +14,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     file gets its name only once it is complete. A stream that watches the folder therefore never
     sees half of one, and a task that is lost or run again does no harm.
     """
-    uri = re.sub(r"^s3a:", "s3:", quote(files.qualified(archive.sparkSession, folder), safe=":/@"))
+    uri = files.arrow_uri(archive.sparkSession, folder)
     unfinished = files.OwnPath(archive.sparkSession, folder, "_unfinished")
     unfinished_name = unfinished.name
 

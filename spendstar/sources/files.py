@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_NAMES_PER_PAGE = 50_000
+
 
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path for ``location``, with the session's credentials."""
@@ -26,15 +30,32 @@ def without_globbing(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder``, including the empty and hidden files that Spark's readers skip."""
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as Arrow's file systems take it, for tasks that write files themselves."""
+    return re.sub(r"^s3a:", "s3:", quote(qualified(spark, location), safe=":/@"))
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def name_pages(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+    """The names in ``folder``, a page at a time, with the empty and hidden files that Spark's readers skip."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
-        return []
+        return
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    # One string crosses to Python in one call; the array would take a call for every file.
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
+    pages = spark._jvm.scala.Predef.genericWrapArray(paths).grouped(_NAMES_PER_PAGE)
+    while pages.hasNext():
+        # One string crosses to Python in one call; the array would take a call for every file.
+        yield [entry.rpartition("/")[2] for entry in pages.next().mkString("\0").split("\0")]
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """All ``name_pages`` of a folder that is known to be small."""
+    return [name for page in name_pages(spark, folder) for name in page]
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:

@@ -1,62 +1,112 @@
-"""CSV records from text lines that were read in splits.
+"""CSV records from text lines that may have been read in splits.
 
-Spark's CSV reader can't split a file whose quoted fields may hold line breaks, but its text reader
-can. A line with an odd number of quotes opens or closes such a field. Those lines are rare, so they
-are paired up by themselves, and only the lines that a pair encloses are shuffled.
+Spark's CSV reader can't split a file whose quoted fields hold line breaks, but its text reader can.
+Only a quote at the start of a field opens one, and only a quote before a separator or the line's end
+closes it. If the next quote is of neither kind, or none comes within ``MAX_RECORD_LINES``, the opening
+quote was a stray one: its line is a record by itself, and so are the lines after it.
+
+Lines with quotes are paired up by themselves, and only those that a pair encloses are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from spendstar.plans.joins import join_back, lookup
-from spendstar.plans.ordering import running_totals
-from spendstar.plans.staging import materialize
+from spendstar.plans.staging import materialize, materialize_with
 
-_UNCLOSED_FIELD = r'(?:\A|;)"(?:[^"]++|"")*+\z'
+MAX_RECORD_LINES = 100_000
 
+_INSIDE = '(?:[^"]++|"")*+'
+QUOTED = f'"{_INSIDE}"'
+_TO_OPEN_FIELD = rf'(?:(?:{QUOTED}|(?!"))[^;]*+;)*+"{_INSIDE}\z'
+_CLOSES = rf'\A{_INSIDE}"(?:;|\r?\z)'
+_STAYS_OPEN = rf'\A{_INSIDE}(?:\z|";{_TO_OPEN_FIELD})'
+
+
+def ends_in_open_field(text: str = "value") -> Column:
+    """Whether a text that starts a record ends inside quotes."""
+    return F.col(text).contains('"') & F.col(text).rlike(rf"\A{_TO_OPEN_FIELD}")
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add each line's ``position`` in its file, and ``odd``: 1 if it has an odd number of quotes, else 0."""
-    odd = F.regexp_count("value", F.lit('"')) % 2
-    lines = materialize(lines.withColumns({"line_id": F.monotonically_increasing_id(), "odd": odd}))
-    lines_so_far = F.sum("n").over(Window.partitionBy("source_file").orderBy("split"))
-    shifts = (
-        lines.groupBy("source_file", "split")
-        .agg(F.count("*").alias("n"), F.max("line_id").alias("last_id"))
-        .select("source_file", "split", (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    return join_back(lines, shifts, ["source_file", "split"]).withColumn("position", F.expr("line_id + shift"))
+
+def _numbered(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """Store the lines with a ``position`` that counts up within each file; also tell if any opens a field."""
+    lines = lines.withColumns({"position": F.monotonically_increasing_id(), "opens": ends_in_open_field()})
+    lines, seen = materialize_with(lines, opens=F.max("opens"), last_split=F.max("split"))
+    if seen["last_split"] is not None:
+        lines_so_far = F.sum("n").over(Window.partitionBy("source_file").orderBy("split"))
+        shifts = (
+            lines.where("split IS NOT NULL")
+            .groupBy("source_file", "split")
+            .agg(F.count("*").alias("n"), F.max("position").alias("last"))
+            .select("source_file", "split", (lines_so_far - F.col("last")).alias("shift"))
+        )
+        lines = join_back(lines, shifts, ["source_file", "split"], "left")
+        lines = lines.withColumn("position", F.expr("position + coalesce(shift, 0)"))
+    return lines, bool(seen["opens"])
+
+
+def _accumulate(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Combine each step with those before it.
+
+    After a step, a field is open if ``coalesce(sets, open before) + flips`` is odd. Most lines set the
+    state whatever it was. A lone quote flips it: it closes a field if one is open, and else opens one.
+    """
+    flips = F.sum("flips").over(in_order)
+    counted = steps.withColumns({"flips": flips, "sets": F.col("sets") + F.col("flips") + flips})
+    return counted.withColumn("sets", F.last("sets", ignorenulls=True).over(in_order))
 
 
 def _enclosed(lines: DataFrame) -> DataFrame:
     """The ``position`` of each line of a record that spans several, with the one it was ``opened_at``.
 
-    An odd line that can't open a field either closes one or has a stray quote, as in ``TV 42"``. No
-    field is open after it in both cases, so the pairing starts afresh there.
+    Windows run over bands of a file's lines, and only one row for each band meets the others.
     """
-    odd_lines = lines.where("odd = 1").withColumn("ends_run", (~F.col("value").rlike(_UNCLOSED_FIELD)).cast("int"))
-    counts = {"nth": "odd", "runs_ended": "ends_run"}
-    odd_lines = running_totals(odd_lines, ["source_file"], F.col("split"), ["position"], counts)
-    odd_lines = materialize(odd_lines.selectExpr("source_file", "position", "nth", "runs_ended - ends_run AS run"))
-    runs = odd_lines.groupBy("source_file", "run").agg(F.min("nth").alias("first"))
+    text, band = F.col("value"), ["source_file", "band"]
+    marks = lines.where(text.contains('"')).select(
+        "source_file",
+        "position",
+        F.expr(f"position div {MAX_RECORD_LINES} AS band"),
+        "opens",
+        text.rlike(_STAYS_OPEN).alias("stays"),
+        text.rlike(f"{_STAYS_OPEN}|{_CLOSES}").alias("can_continue"),
+    )
+    marks = marks.selectExpr(
+        "*",
+        "if(can_continue AND stays != opens, NULL, int(opens)) AS sets",
+        "int(can_continue AND opens AND NOT stays) AS flips",
+    )
+    by_line, by_band = Window.partitionBy(*band).orderBy("position"), Window.partitionBy("source_file").orderBy("band")
+
+    def open_before(in_order: WindowSpec, at_first: Column) -> Column:
+        return F.coalesce(F.lag("sets").over(in_order), at_first) + F.lag("flips", default=0).over(in_order)
+
+    marks = _accumulate(marks, by_line)
+    bands = marks.groupBy(*band).agg(*(F.max_by(name, "position").alias(name) for name in ("sets", "flips")))
+    entries = _accumulate(bands, by_band).select(*band, open_before(by_band, F.lit(0)).alias("entry"))
+    continues = F.col("can_continue") & (open_before(by_line, F.col("entry")) % 2 == 1)
+    ends = marks.join(entries, band).withColumn("continues", continues).where("if(continues, NOT stays, opens)")
+    # A record may close in the band after the one in which it opens.
+    ends = ends.withColumn("band", F.expr("explode(sequence(band, band + int(NOT continues)))"))
     return (
-        join_back(odd_lines, runs, ["source_file", "run"])
-        .groupBy("source_file", "run", F.expr("(nth - first) div 2"))
-        .agg(F.min("position").alias("opened_at"), F.max("position").alias("closed_at"))
-        .selectExpr("source_file", "opened_at", "explode(sequence(opened_at, closed_at)) AS position")
+        ends.withColumn("opened_at", F.max(F.expr("if(continues, NULL, position)")).over(by_line))
+        .where(f"continues AND position - opened_at < {MAX_RECORD_LINES}")
+        .selectExpr("source_file", "opened_at", "explode(sequence(opened_at, position)) AS position")
     )
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
     """Turn scanned lines (``source_file``, ``split``, ``value``) into (``source_file``, ``position``, ``value``).
 
-    ``split`` is the offset at which the line's split starts, and ``position`` the number of the
-    record's first line.
+    ``split`` is the offset at which the line's split starts, or null if its file is read in one piece.
+    ``position`` orders the records of a file. The lines are scanned once; the result is cheap to reread.
     """
-    lines = _numbered(lines)
-    lines = lookup(lines, materialize(_enclosed(lines)), ["source_file", "position"], "left")
+    lines, any_opens = _numbered(lines)
+    if not any_opens:
+        return lines.select("source_file", "position", "value")
+    enclosed, line = materialize(_enclosed(lines)), ["source_file", "position"]
     text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
-    rejoined = lines.where("opened_at IS NOT NULL").groupBy("source_file", "opened_at").agg(text)
-    return lines.where("opened_at IS NULL").select("source_file", "position", "value").union(rejoined)
+    rejoined = lookup(lines, enclosed, line).groupBy("source_file", "opened_at").agg(text.alias("value"))
+    return lookup(lines, enclosed, line, "left_anti").select(*line, "value").union(materialize(rejoined))

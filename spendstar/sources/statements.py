@@ -5,31 +5,31 @@ in UTF-8 with or without a byte-order mark, with LF or CRLF line ends. Quoted fi
 separators, doubled quotes and line breaks.
 
 A file with another header, or with any record that is too wide, is refused as a whole: its amounts
-can't be trusted to be in the right columns. The files are opened once, to stage their records as
+can't be trusted to be in the right columns. The files are opened once, to stage their lines as
 Parquet, and are judged from there.
 
-Files are cut into records first, and ``from_csv`` then reads each with the declared all-text schema.
-``spark.read.csv`` would give a file with quoted line breaks to one task however large it is, and a
-single damaged file could fail the delivery.
+Files of every size and origin are cut into records by the same rules, and ``from_csv`` then reads each
+with the declared all-text schema. ``spark.read.csv`` would give a file with quoted line breaks to one
+task however large it is, and a single damaged file could fail the delivery.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from fnmatch import fnmatchcase
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstar.plans.joins import lookup
-from spendstar.plans.staging import materialize, materialize_with
+from spendstar.plans.combine import stack
+from spendstar.plans.joins import join_back
+from spendstar.plans.staging import materialize_with, scratch_folder
 from spendstar.schema import RAW_FIELDS
 from spendstar.session import tuned_for_small_files
 from spendstar.sources import files
-from spendstar.sources.multiline import whole_records
-from spendstar.sources.tables import WATCH_OPTIONS
+from spendstar.sources.multiline import QUOTED, ends_in_open_field, whole_records
+from spendstar.sources.tables import WATCH_OPTIONS, empty_table, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -71,10 +71,16 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
-_FILES_TO_NAME = 20
+ACCEPTED, IGNORED = "ok", "ignored"
+# The other verdicts, with what they mean.
+REFUSALS = {
+    "empty": "The file has no record.",
+    "bad_header": "The first record is not the header of a statement.",
+    "too_wide": "A record has more than nine fields.",
+}
 
-_CSV_SCHEMA = ", ".join(f"{name} string" for name in RAW_FIELDS)
+_NAME_SCHEMA = "source_file string"
+_CSV_FIELDS = [f"field_{number}" for number in range(len(HEADER))]
 _CSV_DIALECT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _SCAN_OPTIONS = {
@@ -85,128 +91,160 @@ _SCAN_OPTIONS = {
 }
 
 _BLANK = r"\A[\x{FEFF} \t\r\n]*\z"
-_QUOTED = '"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^;\n]*+"
-_RECORD = rf"(?:\A\x{{FEFF}})?({_FIELD}(?:;{_FIELD})*+)\n?"
+_HEADER_RECORD = r"\A" + ";".join(rf'(?:\Q{title}\E|"\Q{title}\E")' for title in HEADER) + r"\z"
+_LINE_LIKE_A_RECORD = rf"\n(?:[^;\n]*+;){{{len(HEADER) - 1}}}"
+
 
+@dataclass(frozen=True)
+class Statements:
+    """The ``lines`` of the accepted files, and a row in ``files`` for every file, accepted or not.
+
+    ``files`` has ``source_file``, its ``verdict``, and counts of the records after the first: ``n_records``,
+    ``n_short`` and ``n_wide``. ``n_odd_quotes`` counts the records with a quote that is never closed, or
+    with quotes around a line that would pass for a record. Those are read, but deserve a look.
+    """
 
-def _file_name() -> Column:
-    """The name of the scanned file, which Spark reports percent-encoded but with ``+`` left alone."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file")
+    lines: DataFrame
+    files: DataFrame
 
 
-def _each_record() -> Column:
-    """A generator of the ``position`` and the text, ``value``, of each record in a file's ``content``."""
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
-    return F.posexplode(records).alias("position", "value")
+def _is_statement() -> Column:
+    return F.col("source_file").like(FILE_PATTERN.replace("_", r"\_").replace("*", "%"))
 
 
-def _scan(spark: SparkSession, locations: Sequence[str], split_above_bytes: int) -> DataFrame:
-    """The records (``source_file``, ``position``, ``value``) of the statements in some folders or files."""
+def _scan(spark: SparkSession, *locations: str) -> DataFrame:
+    """The lines of the statements in some folders or files, as ``whole_records`` takes them."""
+    if not locations:
+        return empty_table(spark, f"{_NAME_SCHEMA}, split bigint, value string")
     paths = [files.without_globbing(location) for location in locations]
-    is_large = F.col("_metadata.file_size") > split_above_bytes
-    whole = spark.read.load(paths, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS)
-    records = whole.where(~is_large).select(_file_name(), _each_record())
-    if whole.where(is_large).isEmpty():
-        return records
-    lines = spark.read.options(**_SCAN_OPTIONS).text(paths, lineSep="\n").where(is_large)
-    split = F.col("_metadata.file_block_start").alias("split")
-    return records.unionByName(whole_records(lines.select(_file_name(), split, "value")))
+    return spark.read.options(**_SCAN_OPTIONS).text(paths, lineSep="\n").selectExpr(
+        # Spark reports the name percent-encoded, but with + left alone.
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
+        "if(_metadata.file_block_length < _metadata.file_size, _metadata.file_block_start, NULL) AS split",
+        "value",
+    )
 
 
-def _parse(records: DataFrame) -> DataFrame:
-    """Replace the text of each record that isn't blank with its ``width``, nine fields and ``is_header``.
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The names in ``folder`` as a table, which is written a page at a time."""
+    table = scratch_folder(spark)
+    for names in files.name_pages(spark, folder):
+        page = spark.createDataFrame(pa.table({"source_file": pa.array(names, pa.string())}))
+        page.coalesce(1).write.mode("append").parquet(table)
+    return read_parquet(spark, _NAME_SCHEMA, table)
 
-    A record that is too wide gets no fields. Its file is refused anyway, and beyond 20,480 fields
-    the parser would fail the whole job, even in its permissive mode.
-    """
+
+def _measured(records: DataFrame) -> DataFrame:
+    """The records that aren't blank, each with its ``width`` in fields and whether it ``is_header``."""
     without_cr = F.expr("if(endswith(value, chr(13)), left(value, length(value) - 1), value)")
     text = F.col("value")
-    unquoted = F.when(text.contains('"'), F.regexp_replace(text, rf"(?<=\A|;){_QUOTED}", "")).otherwise(text)
-    fields = F.from_csv(F.when(F.col("width") <= len(HEADER), text), _CSV_SCHEMA, _CSV_DIALECT)
-    is_header = " AND ".join(f"{name} <=> '{title}'" for name, title in zip(RAW_FIELDS, HEADER, strict=True))
-    return (
-        records.where(~text.rlike(_BLANK))
-        .withColumn("value", without_cr)
-        .withColumn("width", F.size(F.split(unquoted, ";")))
-        .withColumn("fields", fields)
-        .select("source_file", "position", "width", "fields.*")
-        .withColumn("is_header", F.expr(is_header))
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, rf"(?<=\A|;){QUOTED}", "")).otherwise(text)
+    measures = {"width": F.size(F.split(unquoted, ";")), "is_header": text.rlike(_HEADER_RECORD)}
+    return records.where(~text.rlike(_BLANK)).withColumn("value", without_cr).withColumns(measures)
+
+
+def _judge(records: DataFrame, names: DataFrame, check_header: bool) -> DataFrame:
+    """One row for each of ``names``, with its verdict."""
+    has_header = "first_header <=> first_position" if check_header else f"first_width = {len(HEADER)}"
+    verdict = (
+        F.when(~_is_statement(), IGNORED)
+        .when(F.isnull("first_position"), "empty")
+        .when(~F.expr(has_header), "bad_header")
+        .when(F.col("n_wide") > 0, "too_wide")
+        .otherwise(ACCEPTED)
     )
-
-
-def _judge(records: DataFrame, check_header: bool = True) -> DataFrame:
-    """One row for each file that has any record."""
-    bad_header = "NOT has_header" if check_header else f"first_width != {len(HEADER)}"
     return (
-        records.groupBy("source_file")
+        stack([records, names])
+        .groupBy("source_file")
         .agg(
             F.min("position").alias("first_position"),
             F.min_by("width", "position").alias("first_width"),
-            F.min_by("is_header", "position").alias("has_header"),
-            F.count_if("is_header").alias("n_headers"),
-            (F.count("*") - 1).alias("n_records"),
+            F.expr("min(position) FILTER (WHERE is_header) AS first_header"),
+            F.expr("max(position) FILTER (WHERE is_header) AS last_header"),
+            F.expr("greatest(count(position) - 1, 0) AS n_records"),
             F.count_if(F.col("width") < len(HEADER)).alias("n_short"),
             F.count_if(F.col("width") > len(HEADER)).alias("n_wide"),
+            F.count_if(ends_in_open_field() | F.col("value").rlike(_LINE_LIKE_A_RECORD)).alias("n_odd_quotes"),
         )
-        .withColumn("verdict", F.expr(f"if({bad_header}, 'bad_header', if(n_wide > 0, 'too_wide', 'ok'))"))
+        .withColumn("verdict", verdict)
     )
 
 
-def _accepted_lines(records: DataFrame, check_header: bool = True) -> DataFrame:
-    """The records after the first of every accepted file. Refused files are logged.
+def _fields(records: DataFrame) -> DataFrame:
+    """The nine fields of each record in order, and then its file.
 
-    In an ordinary file those are simply the records that aren't the header, so only the few other
-    files have to be joined to their records.
+    Only accepted files may come here: beyond 20,480 fields, the parser fails even in its permissive mode.
     """
+    parsed = F.from_csv("value", ", ".join(f"{name} string" for name in _CSV_FIELDS), _CSV_DIALECT)
     words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
-    values = {name: F.expr(f"if({name} IN ({words}), NULL, {name})") for name in RAW_FIELDS}
-    records = materialize(records.withColumns(values))
-    unusual, seen = materialize_with(
-        _judge(records, check_header).where("NOT (verdict = 'ok' AND has_header AND n_headers = 1)"),
-        n_refused=F.expr("count_if(verdict != 'ok')"),
+    values = (f"if(fields.{name} IN ({words}), NULL, fields.{name})" for name in _CSV_FIELDS)
+    return records.withColumn("fields", parsed).selectExpr(*values, "source_file")
+
+
+def _examine(lines: DataFrame, names: DataFrame, check_header: bool = True) -> Statements:
+    """Judge the files ``names`` by their scanned ``lines``, and log each one that is refused or doubtful.
+
+    In an ordinary file the records to keep are simply those that aren't the header, so only the few
+    other files have to be joined to their records.
+    """
+    records = _measured(whole_records(lines))
+    troubled = F.col("verdict").isin(*REFUSALS) | (F.col("n_odd_quotes") > 0)
+    unusual = f"first_position IS NOT NULL AND NOT (verdict = '{ACCEPTED}' AND last_header <=> first_position)"
+    judged, seen = materialize_with(_judge(records, names, check_header), n_troubled=F.count_if(troubled))
+    for file in judged.where(troubled).toLocalIterator() if seen["n_troubled"] else ():
+        if file.verdict == ACCEPTED:
+            log.warning("%s has %d record(s) with unbalanced quotes.", file.source_file, file.n_odd_quotes)
+        else:
+            log.warning("Refused %s (%s). %s", file.source_file, file.verdict, REFUSALS[file.verdict])
+    exceptions = judged.where(unusual).select("source_file", "verdict", "first_position")
+    kept = join_back(records, exceptions, ["source_file"], "left").where(
+        f"if(verdict IS NULL, NOT is_header, verdict = '{ACCEPTED}' AND position > first_position)"
     )
-    if seen["n_refused"]:
-        examples = unusual.where("verdict != 'ok'").take(_FILES_TO_NAME)
-        named = ", ".join(f"{file.source_file} ({file.verdict})" for file in examples)
-        log.warning("Refused %d statement file(s), among them %s.", seen["n_refused"], named)
-    return (
-        lookup(records, unusual, ["source_file"], "left")
-        .where("if(verdict IS NULL, NOT is_header, verdict = 'ok' AND position > first_position)")
-        .select("source_file", *RAW_FIELDS)
+    return Statements(
+        bind_columns(_fields(kept)).select("source_file", *RAW_FIELDS),
+        judged.select("source_file", "verdict", "n_records", "n_short", "n_wide", "n_odd_quotes"),
     )
 
 
-def read_statements(
-    spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES, check_header: bool = True
-) -> DataFrame:
-    """All lines of the accepted statements in ``folder``: ``source_file`` and nine untrimmed fields.
+def examine_folder(spark: SparkSession, folder: str, check_header: bool = True) -> Statements:
+    """Read and judge the files in ``folder``. A large one is shared among tasks.
 
-    Fields that a short record lacks are null, as are ``MISSING_WORDS``. Files larger than
-    ``split_above_bytes`` are shared among tasks.
     Without ``check_header``, any nine titles will do and the columns are taken by position.
-
     Raises ``FileNotFoundError`` if no file is named like a statement.
     """
     if not files.has_match(spark, folder, FILE_PATTERN):
         raise FileNotFoundError(f"No {FILE_PATTERN} in {folder}.")
     with tuned_for_small_files(spark):
-        return _accepted_lines(_parse(_scan(spark, [folder], split_above_bytes)), check_header)
+        return _examine(_scan(spark, folder), _listing(spark, folder), check_header)
 
 
-def read_archive(archive: DataFrame, check_header: bool = True) -> DataFrame:
-    """``read_statements`` for a table of (``file_name``, ``content``), without unpacking it.
+def examine_archive(archive: DataFrame, check_header: bool = True) -> Statements:
+    """``examine_folder`` for a table of (``file_name``, ``content``), without unpacking it.
 
     A statement is a few kilobytes, so a large history has more of them than a file system can list.
     As rows of a table they need no listing, and each task reads thousands in one go.
     """
-    is_statement = F.col("file_name").like(FILE_PATTERN.replace("_", r"\_").replace("*", "%"))
-    records = archive.where(is_statement).select(F.col("file_name").alias("source_file"), _each_record())
-    return _accepted_lines(_parse(records), check_header)
+    named = archive.select(F.col("file_name").alias("source_file"), "content")
+    each_line = F.explode(F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), "\n")).alias("value")
+    lines = named.where(_is_statement()).select("source_file", F.lit(None).cast("long").alias("split"), each_line)
+    return _examine(lines, named.select("source_file"), check_header)
+
+
+def read_statements(spark: SparkSession, folder: str, check_header: bool = True) -> DataFrame:
+    """All lines of the accepted statements in ``folder``: ``source_file`` and nine untrimmed fields.
+
+    Fields that a short record lacks are null, as are ``MISSING_WORDS``.
+    """
+    return examine_folder(spark, folder, check_header).lines
+
+
+def read_archive(archive: DataFrame, check_header: bool = True) -> DataFrame:
+    """``read_statements`` for a table of (``file_name``, ``content``)."""
+    return examine_archive(archive, check_header).lines
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the paths of the statements that arrive in ``folder``. Give each batch to ``read_arrivals``.
+    """A stream of the paths of the statements that arrive in ``folder``. Give each batch to ``examine_arrivals``.
 
     A CSV stream would not do. It can't split a large file, and as soon as one name holds a glob
     character, as in ``Fatura_1 [copy].csv``, Spark delivers the other files of that batch twice.
@@ -215,43 +253,42 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder, pathGlobFilter=FILE_PATTERN, **WATCH_OPTIONS).select("path")
 
 
-def read_arrivals(batch: DataFrame) -> DataFrame:
-    """``read_statements`` for the files of one batch of ``watch_folder``, whose number the trigger limits."""
-    spark, paths = batch.sparkSession, sorted({row.path for row in batch.collect()})
+def examine_arrivals(batch: DataFrame) -> Statements:
+    """``examine_folder`` for the files of one batch of ``watch_folder``, whose number the trigger limits."""
+    spark = batch.sparkSession
+    names = {row.path: row.path.rpartition("/")[2] for row in batch.collect()}
+    # Hadoop can't resolve an escaped name that has a colon, so those are picked from their folder's listing.
+    awkward = {path for path, name in names.items() if ":" in name and files.without_globbing(path) != path}
+    listing = spark.createDataFrame(pa.table({"source_file": pa.array(names.values(), pa.string())}))
     with tuned_for_small_files(spark):
-        return _accepted_lines(_parse(_scan(spark, paths, SPLIT_ABOVE_BYTES)))
+        lines = _scan(spark, *sorted(names.keys() - awkward))
+        if awkward:
+            beside = _scan(spark, *{path.rpartition("/")[0] for path in awkward})
+            lines = lines.union(beside.where(F.col("source_file").isin([names[path] for path in awkward])))
+        return _examine(lines, listing)
 
 
-def check_statement_files(spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+def check_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for every file in ``folder``, so that a delivery can be put right before it is loaded.
 
     The verdict is ``ignored`` (not named like a statement), ``empty``, ``bad_header``, ``too_wide``
     or ``ok``. For the last two, the records after the header are counted: all, short and wide ones.
     """
-    names = files.list_names(spark, folder)
-    unread = ["empty" if fnmatchcase(name, FILE_PATTERN) else "ignored" for name in names]
-    listing = pa.table({"source_file": pa.array(names, pa.string()), "unread": pa.array(unread, pa.string())})
     with tuned_for_small_files(spark):
-        judged = materialize(_judge(_parse(_scan(spark, [folder], split_above_bytes))))
-    return (
-        spark.createDataFrame(listing)
-        .join(judged, "source_file", "left")
-        .select(
-            F.col("source_file").alias("file_name"),
-            F.coalesce("verdict", "unread").alias("verdict"),
-            *(F.when(F.col("has_header"), F.col(n)).alias(n) for n in ("n_records", "n_short", "n_wide")),
-        )
-    )
+        judged = _examine(_scan(spark, folder), _listing(spark, folder)).files
+    is_counted = F.col("verdict").isin(ACCEPTED, "too_wide")
+    counts = (F.when(is_counted, F.col(name)).alias(name) for name in ("n_records", "n_short", "n_wide"))
+    return judged.select(F.col("source_file").alias("file_name"), "verdict", *counts)
 
 
 def bind_columns(extract: DataFrame) -> DataFrame:
-    """Name the columns of lines extracted by another tool by position: nine fields, then the file."""
+    """Name the columns of extracted lines by position, whatever their titles: nine fields, then the file."""
     names = (*RAW_FIELDS, "source_file")
     if len(extract.columns) != len(names):
         raise ValueError(f"Expected {len(names)} columns, found {len(extract.columns)}.")
     return extract.toDF(*names)
 
 
-def file_lineage(lines: DataFrame) -> DataFrame:
-    """How many raw lines each statement gave."""
-    return lines.groupBy("source_file").agg(F.count("*").alias("n_lines"))
+def file_lineage(statements: Statements) -> DataFrame:
+    """How many raw lines each accepted statement gave; 0 if it has only its header."""
+    return statements.files.where(F.col("verdict") == ACCEPTED).selectExpr("source_file", "n_records AS n_lines")

@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import copy
 import json
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,11 @@ from pyspark.sql.types import StructType
 from spendstar.sources import files
 from spendstar.sources.tables import empty_table, read_parquet, write_table
 
+# This many parts of about one size are merged into one, until they have ``_LARGE_PART_ROWS``.
+PARTS_PER_TIER = 8
+_SMALL_PART_ROWS, _LARGE_PART_ROWS = 1_000, 30_000_000
+_VERSIONS_TO_PROBE = 8
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table with other columns or types."""
@@ -58,7 +66,10 @@ class TableStore:
         return cls(spark, root, 0, tables, {})
 
     def reopen(self) -> Self:
-        """The newest version of the same store."""
+        """The newest version of the same store. If it is close to this one, the versions are not listed."""
+        for version in range(self.version, self.version + _VERSIONS_TO_PROBE) if self.version else ():
+            if not files.exists(self.spark, _manifest_path(self.root, version + 1)):
+                return self.open(self.spark, self.root, version)
         return self.open(self.spark, self.root)
 
     @property
@@ -122,8 +133,31 @@ class Draft(TableStore):
             part.remove()
             return empty_table(self.spark, rows.schema), seen
         self._tables[name]["parts"].append(part.name)
+        self._tables[name].setdefault("rows", {})[part.name] = seen["n_rows"]
         return stored, seen
 
+    def extend(self, name: str, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``append`` for a table that keeps growing, which first merges its small parts in tiers of size.
+
+        The parts thus stay few, a row is rewritten only a few times, and large or attached parts never are.
+        """
+        tiers = defaultdict(list)
+        for part, n_rows in self._tables.get(name, {}).get("rows", {}).items():
+            if n_rows < _LARGE_PART_ROWS:
+                tier = int(math.log(max(n_rows / _SMALL_PART_ROWS, 1), PARTS_PER_TIER))
+                tiers[tier].append(f"{self.root}/{name}/{part}")
+        for parts in tiers.values():
+            if len(parts) >= PARTS_PER_TIER:
+                self.rewrite(name, parts, lambda small: small.hint("rebalance"))
+        return self.append(name, rows, **metrics)
+
+    def rewrite(self, name: str, parts: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of the rows of some of a table's ``parts`` in their place."""
+        table = self._tables[name]
+        kept = [part for part, location in zip(table["parts"], self.parts(name), strict=True) if location not in parts]
+        table.update(parts=kept, rows={part: n for part, n in table.get("rows", {}).items() if part in kept})
+        self.append(name, change(read_parquet(self.spark, self.schema(name), *parts)))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self._tables.pop(name, None)

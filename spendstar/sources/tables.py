@@ -19,7 +19,7 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> DataFrame:
+def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:
     """Read Parquet from literal paths. Declaring the schema saves the job that would infer it."""
     return spark.read.schema(schema).parquet(*map(without_globbing, locations))
 

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstar.plans.combine import together
+from spendstar.plans.combine import stack, together
+from spendstar.plans.joins import lookup
+from spendstar.plans.staging import materialize_with
 from spendstar.schema import FACTS, WAREHOUSE_TABLES, id_column
 from spendstar.sources.store import Draft, TableStore
-from spendstar.sources.tables import table_path
+from spendstar.sources.tables import read_parquet, table_path
 from spendstar.star import Star
 
-MAX_PARTS = 32
-
 
 class Warehouse(TableStore):
     """One version of a warehouse. Its six tables exist, typed and empty, before the first load."""
@@ -52,18 +52,27 @@ def _reserve_ids(draft: Draft, table: str, highest: Mapping[str, int | None]) ->
 
 
 def insert_rows(draft: Draft, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
-    """Append rows that already have ids to a warehouse table. Returns them as stored, and their count.
-
-    Every load reads the dimensions, so they are folded before their many small parts slow it down.
-    The facts are too large for that, and are left to ``spendstar.jobs.maintenance.compact``.
-    """
-    stored, seen = draft.append(table, rows, **_highest_ids(table))
+    """Append rows that already have ids to a warehouse table. Returns them as stored, and their count."""
+    stored, seen = draft.extend(table, rows, **_highest_ids(table))
     _reserve_ids(draft, table, seen)
-    if table != FACTS and len(draft.parts(table)) > MAX_PARTS:
-        draft.replace(table, draft.read(table).hint("rebalance"))
     return stored, seen["n_rows"]
 
 
+def take_out_facts(draft: Draft, keys: DataFrame) -> DataFrame:
+    """Remove and return the facts that agree with a row of the stored table ``keys`` in all its columns.
+
+    Only the parts that hold such facts are rewritten, and their ids are never given out again.
+    """
+    schema, parts = draft.schema(FACTS), draft.parts(FACTS)
+    if not parts:
+        return draft.read(FACTS)
+    facts = stack(read_parquet(draft.spark, schema, part).withColumn("part", F.lit(part)) for part in parts)
+    taken, seen = materialize_with(lookup(facts, keys, keys.columns, "left_semi"), parts=F.collect_set("part"))
+    if touched := seen["parts"]:
+        draft.rewrite(FACTS, touched, lambda old: lookup(old, keys, keys.columns, "left_anti").select(old.columns))
+    return taken.select(schema.names)
+
+
 def import_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Warehouse:
     """Copy existing rows in unchanged, ids included. One table of another schema refuses them all."""
     with warehouse.draft() as draft:

@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from spendstar.jobs.load import load_lines
 from spendstar.operators.cleaning import clean_transactions
 from spendstar.schema import STAGED_LINE
-from spendstar.sources.statements import read_arrivals, watch_folder
+from spendstar.sources.statements import examine_arrivals, watch_folder
 from spendstar.sources.store import Draft, TableStore
 from spendstar.sources.warehouse import Warehouse
 from spendstar.streaming.runner import in_a_draft, start_stream
 
-STAGED_LINES = "staged_lines"
+STAGED_LINES, STAGED_FILES = "staged_lines", "staged_files"
 
 
 class StagingArea(TableStore):
@@ -30,11 +30,14 @@ class StagingArea(TableStore):
 def stage_arriving_statements(folder: str, store: StagingArea, every: str | None = None) -> StreamingQuery:
     """Append the clean lines of each statement that arrives in ``folder`` to ``STAGED_LINES``, once.
 
-    A file is known by its name and must appear complete, so write it elsewhere and move it in.
+    ``STAGED_FILES`` gets the verdict and counts of each, refused ones included. A file is known by its
+    name and must appear complete, so write it elsewhere and move it in.
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        draft.append(STAGED_LINES, clean_transactions(read_arrivals(batch)))
+        arrived = examine_arrivals(batch)
+        draft.extend(STAGED_LINES, clean_transactions(arrived.lines))
+        draft.extend(STAGED_FILES, arrived.files)
 
     return start_stream(watch_folder(store.spark, folder), store, STAGED_LINES, in_a_draft(stage), every=every)
 
@@ -52,6 +55,7 @@ def load_arriving_statements(folder: str, warehouse: Warehouse, every: str | Non
     """Load each statement that arrives in ``folder``, unless the warehouse has it from some other load."""
 
     def load(newest: Warehouse, batch: DataFrame, marks: dict[str, Any]) -> None:
-        load_lines(newest, read_arrivals(batch), skip_loaded_files=True, quarantine=True, marks=marks)
+        arrived = examine_arrivals(batch)
+        load_lines(newest, arrived.lines, files=arrived.files, skip_loaded_files=True, quarantine=True, marks=marks)
 
     return start_stream(watch_folder(warehouse.spark, folder), warehouse, "load_statements", load, every=every)

@@ -86,7 +86,7 @@ def announce_new_merchants(
         if not fits_broadcast(seen):
             arrived = materialize(arrived)
             seen = narrow_to(seen, arrived, ["merchant"])
-        draft.append(NEW_MERCHANTS, arrived.join(seen, "merchant", "left_anti"))
+        draft.extend(NEW_MERCHANTS, arrived.join(seen, "merchant", "left_anti"))
 
     return start_stream(lines, store, NEW_MERCHANTS, in_a_draft(announce), every=every)
 

@@ -36,13 +36,14 @@ def start_stream(
     mark = f"last_batch.{name}"
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        newest = store.reopen()
-        if number <= newest.marks.get(mark, -1):
+        nonlocal store
+        store = store.reopen()
+        if number <= store.marks.get(mark, -1):
             # A stateful stream saves its state only when the batch is read to the end.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            commit_batch(newest, batch, {mark: number})
+            commit_batch(store, batch, {mark: number})
 
     writer = (
         stream.writeStream.outputMode(mode)

@@ -4,13 +4,16 @@ import json
 from collections import Counter
 from threading import Semaphore
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from spendstar.cli import main
+from spendstar.jobs.export import EXPORT_LOG, export_new_rows
 from spendstar.jobs.load import load_lines
 from spendstar.operators.adhoc import run_query
 from spendstar.schema import STAR_TABLES
-from spendstar.sources.database import embedded_database, jdbc_transfer
+from spendstar.sources.database import ask, embedded_database, jdbc_transfer, read_star, run_transaction
 from spendstar.sources.views import publish_views
 from spendstar.sources.warehouse import adopt_folder, open_warehouse
 from spendstar.star import Star
@@ -62,6 +65,25 @@ def test_rows_that_a_lost_executor_inserted_twice_are_put_right(spark, monkeypat
         assert [copy.table(table).count() for table in STAR_TABLES] == [1] * 5
 
 
+def test_an_export_adds_only_what_is_new_and_all_or_nothing(spark):
+    first = star_of(spark, [fact(5, "5")])
+    second = star_of(spark, [fact(5, "999"), fact(2, "-7", merchant_id=0), fact(9, "1", card_id=3)])
+    with embedded_database(spark) as database:
+        assert list(export_new_rows(first, database).values()) == [1] * 5
+        rule = "ALTER TABLE fact_transaction {} CONSTRAINT no_refunds"
+        run_transaction(spark, database, [rule.format("ADD") + ' CHECK ("amount_brl" > 0)'])
+        with pytest.raises(Py4JJavaError):
+            export_new_rows(second, database)
+        run_transaction(spark, database, [rule.format("DROP")])
+        assert list(export_new_rows(second, database).values()) == [0, 1, 0, 1, 2]
+
+        amounts = read_star(spark, database).facts.select("transaction_id", "amount_brl")
+        assert sorted(tuples(amounts)) == [(2, -7), (5, 5), (9, 1)]
+        log = spark.read.format("jdbc").options(**database.settings(dbtable=EXPORT_LOG)).load().orderBy("started_at")
+        assert texts(log.select("status", "n_facts")) == ["SUCESSO | 1", "ERRO | 0", "SUCESSO | 2"]
+        assert ask(spark, database, "SELECT count(*) AS n FROM sys.systables WHERE tabletype = 'T'")[0] == 6
+
+
 def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     record, warehouse = "01/03/2026;ANA;1;Mercado;LOJA;;0;0;5,50", str(tmp_path / "warehouse")
     folder = write_statements(tmp_path / "in", {"Fatura_1.csv": [record], "Fatura_2.csv": [record + ";"]})

@@ -10,6 +10,7 @@ import pytest
 
 from spendstar.jobs import load, maintenance
 from spendstar.jobs.deliveries import load_deliveries
+from spendstar.jobs.file_log import read_file_log
 from spendstar.jobs.load import ConstraintViolation, load_folder, load_lines, prepare_load
 from spendstar.operators import audits, constraints, reports
 from spendstar.operators.cleaning import clean_transactions
@@ -179,6 +180,56 @@ def test_a_folder_without_statements_logs_nothing(spark, tmp_path, warehouse):
     assert warehouse.reopen().version == 0
 
 
+def test_the_file_log_keeps_every_file_of_every_run(spark, tmp_path, warehouse):
+    refused = {f"Fatura_x{number}.csv": [";" * 9] for number in range(25)}
+    folder = write_statements(tmp_path / "in", MARCH | refused | {"Fatura_0.csv": [], "notes.txt": []})
+    load_folder(spark, folder, warehouse.root)
+    write_statements(tmp_path / "in", {"Fatura_9.csv": ["01/03/2025;;12345;c;m;;0;0;1"]})
+    with pytest.raises(ConstraintViolation):
+        load_folder(spark, folder, warehouse.root, skip_loaded_files=True)
+
+    log = read_file_log(warehouse.reopen())
+    assert log.dtypes == read_file_log(warehouse).dtypes
+    assert log.where("verdict = 'too_wide' AND status = 'ERRO'").count() == 50
+    assert log.where("status = 'ERRO' AND note IS NULL OR started_at > finished_at").isEmpty()
+    others = log.where("verdict != 'too_wide'").orderBy("load_id", "file_name")
+    assert texts(others.drop("note", "started_at", "finished_at")) == [
+        "Fatura_0.csv | ok | SUCESSO | 0 | 0 | 0 | 0 | 0 | 0 | 0 | 0.00 | 1",
+        "Fatura_2025-03-20.csv | ok | PARCIAL | 6 | 4 | 2 | 1 | 1 | 0 | 0 | 221.23 | 1",
+        "notes.txt | ignored | None | 0 | 0 | 0 | 0 | 0 | 0 | 0 | 0.00 | 1",
+        "Fatura_0.csv | ok | ERRO | 0 | 0 | 0 | 0 | 0 | 0 | 0 | 0.00 | 2",
+        "Fatura_2025-03-20.csv | skipped | None | 0 | 0 | 0 | 0 | 0 | 0 | 0 | 0.00 | 2",
+        "Fatura_9.csv | ok | ERRO | 1 | 0 | 1 | 0 | 0 | 1 | 1 | 0.00 | 2",
+        "notes.txt | ignored | None | 0 | 0 | 0 | 0 | 0 | 0 | 0 | 0.00 | 2",
+    ]
+
+
+def test_a_reissued_statement_replaces_its_facts_and_rewrites_only_their_part(warehouse, lines):
+    warehouse = load_lines(warehouse, lines(line(source_file="untouched"))).warehouse
+    first = load_lines(warehouse, lines(line(source_file="a"), line(source_file="a"), line(source_file="b")))
+    with pytest.raises(ConstraintViolation):
+        load_lines(first.warehouse, lines(line(source_file="b"), line(card_last4="x")), replace_files=True)
+    reissued = lines(line(source_file="a", amount_brl_text="7"), line(source_file="b", holder_name=None))
+    after = load_lines(warehouse.reopen(), reissued, replace_files=True).warehouse
+    current, history = after.read(FACTS), after.read(load.FACT_HISTORY)
+    assert sorted(texts(current.select("source_file", "amount_brl"))) == ["a | 7.00", "b | 10.00", "untouched | 10.00"]
+    assert sorted(tuples(history)) == sorted((*row, 4) for row in tuples(first.facts.where("source_file = 'a'")))
+    assert current.join(history, "transaction_id").isEmpty() and warehouse.parts(FACTS)[0] in after.parts(FACTS)
+
+
+def test_orphaned_facts_are_relabelled_or_quarantined_once(spark, warehouse, lines):
+    broken = [fact(7, "1", merchant_id=2), fact(8, "2", merchant_id=9, category_id=9), fact(9, "4", card_id=9)]
+    dated = frame(spark, FACTS, [row | {"date_id": 1} for row in broken])
+    sound = load_lines(warehouse, lines(line(category="-"))).warehouse
+    repaired = maintenance.repair_orphan_facts(import_tables(sound, {FACTS: dated}))
+    ids = repaired.read(FACTS).select("transaction_id", "category_id", "merchant_id")
+    assert sorted(tuples(ids)) == [(1, 1, 1), (7, 1, 10), (8, 1, 10)]
+    assert sorted(texts(repaired.read(MERCHANT.table))) == ["1 | LOJA A", "10 | Não Informado"]
+    quarantined = repaired.read(maintenance.QUARANTINED_FACTS)
+    assert tuples(quarantined.select("transaction_id", "missing_keys")) == [(9, "card_id")]
+    assert maintenance.repair_orphan_facts(repaired).version == repaired.reopen().version == repaired.version
+
+
 def test_the_quarantine_keeps_raw_fields_and_the_first_reason(warehouse, lines):
     spoiled = [
         line(purchase_date_text="?", amount_brl_text="?", merchant=" 1 "),

@@ -9,12 +9,16 @@ from pyspark.errors import PythonException
 
 from spendstar.schema import RAW_FIELDS
 from spendstar.session import temporary_settings
+from spendstar.sources import multiline
 from spendstar.sources.archive import unpack_archive
 from spendstar.sources.statements import (
     HEADER,
-    SPLIT_ABOVE_BYTES,
     bind_columns,
     check_statement_files,
+    examine_archive,
+    examine_arrivals,
+    examine_folder,
+    file_lineage,
     read_archive,
     read_statements,
 )
@@ -27,8 +31,13 @@ def _packed(spark, folder):
     return frame(spark, "statement_files", files)
 
 
-@pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "in_splits"])
-def test_round_trip_of_difficult_fields(spark, tmp_path, split_above):
+@pytest.fixture(params=["128m", "2k"], ids=["whole", "in_splits"])
+def any_split_size(spark, request):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def test_round_trip_of_difficult_fields(spark, tmp_path, any_split_size):
     rng = random.Random(3)
     values = ["a", " é ", "x;y", '"', '""q""', "1\n2", "1\r\n\r\n2", "\n", "\\", "#", "😀", " NA", "x" * 3000]
     expected = []
@@ -38,26 +47,63 @@ def test_round_trip_of_difficult_fields(spark, tmp_path, split_above):
             csv.writer(file, delimiter=";", lineterminator=line_end).writerows([HEADER, *records])
         expected += [(name, *record) for record in records]
 
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        assert Counter(tuples(read_statements(spark, str(tmp_path), split_above))) == Counter(expected)
+    assert Counter(tuples(read_statements(spark, str(tmp_path)))) == Counter(expected)
     assert Counter(tuples(read_archive(_packed(spark, tmp_path)))) == Counter(expected)
 
 
-@pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "in_splits"])
-def test_a_stray_quote_does_not_swallow_the_next_records(spark, tmp_path, split_above):
+def test_a_stray_quote_does_not_swallow_the_next_records(spark, tmp_path, any_split_size):
     records = ['1;TV 42";x', "2;plain", '3;"two\nlines"', '4;TV 50" LED', '5;"ends in a break\n"', '6;9"']
-    lines = read_statements(spark, write_statements(tmp_path, {"Fatura_1.csv": records}), split_above)
+    lines = read_statements(spark, write_statements(tmp_path, {"Fatura_1.csv": records}))
     second_fields = [row[2] for row in sorted(tuples(lines))]
     assert second_fields == ['TV 42"', "plain", "two\nlines", 'TV 50" LED', "ends in a break\n", '9"']
     assert sorted(tuples(read_archive(_packed(spark, tmp_path)))) == sorted(tuples(lines))
 
 
+def test_unbalanced_quotes_are_read_alike_from_every_source_and_reported(spark, tmp_path):
+    plain = [f"{number};2;3;4;5;6;7;8;9" for number in range(50)]
+    statements = {
+        "Fatura_unclosed.csv": ['a;"BAR DO ZE;1', *plain, 'b;"HOTEL SPA";3'],
+        "Fatura_inch.csv": ['a;TV 42";"two\nlines";10', plain[0]],
+        "Fatura_closed_by_chance.csv": ['a;"BAR DO ZE', *plain, 'TV 42";1'],
+    }
+    folder = write_statements(tmp_path, statements)
+    paths = spark.createDataFrame([(f"{folder}/{name}",) for name in statements], "path string")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        in_splits = examine_folder(spark, folder)
+    for found in (in_splits, examine_archive(_packed(spark, tmp_path)), examine_arrivals(paths)):
+        assert sorted(texts(found.files.select("source_file", "verdict", "n_records", "n_odd_quotes"))) == [
+            "Fatura_closed_by_chance.csv | ok | 1 | 1",
+            "Fatura_inch.csv | ok | 2 | 0",
+            "Fatura_unclosed.csv | ok | 52 | 1",
+        ]
+        assert Counter(tuples(found.lines)) == Counter(tuples(in_splits.lines))
+
+
+def test_open_fields_are_carried_from_band_to_band(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(multiline, "MAX_RECORD_LINES", 7)
+    rng = random.Random(8)
+    records = [("\n", "a", "b")] * 20 + [tuple(rng.choices(["\n", '\n"\n', ';\n;"', "a"], k=3)) for _ in range(200)]
+    with open(tmp_path / "Fatura_1.csv", "w", newline="") as file:
+        csv.writer(file, delimiter=";", lineterminator="\n").writerows([HEADER, *records])
+        file.write('"too far\n' + "x\n" * 7 + 'to close"\n')
+    too_far = [("too far", None, None), *[("x", None, None)] * 7, ('to close"', None, None)]
+    assert Counter(row[1:4] for row in tuples(read_statements(spark, str(tmp_path)))) == Counter(records + too_far)
+
+
+def test_every_file_is_listed_and_every_refusal_logged(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr("spendstar.sources.files._NAMES_PER_PAGE", 10)
+    refused = {f"Fatura_{number}.csv": [";" * 9] for number in range(25)}
+    found = examine_folder(spark, write_statements(tmp_path, refused | {"Fatura_a.csv": [], "Fatura_b.csv": ["1"]}))
+    assert all(f"{name} (too_wide)" in caplog.text for name in refused) and found.files.count() == 27
+    assert sorted(texts(file_lineage(found))) == ["Fatura_a.csv | 0", "Fatura_b.csv | 1"]
+
+
 def test_large_files_get_the_same_verdicts_and_lines(spark, tmp_path):
     unpack_archive(frame(spark, "statement_files", awkward_tables()["statement_files"]), str(tmp_path))
     for job in (check_statement_files, read_statements):
         whole = Counter(tuples(job(spark, str(tmp_path))))
         with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-            assert Counter(tuples(job(spark, str(tmp_path), split_above_bytes=2))) == whole
+            assert Counter(tuples(job(spark, str(tmp_path)))) == whole
 
 
 def test_an_archive_gives_the_lines_of_its_unpacked_files(spark, tmp_path):
@@ -87,14 +133,13 @@ def test_one_wide_record_refuses_its_file_and_is_reported(spark, tmp_path, caplo
     ]
 
 
-@pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "in_splits"])
-def test_a_record_too_wide_for_the_parser_refuses_only_its_own_file(spark, tmp_path, split_above):
+def test_a_record_too_wide_for_the_parser_refuses_only_its_own_file(spark, tmp_path, any_split_size):
     good = "1;2;3;4;5;6;7;8;9"
     folder = write_statements(tmp_path, {"Fatura_1.csv": [good], "Fatura_2.csv": [good, ";" * 30_000]})
     (tmp_path / "Fatura_cr_only.csv").write_bytes("\r".join([HEADER_LINE, *[good] * 3000]).encode())
     (tmp_path / "Fatura_latin.csv").write_bytes(f"{HEADER_LINE}\n{good}".encode("latin-1"))
-    assert tuples(read_statements(spark, folder, split_above)) == [("Fatura_1.csv", *"123456789")]
-    assert sorted(texts(check_statement_files(spark, folder, split_above))) == [
+    assert tuples(read_statements(spark, folder)) == [("Fatura_1.csv", *"123456789")]
+    assert sorted(texts(check_statement_files(spark, folder))) == [
         "Fatura_1.csv | ok | 1 | 0 | 0",
         "Fatura_2.csv | too_wide | 2 | 0 | 1",
         "Fatura_cr_only.csv | bad_header | None | None | None",

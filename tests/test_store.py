@@ -64,14 +64,26 @@ def test_one_table_of_another_schema_refuses_the_whole_import(spark, tmp_path):
     assert next_id(import_tables(warehouse, {"dim_category": categories}), "dim_category") == 42
 
 
+def test_many_commits_leave_few_parts_and_never_rewrite_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendstar.sources.store.PARTS_PER_TIER", 3)
+    first = store = _append(TableStore.open(spark, tmp_path), spark.range(50_000))
+    for start in range(50_000, 62_000, 1000):
+        draft = store.draft()
+        draft.extend("numbers", spark.range(start, start + 1000, numPartitions=1))
+        store = draft.commit()
+        assert len(store.parts("numbers")) <= 6
+    assert store.parts("numbers")[0] == first.parts("numbers")[0] and _ids(store) == list(range(62_000))
+    assert first.reopen().version == TableStore.open(spark, tmp_path, 11).reopen().version == 13
+
+
 def test_a_dimension_folds_its_parts_and_an_empty_insert_adds_none(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("spendstar.sources.warehouse.MAX_PARTS", 2)
+    monkeypatch.setattr("spendstar.sources.store.PARTS_PER_TIER", 2)
     warehouse, n_parts = open_warehouse(spark, tmp_path), []
     for ids in ([1], [], [2], [3]):
         rows = frame(spark, "dim_category", [{"category_id": i, "category": str(i)} for i in ids])
         warehouse = import_tables(warehouse, {"dim_category": rows})
         n_parts.append(len(warehouse.parts("dim_category")))
-    assert n_parts == [1, 1, 2, 1]
+    assert n_parts == [1, 1, 2, 2]
     assert sorted(tuples(warehouse.read("dim_category"))) == [(1, "1"), (2, "2"), (3, "3")]
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendstar.jobs.file_log import FILE_LOG
 from spendstar.jobs.load import QUARANTINE
 from spendstar.schema import FACTS, LOAD_LOG
 from spendstar.session import temporary_settings
@@ -77,6 +78,17 @@ def test_a_glob_character_in_one_name_does_not_double_the_other_files(spark, tmp
         assert sorted(texts(store.reopen().read(ingest.STAGED_LINES).select("source_file"))) == others
 
 
+def test_both_folder_streams_take_a_name_with_colon_and_glob_once(spark, tmp_path, die_and_restart):
+    names, record = ["Fatura_1.csv", "Fatura_12:30 [copy].csv"], "01/03/2026;ANA;1;c;m;;0;0;5"
+    folder = write_statements(tmp_path / "in", dict.fromkeys(names, [record]) | {"Fatura_2.csv": [record + ";"]})
+    store, warehouse = ingest.StagingArea.open(spark, tmp_path / "staged"), open_warehouse(spark, tmp_path / "star")
+    die_and_restart(lambda: ingest.stage_arriving_statements(folder, store))
+    die_and_restart(lambda: ingest.load_arriving_statements(folder, warehouse))
+    for stored, lines, files in [(store, ingest.STAGED_LINES, ingest.STAGED_FILES), (warehouse, FACTS, FILE_LOG)]:
+        assert sorted(texts(stored.reopen().read(lines).select("source_file"))) == names
+        assert sorted(texts(stored.reopen().read(files).select("verdict"))) == ["ok", "ok", "too_wide"]
+
+
 def test_a_late_line_corrects_an_old_month(spark, tmp_path, arrive, die_and_restart):
     store = TableStore.open(spark, tmp_path / "totals")
     lines = arrive("statement_lines", line(), line(purchase_date_text="1/1/2020"))
