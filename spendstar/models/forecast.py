@@ -1,8 +1,8 @@
 """Forecast each card's single-payment spending in the coming month. Installments are known already.
 
-A forecast is a scaled, exponentially weighted mean of the card's last twelve months. The decay and
-the scale are shared by all cards, and are those that would have given the lowest absolute error over
-the last six known months. One aggregation tries every candidate.
+A forecast is a scaled, exponentially weighted mean of all the card's months. The decay and the scale
+are shared by all cards, and are those that would have given the lowest absolute error over all known
+months. One aggregation tries every candidate.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from spendstar.functions.measures import is_purchase
 from spendstar.functions.money import or_zero
 from spendstar.star import Star
 
-_WINDOW_MONTHS = 12
-_TRIAL_MONTHS = 6
 # The first of each is the choice when there is no history to tell candidates apart.
 _DECAYS = (0.85, 1.0, 0.7, 0.5, 0.25)
 _SCALES = (1.0, 0.9, 0.8, 1.1, 1.2)
+# In choosing among them, an error counts this much of one a month later, as habits change.
+_ERROR_DECAY = 0.7
 
 
 @dataclass(frozen=True)
@@ -37,48 +37,46 @@ class Smoothing:
 def card_histories(star: Star, month: dt.date) -> DataFrame:
     """One row for each card that spent anything before ``month``.
 
-    ``history`` lists its monthly totals, latest first, and ``n_months`` counts the months since its
-    first purchase. ``actual``, the total of ``month`` itself, is there only to score a forecast.
+    ``history`` lists the ``age`` and ``total`` of each month with spending, latest first, and ``n_months``
+    counts the months since the first. ``actual``, the total of ``month`` itself, only scores a forecast.
     """
     monthly = (
         star.describe(star.facts.where(is_purchase() & F.isnull("installment_no")), "calendar_date")
         .groupBy("card_id", (month_index(F.lit(month)) - month_index("calendar_date")).alias("age"))
         .agg(F.sum("amount_brl").alias("total"))
-        .where("age >= 0")
     )
-    ages = f"sequence(1, {_WINDOW_MONTHS + _TRIAL_MONTHS})"
     return (
         monthly.groupBy("card_id")
-        .agg(F.expr("map_from_entries(collect_list((age, total))) AS totals"), F.max("age").alias("n_months"))
-        .where("n_months > 0")
-        .select(
-            "card_id",
-            or_zero(F.expr("try_element_at(totals, 1)")).alias("last_month"),
-            or_zero(F.expr("try_element_at(totals, 0)")).alias("actual"),
-            F.expr(f"transform({ages}, age -> coalesce(double(try_element_at(totals, age)), 0)) AS history"),
-            "n_months",
+        .agg(
+            or_zero(F.expr("max(total) FILTER (WHERE age = 1)")).alias("last_month"),
+            or_zero(F.expr("max(total) FILTER (WHERE age = 0)")).alias("actual"),
+            F.expr("sort_array(collect_list((age, double(total) AS total)) FILTER (WHERE age > 0)) AS history"),
+            F.max("age").alias("n_months"),
         )
+        .where("n_months > 0")
     )
 
 
 def _level(decay: float, hidden: str) -> str:
-    """The weighted mean of a history without its ``hidden`` latest months, or those before the card's first."""
-    weights = list(enumerate(decay**age for age in range(_WINDOW_MONTHS)))
-    total = " + ".join(f"history[{hidden} + {age}] * {weight:e}" for age, weight in weights)
-    weight_used = " + ".join(f"if({hidden} + {age} < n_months, {weight:e}, 0)" for age, weight in weights)
-    return f"({total}) / ({weight_used})"
+    """The weighted mean of all months since a card's first, without the ``hidden`` latest ones."""
+    weighted = f"if(month.age > {hidden}, month.total * pow({decay:e}, month.age - {hidden} - 1), 0)"
+    months = f"(n_months - {hidden})"
+    weights = months if decay == 1 else f"((1 - pow({decay:e}, {months})) / (1 - {decay:e}))"
+    return f"aggregate(history, 0D, (total, month) -> total + {weighted}) / {weights}"
 
 
 def fit(histories: DataFrame) -> Smoothing:
-    """Choose the best smoothing. Errors are summed in whole cents, so partitioning can't sway the choice."""
+    """Choose the best smoothing. Errors are summed as integers, so partitioning can't sway the choice."""
+    outcome = "aggregate(history, 0D, (total, month) -> if(month.age = hidden, month.total, total)) AS outcome"
     trials = (
-        histories.withColumn("hidden", F.expr(f"explode(sequence(1, {_TRIAL_MONTHS}))"))
-        .where("hidden < n_months")
-        .selectExpr("history[hidden - 1] AS outcome", *(f"{_level(d, 'hidden')} AS `{d}`" for d in _DECAYS))
+        histories.where("n_months > 1")
+        .withColumn("hidden", F.expr("explode(sequence(1, n_months - 1))"))
+        .withColumn("weight", 100 * F.pow(F.lit(_ERROR_DECAY), F.col("hidden") - 1))
+        .selectExpr("weight", outcome, *(f"{_level(d, 'hidden')} AS `{d}`" for d in _DECAYS))
     )
     candidates = [Smoothing(decay, scale) for decay, scale in product(_DECAYS, _SCALES)]
     errors = trials.selectExpr(
-        *(f"coalesce(sum(bigint(100 * abs(outcome - {c.scale:e} * `{c.decay}`))), 0)" for c in candidates)
+        *(f"coalesce(sum(bigint(weight * abs(outcome - {c.scale:e} * `{c.decay}`))), 0)" for c in candidates)
     ).first()
     return candidates[errors.index(min(errors))]
 
@@ -91,4 +89,5 @@ def predict(model: Smoothing, histories: DataFrame) -> DataFrame:
 
 def mean_errors() -> dict[str, Column]:
     """Aggregates over forecasts: their mean absolute error, and that of repeating the last month."""
-    return {name: F.avg(F.abs(F.col(name) - F.col("actual"))).cast("double") for name in ("forecast", "last_month")}
+    errors = {f"{name}_error": F.abs(F.col(name) - F.col("actual")) for name in ("forecast", "last_month")}
+    return {name: F.avg(error.cast("double")) for name, error in errors.items()}

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendstar.functions.measures import is_purchase
 from spendstar.plans.combine import stack, together
 from spendstar.plans.joins import lookup
+from spendstar.plans.ordering import number_rows
 from spendstar.plans.staging import materialize, materialize_with
 
-_CARDS_PER_PARTITION = 200_000
+_PROFILES_PER_PARTITION = 200_000
 _MIN_PARTITIONS = 4
+_MAX_STEPS = 100
 _SEEDS = range(1, 5)
 
+Centre = list[float]
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -29,19 +35,30 @@ class Segmentation:
     segments: DataFrame
 
 
-def _fit(profiles: DataFrame, n_cards: int, k: int) -> KMeansModel:
-    """The best of a few runs side by side, since one run may settle badly or leave a centre without cards.
+def _profiles(counts: DataFrame, axes: DataFrame) -> DataFrame:
+    """One row per card: ``n_purchases``, and a sparse ``profile`` with the ``share`` of each ``axis`` it uses."""
+    by_card = lookup(counts, axes, ["category_id"]).groupBy("card_id")
+    cards = by_card.agg(F.sum("n").alias("n_purchases"), F.expr("sort_array(collect_list((axis, n))) AS counts"))
+    shares = "transform(counts, c -> (int(c.axis) AS axis, c.n / n_purchases AS share)) AS profile"
+    return cards.selectExpr("card_id", "n_purchases", shares)
+
+
+def _k_means(profiles: DataFrame, n_profiles: int, n_axes: int, k: int) -> list[Centre]:
+    """The best of a few runs side by side, since one run may settle badly.
 
     The seeding samples each partition, so the layout is fixed by the data alone: the same input
     gives the same segments on any cluster.
     """
-    partitions = max(_MIN_PARTITIONS, n_cards // _CARDS_PER_PARTITION)
-    points = profiles.repartition(partitions, "card_id").sortWithinPartitions("card_id").select("features").persist()
+    # JSON is the only way to a sparse vector without leaving the JVM.
+    sparse = f"struct((0 AS type, {n_axes} AS size, profile.axis AS indices, profile.share AS values) AS features)"
+    features = F.from_json(F.to_json(F.expr(sparse)), StructType().add("features", VectorUDT()))["features"]
+    partitions = max(_MIN_PARTITIONS, n_profiles // _PROFILES_PER_PARTITION)
+    ordered = profiles.repartition(partitions, "profile").sortWithinPartitions("profile")
+    points = ordered.select(features.alias("features"), "n_cards").persist()
 
-    def run(seed: int) -> tuple[int, float, int, KMeansModel]:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points)
-        n_used = sum(size > 0 for size in model.summary.clusterSizes)
-        return -n_used, float(f"{model.summary.trainingCost:.9g}"), seed, model
+    def run(seed: int) -> tuple[float, int, list[Centre]]:
+        model = KMeans(k=k, seed=seed, weightCol="n_cards", maxIter=_MAX_STEPS, tol=1e-3).fit(points)
+        return float(f"{model.summary.trainingCost:.9g}"), seed, [centre.tolist() for centre in model.clusterCenters()]
 
     try:
         return min(together(points.sparkSession, (partial(run, seed) for seed in _SEEDS)))[-1]
@@ -49,52 +66,76 @@ def _fit(profiles: DataFrame, n_cards: int, k: int) -> KMeansModel:
         points.unpersist()
 
 
-def _category_counts(facts: DataFrame) -> DataFrame:
-    """One row per card: ``n_purchases``, and ``counts`` that maps each of its categories to their number."""
-    counts = F.map_from_entries(F.collect_list(F.struct("category_id", "n")))
-    return (
-        facts.where(is_purchase())
-        .groupBy("card_id", "category_id")
-        .agg(F.count("*").alias("n"))
-        .groupBy("card_id")
-        .agg(F.sum("n").alias("n_purchases"), counts.alias("counts"))
-    )
+def _distances(centres: Sequence[Centre]) -> Column:
+    """The Euclidean distance from a ``profile`` to each centre, from the profile's own axes alone."""
+
+    def distance(centre: Column) -> Column:
+        def add(total: Column, entry: Column) -> Column:
+            return total + entry["share"] * (entry["share"] - 2 * centre["at"][entry["axis"]])
+
+        return F.sqrt(F.greatest(F.aggregate("profile", centre["squared"], add), F.lit(0.0)))
+
+    listed = json.dumps([{"at": centre, "squared": sum(x * x for x in centre)} for centre in centres])
+    return F.transform(F.from_json(F.lit(listed), "array<struct<at: array<double>, squared: double>>"), distance)
 
 
-def _share(category_id: Column) -> Column:
-    return F.coalesce(F.try_element_at("counts", category_id), F.lit(0)) / F.col("n_purchases")
+def _nearest(centres: Sequence[Centre]) -> Column:
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _distance(a: Column, b: Column) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def _means(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """For each ``segment`` in use and ``axis``: the segment's ``n_cards`` and their ``mean`` share."""
+    placed = profiles.withColumn("segment", _nearest(centres))
+    # Decimals add up to the same in any order.
+    total = F.expr("double(sum(CAST(share * n_cards AS decimal(28, 16)))) AS total")
+    totals = placed.selectExpr("segment", "n_cards", "inline(profile)").groupBy("segment", "axis").agg(total)
+    sizes = placed.groupBy("segment").agg(F.sum("n_cards").alias("n_cards"))
+    return totals.join(sizes, "segment").selectExpr("segment", "axis", "n_cards", "total / n_cards AS mean")
+
+
+def _as_centres(means: DataFrame, n_axes: int) -> dict[int, Centre]:
+    centres = {}
+    for row in means.collect():
+        centres.setdefault(row.segment, [0.0] * n_axes)[row.axis] = row.mean
+    return dict(sorted(centres.items()))
+
+
+def _fit(profiles: DataFrame, n_profiles: int, n_axes: int, k: int) -> list[Centre]:
+    """Centres of which ``k`` are in use, or one for each profile if there are fewer.
+
+    K-means may leave some unused. Then the farthest profile becomes a centre, and all settle again.
+    """
+    centres, settled = _k_means(profiles, n_profiles, n_axes, k), True
+    for _ in range(_MAX_STEPS):
+        means = list(_as_centres(_means(profiles, centres), n_axes).values())
+        if len(means) < min(k, n_profiles):
+            farthest = dict(profiles.orderBy(F.array_min(_distances(means)).desc(), "profile").first().profile)
+            means, settled = [*means, [farthest.get(axis, 0.0) for axis in range(n_axes)]], False
+        if settled or means == centres:
+            break
+        centres = means
+    return centres
 
 
 def segment_cards(facts: DataFrame, k: int = 6, min_purchases: int = 20, keep_in: str | None = None) -> Segmentation:
     """Divide cards into ``k`` segments by their profiles: each category's share of their purchase count.
 
     ``distance`` is Euclidean, from a card's profile to the mean of its segment. Cards with fewer than
-    ``min_purchases`` say too little, and get neither segment nor distance. The segments are written
-    to the new folder ``keep_in``, or else to a scratch folder.
+    ``min_purchases`` say too little, and get neither segment nor distance. Equal profiles are fitted as
+    one weighted point. The segments are written to the new folder ``keep_in``, or else to a scratch folder.
     """
-    has_profile = F.col("n_purchases") >= min_purchases
-    cards, seen = materialize_with(_category_counts(facts), n_profiled=F.count_if(has_profile))
-    profiled = cards.where(has_profile)
-    # The categories are the axes of the model, which holds a coordinate for each of them in any case.
-    axes = sorted(row.key for row in profiled.select(F.explode("counts")).select("key").distinct().collect())
-    categories = F.lit(axes).cast("array<bigint>")
-    profiled = profiled.withColumn("profile", F.transform(categories, _share))
-    profiled = profiled.withColumn("features", array_to_vector("profile"))
-
-    if seen["n_profiled"]:
-        assigned = _fit(profiled, seen["n_profiled"], k).transform(profiled)
-    else:
-        assigned = profiled.withColumn("prediction", F.lit(0))
-    assigned = assigned.withColumn("segment", F.col("prediction") + 1)
-
-    mean = F.map_from_arrays(categories, vector_to_array(Summarizer.mean(F.col("features"))))
-    segments = assigned.groupBy("segment").agg(F.count("*").alias("n_cards"), mean.alias("mean_profile"))
-    segments = materialize(segments, keep_in)
-    distance = _distance(F.col("profile"), F.map_values("mean_profile")).alias("distance")
-    placed = lookup(assigned, segments, ["segment"]).select("card_id", "n_purchases", "segment", distance)
-    return Segmentation(stack([placed, cards.where(~has_profile).drop("counts")]), segments)
+    counts = materialize(facts.where(is_purchase()).groupBy("card_id", "category_id").agg(F.count("*").alias("n")))
+    axes = materialize(number_rows(counts.select("category_id").distinct(), ["category_id"], "axis", start=0))
+    cards, has_profile, n_axes = materialize(_profiles(counts, axes)), f"n_purchases >= {min_purchases}", axes.count()
+    profiles = cards.where(has_profile).groupBy("profile").agg(F.count("*").alias("n_cards"))
+    profiles, seen = materialize_with(profiles, n=F.count("*"))
+    centres = _fit(profiles, seen["n"], n_axes, k) if seen["n"] else []
+
+    means = materialize(_means(profiles, centres))
+    mean_profile = F.expr("map_from_entries(sort_array(collect_list((category_id, mean)))) AS mean_profile")
+    segments = materialize(means.join(axes, "axis").groupBy("segment", "n_cards").agg(mean_profile), keep_in)
+    by_segment = dict(enumerate(centres, start=1)) | _as_centres(means, n_axes)
+    distance = F.element_at(_distances(list(by_segment.values())), F.col("segment"))
+    placed = cards.where(has_profile).withColumn("segment", _nearest(centres)).withColumn("distance", distance)
+    return Segmentation(stack([placed, cards.where(f"NOT {has_profile}")]).drop("profile"), segments)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,10 @@ __all__ = [
     "approx_ticket_quantiles",
     "approx_frequent_merchants",
     "predict_merchant_category",
+    "merchant_category_accuracy",
     "card_segments",
     "forecast_card_spend",
+    "forecast_errors",
 ]
 
 log = logging.getLogger(__name__)
@@ -45,16 +48,29 @@ def approx_frequent_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_merchants(read_table(spark, data_dir, FACTS))
 
 
-def predict_merchant_category(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """A category for every merchant, from a model that is stored and read back. Its accuracy is logged."""
+def _predict_categories(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> tuple[DataFrame, merchant_category.Evaluation]:
     merchants = materialize(merchant_category.labelled_merchants(Star.from_folder(spark, data_dir)))
     model = materialize(merchant_category.train(merchants), keep_in)
     predicted = merchant_category.predict(model, merchants)
     predicted = materialize(predicted.select("merchant_id", "known_category", "split_name", "predicted_category"))
-    log.info("Merchant categories: %s.", merchant_category.evaluate(model, predicted))
+    return predicted, merchant_category.evaluate(model, predicted)
+
+
+def predict_merchant_category(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """A category for every merchant, from a model that is stored and read back. Its accuracy is logged."""
+    predicted, evaluation = _predict_categories(spark, data_dir, keep_in)
+    log.info("Merchant categories: %s.", evaluation)
     return predicted
 
 
+def merchant_category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the accuracy of those categories on held-out merchants, and that of guessing the commonest."""
+    _, evaluation = _predict_categories(spark, data_dir)
+    return spark.createDataFrame([astuple(evaluation)], "n_test bigint, accuracy double, baseline double")
+
+
 def card_segments(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each card's segment, one of six, and its distance from that segment's stored mean profile."""
     return segment_cards(read_table(spark, data_dir, FACTS), keep_in=keep_in).cards
@@ -64,5 +80,11 @@ def forecast_card_spend(spark: SparkSession, data_dir: str, month: dt.date = dt.
     """Each card's forecast and actual spending in ``month``. The error is logged beside a naive forecast's."""
     histories = materialize(forecast.card_histories(Star.from_folder(spark, data_dir), month))
     forecasts, errors = materialize_with(forecast.predict(forecast.fit(histories), histories), **forecast.mean_errors())
-    log.info("Mean absolute error: %(forecast)s, against %(last_month)s for repeating the last month.", errors)
+    log.info("Mean absolute error: %(forecast_error)s, against %(last_month_error)s for the last month again.", errors)
     return forecasts
+
+
+def forecast_errors(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """One row: the mean absolute error of those forecasts, and that of repeating the month before."""
+    errors = (error.alias(name) for name, error in forecast.mean_errors().items())
+    return forecast_card_spend(spark, data_dir, month).agg(F.count("*").alias("n_cards"), *errors)

@@ -84,7 +84,10 @@ def test_known_categories_and_held_out_accuracy_on_sample_data(spark, sample_dir
     commonest = Counter(row.known_category for row in rows if row.split_name == "train").most_common(1)[0][0]
     held_out = [row for row in rows if row.split_name == "test"]
     accuracy = fmean(row.predicted_category == row.known_category for row in held_out)
-    assert accuracy > fmean(row.known_category == commonest for row in held_out) + 0.5
+    baseline = fmean(row.known_category == commonest for row in held_out)
+    assert accuracy > baseline + 0.5
+    reported = estimates.merchant_category_accuracy(spark, sample_dir)
+    assert tuples(reported) == [pytest.approx((len(held_out), accuracy, baseline))]
 
 
 def test_segments_find_planted_habits_however_the_facts_are_partitioned(spark):
@@ -101,6 +104,14 @@ def test_segments_find_planted_habits_however_the_facts_are_partitioned(spark):
     assert set(found.values()) == {1, 2, 3, 4, 5, 6}
 
 
+def test_all_six_segments_are_used_when_most_profiles_nearly_coincide(spark):
+    habits = [{1: 20}] * 900 + [{2: 20}] * 50 + [{1: 18, 3: 2}] * 50 + [{1: 200 + i, 4: 1} for i in range(30)]
+    bought = [(card, c) for card, habit in enumerate(habits) for c in Counter(habit).elements()]
+    facts = frame(spark, "fact_transaction", [fact(0, "1", card_id=card, category_id=c) for card, c in bought])
+    segments = dict(tuples(segment_cards(facts).cards.select("card_id", "segment")))
+    assert set(segments.values()) == {1, 2, 3, 4, 5, 6} and len({segments[card] for card in range(900)}) == 1
+
+
 def test_identical_profiles_make_a_single_segment(spark):
     result = segment_cards(frame(spark, "fact_transaction", [fact(i, "1", card_id=i % 2) for i in range(40)]))
     assert sorted(tuples(result.cards)) == [(0, 20, 1, 0), (1, 20, 1, 0)]
@@ -137,11 +148,15 @@ def test_a_forecast_never_looks_ahead(spark):
     ignored = [fact(22, "-9", date_id=360), fact(23, "9", date_id=360, installment_no=1)]
     later = [fact(30, "5000", date_id=365), fact(31, "5000", date_id=400), fact(32, "5", card_id=4, date_id=365)]
     before = forecasts(steady + others + ignored)
-    assert before == [(1, 100, 0, pytest.approx(100)), (2, 50, 0, pytest.approx(50)), (3, 0, 0, 0)]
+    assert before[:2] == [(1, 100, 0, pytest.approx(100)), (2, 50, 0, pytest.approx(50))]
+    # Card 3 last spent thirty months ago, and that still counts for a little.
+    assert before[2][:3] == (3, 0, 0) and 0 < before[2][3] <= 70 / 30
     assert forecasts(steady + others + later) == [(1, 100, 5000, before[0][3]), *before[1:]]
 
 
 def test_the_forecast_beats_repeating_last_month_on_sample_data(spark, sample_dir):
     rows = estimates.forecast_card_spend(spark, sample_dir).collect()
     assert all(0 <= row.forecast < math.inf for row in rows)
-    assert fmean(abs(r.forecast - float(r.actual)) for r in rows) < fmean(abs(r.last_month - r.actual) for r in rows)
+    error, naive = (fmean(abs(float(r[name]) - float(r.actual)) for r in rows) for name in ("forecast", "last_month"))
+    assert error < naive
+    assert tuples(estimates.forecast_errors(spark, sample_dir)) == [pytest.approx((len(rows), error, naive))]
