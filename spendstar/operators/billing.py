@@ -13,6 +13,7 @@ from spendstar.functions import measures as m
 from spendstar.functions.calendar import month_index, month_text
 from spendstar.plans.filters import keep_where
 from spendstar.plans.joins import join_back
+from spendstar.plans.staging import materialize_with
 from spendstar.schema import RAW_FIELDS
 from spendstar.star import Star
 
@@ -57,17 +58,17 @@ def billing_lag(star: Star) -> DataFrame:
 
 
 def missing_statements(facts: DataFrame) -> DataFrame:
-    """The runs of months in which a card has no statement, between two in which it has one.
+    """The runs of months in which a card has no statement, from its first up to the latest of any card.
 
     The card may just have been idle. But if ``n_open_plans`` is above zero, the statement before the
     gap left installments to bill, so the next one existed and never reached the warehouse.
     """
     leaves_more = m.is_purchase() & F.expr("installment_no >= 1 AND installment_no < installment_count")
+    statements = facts.groupBy("card_id", name_prefix()).agg(F.count_if(leaves_more).alias("n_open_plans"))
+    statements, seen = materialize_with(with_statement_month(statements), latest=F.max("month"))
+    next_month = F.lead("month", default=(seen["latest"] or 0) + 1)
     return (
-        facts.groupBy("card_id", name_prefix())
-        .agg(F.count_if(leaves_more).alias("n_open_plans"))
-        .transform(with_statement_month)
-        .withColumn("next_month", F.lead("month").over(Window.partitionBy("card_id").orderBy("month")))
+        statements.withColumn("next_month", next_month.over(Window.partitionBy("card_id").orderBy("month")))
         .where("next_month > month + 1")
         .select(
             "card_id",

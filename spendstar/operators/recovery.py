@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendstar.functions.calendar import utc_now
+from spendstar.functions.parsing import parse_date
 from spendstar.functions.text import strip
 from spendstar.operators.cleaning import clean_transactions, rejected_rows
 
@@ -19,12 +21,13 @@ from spendstar.operators.cleaning import clean_transactions, rejected_rows
 _DATE_SPELLINGS = {
     r"\A([0-9/-]+)[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?\z": "$1",
     r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z": "$3/$2/$1",
-    r"\A([0-9]{1,2}/[0-9]{1,2})/([0-9]{2})\z": "$1/20$2",
 }
+_SHORT_YEAR = r"\A([0-9]{1,2}/[0-9]{1,2})/([0-9]{2})\z"
 _AMOUNT_SPELLINGS = {
+    r"\A([+-]) *+R\$ *+(?=[0-9])": r"R\$$1",
     # After a currency sign, 1.234 might be a thousand reais or one.
-    r"\AR\$ *+(?!-?[0-9]{1,3}[.,][0-9]{3}\z)": "",
-    r"\A(-?[0-9]{1,3})\.([0-9]{3})(?:\.([0-9]{3}))?(?:\.([0-9]{3}))?(,[0-9]+)\z": "$1$2$3$4$5",
+    r"\AR\$ *+(?![+-]?[0-9]{1,3}[.,][0-9]{3}\z)": "",
+    r"\A([+-]?[0-9]{1,3})\.([0-9]{3})(?:\.([0-9]{3}))?(?:\.([0-9]{3}))?(,[0-9]+)\z": "$1$2$3$4$5",
 }
 
 
@@ -35,10 +38,16 @@ def _rewritten(field: str, spellings: Mapping[str, str]) -> Column:
 def respell(lines: DataFrame) -> DataFrame:
     """Rewrite the dates and reais of raw lines in the spelling that cleaning reads.
 
-    This covers ``05/03/2026 14:30``, ``2026-03-05``, ``05/03/26``, ``R$ 5,00`` and ``1.234,56``.
+    This covers ``05/03/2026 14:30``, ``2026-03-05``, ``05/03/26``, ``-R$ 5,00`` and ``1.234,56``.
+    No date is rewritten to one after the line's ``delivery_date``, or after today if it has none:
+    ``31/12/99`` might be 1999 or a placeholder, and stays unreadable.
     """
-    spellings = {"purchase_date_text": _DATE_SPELLINGS, "amount_brl_text": _AMOUNT_SPELLINGS}
-    return lines.withColumns({field: _rewritten(field, rules) for field, rules in spellings.items()})
+    date, today = _rewritten("purchase_date_text", _DATE_SPELLINGS), F.lit(utc_now().date())
+    latest = F.coalesce("delivery_date", today) if "delivery_date" in lines.columns else today
+    this_century = F.regexp_replace(date, _SHORT_YEAR, "$1/20$2")
+    date = F.when(parse_date(this_century) <= latest, this_century).otherwise(F.col("purchase_date_text"))
+    amount = _rewritten("amount_brl_text", _AMOUNT_SPELLINGS)
+    return lines.withColumns({"purchase_date_text": date, "amount_brl_text": amount})
 
 
 def recover_rejected_rows(lines: DataFrame) -> DataFrame:

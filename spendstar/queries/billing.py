@@ -43,11 +43,14 @@ WITH statements AS (
     SELECT card_id, billed_in,
         count(*) FILTER (amount_brl > 0 AND installment_no >= 1 AND installment_no < installment_count) AS n_open_plans
     FROM {_BILLED} GROUP BY ALL
+), later AS (
+    SELECT card_id, billed_in FROM statements
+    UNION SELECT card_id, max(billed_in) OVER () + INTERVAL 1 MONTH FROM statements
 )
 SELECT a.card_id, strftime(a.billed_in + INTERVAL 1 MONTH, '%Y-%m') AS first_missing,
     strftime(b.billed_in - INTERVAL 1 MONTH, '%Y-%m') AS last_missing,
     CAST(date_diff('month', a.billed_in, b.billed_in) - 1 AS INTEGER) AS n_months, a.n_open_plans
-FROM statements a ASOF JOIN statements b ON a.card_id = b.card_id AND a.billed_in < b.billed_in
+FROM statements a ASOF JOIN later b ON a.card_id = b.card_id AND a.billed_in < b.billed_in
 WHERE n_months > 0
 """
 

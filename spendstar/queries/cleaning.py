@@ -174,17 +174,18 @@ _RESPELLED = rf"""(
 SELECT * REPLACE (
     CASE WHEN regexp_full_match(day, '\d\d\d\d-\d\d?-\d\d?') THEN array_to_string(list_reverse(split(day, '-')), '/')
         ELSE regexp_replace(day, '/(\d\d)$', '/20\1') END AS purchase_date_text,
-    CASE WHEN regexp_full_match({_trimmed("printed_amount")}, 'R\$ *-?\d\d?\d?[.,]\d\d\d') THEN NULL
-        WHEN regexp_full_match(reais, '-?\d\d?\d?(\.\d\d\d){{1,3}},\d+') THEN replace(reais, '.', '')
+    CASE WHEN regexp_full_match({_trimmed("printed_amount")}, '[+-]? *R\$ *[+-]?\d\d?\d?[.,]\d\d\d') THEN NULL
+        WHEN regexp_full_match(reais, '[+-]?\d\d?\d?(\.\d\d\d){{1,3}},\d+') THEN replace(reais, '.', '')
         ELSE reais END AS amount_brl_text)
 FROM (
     SELECT * EXCLUDE (reason), purchase_date_text AS printed_date, amount_brl_text AS printed_amount,
         regexp_replace({_trimmed("printed_date")}, '(\d)[ T]\d\d?:\d\d(:\d\d)?$', '\1') AS day,
-        regexp_replace({_trimmed("printed_amount")}, '^R\$ *', '') AS reais
+        regexp_replace({_trimmed("printed_amount")}, '^(?:([+-]) *R\$ *(\d)|R\$ *)', '\1\2') AS reais
     FROM ({REJECTED_ROWS_SQL})
 ))"""
 RECOVER_REJECTED_ROWS_SQL = f"""
-SELECT {", ".join(STAGED_COLUMNS)}, printed_date, printed_amount FROM {parsed_sql(_RESPELLED)} WHERE reason IS NULL
+SELECT {", ".join(STAGED_COLUMNS)}, printed_date, printed_amount FROM {parsed_sql(_RESPELLED)}
+WHERE reason IS NULL AND (purchase_date <= delivery_date OR purchase_date_text = {_trimmed("printed_date")})
 """
 
 

@@ -40,10 +40,13 @@ def test_an_open_plan_tells_a_lost_statement_from_an_idle_card(spark):
         _billed("2025-11", 4, "5", card_id=2, installment_no=2, installment_count=2),
         _billed("2026-01", 5, "5", card_id=2),
         fact(6, "5", card_id=2),
+        _billed("2025-12", 7, "5", card_id=3, installment_no=1, installment_count=2),
     ]
     assert sorted(texts(billing.missing_statements(frame(spark, FACTS, facts)))) == [
         "1 | 2025-12 | 2026-01 | 2 | 1",
         "2 | 2025-12 | 2025-12 | 1 | 0",
+        "2 | 2026-02 | 2026-03 | 2 | 0",
+        "3 | 2026-01 | 2026-03 | 3 | 1",
     ]
 
 
@@ -60,12 +63,13 @@ def test_a_resent_statement_is_compared_with_its_repeats_and_in_any_order(spark)
 
 def test_only_spellings_with_one_meaning_are_recovered(spark):
     amounts = {"1.234,56": "1234.56", " -1.000.000,5": "-1000000.50", "R$ 5": "5.00", "R$-2.500,00": "-2500.00"}
+    amounts |= {"-R$ 5,00": "-5.00", "- R$1.000,00": "-1000.00", "-R$ 1.234": None, "-R$ -5": None}
     amounts |= dict.fromkeys(["(5,00)", "5,00D", "R$ 1.234", "1,234.56", "12.34,56", "1.234.567", "R$", None])
     dates = dict.fromkeys(["2026-3-5", "05/03/26", "5/3/2026 14:30", "2026-03-05T00:00:00\t"], "2026-03-05")
-    dates |= dict.fromkeys(["2026-02-29", "26-03-05", "05/03/026", "31/12/9999 00:00", None])
+    dates |= dict.fromkeys(["2026-02-29", "26-03-05", "05/03/026", "31/12/9999 00:00", "31/12/99", "1/4/26", None])
     lines = [*(line(amount_brl_text=text) for text in amounts), *(line(purchase_date_text=text) for text in dates)]
     recovered = recovery.recover_rejected_rows(frame(spark, "statement_lines", [line(), *lines])).collect()
-    assert len(recovered) == 8
+    assert len(recovered) == 10
     read_amounts = {row.printed_amount: str(row.amount_brl) for row in recovered}
     read_dates = {row.printed_date: str(row.purchase_date) for row in recovered}
     assert {text: read_amounts.get(text) for text in amounts} == amounts
