@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spendstar.operators import audits, panels, reports
 from spendstar.operators.selection import apply_selection, filter_options
 from spendstar.plans.combine import together
-from spendstar.plans.staging import scratch_scope
+from spendstar.plans.staging import materialize, scratch_scope
 from spendstar.sources.store import TableStore
-from spendstar.star import Star
+from spendstar.star import MONTH, Star
 
 ANALYTICS = (
     audits.table_row_counts,
@@ -72,25 +72,26 @@ def _publish(spark: SparkSession, output: str, results: Mapping[str, Callable[[]
 def run_analytics(star: Star, output: str) -> TableStore:
     """Store the four audits and twenty reports in ``output``, each as a table of its own name.
 
-    Three rollups answer two thirds of them, which spares the facts as many scans.
+    Four rollups and one extract answer all but three of them, which spares the facts as many scans.
     """
     with scratch_scope():
         star = star.with_rollups(
             ["date_id", "category_id", "is_installment", "is_in_dollars"],
             ["card_id", "is_installment"],
             ["merchant_id"],
+            ["card_id", *MONTH],
         )
-        return _publish(star.spark, output, {report.__name__: partial(report, star) for report in ANALYTICS})
+        dollars = star.with_facts(materialize(reports.dollar_purchases(star)))
+        sources = dict.fromkeys(ANALYTICS, star) | dict.fromkeys([reports.fx_transactions, reports.fx_monthly], dollars)
+        return _publish(star.spark, output, {report.__name__: partial(report, sources[report]) for report in ANALYTICS})
 
 
 def refresh_dashboard(star: Star, selections: DataFrame, output: str) -> TableStore:
     """Store the filter options, and the eleven panels of every selection, in ``output``.
 
-    Seven of the panels come from two rollups of the selected facts.
+    The facts are scanned six times: for three rollups, the merchants, the latest facts and the period.
     """
     with scratch_scope():
-        selected = apply_selection(star, selections).with_rollups(
-            ["year_month", "weekday_no", "day_name", "category", "is_installment"], ["card_label", "year_month"]
-        )
+        selected = apply_selection(star, selections).with_rollups()
         results = {panel.__name__: partial(panel, selected) for panel in PANELS}
         return _publish(star.spark, output, {"filter_options": partial(filter_options, star), **results})

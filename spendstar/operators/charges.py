@@ -72,14 +72,7 @@ def recurring_charges(star: Star, min_months: int = 3) -> DataFrame:
     """Subscriptions: unbroken runs of months in which a merchant charged a card one amount, paid at once."""
     charge = ["card_id", "merchant_id", "amount_brl"]
     dated = star.describe(star.facts.where(is_purchase() & F.isnull("installment_no")), "calendar_date")
-    dated = dated.select(*charge, month_index("calendar_date").alias("month"))
-    # Nearly all charges occur once. A bit for each month rules them out before anything is sorted.
-    repeated = (
-        dated.groupBy(*charge)
-        .agg(F.expr("bit_count(bit_or(shiftleft(1L, month % 64))) AS n_bits"))
-        .where(F.col("n_bits") >= min(min_months, 64))
-    )
-    months = join_back(dated, repeated, charge, "left_semi").groupBy(*charge, "month").agg(F.count("*").alias("n"))
+    months = dated.groupBy(*charge, month_index("calendar_date").alias("month")).agg(F.count("*").alias("n"))
     # Month and row number advance together within a run, so their difference names it.
     run = F.col("month") - F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
     return (

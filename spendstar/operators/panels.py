@@ -147,7 +147,7 @@ def wide_matrix(matrix: DataFrame, selection_id: int | None = None) -> DataFrame
 
 def _refunds_by(selected: SelectedFacts, column: str) -> DataFrame:
     return (
-        selected.group_by(column, where=m.is_refund(), any_category=True)
+        selected.refunds_by(column)
         .agg(m.n_refunds(), m.refunds())
         .withColumn("refunds_abs", F.abs("refunds"))
         .orderBy("selection_id", "refunds", column)
@@ -166,7 +166,7 @@ def panel_refunds_by_category(selected: SelectedFacts) -> DataFrame:
 
 def _latest(selected: SelectedFacts, n: int) -> DataFrame:
     labels = ("calendar_date", *CARD.key, "category", "merchant", "installment_text")
-    rows = selected.rows("transaction_id", *labels, "amount_brl", "amount_usd", "fx_rate")
+    rows = selected.rows("transaction_id", *labels, "amount_brl", "amount_usd", "fx_rate", few=True)
     return top_per_group(rows, ["selection_id"], [F.desc("calendar_date"), F.desc("transaction_id")], n)
 
 

@@ -235,7 +235,8 @@ def refunds_by_category(star: Star) -> DataFrame:
     return refunded.agg(m.n_refunds(), m.refunds()).orderBy("refunds", "category")
 
 
-def _dollar_purchases(star: Star) -> DataFrame:
+def dollar_purchases(star: Star) -> DataFrame:
+    """The few facts that the two dollar reports are about."""
     return star.facts.where(m.is_purchase() & F.isnotnull("amount_usd"))
 
 
@@ -243,7 +244,7 @@ def fx_transactions(star: Star) -> DataFrame:
     """Every purchase made in dollars, with its rate and its value in reais."""
     columns = ("holder_name", *MONTH, "merchant", "amount_usd", "fx_rate", "amount_brl")
     # A sort reads its input twice, first to choose its ranges. That should not be the whole fact table.
-    listed = materialize(_dollar_purchases(star).drop("installment_text", "source_file", "loaded_at"))
+    listed = materialize(dollar_purchases(star).drop("installment_text", "source_file", "loaded_at"))
     return (
         star.describe(listed, *columns)
         .orderBy("year_no", "month_no", F.desc("amount_usd"), "transaction_id")
@@ -254,7 +255,7 @@ def fx_transactions(star: Star) -> DataFrame:
 def fx_monthly(star: Star) -> DataFrame:
     """Dollar spending in each month, with the unweighted mean and the extremes of the rates paid."""
     return (
-        star.describe(_dollar_purchases(star), *MONTH)
+        star.describe(dollar_purchases(star), *MONTH)
         .groupBy(*MONTH)
         .agg(
             F.count("*").alias("n_purchases"),

@@ -12,20 +12,22 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from spendstar.functions.measures import is_refund
 from spendstar.functions.text import card_label
 from spendstar.operators.reports import date_bounds
 from spendstar.plans.combine import stack, together
-from spendstar.plans.joins import lookup
+from spendstar.plans.joins import fits_broadcast, lookup
 from spendstar.plans.ordering import number_rows
-from spendstar.plans.rollup import as_cells, condense, first_covering
+from spendstar.plans.rollup import as_cells, condense
 from spendstar.plans.staging import materialize, materialize_with
-from spendstar.schema import CARD, CATEGORY, DATE, TABLES
+from spendstar.schema import CARD, CATEGORY, DATE, MERCHANT, TABLES
 from spendstar.star import Star, attributes_of
 
 # Periods meet the calendar on the year. All years beyond these share the outer two, which keeps an
 # open-ended period short without losing any date.
 _FIRST_YEAR, _LAST_YEAR = 1990, 2060
 _MOST_LISTED_DATES = 366
+_DAY_GRAIN = "calendar_date", "year_month", "weekday_no", "day_name", "category", "is_installment"
 
 
 @dataclass(frozen=True)
@@ -119,53 +121,81 @@ def _on_dates(ids: Sequence[int]) -> Column:
 class SelectedFacts:
     """The facts of any number of selections, found in a single scan. A fact may belong to several.
 
-    A fact whose date, card or category is missing from its dimension is never selected. With
-    ``any_category``, the category is looked up only if it is asked for, and never filtered.
+    A fact whose date, card or category is missing from its dimension is never selected. Only
+    ``refunds_by`` looks the category up just if it is asked for, and never filters on it.
 
     Build it with ``apply_selection``. ``routes`` is described at ``_routes``, and ``candidates`` are
-    the facts that pass a quick filter on the ids that the routes cover.
+    the facts that pass a quick filter on the ids that the routes cover. ``with_rollups`` sets the rest.
     """
 
     star: Star
     selections: DataFrame
     routes: DataFrame
     candidates: DataFrame
-    rollups: Sequence[DataFrame] = ()
+    unknown_cards: DataFrame | None = None
+    by_day: DataFrame | None = None
+    by_card: DataFrame | None = None
+    refunds: DataFrame | None = None
 
-    def rows(self, *columns: str) -> DataFrame:
-        """One row per selection and fact: ``selection_id`` and the named fact columns and attributes."""
+    def rows(self, *columns: str, few: bool = False) -> DataFrame:
+        """One row per selection and fact: ``selection_id`` and the named fact columns and attributes.
+
+        A large dimension has its rows read twice. If they are ``few``, storing them is cheaper than that.
+        """
         matched = self._match(self._of_known_cards(self.candidates, columns), columns)
+        if few and not all(fits_broadcast(self.star.table(dimension.table)) for dimension in (CARD, MERCHANT)):
+            matched = materialize(matched)
         return self.star.describe(matched, *columns).select("selection_id", *columns)
 
-    def cells(self, *columns: str, where: Column | None = None, any_category: bool = False) -> DataFrame:
+    def cells(self, *columns: str, where: Column | None = None) -> DataFrame:
         """``Star.cells`` with a ``selection_id``."""
         where = F.lit(True) if where is None else where
-        stored = None if any_category else first_covering(self.rollups, columns)
-        if stored is not None:
-            return stored.where(where)
-        cells = self._of_known_cards(as_cells(self.candidates).where(where), columns)
-        return self.star.describe_cells(self._match(cells, columns, any_category), "selection_id", *columns)
-
-    def group_by(self, *columns: str, where: Column | None = None, any_category: bool = False) -> GroupedData:
+        if self.by_day is not None and set(columns) <= set(_DAY_GRAIN):
+            cells = self.by_day.where(where)
+        elif self.by_card is not None and set(columns) - {"year_month"} == {"card_label"}:
+            cells = self.by_card.where(where)
+        else:
+            cells = self._match(self._of_known_cards(as_cells(self.candidates).where(where), columns), columns)
+        return self.star.describe_cells(cells, "selection_id", *columns)
+
+    def group_by(self, *columns: str, where: Column | None = None) -> GroupedData:
         """The facts grouped by ``selection_id`` and ``columns``."""
-        return self.cells(*columns, where=where, any_category=any_category).groupBy("selection_id", *columns)
-
-    def with_rollups(self, *grains: Sequence[str]) -> SelectedFacts:
-        """The same facts pre-aggregated once per grain, for several panels to share."""
-
-        def store(grain: Sequence[str]) -> DataFrame:
-            return materialize(condense(self.cells(*grain), ["selection_id", *grain]))
-
-        return replace(self, rollups=together(self.star.spark, (partial(store, grain) for grain in grains)))
+        return self.cells(*columns, where=where).groupBy("selection_id", *columns)
+
+    def refunds_by(self, column: str) -> GroupedData:
+        """The refunds in every category, grouped by ``selection_id`` and an attribute of card or category."""
+        refunds = as_cells(self.candidates).where(is_refund()) if self.refunds is None else self.refunds
+        cells = self._match(self._of_known_cards(refunds, [column]), [column], any_category=True)
+        return self.star.describe_cells(cells, "selection_id", column).groupBy("selection_id", column)
+
+    def with_rollups(self) -> SelectedFacts:
+        """The same facts pre-aggregated by card, by day and as refunds, for all panels to share."""
+        cells, ids = as_cells(self.candidates), [CARD.id, DATE.id, CATEGORY.id]
+        by_card = condense(self._match(cells, ["year_month"]), ["selection_id", CARD.id, "year_month"])
+        writes = (partial(materialize, rollup) for rollup in (by_card, condense(cells.where(is_refund()), ids)))
+        by_card, refunds = together(self.star.spark, writes)
+        shared = replace(self, by_card=by_card, refunds=refunds)
+        if not fits_broadcast(cards := self.star.members(CARD)):
+            used = by_card.select(CARD.id).union(refunds.select(CARD.id)).distinct()
+            shared = replace(shared, unknown_cards=materialize(used.join(cards, CARD.id, "left_anti")))
+
+        # Cards that no selection names can be merged before the cells are copied to their selections.
+        named = self.routes.where("by_card").selectExpr("filed_under AS card_id", "filed_under AS named").distinct()
+        cells = lookup(shared._of_known_cards(cells, ()), named, [CARD.id], "left").withColumn(CARD.id, F.col("named"))
+        by_day = self._match(condense(cells, [*ids, "is_installment"]), _DAY_GRAIN)
+        return replace(shared, by_day=materialize(condense(by_day, ["selection_id", *_DAY_GRAIN])))
 
     def most_facts_per_day(self) -> DataFrame:
         """An upper bound ``n`` on the facts of each selection and date. It joins no large dimension."""
-        return self._match(self.candidates, ()).groupBy("selection_id", "calendar_date").agg(F.count("*").alias("n"))
+        cells = self._match(as_cells(self.candidates), ()) if self.by_day is None else self.by_day
+        return cells.groupBy("selection_id", "calendar_date").agg(F.sum("n_facts").alias("n"))
 
     def _of_known_cards(self, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Drop the facts of unknown cards, unless the join for one of ``columns`` will do so anyway."""
         if attributes_of(CARD, columns):
             return facts
+        if self.unknown_cards is not None:
+            return lookup(facts, self.unknown_cards, [CARD.id], "left_anti")
         return self.star.flag_orphans(facts, CARD).where("NOT lacks_card_id")
 
     def _match(self, facts: DataFrame, columns: Sequence[str], any_category: bool = False) -> DataFrame:

@@ -40,9 +40,3 @@ def condense(cells: DataFrame, grain: Iterable[str]) -> DataFrame:
         )
         .drop("_sign")
     )
-
-
-def first_covering(rollups: Iterable[DataFrame], columns: Iterable[str]) -> DataFrame | None:
-    """The first of some stored cell tables that has all ``columns``, if any has."""
-    wanted = set(columns)
-    return next((cells for cells in rollups if wanted <= set(cells.columns)), None)

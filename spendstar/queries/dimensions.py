@@ -166,7 +166,8 @@ MERGE_LABEL_DIMENSIONS_SQL = union_all(
 def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of each clean line in the dimensions as they stand. The number of misses is logged."""
     stored = {dimension: read_table(spark, data_dir, dimension.table) for dimension in DIMENSIONS}
-    resolved = dimensions.resolve_foreign_keys(clean_transactions(spark, data_dir), stored)
+    # A large dimension makes the lookup read the lines twice, and cleaning them once is enough.
+    resolved = dimensions.resolve_foreign_keys(materialize(clean_transactions(spark, data_dir)), stored)
     resolved, seen = materialize_with(
         resolved.select("source_file", "purchase_date", "amount_brl", *(d.id for d in DIMENSIONS), "rejected"),
         n_lines=F.count("*"),

@@ -12,7 +12,7 @@ from spendstar.functions.calendar import year_month
 from spendstar.functions.text import card_label
 from spendstar.plans.combine import together
 from spendstar.plans.joins import fits_broadcast, lookup_each
-from spendstar.plans.rollup import as_cells, condense, first_covering
+from spendstar.plans.rollup import as_cells, condense
 from spendstar.plans.staging import materialize
 from spendstar.schema import CARD, DATE, DIMENSIONS, FACTS, TABLES, Dimension
 from spendstar.sources.tables import read_table
@@ -31,6 +31,14 @@ def attributes_of(dimension: Dimension, columns: Iterable[str]) -> list[str]:
     return [name for name in columns if _OWNERS.get(name) == dimension]
 
 
+def _answers(rollup: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether a rollup has ``columns`` or their ids, and lost no fact to a dimension that they don't need."""
+    stored = rollup.columns
+    joined, needed = ({_OWNERS[name] for name in names if name in _OWNERS} for names in (stored, columns))
+    missing = (_OWNERS[name].id if name in _OWNERS else name for name in columns if name not in stored)
+    return joined <= needed and all(name in stored for name in missing)
+
+
 class Star:
     """One state of the star schema, given as a function from table names to DataFrames.
 
@@ -104,7 +112,7 @@ class Star:
 
     def cells(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Cells that carry ``columns``. ``where`` may test the sign of the amount."""
-        cells = first_covering(self._rollups, (_OWNERS[c].id if c in _OWNERS else c for c in columns))
+        cells = next((rollup for rollup in self._rollups if _answers(rollup, columns)), None)
         if cells is None:
             cells = as_cells(self.facts)
         return self.describe_cells(cells if where is None else cells.where(where), *columns)
@@ -115,10 +123,13 @@ class Star:
 
     def with_rollups(self, *grains: Sequence[str]) -> Star:
         """The same star with its facts pre-aggregated once per grain, for many reports to share."""
-        cells = as_cells(self.facts)
-        writes = (partial(materialize, condense(cells, grain)) for grain in grains)
+        writes = (partial(materialize, condense(self.cells(*grain), grain)) for grain in grains)
         return Star(self.table, together(self.spark, writes))
 
+    def with_facts(self, facts: DataFrame) -> Star:
+        """The same dimensions around other facts, such as a stored extract of these."""
+        return Star(lambda table: facts if table == FACTS else self.table(table))
+
     def _tables_for(self, rows: DataFrame, columns: Iterable[str]) -> list[tuple[DataFrame, list[str]]]:
         wanted: dict[Dimension, list[str]] = {}
         for name in columns:

@@ -3,9 +3,12 @@
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from spendstar.jobs import publish
-from spendstar.operators import panels
+from spendstar.operators import charges, panels
 from spendstar.operators.selection import Selection, apply_selection, selections_table
+from spendstar.session import temporary_settings
 from spendstar.star import Star
 from tests.helpers import DAY_ZERO, comparable, fact, run_sql, star_of, statement_of, texts, tuples
 
@@ -56,3 +59,24 @@ def test_a_refresh_of_the_dashboard_replaces_every_panel(spark, tmp_path, empty_
         store = publish.refresh_dashboard(Star.from_folder(spark, data_dir), selections, tmp_path).reopen()
         assert len(store.names) == 12
         _assert_stored_as_stated(store, data_dir)
+
+
+def test_facts_are_scanned_few_times_when_cards_are_too_many_to_broadcast(spark, tmp_path, data_root):
+    data_dir, rows_read = str(data_root / "sf0.1"), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("long")
+    def counted(ids):
+        rows_read.add(len(ids))
+        return ids
+
+    star = Star.from_folder(spark, data_dir)
+    n_facts = star.facts.count()
+    star = star.with_facts(star.facts.where(counted.asNondeterministic()("transaction_id").isNotNull()))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        found = charges.recurring_charges(star).toArrow()
+        assert rows_read.value == n_facts
+        selections = spark.read.parquet(f"{data_dir}/dashboard_selections.parquet")
+        store = publish.refresh_dashboard(star, selections, tmp_path)
+    assert rows_read.value <= (1 + 6) * n_facts
+    assert Counter(tuples(found)) == Counter(tuples(run_sql(data_dir, statement_of("recurring_charges"))))
+    _assert_stored_as_stated(store, data_dir)
