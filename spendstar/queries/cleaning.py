@@ -185,7 +185,7 @@ FROM (
 ))"""
 RECOVER_REJECTED_ROWS_SQL = f"""
 SELECT {", ".join(STAGED_COLUMNS)}, printed_date, printed_amount FROM {parsed_sql(_RESPELLED)}
-WHERE reason IS NULL AND (purchase_date <= delivery_date OR purchase_date_text = {_trimmed("printed_date")})
+WHERE reason IS NULL AND (purchase_date <= delivery_date OR {_trimmed("printed_date")} LIKE '%/____')
 """
 
 

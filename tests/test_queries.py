@@ -1,6 +1,8 @@
-"""Every query that has a statement in SQL must agree with it."""
+"""Every query must have its promised columns and types, and agree with its statement in SQL if it has one."""
 
+import tomllib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,14 @@ from tests.awkward import awkward_tables
 from tests.helpers import comparable, run_sql, statement_of, write_tables
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := statement_of(name))}
+SCHEMAS = tomllib.loads(Path(__file__).with_name("schemas.toml").read_text())
+
+
+def run_query(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    columns = ", ".join(f"{column} {kind}" for column, kind in result.dtypes if not column[0].isdigit())
+    assert columns == " ".join(SCHEMAS[name].split())
+    return result
 
 
 def _states_an_order(sql):
@@ -19,7 +29,7 @@ def _states_an_order(sql):
 
 def assert_agrees(spark, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
-    found = comparable(QUERIES[name](spark, data_dir).toArrow().select(expected.column_names))
+    found = comparable(run_query(spark, data_dir, name).toArrow().select(expected.column_names))
     assert Counter(found) == Counter(comparable(expected))
     if _states_an_order(STATEMENTS[name]):
         assert found == comparable(expected)
@@ -45,10 +55,12 @@ def test_the_constraint_audit_on_repeated_and_null_keys(spark, tmp_path):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
-    if name in ("read_statements", "file_lineage", "load_statement_folder"):
+    if name in ("read_statements", "bind_columns", "file_lineage", "load_statement_folder"):
         with pytest.raises(FileNotFoundError):
             QUERIES[name](spark, empty_dir)
     elif name in STATEMENTS:
         assert_agrees(spark, empty_dir, name)
+    elif name in ("merchant_category_accuracy", "forecast_errors"):
+        assert comparable(run_query(spark, empty_dir, name)) == [(0, None, None)]
     else:
-        assert QUERIES[name](spark, empty_dir).isEmpty()
+        assert run_query(spark, empty_dir, name).isEmpty()
