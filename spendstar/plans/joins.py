@@ -15,6 +15,7 @@ from spendstar.plans.staging import materialize
 _HOT_KEYS = 200
 _MAX_SALTS = 4096
 _MERGE_GROUPS = 256
+_MAX_FILTER_WORDS = 1 << 22
 _SALT = "_salt"
 
 
@@ -112,3 +113,17 @@ def narrow_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     if fits_broadcast(table) or not fits_broadcast(rows):
         return table
     return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+
+
+def probably_in(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
+    """The ``rows`` whose keys are among the ``n_keys`` of ``table``, and a few others, without shuffling them.
+
+    It spares wide rows the shuffle of a join that keeps few of them. What is broadcast is a Bloom filter
+    of at most 32 MB, which lets more and more rows through beyond some twenty million keys.
+    """
+    key, words = _key_hash(keys), min(n_keys // 4 + 1, _MAX_FILTER_WORDS)
+    word = F.expr(f"pmod({key}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({key}, {shift})))" for shift in (40, 48, 56)))
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
+    return tested.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")

@@ -13,7 +13,7 @@ from spendstar.jobs.load import judge_lines, without_files
 from spendstar.operators import panels, reports
 from spendstar.operators.selection import Selection, apply_selection
 from spendstar.plans.components import connected_components
-from spendstar.plans.joins import fits_broadcast, lookup
+from spendstar.plans.joins import fits_broadcast, lookup, probably_in
 from spendstar.plans.ordering import number_rows, running_totals
 from spendstar.queries.catalog import QUERIES
 from spendstar.schema import CARD
@@ -55,6 +55,12 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
     assert max(sizes.values()) < 72_000 / 4
 
 
+def test_a_bloom_filter_keeps_every_match_and_little_else(spark, skewed):
+    wanted = skewed.where("key IS NULL OR key % 50 = 1")
+    kept = probably_in(skewed, wanted, ["key"], wanted.distinct().count())
+    assert kept.columns == ["key"] and wanted.exceptAll(kept).isEmpty() and kept.count() < wanted.count() + 1000
+
+
 def test_the_size_check_follows_the_session(spark):
     for threshold, fits in [("-1", False), ("1k", False), ("1MB", True), ("10485760b", True)]:
         with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
