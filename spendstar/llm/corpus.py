@@ -27,7 +27,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def lowest_hashes(ids: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """A random sample of at most ``max_rows`` rows with distinct ``doc_id``, whatever the partitioning."""
+    """A random sample of at most ``max_rows`` rows by their ``doc_id``, whatever the partitioning."""
     return ids.where("doc_id IS NOT NULL").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
 
 

@@ -77,7 +77,7 @@ def fit_toxicity(
         suspects = max_training_rows // 4
         strata = (voted.where("votes != 0"), suspects), (voted.where("votes = 0"), max_training_rows - suspects)
         suspected, others = (lowest_hashes(rows.select("doc_id"), size, seed + 1) for rows, size in strata)
-        sample = materialize(with_texts(suspected.union(others), docs)).withColumn("votes", votes)
+        sample = materialize(with_texts(suspected.union(others).distinct(), docs)).withColumn("votes", votes)
         sample = materialize(sample.withColumn("label", label_model.posterior("votes")).drop("votes"))
         panel = Panel(panel.voters, telling_cues(sample, _LEARNED_CUES))
         classifier = LinearModel.fit(*collect_matrix(sample, panel.features, panel.n_features))
