@@ -224,14 +224,15 @@ def _supersede(draft: Draft, staged: DataFrame) -> None:
 
 def _record_failure(warehouse: Warehouse, error: Exception, started_at: dt.datetime, tally: DataFrame | None) -> None:
     """Log a failed run and its files. If even the files can't be logged, the run still is."""
-    stats = LoadStats(0, 0, {}, str(error) or repr(error))
-    with warehouse.reopen().draft() as draft:
-        try:
-            record_load(draft, stats, started_at, tally)
-        except Exception:
-            log.exception("The files of the failed run could not be logged.")
-            record_load(draft, stats, started_at)
-        draft.commit()
+    try:
+        with warehouse.reopen().draft() as draft:
+            record_load(draft, LoadStats(0, 0, {}, str(error) or repr(error)), started_at, tally)
+            draft.commit()
+    except Exception:
+        if tally is None:
+            raise
+        log.exception("The files of the failed run could not be logged.")
+        _record_failure(warehouse, error, started_at, None)
 
 
 def prepare_load(
