@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from spendstar.llm.corpus import labelled_sample, lowest_hashes, with_scores, with_texts
 from spendstar.llm.cues import collect_matrix, telling_cues

@@ -19,7 +19,8 @@ from tests.llm.helpers import ODD_ROWS, documents, odd_documents, prose, table,
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "threshold"), [(queries.quality_scores, "quality", 0.5), (queries.toxicity_scores, "toxic", 0.7)]
+    ("query", "column", "threshold"),
+    [(queries.quality_scores, "quality", 0.5), (queries.toxicity_scores, "toxic", 0.7)],
 )
 def test_held_out_accuracy(spark, data_root, query, column, threshold):
     rows = query(spark, str(data_root / "sf0.1")).collect()
@@ -28,7 +29,8 @@ def test_held_out_accuracy(spark, data_root, query, column, threshold):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in rows)
     labels = dict(tuples(pq.read_table(data_root / "sf0.1/labels.parquet", columns=["doc_id", column])))
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        held_out = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.9
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
