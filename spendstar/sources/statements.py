@@ -16,6 +16,7 @@ task however large it is, and a single damaged file could fail the delivery.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from spendstar.plans.combine import stack
 from spendstar.plans.joins import join_back
-from spendstar.plans.staging import materialize_with, scratch_folder
+from spendstar.plans.staging import materialize, materialize_with
 from spendstar.schema import RAW_FIELDS
 from spendstar.session import tuned_for_small_files
 from spendstar.sources import files
 from spendstar.sources.multiline import QUOTED, ends_in_open_field, whole_records
-from spendstar.sources.tables import WATCH_OPTIONS, empty_table, read_parquet
+from spendstar.sources.tables import WATCH_OPTIONS, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +80,6 @@ REFUSALS = {
     "too_wide": "A record has more than nine fields.",
 }
 
-_NAME_SCHEMA = "source_file string"
 _CSV_FIELDS = [f"field_{number}" for number in range(len(HEADER))]
 _CSV_DIALECT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -115,7 +115,7 @@ def _is_statement() -> Column:
 def _scan(spark: SparkSession, *locations: str) -> DataFrame:
     """The lines of the statements in some folders or files, as ``whole_records`` takes them."""
     if not locations:
-        return empty_table(spark, f"{_NAME_SCHEMA}, split bigint, value string")
+        return empty_table(spark, "source_file string, split bigint, value string")
     paths = [files.without_globbing(location) for location in locations]
     return spark.read.options(**_SCAN_OPTIONS).text(paths, lineSep="\n").selectExpr(
         # Spark reports the name percent-encoded, but with + left alone.
@@ -125,13 +125,18 @@ def _scan(spark: SparkSession, *locations: str) -> DataFrame:
     )
 
 
+def _names_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"source_file": pa.array(names, pa.string())})).coalesce(1)
+
+
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    """The names in ``folder`` as a table, which is written a page at a time."""
-    table = scratch_folder(spark)
+    """The names in ``folder`` as a table. Each page of them is stored when the next one comes."""
+    stored, latest = [], []
     for names in files.name_pages(spark, folder):
-        page = spark.createDataFrame(pa.table({"source_file": pa.array(names, pa.string())}))
-        page.coalesce(1).write.mode("append").parquet(table)
-    return read_parquet(spark, _NAME_SCHEMA, table)
+        if latest:
+            stored.append(materialize(_names_table(spark, latest)))
+        latest = names
+    return stack([*stored, _names_table(spark, latest)])
 
 
 def _measured(records: DataFrame) -> DataFrame:
@@ -259,13 +264,12 @@ def examine_arrivals(batch: DataFrame) -> Statements:
     names = {row.path: row.path.rpartition("/")[2] for row in batch.collect()}
     # Hadoop can't resolve an escaped name that has a colon, so those are picked from their folder's listing.
     awkward = {path for path, name in names.items() if ":" in name and files.without_globbing(path) != path}
-    listing = spark.createDataFrame(pa.table({"source_file": pa.array(names.values(), pa.string())}))
     with tuned_for_small_files(spark):
         lines = _scan(spark, *sorted(names.keys() - awkward))
         if awkward:
             beside = _scan(spark, *{path.rpartition("/")[0] for path in awkward})
             lines = lines.union(beside.where(F.col("source_file").isin([names[path] for path in awkward])))
-        return _examine(lines, listing)
+        return _examine(lines, _names_table(spark, names.values()))
 
 
 def check_statement_files(spark: SparkSession, folder: str) -> DataFrame:
