@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spendstar.llm.components import link_components
 from spendstar.llm.shingles import PARITY_WORDS, Shingling
 from spendstar.llm.texts import per_text, whole_text
-from spendstar.plans.joins import lookup
+from spendstar.plans.joins import lookup, probably_in
 from spendstar.plans.ordering import top_per_group
 from spendstar.plans.staging import materialize, materialize_with, scratch_folder, scratch_scope
 
@@ -34,9 +34,9 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
 
 
-def _row_key(doc_id: str, digest: Column | str) -> Column:
+def _row_key(digest: Column | str) -> Column:
     """What tells rows apart: their text and their id, which may be null."""
-    return F.concat(digest, F.concat_ws("", doc_id).cast("binary")).alias("key")
+    return F.concat(digest, F.concat_ws("", "doc_id").cast("binary")).alias("key")
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
@@ -91,9 +91,11 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFr
 
 
 def _texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    keys = nodes.join(wanted.distinct(), "node").select("node", _row_key("first_id", "digest"))
-    found = docs.select(_row_key("doc_id", _digest()), whole_text().alias("text")).join(materialize(keys), "key")
-    return materialize(found.select("node", "text").dropDuplicates(["node"]))
+    keys = nodes.join(wanted.distinct(), "node").withColumnRenamed("first_id", "doc_id")
+    keys, seen = materialize_with(keys.select("node", "doc_id", _row_key("digest")), n=F.count("*"))
+    likely = probably_in(docs.select("doc_id", "text"), keys, ["doc_id"], seen["n"])
+    found = likely.select(_row_key(_digest()), whole_text().alias("text")).join(keys, "key")
+    return materialize(found.dropDuplicates(["key"]).select("node", "text"))
 
 
 def _spans_components(rows: DataFrame, key: str) -> DataFrame:
@@ -205,6 +207,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of ``near_duplicates``, the row with the smallest id, unchanged and only once."""
     groups = _grouped(docs, Shingling(similarity, width, miss_rate))
-    kept = groups.where("doc_id <=> component_id AND digest = first_digest").select(_row_key("doc_id", "digest"))
-    rows = docs.select(_row_key("doc_id", _digest()), F.struct("*").alias("row")).dropDuplicates(["key"])
+    kept = groups.where("doc_id <=> component_id AND digest = first_digest").select(_row_key("digest"))
+    rows = docs.select(_row_key(_digest()), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(kept.distinct(), "key", "left_semi").select("row.*")
