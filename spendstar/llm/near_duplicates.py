@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents, by MinHash with tensored banding.
 
 Equal texts become one node. Nodes that share the key of a table are candidates, and every link is
-confirmed on the full shingle sets. The pairs of a bucket are never listed, since groups need far fewer:
+confirmed on the full shingle sets. Groups need far fewer comparisons than a bucket has pairs:
 
-1. Each member is compared with a few leaders of its bucket. That settles every small bucket, and
-   joins a tight group of any size in linear time.
+1. A node is compared with its few neighbours in small buckets, and with some leaders of its larger
+   ones. That joins a tight group of any size in linear time.
 2. A larger bucket whose members are then still in different components may hide a link. Its members
    are split further by their rarest shingles, which loses no link (Xiao and others, 2008), and only
    members of different components are compared, in tiles of bounded size. Documents that merely
@@ -26,7 +26,8 @@ from spendstar.plans.joins import lookup, probably_in
 from spendstar.plans.ordering import top_per_group
 from spendstar.plans.staging import materialize, materialize_with, scratch_folder, scratch_scope
 
-_LEADERS = 3
+_SMALL_BUCKET = 4
+_LEADERS = 8
 _TILE_ROWS = 512
 
 
@@ -57,20 +58,26 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _meetings(nodes: DataFrame) -> DataFrame:
-    """For each node, the ``leaders`` that it meets in any table, and its ``crowds``: buckets with more to them."""
+    """For each node, the ``partners`` to compare it with, and its ``crowds``: the leaders of its larger buckets."""
     members = nodes.selectExpr("node", "copies", "n", "halves", "posexplode(halves) AS (place, half)").selectExpr(
         "node", "copies", "n", "explode(transform(slice(halves, 1, place), other -> xxhash64(half, other))) AS bucket"
     )
     # The most copied text is likeliest to be the original, and the shortest to be a shared passage alone.
-    front = top_per_group(members, ["bucket"], [F.desc("copies"), "n", "node"], _LEADERS + 2)
+    # Half of the buckets ignore length, so that a few odd short texts can't lead them all.
+    precedence = [F.desc("copies"), F.expr("if(bucket % 2 = 0, n, 0)"), F.col("node")]
+    front = top_per_group(members, ["bucket"], precedence, _SMALL_BUCKET + 1)
     front = front.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("place", "node")))["node"].alias("front"))
     met = lookup(members.select("bucket", "node"), materialize(front.where("size(front) > 1")), ["bucket"])
-    ahead = F.coalesce(F.nullif(F.array_position("front", F.col("node")), F.lit(0)) - 1, F.lit(_LEADERS))
-    in_crowd = (ahead >= _LEADERS) & (F.size("front") > _LEADERS + 1)
-    leaders = F.collect_set(F.slice("front", 1, F.least(ahead, F.lit(_LEADERS)).cast("int")))
-    crowds = F.collect_list(F.when(in_crowd, F.col("bucket")))
-    by_node = met.where(ahead > 0).groupBy("node")
-    return materialize(by_node.agg(F.array_distinct(F.flatten(leaders)).alias("leaders"), crowds.alias("crowds")))
+    is_small = f"size(front) <= {_SMALL_BUCKET}"
+    met = met.groupBy("node").agg(
+        F.expr(f"flatten(collect_set(front) FILTER (WHERE {is_small})) AS neighbours"),
+        # In order of bucket, which is random, the leaders that a node meets most tend to come first.
+        F.expr(f"sort_array(collect_list((bucket, front[0] AS leader)) FILTER (WHERE NOT {is_small})) AS crowds"),
+    )
+    leaders = f"slice(array_remove(crowds, node), 1, {_LEADERS})"
+    partners = f"array_union(filter(neighbours, other -> other < node), {leaders}) AS partners"
+    met = met.withColumn("crowds", F.array_distinct("crowds.leader"))
+    return materialize(met.selectExpr("node", partners, "crowds"))
 
 
 def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -145,7 +152,7 @@ def _pairs_across_components(rare: DataFrame, shingling: Shingling) -> DataFrame
 def _components(nodes: DataFrame, docs: DataFrame, shingling: Shingling) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     meetings, profiles = _meetings(nodes), nodes.select("node", "n", "parity")
-    pairs = _as_side(meetings.join(profiles, "node"), "a", "n", "parity").withColumn("b", F.explode("leaders"))
+    pairs = _as_side(meetings.join(profiles, "node"), "a", "n", "parity").withColumn("b", F.explode("partners"))
     pairs = pairs.join(_as_side(profiles, "b", "n", "parity"), "b")
     pairs = materialize(pairs.where(_may_link(shingling)).select("a", "b"))
     crowded = meetings.where("size(crowds) > 0").select("node", "crowds")
@@ -153,11 +160,11 @@ def _components(nodes: DataFrame, docs: DataFrame, shingling: Shingling) -> Data
     labels = link_components(_confirm(pairs, texts, shingling))
 
     crowded = materialize(crowded.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    crowds = crowded.selectExpr("node", "component", "explode(crowds) AS bucket")
-    unsettled, seen = materialize_with(_spans_components(crowds, "bucket"), n=F.count("*"))
+    crowds = crowded.selectExpr("node", "component", "explode(crowds) AS crowd")
+    unsettled, seen = materialize_with(_spans_components(crowds, "crowd"), n=F.count("*"))
     if not seen["n"]:
         return labels
-    members = crowds.join(unsettled, "bucket", "left_semi").select("node", "component").distinct().join(texts, "node")
+    members = crowds.join(unsettled, "crowd", "left_semi").select("node", "component").distinct().join(texts, "node")
     rare = materialize(_rare_shingles(members, shingling).join(profiles.drop("n"), "node"))
     pairs, seen = materialize_with(_pairs_across_components(rare, shingling), n=F.count("*"))
     return link_components(_confirm(pairs, texts, shingling).union(labels)) if seen["n"] else labels

@@ -54,6 +54,7 @@ def crowded_texts():
 
 
 def test_no_link_is_lost_in_crowded_buckets(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(module, "_SMALL_BUCKET", 2)
     monkeypatch.setattr(module, "_LEADERS", 1)
     monkeypatch.setattr(module, "_TILE_ROWS", 16)
     texts = crowded_texts()
