@@ -7,7 +7,7 @@ import pytest
 
 from spendstar.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +31,7 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large data: nothing fits a broadcast, and partitions stay apart."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with temporary_settings(spark, large):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

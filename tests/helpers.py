@@ -17,6 +17,7 @@ from spendstar.star import Star
 
 HEADER_LINE = ";".join(HEADER)
 DAY_ZERO = dt.date(2025, 1, 1)
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def _arrow(table, rows):

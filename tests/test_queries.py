@@ -2,24 +2,55 @@
 
 import tomllib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from spendstar.queries.catalog import QUERIES
 from spendstar.schema import WAREHOUSE_TABLES
+from spendstar.session import temporary_settings
 from tests.awkward import awkward_tables
-from tests.helpers import comparable, run_sql, statement_of, write_tables
+from tests.helpers import AS_IF_LARGE, comparable, run_sql, statement_of, write_tables
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := statement_of(name))}
 SCHEMAS = tomllib.loads(Path(__file__).with_name("schemas.toml").read_text())
 
 
-def run_query(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    columns = ", ".join(f"{column} {kind}" for column, kind in result.dtypes if not column[0].isdigit())
-    assert columns == " ".join(SCHEMAS[name].split())
-    return result
+def run_query(spark, data_dir, name, settings):
+    """The result of a query, from a session of its own."""
+    session = spark.newSession()
+    with temporary_settings(session, settings):
+        result = QUERIES[name](session, data_dir)
+        columns = ", ".join(f"{column} {kind}" for column, kind in result.dtypes if not column[0].isdigit())
+        assert columns == " ".join(SCHEMAS[name].split())
+        return result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_root, awkward_dir, empty_dir):
+    """Start the queries of all selected tests. One tiny query leaves most cores idle, so several run at once."""
+    inputs = {
+        test_on_sample_data: (str(data_root / "sf0.001"), {}),
+        test_on_awkward_data_without_broadcasts: (awkward_dir, AS_IF_LARGE),
+        test_on_empty_tables: (empty_dir, {}),
+    }
+    # The first stream sets up callbacks from the JVM, which two threads must not do together.
+    batches, streams, futures = ThreadPoolExecutor(4), ThreadPoolExecutor(1), {}
+    for test in request.session.items:
+        if test.function in inputs:
+            name, (data_dir, settings) = test.callspec.params["name"], inputs[test.function]
+            pool = streams if name.startswith("stream_") else batches
+            futures[test] = pool.submit(run_query, spark, data_dir, name, settings)
+    yield futures
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, running):
+    """Waits for the query of this test, and returns its result or raises its error."""
+    return running[request.node].result
 
 
 def _states_an_order(sql):
@@ -27,40 +58,41 @@ def _states_an_order(sql):
     return bool(last_order[1]) and ")" not in last_order[2]
 
 
-def assert_agrees(spark, data_dir, name):
+def assert_agrees(result, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
-    found = comparable(run_query(spark, data_dir, name).toArrow().select(expected.column_names))
+    found = comparable(result.select(expected.column_names))
     assert Counter(found) == Counter(comparable(expected))
     if _states_an_order(STATEMENTS[name]):
         assert found == comparable(expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_root, name):
-    assert_agrees(spark, str(data_root / "sf0.001"), name)
+def test_on_sample_data(outcome, data_root, name):
+    assert_agrees(outcome(), str(data_root / "sf0.001"), name)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_without_broadcasts(spark, as_if_large, awkward_dir, name):
-    assert run_sql(awkward_dir, STATEMENTS[name]).num_rows > 0
-    assert_agrees(spark, awkward_dir, name)
+def test_on_awkward_data_without_broadcasts(outcome, awkward_dir, name):
+    assert outcome().num_rows > 0
+    assert_agrees(outcome(), awkward_dir, name)
 
 
 def test_the_constraint_audit_on_repeated_and_null_keys(spark, tmp_path):
     tables = awkward_tables()
     damaged = {name: [*tables[name], *tables[name][:3], tables[name][-1], {}, {}] for name in WAREHOUSE_TABLES}
     damaged["dim_date"].append({"date_id": 77, "weekday_no": 0})
-    assert_agrees(spark, write_tables(tmp_path, **damaged), "warehouse_constraint_audit")
+    data_dir, name = write_tables(tmp_path, **damaged), "warehouse_constraint_audit"
+    assert_agrees(run_query(spark, data_dir, name, {}), data_dir, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(outcome, empty_dir, name):
     if name in ("read_statements", "bind_columns", "file_lineage", "load_statement_folder"):
         with pytest.raises(FileNotFoundError):
-            QUERIES[name](spark, empty_dir)
+            outcome()
     elif name in STATEMENTS:
-        assert_agrees(spark, empty_dir, name)
+        assert_agrees(outcome(), empty_dir, name)
     elif name in ("merchant_category_accuracy", "forecast_errors"):
-        assert comparable(run_query(spark, empty_dir, name)) == [(0, None, None)]
+        assert comparable(outcome()) == [(0, None, None)]
     else:
-        assert run_query(spark, empty_dir, name).isEmpty()
+        assert outcome().num_rows == 0
