@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstar.llm.arrays import as_lists, as_structs, offsets_of, owners_of
-from spendstar.llm.texts import CHUNK_BYTES, SPACE, Words, chunks, per_text
+from spendstar.llm.texts import CHUNK_BYTES, SPACE, Words, chunks, per_text, release_memory
 
 # As evidence, a cue counts at most this often in a document, so that one ranting text can't make a cue.
 MAX_HITS = 4
@@ -81,6 +81,7 @@ def telling_cues(sample: DataFrame, limit: int) -> list[str]:
             for texts in chunks(batch["text"], 4 * CHUNK_BYTES):
                 yield from _tally(texts, labels)
                 labels = labels[len(texts) :]
+        release_memory()
 
     sums = "hits", "toxic_hits", "toxic_docs"
     tallies = sample.select("text", "label").mapInArrow(tally, f"cue string, {' double, '.join(sums)} double")

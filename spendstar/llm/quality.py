@@ -21,7 +21,7 @@ from spendstar.llm.arrays import as_lists, owners_of, scramble
 from spendstar.llm.corpus import labelled_sample, with_scores
 from spendstar.llm.learning import Network
 from spendstar.llm.sums import sum_over_texts
-from spendstar.llm.texts import KEEP_CASE, Words, per_text
+from spendstar.llm.texts import KEEP_CASE, Words, per_text, release_memory
 
 THRESHOLD = 0.5
 
@@ -116,6 +116,14 @@ class QualityModel:
         return with_scores(docs, self.probability(), threshold)
 
 
+def _training_rows(sample: DataFrame, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled vectors and the labels of a bounded sample, in order of id."""
+    pooled = per_text(partial(_pooled_lists, vectors), "array<double>").alias("pooled")
+    rows = sample.select("doc_id", "label", pooled).toArrow()
+    order, features = np.argsort(rows["doc_id"].to_numpy()), rows["pooled"].combine_chunks().flatten().to_numpy()
+    return features.reshape(-1, _FEATURES)[order], rows["label"].to_numpy()[order]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000, seed: int = 0) -> QualityModel:
     """Build word vectors from all ``docs``, and fit the network on at most ``max_training_rows`` labelled ones.
 
@@ -123,8 +131,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_
     labels of only one kind, their smoothed share.
     """
     vectors = word_vectors(docs)
-    sample = labelled_sample(docs, labels, "quality", max_training_rows, seed)
-    pooled = per_text(partial(_pooled_lists, vectors), "array<double>").alias("pooled")
-    rows = sample.select("doc_id", "label", pooled).toArrow().sort_by("doc_id")
-    features = rows["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    return QualityModel(vectors, Network.fit(features, rows["label"].to_numpy(), seed))
+    features, targets = _training_rows(labelled_sample(docs, labels, "quality", max_training_rows, seed), vectors)
+    release_memory()
+    return QualityModel(vectors, Network.fit(features, targets, seed))

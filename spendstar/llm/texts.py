@@ -42,6 +42,11 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     return slices(texts, pc.binary_length(texts), limit)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow keeps for reuse. A worker outlives its task, and would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = CHUNK_BYTES) -> Column:
     """``function`` of the column ``text``, called on chunks.
 
@@ -50,7 +55,9 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, limit:
 
     @F.arrow_udf(result_type)
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, limit)])
+        results = pa.concat_arrays([function(chunk) for chunk in chunks(texts, limit)])
+        release_memory()
+        return results
 
     return in_chunks(whole_text())
 
@@ -62,6 +69,7 @@ def per_text_streamed(function: Callable[[pa.Array], pa.Array], result_type: str
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, chunks(texts, limit))
+        release_memory()
 
     return in_chunks(whole_text())
 

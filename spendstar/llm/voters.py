@@ -112,7 +112,7 @@ def _overlap(cue: str, other: str) -> bool:
 def _cover(cues: list[str], hits: np.ndarray, labels: np.ndarray) -> list[str]:
     """Pick cues one by one, each time giving less weight to the toxic texts that are already explained."""
     share, toxic = labels.mean(), hits[labels == 1].astype(float)
-    wrong, weights, picked = hits[labels == 0].sum(axis=0) + 1e-9, np.ones(len(toxic)), []
+    wrong, weights, picked = hits.sum(axis=0) - toxic.sum(axis=0) + 1e-9, np.ones(len(toxic)), []
 
     def evidence(right: np.ndarray) -> np.ndarray:
         precision = right / (right + wrong)
@@ -139,7 +139,7 @@ def mine_voters(sample: DataFrame) -> list[Lexicon]:
     if not candidates:
         return []
     counts, labels = collect_matrix(sample, lambda texts: count_cues(texts, candidates)[0], len(candidates))
-    cues = _cover(candidates, np.minimum(counts, MAX_HITS), labels)
+    cues = _cover(candidates, np.minimum(counts, MAX_HITS, out=counts), labels)
     return [
         *(Lexicon(f"mined: {cue}", [cue]) for cue in cues),
         Lexicon("two mined cues", cues, min_hits=2, trust=0.7),
