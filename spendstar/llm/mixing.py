@@ -19,8 +19,6 @@ from spendstar.plans.staging import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# Documents of one source and size are dealt into this many lots, so no window spans a group of copies.
-_LOTS = 4096
 _LOT = ["name", "size", "lot"]
 # Decimal prefix sums are exact, so that neighbours agree on the boundary between them.
 _COPIES, _POSITION = "decimal(16, 12)", "decimal(30, 12)"
@@ -85,12 +83,15 @@ def plan_mix(
     values = list(weights.values()) if isinstance(weights, Mapping) else list(weights)
     if not values or min(budget, *values) < 0 or not 0 <= max_copies < 10_000:
         raise ValueError("Weights and budget can't be missing or negative, and max_copies lies in 0 to 9999.")
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    # Documents of one source and size are cut into as many lots as there are tasks, so no window spans a
+    # group of copies. A lot is a range of the draw, so their number doesn't change the order.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    lots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sized = docs.select(
         F.struct("*").alias("row"),
         _name(F.col("source")).alias("name"),
         (F.greatest(F.col(size).cast("long"), F.lit(0)) if size else word_count("text")).alias("size"),
-        F.pmod(draw, F.lit(_LOTS)).alias("lot"),
+        F.shiftright(F.shiftright(draw, 32) * lots, 31).alias("lot"),
         draw.alias("draw"),
     )
     lots = materialize(sized.groupBy(*_LOT).count().withColumn("in_size", _rows_before(["name", "size"], "lot")))

@@ -7,6 +7,7 @@ import pytest
 
 from spendstar.llm import queries
 from spendstar.llm.mixing import mix_sources, plan_mix, word_count
+from spendstar.session import temporary_settings
 from tests.helpers import tuples
 from tests.llm.helpers import ODD_ROWS, documents, odd_documents, runs_python, table
 
@@ -43,7 +44,8 @@ def test_hot_sources_and_sizes_whatever_the_partitioning(spark, as_if_large):
 
     def plan(partitions, seed):
         weights = {"hot": 3, "s0": 1.1, "s1": 0.2, "s2": 9}
-        return sorted(plan_mix(table(spark, SIZED, rows, partitions), weights, 0.7, 3, "n", seed).collect())
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return sorted(plan_mix(table(spark, SIZED, rows, partitions), weights, 0.7, 3, "n", seed).collect())
 
     first = plan(2, 0)
     assert first == plan(5, 0) != plan(2, 1)
