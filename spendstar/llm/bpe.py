@@ -15,6 +15,7 @@ import json
 import os
 import re
 import string
+from collections.abc import Collection
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,7 @@ from spendstar.llm.texts import CHUNK_BYTES, per_text_streamed, slices
 
 _NO_MERGE = np.iinfo(np.int32).max
 # Larger than other operators take, because the more words a batch has, the more of them repeat.
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 3 << 20
 
 # A byte-level vocabulary spells printable bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -40,10 +41,10 @@ _OTHER, _LETTER, _RISKY, _STOP, _BLANK = range(5)
 _MEMBERS = {
     _LETTER: string.ascii_letters.encode(),
     _RISKY: b"\x80\x81\x9a\xc2",
-    _STOP: b".,;:!?",
     _BLANK: string.whitespace.encode(),
 }
-_KINDS = bytes(next((kind for kind, members in _MEMBERS.items() if byte in members), _OTHER) for byte in range(256))
+# Latin, Greek and Cyrillic letters. No Unicode normal form joins two of them.
+_ALPHABETS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 def tokenizer_path(name: str) -> str:
@@ -51,10 +52,24 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a word is sure to end: before white space, and between a letter and a stop."""
+def _read_definition(path: str) -> tuple[dict, Tokenizer]:
+    """A tokenizer file with its defaults filled in, and a tokenizer that has its rules but no vocabulary."""
+    stored = json.loads(Path(path).read_text(encoding="utf-8"))
+    if "merges" not in stored["model"]:
+        raise ValueError("Only BPE is supported.")
+    rules = Tokenizer.from_str(
+        json.dumps(stored | {"added_tokens": [], "model": stored["model"] | {"vocab": {}, "merges": []}})
+    )
+    defaults = json.loads(rules.to_str())
+    return defaults | stored | {"model": defaults["model"] | stored["model"]}, rules
+
+
+def _pieces(texts: pa.Array, stops: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a word is sure to end: before white space, and between a letter and one of ``stops``."""
     data, bounds = bytes_of(texts)
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    members = _MEMBERS | {_STOP: stops}
+    kind_of = bytes(next((kind for kind in members if byte in members[kind]), _OTHER) for byte in range(256))
+    kinds = np.frombuffer(data.tobytes().translate(kind_of), np.uint8)
     earlier, last, current = kinds[:-2], kinds[1:-1], kinds[2:]
     cut = np.zeros(len(data) + 1, bool)
     cut[2:-1] = (current == _BLANK) & (last != _BLANK) & (earlier != _RISKY) | (current == _STOP) & (last == _LETTER)
@@ -134,14 +149,14 @@ class Vocabulary:
     """A byte-level BPE tokenizer, with or without word ends, from its JSON file."""
 
     def __init__(self, path: str, special_tokens: bool = True):
-        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        definition = json.loads(tokenizer.to_str())
+        definition, tokenizer = _read_definition(path)
         model, added = definition["model"], definition["added_tokens"]
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._refuse_unsupported(definition)
 
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        rules = np.array([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]])
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        rules = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
         self.merges = Merges(rules, max(map(len, ids)))
         # A special token passes through the merges as a word of one made-up letter.
         specials = {token["content"]: token["id"] for token in added if special_tokens or not token["special"]}
@@ -151,6 +166,7 @@ class Vocabulary:
         self.symbols = np.zeros((max([*_BYTE_OF, *letters]) + 1, 2), np.int32)
         self.symbols[list(_BYTE_OF)] = [(ids[chr(code)], ids[chr(code) + suffix]) for code in _BYTE_OF]
         self.symbols[list(letters)] = np.array(list(specials.values()))[:, None]
+        self.stops, self.plain_letters = self._find_stops(specials), self._find_plain_letters(specials)
 
         self.decodes_bytes = definition["decoder"] is not None
         spellings = {
@@ -167,7 +183,7 @@ class Vocabulary:
             or any(model[option] for option in options)
             or (definition["decoder"] or {"type": "ByteLevel"})["type"] != "ByteLevel"
             or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-            or len(_pieces(pa.array([token["content"] for token in added], pa.string()))[0]) != len(added)
+            or len(_pieces(pa.array([token["content"] for token in added], pa.string()), b"")[0]) != len(added)
             or self.splitter is None
             or self._split("a bc.\nd") not in (["a", "bc", ".", "d"], ["a", "Ġbc", ".", "Ċ", "d"])
         ):
@@ -177,6 +193,29 @@ class Vocabulary:
         text = self.normalizer.normalize_str(text) if self.normalizer is not None else text
         return [word for word, _ in self.splitter.pre_tokenize_str(text)]
 
+    def _find_stops(self, specials: Collection[str]) -> bytes:
+        """The ASCII marks that end a word of letters under these rules, and are part of no special token."""
+        marks = (mark for mark in string.punctuation if mark not in "".join(specials))
+        return "".join(mark for mark in marks if self._split(f"a{mark}s") == ["a", *self._split(f"{mark}s")]).encode()
+
+    def _find_plain_letters(self, specials: Collection[str]) -> dict[str, str]:
+        """The letters that these rules never split at and spell alike anywhere in a word, with that spelling."""
+        opening, spellings = self._split(" a")[0][:-1], {}
+        reserved = "".join(special for special in specials if special.strip().isalpha())
+        for letter in _ALPHABETS:
+            spelled = "".join(self._split(f" {letter}")).removeprefix(opening)
+            expected = [f"{opening}{spelled}a{spelled}{spelled}"]
+            if spelled and letter not in reserved and self._split(f" {letter}a{letter}{letter}") == expected:
+                spellings[letter] = spelled
+        return spellings
+
+    def _plain_words(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which pieces are a space and plain letters, as most are, and the one word that each of those is."""
+        plain = pc.match_substring_regex(pieces, rf"\A [{''.join(self.plain_letters)}]+\z")
+        spellings = str.maketrans(self.plain_letters | {" ": " " + self._split(" a")[0][:-1]})
+        spelled = bytes_of(pieces.filter(plain))[0].tobytes().decode().translate(spellings)
+        return np.asarray(plain), pc.split_pattern(pa.array([spelled]), " ").flatten()[1:]
+
     def _words(self, piece: str) -> list[str]:
         text, *rest = self.special.split(piece)
         words = self._split(text)
@@ -193,11 +232,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        pieces, text_offsets = _pieces(texts)
+        pieces, text_offsets = _pieces(texts, self.stops)
         pieces = pieces.dictionary_encode()
-        # Most pieces are a space and small ASCII letters. They are one word, which no rule changes.
-        plain = pc.match_substring_regex(pieces.dictionary, r"\A [a-z]+\z").to_numpy(zero_copy_only=False)
-        spelled = pc.utf8_replace_slice(pieces.dictionary.filter(plain), 0, 1, self._split(" a")[0][:-1])
+        plain, spelled = self._plain_words(pieces.dictionary)
         others = pa.array(map(self._words, pieces.dictionary.filter(~plain).to_pylist()), pa.list_(pa.string()))
         words = pa.concat_arrays([as_lists(spelled, np.arange(len(spelled) + 1)), others])
 

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import string
 from functools import cache
 from pathlib import Path
 
@@ -57,6 +58,27 @@ def test_every_kind_of_white_space(name):
     assert_like_the_library(name, [f"a{one}{other}{other}b{one} " for one in blanks for other in blanks])
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_european_character_anywhere_in_a_word(name):
+    chance, characters = random.Random(2), [chr(code) for code in range(0x600)]
+    letters = [character for character in characters if character.isalpha()]
+    mixed = " ".join("".join(chance.choices(letters, k=chance.randint(1, 6))) for _ in range(5000))
+    assert_like_the_library(name, [mixed, *(f"x {one} {one}b b{one} B{one}{one}b" for one in characters)])
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_every_pair_of_marks_after_a_letter(name):
+    marks = string.punctuation
+    assert_like_the_library(name, [f"it{one}s we{one}{other}ll on{one}\u0338" for one in marks for other in marks])
+
+
+def test_special_tokens_of_letters_or_with_marks_stay_whole(tmp_path):
+    tokenizer, path = Tokenizer.from_file(bpe.tokenizer_path(FILES[1])), str(tmp_path / "more.json")
+    tokenizer.add_special_tokens(["pad", "[turn.end]"])
+    tokenizer.save(path)
+    assert_like_the_library(path, ["a pad and a notepad[turn.end] [turn.en] Été"])
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_very_long_words(name):
     chance = random.Random(1)
