@@ -68,6 +68,7 @@ def plan_mix(
     max_copies: int = 2,
     size: str | None = None,
     seed: int = 0,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add to each row its ``size``, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
 
@@ -77,21 +78,22 @@ def plan_mix(
 
     A null source is a source, and comes last. A null or empty text, or a null or negative size, has
     size 0, and a source of size 0 gets no copies. Repeated rows are sampled separately, and ids may
-    be null. Ties in size go by a seeded hash of the id, so reruns agree whatever the partitioning.
-    An empty table gives an empty one. ``docs`` is read twice.
+    be null. Ties in size go by a seeded hash of the ``key`` columns, by default the id and any text, so
+    reruns agree whatever the partitioning. An empty table gives an empty one. ``docs`` is read twice.
     """
     values = list(weights.values()) if isinstance(weights, Mapping) else list(weights)
     if not values or min(budget, *values) < 0 or not 0 <= max_copies < 10_000:
         raise ValueError("Weights and budget can't be missing or negative, and max_copies lies in 0 to 9999.")
+    key = key or [column for column in ("doc_id", "text") if column in docs.columns]
     # Documents of one source and size are cut into as many lots as there are tasks, so no window spans a
     # group of copies. A lot is a range of the draw, so their number doesn't change the order.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
-    lots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sized = docs.select(
         F.struct("*").alias("row"),
         _name(F.col("source")).alias("name"),
         (F.greatest(F.col(size).cast("long"), F.lit(0)) if size else word_count("text")).alias("size"),
-        F.shiftright(F.shiftright(draw, 32) * lots, 31).alias("lot"),
+        F.shiftright(F.shiftright(draw, 32) * tasks, 31).alias("lot"),
         draw.alias("draw"),
     )
     lots = materialize(sized.groupBy(*_LOT).count().withColumn("in_size", _rows_before(["name", "size"], "lot")))
@@ -124,5 +126,5 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` says."""
     packed = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("document"))
-    plan = plan_mix(packed, weights, budget, max_copies, "size", seed)
+    plan = plan_mix(packed, weights, budget, max_copies, "size", seed, key=("doc_id", "document.text"))
     return plan.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")

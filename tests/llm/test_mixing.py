@@ -54,6 +54,14 @@ def test_hot_sources_and_sizes_whatever_the_partitioning(spark, as_if_large):
     assert {row.copies for row in first if row.source == "s3"} == {0}
 
 
+def test_documents_without_distinct_ids_are_drawn_by_their_text(spark):
+    rows = [(7 if i % 2 else None, f"text number {i}", "web") for i in range(200)]
+    schema = "doc_id long, text string, source string"
+    planned = plan_mix(table(spark, schema, rows, partitions=2), [1], budget=0.5).where("copies = 1").collect()
+    mixed = mix_sources(table(spark, schema, rows[::-1], partitions=5), [1], budget=0.5).collect()
+    assert len(mixed) == 100 and {row.text for row in mixed} == {row.text for row in planned}
+
+
 def test_odd_documents_are_repeated_unchanged(spark):
     docs = odd_documents(spark)
     mixed = mix_sources(docs, [1], budget=9)
