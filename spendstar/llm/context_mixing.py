@@ -1,21 +1,25 @@
 """A language model that predicts text bit by bit, by logistic context mixing (Mahoney, 2005).
 
-Each predictor hashes one kind of context, the last few bytes or the word so far, to a slot. Three
+Each predictor looks at one kind of context, the last few bytes or the word so far. Three of them
 count what followed it in the corpus, and one remembers what last followed it in this text. A mixer
 adds up their log odds with weights that a gate picks, and an adaptive map refines the result. Memory,
 mixer and map start afresh in every text and learn online, from its earlier bytes only, so the product
 of the predictions is a true probability.
 
 The model reads a text as its words in lower case, each followed by one space, and then an end mark.
-A slot counts half bytes, so one lookup serves four bits. To keep numpy busy, texts of similar length
-advance side by side in steps of about twenty words, and learn between steps.
+To keep numpy busy, texts of similar length advance side by side in steps of about twenty words, and
+learn between steps.
+
+A cell is the 56-bit hash of a context, followed by a byte that came after it. Every cell of the corpus
+has a count of its own, in a table that grows with the corpus. Only its frequent contexts go to the
+executors; each text gets the others that it needs by a join.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,9 +28,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstar.llm.arrays import GOLDEN, as_structs, offsets_of
-from spendstar.llm.sums import sum_over_texts
-from spendstar.llm.texts import CHUNK_BYTES, SPACE, Words, chunks, per_text
+from spendstar.llm.arrays import GOLDEN, as_binary, as_lists, as_structs, bytes_of, offsets_of, random_bits
+from spendstar.llm.texts import CHUNK_BYTES, SPACE, Words, chunks, per_text, release_memory, whole_text
+from spendstar.plans.staging import materialize
+from spendstar.session import temporary_settings
 
 # How many bytes each counting predictor looks back. The last one stops at the start of the word.
 _ORDERS = (2, 4, 8)
@@ -39,12 +44,21 @@ _EAGER_STEPS, _LATER_EVERY = 4, 3
 
 _END = b"\n"
 _AT_ONCE = 1 << 13
+# A task hands on its counts when it holds this many, in parcels of the cells that share their first bits.
+_HELD_CELLS, _PARCEL_SHIFT = 3_000_000, 50
+_PARCEL = "parcel long, cells binary, counts binary"
 _LOGIT_STEP = 0.1
 _MAX_LOGIT = 20
 _ONES = np.uint64(0x0101010101010101)
 _MASKS = np.array([(1 << 8 * order) - 1 for order in _ORDERS], np.uint64)[:, None]
-# A slot is 16 cells for a high half byte and 16 for a low one. The high half picks the slot of the low.
-_CELLS_OF_BYTE = np.array([(high, 32 * high + 16 + low) for high in range(16) for low in range(16)]).T.copy()
+_SALTS, _CONTEXT_BITS = random_bits(len(_ORDERS), 0)[:, None], ~np.uint64(255)
+# What a cell's log odds say of another byte, by the bits in which the two differ: the same up to the first
+# such bit, the opposite there, and nothing after it. The last entry is for a cell of another context.
+_SIGNS = np.array(
+    [[{0: 1, 1: -1}.get(difference >> (7 - bit), 0) for bit in range(8)] for difference in range(257)], np.int8
+)
+# The memory has slots for high half bytes and for low ones. The high half picks the slot of the low.
+_BYTE_HALVES = np.array([(high, 32 * high + 16 + low) for high in range(16) for low in range(16)]).T.copy()
 # Log odds against each bit, by the bits in which a half byte differs from the remembered one: the memory
 # speaks until it has been wrong. The last entry is for a context that isn't remembered.
 _MEMORY_ODDS = np.array(
@@ -67,51 +81,163 @@ class _Stream:
         self.starts = offsets_of(self.lengths + 7)[:-1] + 8
         self.windows = np.ndarray(len(self.data) - 7, ">u8", self.data, strides=1)
 
+    def places(self) -> Iterator[np.ndarray]:
+        """Where the bytes of all texts and their end marks lie, a few thousand at a time."""
+        inside = self.data != ord(_END)
+        inside[self.starts + self.lengths - 1] = True
+        for start in range(0, len(inside), _AT_ONCE):
+            yield np.flatnonzero(inside[start : start + _AT_ONCE]) + start
 
-class _Layout:
-    """Where each predictor's slots lie in one flat table."""
-
-    def __init__(self, slot_bits: int):
-        bits = np.array([min(slot_bits, 7 * order) for order in _ORDERS])
-        starts = offsets_of(32 << bits)
-        self.size, self.starts, self.shifts = int(starts[-1]), starts[:-1, None], (64 - bits[:, None]).astype(np.uint64)
-
-    def cells(self, stream: _Stream, at: np.ndarray) -> np.ndarray:
-        """By predictor and half byte, the cells of the bytes ``at`` these places, given the bytes before them."""
-        history = stream.windows[at - 8].astype(np.uint64)
+    def cells(self, at: np.ndarray) -> np.ndarray:
+        """By predictor, the cells of the bytes ``at`` these places, given the bytes before them."""
+        history = self.windows[at - 8].astype(np.uint64)
         unlike_space = history ^ _ONES * SPACE
         spaces = (unlike_space - _ONES) & ~unlike_space & _ONES << 7
-        contexts = history & _MASKS
-        contexts[-1] &= spaces ^ (spaces - 1)
-        slots = ((contexts * GOLDEN) >> self.shifts << 5).view(np.int64) + self.starts
-        return slots[:, None] ^ _CELLS_OF_BYTE.take(stream.data.take(at), axis=1)
-
-
-def _count(layout: _Layout, texts: pa.Array, counts: np.ndarray) -> None:
-    stream = _Stream(texts)
-    counted = stream.data != ord(_END)
-    counted[stream.starts + stream.lengths - 1] = True
-    for start in range(0, len(counted), _AT_ONCE):
-        np.add.at(counts, layout.cells(stream, np.flatnonzero(counted[start : start + _AT_ONCE]) + start).ravel(), 1)
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log odds against each of its four bits given the earlier ones, as four signed bytes.
-
-    The odds of a bit and its opposite cancel exactly. Cells of an unseen context are zero, and no other is.
+        cells = history & _MASKS
+        cells[-1] &= spaces ^ (spaces - 1)
+        cells *= GOLDEN
+        cells += _SALTS
+        cells &= _CONTEXT_BITS
+        cells |= self.data.take(at).astype(np.uint64)
+        return cells
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where the runs of equal values start, followed by where the last one ends."""
+    edges = np.ones(len(values) + 1, bool)
+    edges[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(edges)
+
+
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of several ``(cells, counts)``, in order, and their total counts."""
+    cells, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = cells.argsort(kind="stable")
+    cells, counts = cells.take(order), counts.take(order)
+    starts = _runs(cells)[:-1]
+    return cells.take(starts), np.add.reduceat(counts, starts)
+
+
+def _parcels(cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    runs = _runs(cells >> _PARCEL_SHIFT)
+    numbers = (cells[runs[:-1]] >> _PARCEL_SHIFT).view(np.int64)
+    return pa.record_batch({"parcel": numbers, "cells": as_binary(cells, runs), "counts": as_binary(counts, runs)})
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels with the counts of all cells of all texts."""
+    parts = []
+    for batch in batches:
+        for texts in chunks(batch["text"]):
+            stream = _Stream(texts)
+            cells = np.concatenate([stream.cells(at).ravel() for at in stream.places()])
+            cells.sort()
+            runs = _runs(cells)
+            parts.append((cells[runs[:-1]], np.diff(runs)))
+            if sum(len(counts) for _, counts in parts) > _HELD_CELLS:
+                parts = [_add_up(parts)]
+                if len(parts[0][0]) > _HELD_CELLS * 2 // 3:
+                    yield _parcels(*parts.pop())
+    if parts:
+        yield _parcels(*_add_up(parts))
+    release_memory()
+
+
+def _log_odds(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of the sorted cells, the log odds against each bit given the earlier ones, as eight signed bytes.
+
+    The odds of a bit and its opposite cancel exactly. Those of a half byte are never all zero.
     """
-    halves = counts.reshape(-1, 16)
-    odds = np.zeros((len(halves), 16, 4), np.int8)
-    for start in range(0, len(halves), _AT_ONCE):
-        seen = np.flatnonzero(halves[start : start + _AT_ONCE].any(axis=1)) + start
-        level = halves[seen].astype(np.float32)
-        for bit in (3, 2, 1, 0):
-            zeros, ones = level[:, ::2], level[:, 1::2]
-            steps = np.rint(np.log((ones + 0.2) / (zeros + 0.2)) / _LOGIT_STEP).clip(-127, 127).astype(np.int8)
-            steps += (steps == 0) & (bit == 0)
-            odds[seen, :, bit] = np.stack([steps, -steps], axis=2).reshape(-1, 2 << bit).repeat(8 >> bit, axis=1)
-            level = zeros + ones
-    return odds.view(np.int32).ravel()
+    odds, own = np.empty((len(cells), 8), np.int8), counts
+    for bit in range(7, -1, -1):
+        runs, is_one = _runs(cells >> 8 - bit), (cells >> 7 - bit & 1).astype(bool)
+        both = np.add.reduceat(counts, runs[:-1]).repeat(np.diff(runs))
+        ones = np.where(is_one, own, both - own)
+        steps = np.rint(np.log((ones + 0.2) / (both - ones + 0.2)) / _LOGIT_STEP).clip(-127, 127).astype(np.int8)
+        steps += (steps == 0) & (bit % 4 == 0)
+        odds[:, bit], own = np.where(is_one, -steps, steps), both
+    return odds.view(np.uint64).ravel()
+
+
+def _context_rows(cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Each context with its ``entries``, pairs of cell and log odds. ``level`` rises with their mean count."""
+    runs = _runs(cells & _CONTEXT_BITS)
+    contexts = (cells[runs[:-1]] & _CONTEXT_BITS).view(np.int64)
+    levels = (8 * np.log2(np.add.reduceat(counts, runs[:-1]) / np.diff(runs))).astype(np.int32)
+    entries = as_binary(np.column_stack([cells, _log_odds(cells, counts)]).ravel(), 2 * runs)
+    return pa.record_batch({"context": contexts, "level": levels, "entries": entries})
+
+
+def _tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each context, from parcels in order. A batch's last parcel may go on in the next."""
+    rest = []
+    for batch in batches:
+        arrived = bytes_of(batch["cells"])[0].view(np.uint64), bytes_of(batch["counts"])[0].view(np.int64)
+        cells, counts = _add_up([*rest, arrived])
+        if done := cells.searchsorted(cells[-1] >> _PARCEL_SHIFT << _PARCEL_SHIFT):
+            yield _context_rows(cells[:done], counts[:done])
+        rest = [(cells[done:], counts[done:])]
+    if rest:
+        yield _context_rows(*rest[0])
+    release_memory()
+
+
+class _Odds:
+    """The log odds in some contexts, from their ``entries``. Those that come last are found fastest."""
+
+    def __init__(self, entries: pa.Array):
+        # A cell that says nothing keeps the arrays from being empty.
+        pairs = np.concatenate([np.zeros(2, np.uint64), bytes_of(entries)[0].view(np.uint64)]).reshape(-1, 2)
+        self.cells, first = np.unique(pairs[:, 0], return_index=True)
+        self.odds = pairs[first, 1]
+        bits = len(self.cells).bit_length()
+        self.shift, self.shortcuts = 64 - bits, np.zeros((1 << bits, 2), np.uint64)
+        self.shortcuts[self._slots(pairs[:, 0])] = pairs
+
+    def _slots(self, cells: np.ndarray) -> np.ndarray:
+        return (cells * GOLDEN >> self.shift).view(np.int64)
+
+    def _search(self, cells: np.ndarray) -> np.ndarray:
+        """The neighbour that shares the most leading bits knows all that was counted for a cell."""
+        after = self.cells.searchsorted(cells).clip(max=len(self.cells) - 1)
+        nearest = after - (self.cells[after - 1] ^ cells < self.cells[after] ^ cells)
+        signs = _SIGNS.take(np.minimum(self.cells[nearest] ^ cells, 256).view(np.int64), axis=0)
+        return (self.odds[nearest].view(np.int8) * signs.ravel()).view(np.uint64)
+
+    def of(self, cells: np.ndarray) -> np.ndarray:
+        """The packed log odds of any cells, seen or not. They are zero just where the context isn't here."""
+        pairs = self.shortcuts.take(self._slots(cells), axis=0)
+        odds, missed = pairs[:, 1].copy(), np.flatnonzero(pairs[:, 0] != cells)
+        # Searches in order are several times faster.
+        missed = missed[cells[missed].argsort()]
+        odds[missed] = self._search(cells[missed])
+        return odds
+
+
+def _rare_cells(frequent: _Odds, texts: pa.Array) -> pa.Array:
+    """For each text, its distinct cells whose contexts aren't ``frequent``."""
+    stream, places, rare = _Stream(texts), [], []
+    for at in stream.places():
+        cells = stream.cells(at).ravel()
+        missing = np.flatnonzero(frequent.of(cells) == 0)
+        places.append(at.take(missing, mode="wrap"))
+        rare.append(cells[missing])
+    distinct, numbers = np.unique(np.concatenate(rare).view(np.int64), return_inverse=True)
+    pairs = np.sort(stream.starts.searchsorted(np.concatenate(places), "right") - 1 << 32 | numbers)
+    pairs = pairs[_runs(pairs)[:-1]]
+    return as_lists(distinct[pairs & 0xFFFFFFFF], np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
+
+
+def _entries_of(cells: pa.Array, entries: pa.Array) -> pa.Array:
+    """One entry for each of the ``cells``, seen or not, from the ``entries`` of their contexts."""
+    cells = cells.to_numpy().view(np.uint64)
+    return as_binary(np.column_stack([cells, _Odds(entries).of(cells)]).ravel(), 2 * np.arange(len(cells) + 1))
+
+
+def _store(rows: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark frees the disk that the shuffles took at once."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows)
 
 
 def _first_weights() -> np.ndarray:
@@ -121,18 +247,22 @@ def _first_weights() -> np.ndarray:
     return (weights / weights.sum(axis=0).clip(1e-9)).astype(np.float32)
 
 
-def _predictions(cells: np.ndarray, odds: np.ndarray, memory: np.ndarray) -> np.ndarray:
+def _predictions(cells: np.ndarray, frequent: _Odds, rare: _Odds, memory: np.ndarray) -> np.ndarray:
     """The packed log odds of all predictors for one step, which the ``memory`` of each lane then takes in."""
-    found = np.empty((len(cells) + 1, *cells.shape[1:]), np.int32)
-    odds.take(cells, out=found[:-1], mode="clip")
+    odds = frequent.of(cells.ravel())
+    missing = np.flatnonzero(odds == 0)
+    odds[missing] = rare.of(cells.take(missing))
+    found = np.empty((len(cells) + 1, 2, *cells.shape[1:]), np.int32)
+    found[:-1] = np.moveaxis(odds.view(np.int32).reshape(*cells.shape, 2), -1, 1)
     latest = cells[_ORDERS.index(_MEMORY_ORDER)]
-    slots = (latest >> 4 & _MEMORY_SLOTS - 1) + _MEMORY_SLOTS * np.arange(cells.shape[2])[:, None]
+    latest = (latest >> 37 << 5).view(np.int64) ^ _BYTE_HALVES.take(latest.view(np.int64) & 255, axis=1)
+    slots = (latest >> 4 & _MEMORY_SLOTS - 1) + _MEMORY_SLOTS * np.arange(cells.shape[1])[:, None]
     _MEMORY_ODDS.take(memory.take(slots) ^ latest, out=found[-1], mode="clip")
     memory.put(slots, latest)
     return found
 
 
-def _code_lengths(stream: _Stream, lanes: np.ndarray, layout: _Layout, odds: np.ndarray) -> np.ndarray:
+def _code_lengths(stream: _Stream, lanes: np.ndarray, frequent: _Odds, rare: _Odds) -> np.ndarray:
     """The bits that the texts ``lanes``, given from the longest down, take under the model.
 
     All log odds are against the bit that really comes. For the other bit the arithmetic is the same up
@@ -150,8 +280,8 @@ def _code_lengths(stream: _Stream, lanes: np.ndarray, layout: _Layout, odds: np.
         places = np.arange(step * _STEP_BYTES, (step + 1) * _STEP_BYTES)
         n = np.count_nonzero(lengths > places[0])
         real = places < lengths[:n]
-        cells = layout.cells(stream, (starts[:n] + places).ravel()).reshape(len(_ORDERS), 2, n, -1)
-        found = _predictions(cells, odds, memory)
+        cells = stream.cells((starts[:n] + places).ravel()).reshape(len(_ORDERS), n, -1)
+        found = _predictions(cells, frequent, rare, memory)
         gate = first_gate[:, :n] + sum(knows.view(np.uint8) * (1 << p) for p, knows in enumerate(found != 0))
         inputs = np.moveaxis(found[..., None].view(np.int8), -1, 1).astype(np.float32, order="C")
 
@@ -171,44 +301,73 @@ def _code_lengths(stream: _Stream, lanes: np.ndarray, layout: _Layout, odds: np.
     return nats / math.log(2)
 
 
-def _measure(layout: _Layout, odds: np.ndarray, texts: pa.Array) -> pa.Array:
+def _measure(frequent: _Odds, rare: _Odds, texts: pa.Array) -> pa.Array:
     stream, bits = _Stream(texts), np.zeros(len(texts))
     by_length = np.argsort(-stream.lengths)
     for start in range(0, len(texts), _LANES):
         lanes = by_length[start : start + _LANES]
-        bits[lanes] = _code_lengths(stream, lanes, layout, odds)
+        bits[lanes] = _code_lengths(stream, lanes, frequent, rare)
     return as_structs(bits=bits, n_bytes=stream.lengths)
 
 
 @dataclass
 class ContextModel:
-    """The predictors' tables, broadcast to the executors. Their size is fixed by ``slot_bits``."""
-
-    layout: _Layout
-    odds: Broadcast
+    """Log odds in ``frequent`` contexts on the executors, and in ``rare`` ones, if there are any, in a table."""
+
+    frequent: Broadcast
+    rare: DataFrame | None
+
+    def _with_rare_entries(self, rows: DataFrame) -> DataFrame:
+        """Add the ``entries`` of each text's rare cells. Texts with one digest merely get more than they need."""
+        if self.rare is None:
+            return rows.withColumn("entries", F.array().cast("array<binary>"))
+        frequent, rows = self.frequent, rows.withColumn("digest", F.xxhash64("text"))
+        cells = per_text(lambda texts: _rare_cells(frequent.value, texts), "array<long>", 4 * CHUNK_BYTES)
+        wanted = rows.select("digest", F.explode(cells).alias("cell")).withColumn("context", F.expr("cell & -256"))
+        entry = F.arrow_udf(_entries_of, "binary")("cell", "entries").alias("entry")
+        found = wanted.join(self.rare, "context").select("digest", entry)
+        found = found.groupBy("digest").agg(F.collect_set("entry").alias("entries"))
+        # Against a stored table, Spark can split the join where one text has very many copies.
+        return rows.join(_store(found), "digest", "left")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of each whole text, and its ``bits_per_byte``.
 
-        Nothing is shuffled, and only the text counts: equal texts score alike, ids may be null or
-        repeated, and an empty table stays empty. A null or empty text is the end mark alone.
+        Only the text counts: equal texts score alike, ids may be null or repeated, and an empty table
+        stays empty. A null or empty text is the end mark alone. If there are rare contexts, ``docs`` are
+        shuffled once and read twice, so they must hold the same texts both times.
         """
-        measure = per_text(
-            lambda texts: _measure(self.layout, self.odds.value, texts), "bits double, n_bytes long", 32 * CHUNK_BYTES
-        )
+        frequent = self.frequent
+
+        @F.arrow_udf("bits double, n_bytes long")
+        def measure(texts: pa.Array, entries: pa.Array) -> pa.Array:
+            results = []
+            for chunk in chunks(texts, 32 * CHUNK_BYTES):
+                results.append(_measure(frequent.value, _Odds(entries[: len(chunk)].flatten()), chunk))
+                entries = entries[len(chunk) :]
+            release_memory()
+            return pa.concat_arrays(results)
+
+        rows = self._with_rare_entries(docs.select(F.struct("*").withField("text", F.lit(0)).alias("row"), "text"))
+        row = F.col("row").withField("text", F.col("text")).withField("score", F.col("measured"))
+        measured = rows.withColumn("measured", measure(whole_text(), "entries")).select(row.alias("row"))
         bits, n_bytes = F.col("score.bits"), F.col("score.n_bytes")
-        measured = docs.withColumn("score", measure)
-        return measured.withColumns({"score": bits * -math.log10(2), "bits_per_byte": bits / n_bytes})
+        return measured.select("row.*").withColumns({"score": bits * -math.log10(2), "bits_per_byte": bits / n_bytes})
 
 
-def fit_context_model(docs: DataFrame, slot_bits: int = 17) -> ContextModel:
+def fit_context_model(docs: DataFrame, max_broadcast_cells: int = 2_000_000) -> ContextModel:
     """Count the contexts of every byte of all ``docs``. Without any, every byte takes eight bits.
 
-    A predictor has up to ``2 ** slot_bits`` slots, which rare contexts share. By default the tables take
-    70 MB in a task that counts and 35 MB in one that scores; each further bit doubles that.
+    ``max_broadcast_cells`` changes the plan only, never a score. By default they take up to 66 MB in a task.
     """
-    if slot_bits < 4:
-        raise ValueError("slot_bits must be at least 4.")
-    layout = _Layout(slot_bits)
-    odds = _log_odds(sum_over_texts(docs, partial(_count, layout), layout.size))
-    return ContextModel(layout, docs.sparkSession.sparkContext.broadcast(odds))
+    parcels = docs.select(whole_text().alias("text")).mapInArrow(_count, _PARCEL)
+    in_order = parcels.repartition("parcel").sortWithinPartitions("parcel")
+    table = _store(in_order.mapInArrow(_tabulate, "context long, level int, entries binary"))
+    sizes = dict(table.groupBy("level").agg(F.sum(F.expr("octet_length(entries) div 16"))).collect())
+    rare_level = -1
+    while sizes and sum(sizes.values()) > max_broadcast_cells:
+        del sizes[rare_level := min(sizes)]
+    is_rare = F.col("level") <= rare_level
+    frequent = table.where(~is_rare).select("level", "entries").toArrow().sort_by("level")["entries"]
+    rare = table.where(is_rare).drop("level") if rare_level >= 0 else None
+    return ContextModel(docs.sparkSession.sparkContext.broadcast(_Odds(frequent.combine_chunks())), rare)

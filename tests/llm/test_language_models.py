@@ -13,6 +13,7 @@ from spendstar.llm import context_mixing, queries, sums
 from spendstar.llm.context_mixing import fit_context_model
 from spendstar.llm.texts import Words
 from spendstar.llm.unigrams import fit_unigrams
+from spendstar.session import temporary_settings
 from tests.helpers import tuples
 from tests.llm.helpers import ODD_ROWS, documents, odd_documents, prose
 
@@ -32,6 +33,12 @@ def baseline(training):
     return score
 
 
+def odds_of(training):
+    parcels = context_mixing._count([pa.record_batch({"text": pa.array(training, pa.string())})])
+    entries = [entry for rows in context_mixing._tabulate(parcels) for entry in rows["entries"].to_pylist()]
+    return context_mixing._Odds(pa.array(entries, pa.binary()))
+
+
 def test_word_hashes_depend_on_every_byte_and_on_nothing_else():
     variants = {"a" * n + mark + "a" * m for n in range(26) for m in range(26) for mark in ("", "b", "\x00")} - {""}
     hashes = Words(pa.array([" ".join(variants), "\t\r\n".join(variants).upper()])).hashes().reshape(2, -1)
@@ -60,19 +67,16 @@ def test_unigrams_of_odd_documents_with_most_words_joined(spark):
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one():
-    layout = context_mixing._Layout(12)
-    counts = np.zeros(layout.size, np.int64)
-    context_mixing._count(layout, pa.array([prose(3000, 1)]), counts)
-    odds, stream = context_mixing._log_odds(counts), context_mixing._Stream(pa.array([prose(60, 2)] * 257))
+    odds, stream = odds_of([prose(3000, 1)]), context_mixing._Stream(pa.array([prose(60, 2)] * 257))
     stream.data = stream.data.copy()
     stream.data[(stream.starts + stream.lengths - 1)[:256]] = np.arange(256)
     stream.lengths[256] -= 1
-    bits = context_mixing._code_lengths(stream, np.arange(257), layout, odds)
+    bits = context_mixing._code_lengths(stream, np.arange(257), odds, odds_of([]))
     assert np.exp2(bits[256] - bits[:256]).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_context_mixing_learns_from_the_corpus_and_adapts_within_a_text(spark, monkeypatch):
-    model = fit_context_model(documents(spark, [prose(300, seed) for seed in range(200)]), slot_bits=14)
+    model = fit_context_model(documents(spark, [prose(300, seed) for seed in range(200)]))
     unseen = prose(300, 999)
     jumbled = "".join(random.Random(1).sample(unseen, len(unseen)))
     docs = documents(spark, [unseen, f" {unseen.upper()}\t", jumbled, "wuwuwu " * 8, "wuwuwu " * 800])
@@ -89,14 +93,49 @@ def test_context_mixing_learns_from_the_corpus_and_adapts_within_a_text(spark, m
 
 def test_context_mixing_of_odd_documents(spark):
     docs = odd_documents(spark)
-    rows = tuples(fit_context_model(docs, slot_bits=10).score(docs).select("text", "score"))
+    rows = tuples(fit_context_model(docs).score(docs).select("text", "score"))
     assert len(rows) == len(ODD_ROWS) and all(-math.inf < score < 0 for _, score in rows)
     assert len({(tuple(tokens(text)), score) for text, score in rows}) == len({tuple(tokens(t)) for t, _ in rows})
 
 
+def test_log_odds_of_seen_and_unseen_bytes_are_those_of_plain_counting():
+    followers = b"aaaaabbcq77~"
+    odds, stream = odds_of([f"wxyz{chr(byte)}" for byte in followers]), context_mixing._Stream(pa.array(["wxyz"]))
+
+    def against(byte, bit):
+        seen = Counter(other >> 7 - bit & 1 for other in followers if other >> 8 - bit == byte >> 8 - bit)
+        steps = round(10 * math.log((seen[1] + 0.2) / (seen[0] + 0.2))) or int(bit % 4 == 0 and bool(seen))
+        return -steps if byte >> 7 - bit & 1 else steps
+
+    for context in stream.cells(stream.starts + 4) >> 8 << 8:
+        found = odds.of(context | np.arange(256, dtype=np.uint64))
+        assert found.view(np.int8).tolist() == [against(byte, bit) for byte in range(256) for bit in range(8)]
+
+
+def test_very_many_unrelated_contexts_leave_a_score_as_it_is(spark):
+    # Made-up noise that shares only the start of a text with the prose.
+    noise = ["#" + "".join(random.Random(seed).choices("0123456789#$%&*+-/<=>@", k=20_000)) for seed in range(20)]
+    training, docs = [prose(200, seed) for seed in range(5)], documents(spark, [prose(200, 0), prose(200, 9)])
+    few, many = (fit_context_model(documents(spark, training + others)) for others in (["#"] * 20, noise))
+    assert sorted(tuples(few.score(docs).drop("text"))) == sorted(tuples(many.score(docs).drop("text")))
+
+
+@pytest.mark.parametrize("limit", [0, 2000])
+def test_joined_contexts_score_like_broadcast_ones(spark, limit):
+    docs = odd_documents(spark)
+    training = documents(spark, [prose(300, seed) for seed in range(20)])
+    whole = fit_context_model(training)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        split = fit_context_model(training, max_broadcast_cells=limit)
+    assert whole.rare is None and split.rare.count() and np.count_nonzero(split.frequent.value.odds) <= limit
+    expected, found = (model.score(docs) for model in (whole, split))
+    assert found.columns == [*docs.columns, "bits_per_byte"]
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
+
+
 def test_without_training_texts(spark):
     nothing, docs = documents(spark, []), documents(spark, ["two words"])
-    scored = fit_unigrams(nothing).score(fit_context_model(nothing, slot_bits=8).score(docs))
+    scored = fit_unigrams(nothing).score(fit_context_model(nothing).score(docs))
     assert tuples(scored.select("bits_per_byte", "n_tokens", "n_known", "base_score")) == [(pytest.approx(8), 3, 0, 0)]
 
 
