@@ -91,6 +91,16 @@ def test_context_mixing_learns_from_the_corpus_and_adapts_within_a_text(spark, m
     assert noise < 0.9 * bits_per_byte()[2]
 
 
+def test_every_step_of_a_long_text_is_learned_from():
+    # Made-up repetition. All steps are alike, so only learning makes one cheaper than the one before.
+    texts = pa.array(["wuwuwuw " * (context_mixing._STEP_BYTES // 8 * steps) for steps in range(2, 13)])
+    stream = context_mixing._Stream(texts)
+    stream.lengths -= 1
+    bits = context_mixing._code_lengths(stream, np.arange(len(texts))[::-1], odds_of([prose(3000, 1)]), odds_of([]))
+    by_step = np.diff(bits[::-1])
+    assert (by_step[1:] < 0.999 * by_step[:-1]).all()
+
+
 def test_context_mixing_of_odd_documents(spark):
     docs = odd_documents(spark)
     rows = tuples(fit_context_model(docs).score(docs).select("text", "score"))
