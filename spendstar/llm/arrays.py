@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 
@@ -64,3 +66,31 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Arrow structs with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+@dataclass
+class Sparse:
+    """A mostly zero matrix, as the ``values`` at some ``rows`` and ``columns``. No place is named twice."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Sparse:
+        rows, columns = np.nonzero(matrix)
+        return cls(rows, columns, matrix[rows, columns], matrix.shape)
+
+    def beside(self, other: Sparse) -> Sparse:
+        """The columns of this matrix, followed by those of the ``other``."""
+        pairs = (self.rows, other.rows), (self.columns, other.columns + self.shape[1]), (self.values, other.values)
+        return Sparse(*map(np.concatenate, pairs), (self.shape[0], self.shape[1] + other.shape[1]))
+
+    def transposed(self) -> Sparse:
+        return Sparse(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 2:
+            return np.array([self @ column for column in dense.T]).reshape(dense.shape[1], self.shape[0]).T
+        return np.bincount(self.rows, self.values * dense[self.columns], self.shape[0]).astype(float)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstar.llm.arrays import as_lists, as_structs, offsets_of, owners_of
+from spendstar.llm.arrays import Sparse, as_lists, as_structs, offsets_of, owners_of
 from spendstar.llm.texts import CHUNK_BYTES, SPACE, Words, chunks, per_text, release_memory
 
 # As evidence, a cue counts at most this often in a document, so that one ranting text can't make a cue.
@@ -40,18 +40,20 @@ def _forms(words: pa.Array, stem_lengths: Iterable[int]) -> Iterator[tuple[np.nd
         yield letters > length, pc.utf8_replace_slice(words.filter(letters > length), length, 2**31, "-")
 
 
-def count_cues(texts: pa.Array, cues: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def count_cues(texts: pa.Array, cues: Sequence[str]) -> tuple[Sparse, np.ndarray]:
     """How often each text has each of the distinct ``cues``, and how many words it has."""
     n_words, numbers, distinct = _words(texts)
-    stem_lengths = {len(cue) - 1 for cue in cues if cue.endswith("-")}
-    matches = np.full((len(stem_lengths) + 1, len(distinct)), -1, np.int32)
-    for match, (has_form, forms) in zip(matches, _forms(distinct, stem_lengths), strict=True):
-        match[has_form] = pc.index_in(forms, pa.array(cues, pa.string())).fill_null(-1).to_numpy()
+    known = pa.array(cues, pa.string())
+    lengths = np.where(pc.ends_with(known, "-"), pc.utf8_length(known).to_numpy() - 1, -1)
+    kinds = np.union1d(lengths, [-1]).tolist()
+    matches = np.full((len(kinds), len(distinct)), -1, np.int32)
+    for match, kind, (has_form, forms) in zip(matches, kinds, _forms(distinct, kinds[1:]), strict=True):
+        alike = np.flatnonzero(lengths == kind)
+        match[has_form] = np.append(alike, -1)[pc.index_in(forms, known.take(alike)).fill_null(-1).to_numpy()]
     hits = np.flatnonzero((matches.max(axis=0) >= 0).take(numbers))
-    # Forms that match nothing land in a spare last column.
-    counts = np.zeros((len(texts), len(cues) + 1), np.float32)
-    np.add.at(counts, (np.searchsorted(offsets_of(n_words), hits, "right") - 1, matches[:, numbers[hits]]), 1)
-    return counts[:, :-1], n_words
+    text, cue = np.searchsorted(offsets_of(n_words), hits, "right") - 1, matches[:, numbers[hits]]
+    pairs, counts = np.unique((text << 32 | cue)[cue >= 0], return_counts=True)
+    return Sparse(pairs >> 32, pairs & 0xFFFFFFFF, counts, (len(texts), len(cues))), n_words
 
 
 def _tally(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -68,8 +70,8 @@ def _tally(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cue": forms.dictionary} | totals)
 
 
-def telling_cues(sample: DataFrame, limit: int) -> list[str]:
-    """The cues that go most surely with a high ``label``, from 0 to 1, among all cues of all ``text``."""
+def telling_cues(sample: DataFrame) -> list[str]:
+    """Every cue of all ``text`` that goes with a high ``label``, from 0 to 1. The surest come first."""
     share = sample.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
         return []
@@ -90,7 +92,7 @@ def telling_cues(sample: DataFrame, limit: int) -> list[str]:
     sides = (precision, share), (1 - precision, 1 - share)
     evidence = F.col("hits") * sum(seen * F.log(F.greatest(seen, F.lit(1e-9)) / expected) for seen, expected in sides)
     sure = totals.where((F.col("toxic_docs") > 1.5) & (precision >= min_precision(share)))
-    return [row.cue for row in sure.orderBy(evidence.desc(), "cue").limit(limit).select("cue").collect()]
+    return [row.cue for row in sure.orderBy(evidence.desc(), "cue").select("cue").collect()]
 
 
 def min_precision(toxic_share: float) -> float:
@@ -98,21 +100,18 @@ def min_precision(toxic_share: float) -> float:
     return toxic_share + MIN_PRECISION * (1 - toxic_share)
 
 
-def collect_matrix(
-    sample: DataFrame, rows_of: Callable[[pa.Array], np.ndarray], width: int
-) -> tuple[np.ndarray, np.ndarray]:
+def collect_matrix(sample: DataFrame, rows_of: Callable[[pa.Array], Sparse], width: int) -> tuple[Sparse, np.ndarray]:
     """The mostly zero matrix ``rows_of(texts)`` and the labels of a bounded sample, in order of id."""
 
     def sparse(texts: pa.Array) -> pa.Array:
         matrix = rows_of(texts)
-        row, column = np.nonzero(matrix)
-        cells = as_structs(column=column.astype(np.int32), value=matrix[row, column].astype(np.float32))
-        return as_lists(cells, np.searchsorted(row, np.arange(len(texts) + 1)))
+        cells = as_structs(column=matrix.columns.astype(np.int32), value=matrix.values.astype(np.float32))
+        order = matrix.rows.argsort(kind="stable")
+        return as_lists(cells.take(order), np.searchsorted(matrix.rows[order], np.arange(len(texts) + 1)))
 
     cells = per_text(sparse, "array<struct<column: int, value: float>>").alias("cells")
     rows = sample.select("doc_id", "label", cells).toArrow().sort_by("doc_id")
     cells = rows["cells"].combine_chunks()
     column, value = (field.to_numpy() for field in cells.flatten().flatten())
-    matrix = np.zeros((len(rows), width), np.float32)
-    matrix[owners_of(cells.value_lengths().to_numpy()), column] = value
+    matrix = Sparse(owners_of(cells.value_lengths().to_numpy()), column.astype(np.int64), value, (len(rows), width))
     return matrix, rows["label"].to_numpy()

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from spendstar.llm.arrays import Sparse
+
 _BATCH_ROWS = 256
 _CALIBRATION_SHARE = 0.15
 
@@ -34,20 +36,18 @@ class LinearModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Sparse) -> np.ndarray:
         return sigmoid(features @ self.weights + self.bias)
 
     @classmethod
-    def fit(cls, features: np.ndarray, targets: np.ndarray, penalty: float = 0.1) -> LinearModel:
+    def fit(cls, features: Sparse, targets: np.ndarray, penalty: float = 0.1) -> LinearModel:
         """Minimise cross-entropy against ``targets``, which may be probabilities, on mostly zero features."""
         weights, bias = np.zeros(features.shape[1]), np.full(1, -4.0)
-        rows, columns = np.nonzero(features)
-        values = features[rows, columns]
 
         def gradients() -> list:
             weights.clip(0, out=weights)
-            errors = sigmoid(np.bincount(rows, values * weights[columns], len(targets)) + bias) - targets
-            return [np.bincount(columns, values * errors[rows], len(weights)) + penalty * (1 + weights), errors.sum()]
+            errors = sigmoid(features @ weights + bias) - targets
+            return [features.transposed() @ errors + penalty * (1 + weights), errors.sum()]
 
         _descend([weights, bias], gradients, steps=400, rate=0.2)
         return cls(weights.clip(0), bias)

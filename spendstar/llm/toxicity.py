@@ -23,8 +23,6 @@ from spendstar.plans.staging import materialize, scratch_scope
 
 THRESHOLD = 0.7
 
-_LEARNED_CUES = 256
-
 
 @dataclass
 class ToxicityModel:
@@ -78,6 +76,6 @@ def fit_toxicity(
         suspected, others = (lowest_hashes(rows.select("doc_id"), size, seed + 1) for rows, size in strata)
         sample = materialize(with_texts(suspected.union(others).distinct(), docs)).withColumn("votes", votes)
         sample = materialize(sample.withColumn("label", label_model.posterior("votes")).drop("votes"))
-        panel = Panel(panel.voters, telling_cues(sample, _LEARNED_CUES))
+        panel = Panel(panel.voters, telling_cues(sample))
         classifier = LinearModel.fit(*collect_matrix(sample, panel.features, panel.n_features))
     return ToxicityModel(panel, label_model, classifier)

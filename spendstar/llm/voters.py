@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from spendstar.llm.arrays import Sparse
 from spendstar.llm.cues import MAX_HITS, MIN_EVIDENCE, collect_matrix, count_cues, min_precision, telling_cues
 
-_CANDIDATES = 1000
-_MINED_CUES = 36
+# Votes are the bits of one integer, so the mined cues after these share a voter.
+_LONE_CUES = 36
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ class Panel:
         self.patterns = [voter for voter in voters if isinstance(voter, Pattern)]
         self.voters = [*self.lexicons, *self.patterns]
         self.cues = sorted({*further_cues, *(cue for lexicon in self.lexicons for cue in lexicon.cues)})
-        members = [cue in lexicon.cues for cue in self.cues for lexicon in self.lexicons]
+        sets = [set(lexicon.cues) for lexicon in self.lexicons]
+        members = [cue in cues for cue in self.cues for cues in sets]
         self.members = np.array(members, np.float32).reshape(len(self.cues), len(self.lexicons))
         self.n_features = 2 * (len(self.cues) + len(self.lexicons)) + len(self.patterns)
 
@@ -96,52 +98,56 @@ class Panel:
         votes = np.array([*lexical, *self._matches(texts)], np.int64).reshape(-1, len(texts))
         return pa.array((1 << np.arange(len(votes))) @ votes)
 
-    def features(self, texts: pa.Array) -> np.ndarray:
+    def features(self, texts: pa.Array) -> Sparse:
         """How often and how densely each cue and each lexicon occurs, and which patterns match."""
         counts, n_words = count_cues(texts, self.cues)
-        counts = np.hstack([counts, counts @ self.members])
-        per_hundred_words = counts * (100 / np.maximum(n_words, 100)).astype(np.float32)[:, None]
-        return np.column_stack([np.log1p(counts), np.log1p(per_hundred_words), *self._matches(texts)])
+        counts = counts.beside(Sparse.of(counts @ self.members))
+        per_hundred_words = counts.values * (100 / np.maximum(n_words, 100))[counts.rows]
+        often, densely = (replace(counts, values=np.log1p(values)) for values in (counts.values, per_hundred_words))
+        return often.beside(densely).beside(Sparse.of(np.array(self._matches(texts)).reshape(-1, len(texts)).T))
 
 
-def _overlap(cue: str, other: str) -> bool:
-    """Whether one word can match both cues."""
-    return cue == other or any(a.endswith("-") and b.startswith(a[:-1]) for a, b in ((cue, other), (other, cue)))
+def _overlap(cues: np.ndarray, other: str) -> np.ndarray:
+    """For each of the ``cues``, whether one word can match both it and the ``other``."""
+    wider = np.isin(cues, [other, *(f"{other[:length]}-" for length in range(len(other) + 1))])
+    return wider | np.strings.startswith(cues, other[:-1]) if other.endswith("-") else wider
 
 
-def _cover(cues: list[str], hits: np.ndarray, labels: np.ndarray) -> list[str]:
+def _cover(cues: list[str], hits: Sparse, labels: np.ndarray) -> list[str]:
     """Pick cues one by one, each time giving less weight to the toxic texts that are already explained."""
-    share, toxic = labels.mean(), hits[labels == 1].astype(float)
-    wrong, weights, picked = hits.sum(axis=0) - toxic.sum(axis=0) + 1e-9, np.ones(len(toxic)), []
+    share, by_cue, names = labels.mean(), hits.transposed(), np.array(cues)
+    wrong, weights, picked = by_cue @ (labels != 1) + 1e-9, (labels == 1).astype(float), []
 
     def evidence(right: np.ndarray) -> np.ndarray:
         precision = right / (right + wrong)
         ratio = right * np.log(precision / share) + wrong * np.log((1 - precision + 1e-12) / (1 - share))
         return np.where(precision >= min_precision(share), ratio, 0)
 
-    eligible = evidence(weights @ toxic) >= MIN_EVIDENCE
-    while len(picked) < _MINED_CUES and (gains := evidence(weights @ toxic) * eligible).max() > 1:
+    eligible = evidence(by_cue @ weights) >= MIN_EVIDENCE
+    while (gains := evidence(by_cue @ weights) * eligible).max() > 1:
         # Of cues that the sample can't tell apart, the narrowest is least likely to match harmless words.
         tied = np.flatnonzero(gains >= gains.max() - 1e-6)
         best = max(tied, key=lambda number: (not cues[number].endswith("-"), len(cues[number])))
         picked.append(cues[best])
-        eligible &= [not _overlap(cue, cues[best]) for cue in cues]
-        weights /= 1 + toxic[:, best]
+        eligible[np.flatnonzero(eligible)] = ~_overlap(names[eligible], cues[best])
+        weights /= 1 + hits @ (np.arange(len(cues)) == best)
     return picked
 
 
 def mine_voters(sample: DataFrame) -> list[Lexicon]:
     """Voters for the abuse of this corpus, from a sample of ``text`` with a ``label`` of 0 or 1.
 
-    Each telling word or stem votes by itself, and all of them together vote at several strengths.
+    The most telling words and stems vote by themselves, the others as one, and all together at several strengths.
     """
-    candidates = telling_cues(sample, _CANDIDATES)
+    candidates = telling_cues(sample)
     if not candidates:
         return []
     counts, labels = collect_matrix(sample, lambda texts: count_cues(texts, candidates)[0], len(candidates))
-    cues = _cover(candidates, np.minimum(counts, MAX_HITS, out=counts), labels)
+    cues = _cover(candidates, replace(counts, values=np.minimum(counts.values, MAX_HITS)), labels)
+    lone, further = cues[:_LONE_CUES], cues[_LONE_CUES:]
     return [
-        *(Lexicon(f"mined: {cue}", [cue]) for cue in cues),
+        *(Lexicon(f"mined: {cue}", [cue]) for cue in lone),
+        *([Lexicon("further mined cues", further)] if further else []),
         Lexicon("two mined cues", cues, min_hits=2, trust=0.7),
         Lexicon("frequent mined cues", cues, min_hits=2, min_share=0.004, trust=0.9),
         Lexicon("dense mined cues", cues, min_share=0.012, trust=0.7),

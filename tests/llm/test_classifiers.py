@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers on held-out labels, and their parts on known answers."""
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,7 @@ def test_quality_without_labels_keeps_everything(spark):
 
 def test_cues_match_whole_words_or_their_starts():
     counts, n_words = count_cues(pa.array(["¡Öde! öder, ödere; blöde", "", "öde7öde"]), ["öde", "öde-", "ödere"])
-    assert counts.tolist() == [[1, 2, 1], [0, 0, 0], [2, 0, 0]] and n_words.tolist() == [4, 0, 2]
+    assert (counts @ np.eye(3)).tolist() == [[1, 2, 1], [0, 0, 0], [2, 0, 0]] and n_words.tolist() == [4, 0, 2]
 
 
 def test_the_label_model_finds_accuracies_and_copies_without_labels(spark):
@@ -104,3 +105,23 @@ def test_toxicity_without_labels_learns_words_that_no_voter_knows(spark):
     clean, hinted, buried = (row.score for row in sorted(model.score(documents(spark, unseen)).collect()))
     assert clean < 0.05 and clean < hinted and buried > 0.7
     assert_scores_odd_documents(spark, model)
+
+
+def test_toxicity_learns_every_word_of_a_wide_vocabulary(spark):
+    # Made-up abuse: 1,331 words that share no stem, each in six toxic texts.
+    abuse = ["".join(letters) for letters in product("bcgjkmqvwxz", repeat=3)]
+    toxic = [f"{prose(8, i)} {f'{word} ' * 4}" for i, word in enumerate(abuse * 6)]
+    docs = documents(spark, [*toxic, *(prose(12, -i) for i in range(len(toxic)))])
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic")
+    model = fit_toxicity(docs, labels, max_training_rows=40_000)
+    unseen = documents(spark, [prose(12, 99_999), *(f"{prose(8, 99_999)} {f'{word} ' * 4}" for word in abuse)])
+    assert [row.predicted for row in sorted(model.score(unseen).collect())] == [0, *[1] * len(abuse)]
+    assert set(abuse) <= set(model.panel.cues)
+
+
+def test_toxicity_without_labels_keeps_every_telling_word(spark):
+    # Made-up abuse: 343 words that are in no lexicon, each in three texts beside known insults.
+    abuse = ["".join(letters) for letters in product("cjkqvxz", repeat=3)]
+    toxic = [f"{prose(8, i)} Shut up, you stupid pathetic idiot {word}" for i, word in enumerate(abuse * 3)]
+    model = fit_toxicity(documents(spark, [*toxic, *(prose(12, i) for i in range(3000))]))
+    assert set(abuse) <= set(model.panel.cues)
