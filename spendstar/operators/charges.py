@@ -73,20 +73,28 @@ def recurring_charges(star: Star, min_months: int = 3) -> DataFrame:
     charge = ["card_id", "merchant_id", "amount_brl"]
     dated = star.describe(star.facts.where(is_purchase() & F.isnull("installment_no")), "calendar_date")
     months = dated.groupBy(*charge, month_index("calendar_date").alias("month")).agg(F.count("*").alias("n"))
-    # Month and row number advance together within a run, so their difference names it.
-    run = F.col("month") - F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
+    # A run is read off its last month. Grouping by run would hold a hash entry for nearly every purchase.
+    by_month = Window.partitionBy(*charge).orderBy("month")
+    so_far, month = by_month.rowsBetween(Window.unboundedPreceding, 0), F.col("month")
+    marks = {
+        "starts": ~F.lag(month).over(by_month).eqNullSafe(month - 1),
+        "ends": ~F.lead(month).over(by_month).eqNullSafe(month + 1),
+        "n_so_far": F.sum("n").over(so_far),
+    }
+    at_start = {"first_month": month, "n_before": F.col("n_so_far") - F.col("n")}
     return (
-        months.withColumn("run", run)
-        .groupBy(*charge, "run")
-        .agg(
-            F.min("month").alias("first_month"),
-            F.max("month").alias("last_month"),
-            F.count("*").cast("int").alias("n_months"),
-            F.sum("n").alias("n_charges"),
+        months.withColumns(marks)
+        .withColumns({name: F.max(F.when(F.col("starts"), value)).over(so_far) for name, value in at_start.items()})
+        .where("ends")
+        .selectExpr(
+            *charge,
+            "first_month",
+            "month AS last_month",
+            "coalesce(month - first_month, 0) + 1 AS n_months",
+            "n_so_far - n_before AS n_charges",
         )
         .where(F.col("n_months") >= min_months)
         .withColumns({name: month_text(F.col(name)) for name in ("first_month", "last_month")})
-        .drop("run")
     )
 
 

@@ -43,6 +43,18 @@ def test_a_subscription_crosses_new_year_and_ends_at_a_gap(spark):
     ]
 
 
+def test_the_runs_of_a_charge_are_found_without_grouping_its_months_again(spark):
+    days = [0, 1, 31, 59, 120, 181, 212, 213, 214, 243, 273]
+    star = star_of(spark, [fact(i, "5", date_id=day) for i, day in enumerate(days)])
+    runs = charges.recurring_charges(star, min_months=1)
+    assert sorted(texts(runs)) == [
+        "1 | 1 | 5.00 | 2025-01 | 2025-03 | 3 | 4",
+        "1 | 1 | 5.00 | 2025-05 | 2025-05 | 1 | 1",
+        "1 | 1 | 5.00 | 2025-07 | 2025-10 | 4 | 6",
+    ]
+    assert runs._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_the_day_rate_is_the_lower_median(spark):
     rates = map(Decimal, ["4.99", "5", "5.25", "5.2501"])
     facts = [fact(i, round(rate, 2), amount_usd=Decimal(1), fx_rate=rate) for i, rate in enumerate(rates)]
