@@ -15,10 +15,12 @@ from spendstar.functions.money import brazilian_number, or_zero, reais
 from spendstar.operators.selection import SelectedFacts, apply_selection
 from spendstar.plans.joins import join_back
 from spendstar.plans.ordering import top_per_group
-from spendstar.plans.staging import materialize
+from spendstar.plans.sizing import spread_by
+from spendstar.plans.staging import materialize, materialize_with
 from spendstar.schema import CARD
 
 FEWEST_MERCHANTS, DEFAULT_MERCHANTS, MOST_MERCHANTS = 5, 10, 30
+_MATRIX_ROW = "selection_id", "card_label"
 
 
 def _share_of_selection(column: str) -> Column:
@@ -122,11 +124,17 @@ def panel_card_month_matrix(selected: SelectedFacts) -> DataFrame:
     """The heat map of purchases: a row for every card of a selection in every one of its months.
 
     Each card's months are folded into a map, which is then read once for each month of the
-    selection. Both collections are bounded by the calendar.
+    selection. Both collections are bounded by the calendar. Tasks are sized for the filled matrix and
+    hold whole cards, so ``wide_matrix`` pivots within them.
     """
-    cells = materialize(selected.group_by("card_label", "year_month").agg(m.purchases()))
+    cells, seen = materialize_with(
+        selected.group_by("card_label", "year_month").agg(m.purchases()),
+        height=F.approx_count_distinct(F.xxhash64(*_MATRIX_ROW)),
+        width=F.approx_count_distinct("year_month"),
+    )
     months = cells.groupBy("selection_id").agg(F.collect_set("year_month").alias("months"))
-    cards = cells.groupBy("selection_id", "card_label").agg(
+    by_card = spread_by(cells, _MATRIX_ROW, seen["height"] * seen["width"])
+    cards = by_card.groupBy(*_MATRIX_ROW).agg(
         F.map_from_entries(F.collect_list(F.struct("year_month", "purchases"))).alias("by_month")
     )
     return (
@@ -142,7 +150,7 @@ def wide_matrix(matrix: DataFrame, selection_id: int | None = None) -> DataFrame
     if selection_id is not None:
         matrix = matrix.where(F.col("selection_id") == selection_id)
     months = sorted(row.year_month for row in matrix.select("year_month").distinct().collect())
-    return matrix.groupBy("selection_id", "card_label").pivot("year_month", months).agg(F.max("purchases"))
+    return matrix.groupBy(*_MATRIX_ROW).pivot("year_month", months).agg(F.max("purchases"))
 
 
 def _refunds_by(selected: SelectedFacts, column: str) -> DataFrame:

@@ -24,6 +24,14 @@ def test_a_single_selection_and_its_wide_matrix(spark):
     ]
 
 
+def test_a_sparse_matrix_is_pivoted_in_tasks_sized_for_its_filled_cells(spark, monkeypatch):
+    monkeypatch.setattr("spendstar.plans.sizing.ROWS_PER_TASK", 100)
+    star = star_of(spark, [fact(i, "1", card_id=i, date_id=31 * (i % 10)) for i in range(400)])
+    wide = panels.wide_matrix(panels.panel_card_month_matrix(apply_selection(star, Selection())))
+    cards_in_task = Counter(row[-1] for row in tuples(wide.withColumn("task", F.spark_partition_id())))
+    assert cards_in_task.total() == 400 and max(cards_in_task.values()) <= 25
+
+
 def test_a_selection_for_every_card(spark):
     star = star_of(spark, [fact(i, i, card_id=i % 300) for i in range(1, 901)])
     selections = selections_table(spark, {i: Selection([f"Holder {i} (****0001)"]) for i in range(1, 300)})
