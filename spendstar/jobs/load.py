@@ -43,6 +43,7 @@ from spendstar.schema import (
     SUCCEEDED,
     Dimension,
 )
+from spendstar.session import tuned_for_long_expressions, tuned_for_small_files
 from spendstar.sources.statements import examine_archive, examine_folder
 from spendstar.sources.store import Draft
 from spendstar.sources.tables import as_table
@@ -246,9 +247,10 @@ def prepare_load(
     started_at, tally = utc_now(), None
     try:
         with warehouse.draft() as draft:
-            staged, seen = materialize_with(
-                judge_lines(lines), n_lines=F.count("*"), longest=F.max(OFFSET), **reason_counts(*REASONS)
-            )
+            with tuned_for_long_expressions(lines.sparkSession):
+                staged, seen = materialize_with(
+                    judge_lines(lines), n_lines=F.count("*"), longest=F.max(OFFSET), **reason_counts(*REASONS)
+                )
             not_loaded = {reason: seen[f"n_{reason}"] for reason in REASONS}
             log.info("Read %d lines; unfit to load: %s.", seen["n_lines"], not_loaded)
             if files is not None:
@@ -325,7 +327,7 @@ def load_folder(
     ``options`` are those of ``load_lines``. Every file of the folder gets a row in ``FILE_LOG``. Raises
     ``FileNotFoundError``, and logs nothing, if none is named like a statement.
     """
-    with scratch_scope():
+    with scratch_scope(), tuned_for_small_files(spark):
         found = examine_folder(spark, folder, check_header)
         return load_lines(open_warehouse(spark, location), found.lines, files=found.files, **options)
 

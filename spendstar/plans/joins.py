@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstar.plans.staging import materialize
+from spendstar.session import size_setting
 
 # After salting this many keys, none of the rest holds over 0.5% of the rows. Both sides of the join
 # are freshly shuffled, so adaptive execution can still split a partition that turns out too large.
@@ -19,16 +19,10 @@ _MAX_FILTER_WORDS = 1 << 22
 _SALT = "_salt"
 
 
-def _broadcast_limit(table: DataFrame) -> int:
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the estimated size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= _broadcast_limit(table)
+    return int(size) <= size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _key_hash(keys: Sequence[str]) -> str:

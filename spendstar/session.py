@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -51,19 +52,32 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -
                 spark.conf.set(key, value)
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``128m`` in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list and read statements in bulk.
 
     A statement is a few kilobytes. By default Spark would give a task only 32 of them to read, and a
-    stream would start a task for each one just to learn its size.
+    stream would start a task for each one just to learn its size. Opening one takes about as long as
+    cleaning a kilobyte; with a higher estimate, the tasks of the larger files would get most of the lines.
     """
     in_bulk = {
-        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.files.openCostInBytes": "1k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
     return temporary_settings(spark, in_bulk)
 
 
+def tuned_for_long_expressions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, generate only methods that the JVM compiles, even in a session that someone else built."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    return temporary_settings(spark, {key: SETTINGS[key]})
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks share the application's process and disk, as they do in local mode."""
     master = spark.conf.get("spark.master")

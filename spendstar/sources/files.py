@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -58,18 +57,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for page in name_pages(spark, folder) for name in page]
 
 
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any name in ``folder`` matches a glob. The listing stops at the first that does."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return False
-    entries = file_system.listStatusIterator(path)
-    while entries.hasNext():
-        if fnmatchcase(entries.next().getPath().getName(), pattern):
-            return True
-    return False
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)

@@ -7,6 +7,7 @@ from decimal import Decimal
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendstar.functions.calendar import DAY_NAMES, MONTH_NAMES
@@ -121,6 +122,18 @@ def star_of(spark, facts, **tables):
     return Star(lambda table: frame(spark, table, tables[table]))
 
 
+def watch_line_readers(monkeypatch):
+    """A list that gets every path which is read as text from now on."""
+    seen, read_text = [], DataFrameReader.text
+
+    def noting(reader, paths, **options):
+        seen.extend(paths)
+        return read_text(reader, paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "text", noting)
+    return seen
+
+
 def write_statements(folder, statements):
     """Write files, given as name and records, with the standard header. Returns the folder's path."""
     folder.mkdir(exist_ok=True)

@@ -23,7 +23,7 @@ from spendstar.sources.statements import (
     read_statements,
 )
 from tests.awkward import awkward_tables
-from tests.helpers import HEADER_LINE, frame, texts, tuples, write_statements
+from tests.helpers import HEADER_LINE, frame, texts, tuples, watch_line_readers, write_statements
 
 
 def _packed(spark, folder):
@@ -106,6 +106,25 @@ def test_large_files_get_the_same_verdicts_and_lines(spark, tmp_path):
             assert Counter(tuples(job(spark, str(tmp_path)))) == whole
 
 
+@pytest.mark.parametrize("most_single_files", [0, 10])
+def test_only_large_files_get_a_line_reader(spark, tmp_path, monkeypatch, most_single_files):
+    monkeypatch.setattr("spendstar.sources.statements._MOST_SINGLE_FILES", most_single_files)
+    scans = watch_line_readers(monkeypatch)
+    sizes = {"Fatura_1.csv": 1, "Fatura_1:[2].csv": 2}
+    for large in ({}, {"Fatura_3.csv": 3000, "Fatura_3:[4].csv": 4000}):
+        folder = write_statements(tmp_path, {name: ["x" * 99] * n for name, n in (sizes | large).items()})
+        assert dict(tuples(read_statements(spark, folder).groupBy("source_file").count())) == sizes | large
+        assert bool(scans) == bool(large)
+
+
+def test_records_without_quotes_are_split_at_separators_only(spark, tmp_path):
+    rng, letters = random.Random(5), " \t\r\\#',é😀\0\x01\x85\u2028\ufeff\uffff;;;"
+    records = ["".join(rng.choices(letters, k=4)) + "x" + "".join(rng.choices(letters, k=4)) for _ in range(3000)]
+    folder = write_statements(tmp_path, {"Fatura_1.csv": [record + "\r" for record in records]})
+    expected = [tuple(field or None for field in (record + ";" * 8).split(";")[:9]) for record in records]
+    assert Counter(row[1:] for row in tuples(read_statements(spark, folder))) == Counter(expected)
+
+
 def test_an_archive_gives_the_lines_of_its_unpacked_files(spark, tmp_path):
     near_miss = {"file_name": "Faturas1.csv", "content": f"{HEADER_LINE}\n1"}
     archive = frame(spark, "statement_files", [*awkward_tables()["statement_files"], near_miss])
