@@ -304,21 +304,30 @@ def read_archive(archive: DataFrame, check_header: bool = True) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the paths of the statements that arrive in ``folder``. Give each batch to ``examine_arrivals``.
+    """A stream of the statements that arrive in ``folder``. Give each batch to ``examine_arrivals``.
 
-    A CSV stream would not do. It can't split a large file, and as soon as one name holds a glob
-    character, as in ``Fatura_1 [copy].csv``, Spark delivers the other files of that batch twice.
+    Each has its ``path``, and its ``content`` if it is small. A CSV stream would not do. It can't split
+    a large file, and as soon as one name holds a glob character, as in ``Fatura_1 [copy].csv``, Spark
+    delivers the other files of that batch twice.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.load(folder, pathGlobFilter=FILE_PATTERN, **WATCH_OPTIONS).select("path")
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_SCAN_OPTIONS, **WATCH_OPTIONS)
+    found, limit = reader.load(folder), _small_file_bytes(spark)
+    # The reader tests the length before it opens a file.
+    small, large = found.where(F.col("length") <= limit), found.where(F.col("length") > limit)
+    return stack([small.select("path", "content"), large.select("path")])
 
 
 def examine_arrivals(batch: DataFrame) -> Statements:
-    """``examine_folder`` for the files of one batch of ``watch_folder``, whose number the trigger limits."""
+    """``examine_folder`` for the files of one batch of ``watch_folder``, whose number the trigger limits.
+
+    Only files that come without ``content`` are looked up by their ``path``, to be shared among tasks.
+    """
     spark = batch.sparkSession
-    names = {row.path: row.path.rpartition("/")[2] for row in batch.collect()}
+    batch = stack([batch, empty_table(spark, "path string, content binary")]).dropDuplicates(["path"])
     with tuned_for_small_files(spark):
-        return _examine(_scan_files(spark, names), _names_table(spark, names.values()))
+        arrived, seen = materialize_with(batch, unread=F.collect_set(F.when(F.isnull("content"), F.col("path"))))
+        named = _named(arrived)
+        return _examine(_lines_of(named).union(_scan_files(spark, seen["unread"])), named.select("source_file"))
 
 
 def check_statement_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from spendstar.sources.tables import watch_table
 from spendstar.sources.warehouse import open_warehouse
 from spendstar.streaming import ingest, monitors
 from spendstar.streaming.replay import append_parquet
-from tests.helpers import fact, frame, line, star_of, texts, write_statements
+from tests.helpers import fact, frame, line, star_of, texts, watch_line_readers, write_statements
 
 
 @pytest.fixture
@@ -89,6 +89,15 @@ def test_both_folder_streams_take_a_name_with_colon_and_glob_once(spark, tmp_pat
         assert sorted(texts(stored.reopen().read(files).select("verdict"))) == ["ok", "ok", "too_wide"]
 
 
+def test_only_large_arrivals_are_looked_up_again_by_path(spark, tmp_path, monkeypatch):
+    sizes = {f"Fatura_{number} +%20.csv": 1 for number in range(40)} | {"Fatura_[1].csv": 2, "Fatura_large.csv": 3000}
+    folder = write_statements(tmp_path / "in", {name: ["x" * 99] * n for name, n in sizes.items()})
+    store, scans = ingest.StagingArea.open(spark, tmp_path / "staged"), watch_line_readers(monkeypatch)
+    ingest.stage_arriving_statements(folder, store).awaitTermination()
+    assert dict(store.reopen().read(ingest.STAGED_FILES).select("source_file", "n_records").collect()) == sizes
+    assert [os.path.basename(path) for path in scans] == ["Fatura_large.csv"]
+
+
 def test_a_late_line_corrects_an_old_month(spark, tmp_path, arrive, die_and_restart):
     store = TableStore.open(spark, tmp_path / "totals")
     lines = arrive("statement_lines", line(), line(purchase_date_text="1/1/2020"))
