@@ -44,7 +44,7 @@ from spendstar.schema import (
     Dimension,
 )
 from spendstar.session import tuned_for_long_expressions, tuned_for_small_files
-from spendstar.sources.statements import examine_archive, examine_folder
+from spendstar.sources.statements import ACCEPTED, examine_archive, examine_folder
 from spendstar.sources.store import Draft
 from spendstar.sources.tables import as_table
 from spendstar.sources.warehouse import Warehouse, insert_rows, next_id, open_warehouse, take_out_facts
@@ -311,7 +311,8 @@ def load_lines(
         raise ValueError("A statement that comes again is either skipped or replaced.")
     with scratch_scope():
         if skip_loaded_files:
-            lines = without_files(lines, loaded_files(warehouse, lines))
+            offered = lines if files is None else files.where(F.col("verdict") == ACCEPTED)
+            lines = without_files(lines, loaded_files(warehouse, offered))
         if respell:
             lines = recovery.respell(lines)
         pending = prepare_load(warehouse, lines, quarantine, replace_files, files)

@@ -7,6 +7,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendstar.jobs import load, maintenance
 from spendstar.jobs.deliveries import load_deliveries
@@ -19,6 +20,7 @@ from spendstar.queries.cleaning import PARSED_LINES
 from spendstar.queries.loading import load_new_files_only
 from spendstar.schema import FACTS, LOAD_LOG, MERCHANT, STAR_TABLES
 from spendstar.session import temporary_settings
+from spendstar.sources.statements import examine_folder
 from spendstar.sources.warehouse import adopt_folder, import_tables, open_warehouse
 from tests.helpers import fact, frame, line, run_sql, texts, tuples, write_statements
 
@@ -340,3 +342,17 @@ def test_a_key_stored_twice_does_not_double_a_line(spark, lines):
     twice = frame(spark, MERCHANT.table, [{"merchant_id": i, "merchant": "LOJA A"} for i in (5, 3)])
     resolved = resolve_foreign_keys(clean_transactions(lines(line())), {MERCHANT: twice})
     assert tuples(resolved.select("merchant_id", "rejected")) == [(3, False)]
+
+
+def test_skipping_loaded_files_takes_no_extra_pass_over_examined_lines(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(names):
+        rows_read.add(len(names))
+        return names
+
+    found = examine_folder(spark, write_statements(tmp_path / "in", MARCH))
+    lines = found.lines.where(counted.asNondeterministic()("source_file").isNotNull())
+    result = load_lines(open_warehouse(spark, tmp_path / "star"), lines, files=found.files, skip_loaded_files=True)
+    assert (result.stats.rows_loaded, rows_read.value) == (4, 6)
