@@ -311,9 +311,10 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     delivers the other files of that batch twice.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_SCAN_OPTIONS, **WATCH_OPTIONS)
-    found, limit = reader.load(folder), _small_file_bytes(spark)
-    # The reader tests the length before it opens a file.
-    small, large = found.where(F.col("length") <= limit), found.where(F.col("length") > limit)
+    found = reader.load(folder).select("path", "content", "_metadata.file_size")
+    # Spark tests this on its listing. With ``length``, the reader would recurse for each file that it skips.
+    is_small = F.col("file_size") <= _small_file_bytes(spark)
+    small, large = found.where(is_small), found.where(~is_small)
     return stack([small.select("path", "content"), large.select("path")])
 
 

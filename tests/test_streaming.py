@@ -98,6 +98,15 @@ def test_only_large_arrivals_are_looked_up_again_by_path(spark, tmp_path, monkey
     assert [os.path.basename(path) for path in scans] == ["Fatura_large.csv"]
 
 
+def test_one_task_takes_thousands_of_small_arrivals(spark, tmp_path):
+    folder = write_statements(tmp_path / "in", {f"Fatura_{number}.csv": [] for number in range(6000)})
+    store = ingest.StagingArea.open(spark, tmp_path / "staged")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": 1}):
+        stream = ingest.stage_arriving_statements(folder, store)
+        stream.awaitTermination()
+    assert store.reopen().read(ingest.STAGED_FILES).count() == 6000 and len(stream.lastProgress["sources"]) == 1
+
+
 def test_a_late_line_corrects_an_old_month(spark, tmp_path, arrive, die_and_restart):
     store = TableStore.open(spark, tmp_path / "totals")
     lines = arrive("statement_lines", line(), line(purchase_date_text="1/1/2020"))
